@@ -1,0 +1,302 @@
+"""Upserts and atomic commits on plain Parquet.
+
+Every write goes to a folder of its own and becomes visible when a small commit file names it.
+Nothing is changed in place or removed, so a failed write leaves no trace in the table, a reader
+keeps the version it started with, and older versions stay readable::
+
+    <table>/data/_version=7/_attempt=3fa85f645717/bucket=11/part-....parquet
+    <table>/commits/0000000007.json
+
+An upsert writes only the rows it changes. A read hides the rows that they replace with one
+anti-join on the key, and compaction keeps the number of folders small. One writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from rowtide.functions.text import quote_name, quote_text
+from rowtide.sources.catalog import register_parquet
+from rowtide.sources.files import Location
+
+# Compaction starts at this many folders. It rewrites the oldest, and usually by far the largest,
+# only once the later ones have grown to this share of its size.
+MAX_FOLDERS = 24
+_REWRITE_SHARE = 0.25
+
+_PARTITIONS = ("_version", "_attempt", "bucket")
+
+Progress = Mapping[str, int | str]
+
+
+class Folder(NamedTuple):
+    """The output of one write. If it ``replaces``, its keys hide their rows in older versions."""
+
+    version: int
+    attempt: str
+    size: int
+    replaces: bool
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One version of a table. ``progress`` is what its writer stored along with the data."""
+
+    version: int
+    schema: StructType
+    buckets: int
+    folders: tuple[Folder, ...] = ()
+    progress: Progress = field(default_factory=dict)
+
+    def to_json(self) -> str:
+        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
+
+    @classmethod
+    def from_json(cls, text: str) -> Commit:
+        stored = json.loads(text)
+        stored["schema"] = StructType.fromJson(stored["schema"])
+        stored["folders"] = tuple(Folder(*folder) for folder in stored["folders"])
+        return cls(**stored)
+
+
+class KeyedTable:
+    """A Parquet table whose rows are replaced by key. Opening it creates it if it is absent.
+
+    Key columns must not be null. ``schema`` and ``buckets`` only apply to a new table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: StructType,
+        buckets: int = 1,
+    ) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = list(key)
+        newest = Location(spark, f"{self.path}/commits").last_match("*.json")
+        if newest:
+            self._head = self._read_commit(int(newest.removesuffix(".json")))
+        else:
+            self._store_commit(Commit(0, schema, buckets))
+
+    def head(self) -> Commit:
+        """The newest commit, including any made by another process."""
+        while self._commit_file(self._head.version + 1).exists():
+            self._head = self._read_commit(self._head.version + 1)
+        return self._head
+
+    def has_data(self) -> bool:
+        """Whether the current version has any files. Starts no Spark job."""
+        return bool(self.head().folders)
+
+    def read(self, version: int | None = None, *, with_bucket: bool = False) -> DataFrame:
+        """The rows of a version, by default the current one. Later writes do not affect them."""
+        commit = self._commit_at(version)
+        rows = self._resolve(commit, self._scan(commit))
+        return rows if with_bucket else rows.drop("bucket")
+
+    def lookup(self, *values: object) -> DataFrame:
+        """The current rows of one key, read from its bucket alone."""
+        head = self.head()
+        wanted = {
+            name: F.lit(value).cast(head.schema[name].dataType)
+            for name, value in zip(self.key, values, strict=True)
+        }
+        files = self._scan(head).where(F.col("bucket") == _bucket(head, *wanted.values()))
+        for name, value in wanted.items():
+            files = files.where(F.col(name) == value)
+        return self._resolve(head, files).drop("bucket")
+
+    def written_rows(self, after: int = 0, version: int | None = None) -> DataFrame:
+        """The rows that a version holds from writes ``after`` an earlier one, replaced or not.
+
+        Unlike ``read`` this is always a plain scan.
+        """
+        commit = self._commit_at(version)
+        later = tuple(folder for folder in commit.folders if folder.version > after)
+        files = self._scan(replace(commit, folders=later))
+        return files.where(~F.col("_deleted")).drop("_deleted", *_PARTITIONS)
+
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Add rows, even for keys that are stored."""
+        head = self._head_for_writing()
+        self._commit(head, [*head.folders, *self._write(head, rows)], progress)
+
+    def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Make ``rows`` the whole content of the next version. They may be read from this one."""
+        head = self.head()
+        self._commit(head, self._write(head, rows), progress)
+
+    def upsert(
+        self, rows: DataFrame, deleted: Column | None = None, progress: Progress | None = None
+    ) -> None:
+        """Replace all stored rows of the keys in ``rows``, which has one row per key.
+
+        A row for which ``deleted`` holds only removes. Without rows no version is made.
+        """
+        head = self._head_for_writing()
+        written = self._write(head, rows, deleted, replaces=bool(head.folders))
+        self._commit(head, [*head.folders, *written], progress)
+
+    def replace_groups(self, rows: DataFrame) -> None:
+        """Replace all stored rows of the keys in ``rows``, which has any number per key."""
+        head = self._head_for_writing()
+        written = self._write(head, rows)
+        hidden = self._write_keys(head, written) if head.folders else []
+        self._commit(head, [*head.folders, *written, *hidden])
+
+    def add_columns(self, fields: Sequence[StructField]) -> None:
+        """Widen the table without rewriting it. Stored rows read as null in the new columns."""
+        head = self.head()
+        if added := [field for field in fields if field.name not in head.schema.names]:
+            schema = StructType([*head.schema, *added])
+            self._store_commit(replace(head, version=head.version + 1, schema=schema))
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder, after which reading it is a plain scan."""
+        self.overwrite(self.read())
+
+    def register(self, files_table: str) -> str:
+        """List the current files in a catalog table. Return the SQL that reads this version."""
+        head = self.head()
+        data = f"{self.path}/data"
+        register_parquet(self.spark, files_table, data, _file_schema(head), _PARTITIONS)
+        partitions = " ".join(
+            f"PARTITION (_version = {version}, _attempt = '{attempt}', bucket = {bucket})"
+            for version, attempt, *_ in head.folders
+            for bucket in range(head.buckets)
+        )
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {files_table} ADD IF NOT EXISTS {partitions}")
+        return self._version_query(head, files_table)
+
+    def _version_query(self, commit: Commit, files: str) -> str:
+        columns = ", ".join(map(quote_name, commit.schema.names))
+        query = (
+            f"SELECT {columns}, bucket FROM {files} stored "
+            f"WHERE {_among('stored', commit.folders)} AND NOT stored._deleted"
+        )
+        if replacing := [folder for folder in commit.folders if folder.replaces]:
+            same_key = " AND ".join(f"later.{k} = stored.{k}" for k in map(quote_name, self.key))
+            query += (
+                f" AND NOT EXISTS (SELECT 1 FROM {files} later WHERE {_among('later', replacing)}"
+                f" AND {same_key} AND later._version > stored._version)"
+            )
+        return query
+
+    def _resolve(self, commit: Commit, files: DataFrame) -> DataFrame:
+        return self.spark.sql(self._version_query(commit, "{files}"), files=files)
+
+    def _scan(self, commit: Commit) -> DataFrame:
+        reader = self.spark.read.schema(_file_schema(commit))
+        if not commit.folders:
+            return reader.parquet().limit(0)
+        paths = [self._folder_path(folder) for folder in commit.folders]
+        return reader.option("basePath", f"{self.path}/data").parquet(*paths)
+
+    def _write(
+        self, head: Commit, rows: DataFrame, deleted: Column | None = None, replaces: bool = False
+    ) -> list[Folder]:
+        """Write a folder for the version after ``head``. The list is empty if there are no rows."""
+        folder = Folder(head.version + 1, uuid.uuid4().hex[:12], size=0, replaces=replaces)
+        target = Location(self.spark, self._folder_path(folder))
+        given = rows.columns
+        typed = [
+            f"CAST({quote_name(f.name)} AS {f.dataType.simpleString()}) AS {quote_name(f.name)}"
+            for f in head.schema
+            if f.name in given
+        ]
+        # Rebalancing sizes the files, and splits a large or skewed bucket over many tasks.
+        (
+            rows.withColumn("_deleted", F.lit(False) if deleted is None else deleted)
+            .selectExpr(*typed, "_deleted")
+            .withColumn("bucket", _bucket(head, *self.key))
+            .hint("rebalance", "bucket")
+            .sortWithinPartitions("bucket", *self.key)
+            .write.partitionBy("bucket")
+            .parquet(target.path)
+        )
+        return [folder._replace(size=target.size())] if target.last_match("bucket=*") else []
+
+    def _write_keys(self, head: Commit, folders: Sequence[Folder]) -> list[Folder]:
+        """Write a folder that only hides the older rows of the keys found in ``folders``."""
+        keys = self._scan(replace(head, folders=tuple(folders))).select(*self.key).distinct()
+        return self._write(head, keys, deleted=F.lit(True), replaces=True)
+
+    def _head_for_writing(self) -> Commit:
+        """The commit that the next write builds on, compacted first if that is due."""
+        head = self.head()
+        if len(head.folders) < MAX_FOLDERS:
+            return head
+        oldest, *later = head.folders
+        if sum(folder.size for folder in later) >= oldest.size * _REWRITE_SHARE:
+            self.compact()
+        else:
+            recent = replace(head, folders=tuple(later))
+            rows = self._write(head, self._resolve(recent, self._scan(recent)))
+            hidden = self._write_keys(head, [folder for folder in later if folder.replaces])
+            self._commit(head, [oldest, *rows, *hidden])
+        return self.head()
+
+    def _commit(
+        self, head: Commit, folders: Sequence[Folder], progress: Progress | None = None
+    ) -> None:
+        progress = {**head.progress, **(progress or {})}
+        if (tuple(folders), progress) != (head.folders, head.progress):
+            self._store_commit(
+                replace(head, version=head.version + 1, folders=tuple(folders), progress=progress)
+            )
+
+    def _store_commit(self, commit: Commit) -> None:
+        self._commit_file(commit.version).create_text(commit.to_json())
+        self._head = commit
+
+    def _commit_at(self, version: int | None) -> Commit:
+        return self.head() if version is None else self._read_commit(version)
+
+    def _read_commit(self, version: int) -> Commit:
+        return Commit.from_json(self._commit_file(version).read_text())
+
+    def _commit_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.path}/commits/{version:010d}.json")
+
+    def _folder_path(self, folder: Folder) -> str:
+        return f"{self.path}/data/_version={folder.version}/_attempt={folder.attempt}"
+
+
+def _bucket(commit: Commit, *key: Column | str) -> Column:
+    return F.pmod(F.hash(*key), F.lit(commit.buckets))
+
+
+def _file_schema(commit: Commit) -> StructType:
+    columns = [StructField(field.name, field.dataType) for field in commit.schema]
+    return (
+        StructType(columns)
+        .add("_deleted", BooleanType())
+        .add("_version", LongType())
+        .add("_attempt", StringType())
+        .add("bucket", IntegerType())
+    )
+
+
+def _among(alias: str, folders: Sequence[Folder]) -> str:
+    attempts = ", ".join(quote_text(folder.attempt) for folder in folders)
+    return f"{alias}._attempt IN ({attempts})" if folders else "false"
