@@ -1,4 +1,4 @@
-"""Checks and rewrites of text: JSON validation, topic names and SQL quoting."""
+"""Checks and rewrites of text: JSON validation, digests, topic names and SQL quoting."""
 
 from __future__ import annotations
 
@@ -23,6 +23,15 @@ def is_json_object(text: Column) -> Column:
     return parsed.eqNullSafe(F.expr(sound))
 
 
+def digest(row: Column | str) -> Column:
+    """The SHA-256 of a struct, null for null. Shuffling it is far cheaper than shuffling the row.
+
+    It is taken over the struct's JSON, which names each value and so tells nulls, empty text
+    and neighbouring fields apart.
+    """
+    return F.unhex(F.sha2(F.to_json(row), 256))
+
+
 def ascii_upper(text: Column) -> Column:
     """Upper-case the letters a to z and leave every other character alone."""
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)

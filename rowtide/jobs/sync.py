@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.measures import total
 from rowtide.functions.times import millis
 from rowtide.operators.envelopes import flatten
 from rowtide.operators.latest import changes_since, latest_per_key
@@ -76,8 +77,7 @@ class BatchSync:
         Stopping after any run is safe: a later call goes on from the stored bookmark.
         """
         bookmark = self.bookmarks.get(self.replica.spec.name)
-        while cut := backlog.next_cut(bookmark, quota):
-            until_ms, events = cut
+        for until_ms, events in backlog.cuts(bookmark, quota):
             yield replace(self._run_until(backlog.changes, bookmark, until_ms), events=events)
             bookmark = until_ms
 
@@ -111,7 +111,10 @@ class BatchSync:
 
 
 class Backlog:
-    """Flat changes with a running count of their events by time, for cutting runs to size."""
+    """Flat changes with a running count of their events by time, for cutting runs to size.
+
+    ``size`` is the number of distinct events.
+    """
 
     def __init__(self, changes: DataFrame) -> None:
         self.changes = changes
@@ -120,23 +123,21 @@ class Backlog:
             per_ms, earlier=sum_before(F.col("events"))
         )
         self.events_per_ms = materialize(counted, "backlog")
+        self.size = self.events_per_ms.agg(total("events")).first()[0]
 
-    def size(self) -> int:
-        """The number of distinct events."""
-        return self.events_per_ms.agg(F.sum("events")).first()[0] or 0
-
-    def next_cut(self, bookmark: int, quota: int) -> tuple[int, int] | None:
-        """Where the run after ``bookmark`` ends and how many events it takes, if any are left.
+    def cuts(self, bookmark: int, quota: int) -> Iterator[tuple[int, int]]:
+        """The time at which each run after ``bookmark`` ends, and the events that it takes.
 
-        It ends at the least time that gives it ``quota`` events, so equal times are never split.
+        A run ends at the least time that gives it ``quota`` events, so equal times stay together.
         """
         if quota < 1:
             raise ValueError("the quota must be at least one event")
-        pending = changes_since(self.events_per_ms, bookmark)
-        done = pending.agg(F.min("earlier")).scalar()
-        taken = pending.where(F.col("earlier") < done + quota)
-        until_ms, events = taken.agg(F.max("ts_ms"), F.sum("events")).first()
-        return (until_ms, events) if events else None
+        done = changes_since(self.events_per_ms, bookmark).agg(F.min("earlier")).first()[0]
+        while done is not None and done < self.size:
+            taken = self.events_per_ms.where(F.col("earlier").between(done, done + quota - 1))
+            until_ms, events = taken.agg(F.max("ts_ms"), F.sum("events")).first()
+            yield until_ms, events
+            done += events
 
 
 def sync_once(

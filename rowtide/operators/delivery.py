@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.measures import high_water
+from rowtide.functions.text import digest
 from rowtide.operators.envelopes import image_value, is_valid, valid_events
 from rowtide.operators.latest import LOG_ORDER
 from rowtide.operators.ordered import Sequencer, max_before, previous_row
@@ -48,7 +49,7 @@ def repeated_deliveries(log: DataFrame, spec: TableSpec) -> DataFrame:
     """The changes that arrived more than once, with their ``copies`` and distinct ``sends``."""
     return (
         valid_events(log, spec)
-        .groupBy(*spec.key, *CHANGE_IDENTITY)
+        .groupBy(*spec.key, "op", "ts_ms", digest(F.struct("before", "after")))
         .agg(
             F.min("seq").alias("first_seq"),
             F.count("*").alias("copies"),
@@ -116,7 +117,8 @@ def chain_breaks(log: DataFrame, spec: TableSpec) -> DataFrame:
     for an insert of a present one, and ``before_differs`` where the before image is not what
     the previous event left.
     """
-    deliveries = valid_events(log, spec)
+    digests = {image: digest(image) for image in ("before", "after")}
+    deliveries = valid_events(log, spec).withColumns(digests)
     events = deliveries.groupBy(*spec.key, *CHANGE_IDENTITY).agg(F.min("seq").alias("seq"))
     linked = Sequencer.fit(deliveries, spec.key, LOG_ORDER).annotate(
         events, previous=previous_row("seq", "op", "after")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.text import digest
 from rowtide.operators.components import connected_components
 from rowtide.operators.envelopes import flatten
 from rowtide.operators.joins import lookup_join
@@ -39,13 +40,14 @@ def key_change_links(changes: DataFrame, spec: TableSpec) -> DataFrame:
     keys share those, each is tied to the least of them, which connects the same keys as pairing
     every delete with every insert would.
     """
-    key = spec.single_key
-    ends = changes.where(F.col("op").isin("c", "d")).select(
-        "ts_ms", F.struct(*spec.payload).alias("payload"), "op", F.col(key).alias("a")
+    op = F.col("op")
+    ends = changes.where(op.isin("c", "d")).select(
+        digest(F.struct("ts_ms", *spec.payload)).alias("move"), op, F.col(spec.single_key).alias("a")
     )
+    ends = materialize(ends, "key_changes")
     moves = (
-        ends.groupBy("ts_ms", "payload")
-        .agg(F.min("a").alias("b"), F.count_if(F.col("op") == "d").alias("d"), F.count("*").alias("n"))
-        .where((F.col("d") > 0) & (F.col("d") < F.col("n")))
+        ends.groupBy("move")
+        .agg(F.min("a").alias("b"), (F.bool_or(op == "d") & F.bool_or(op == "c")).alias("complete"))
+        .where("complete")
     )
-    return lookup_join(ends, moves, ["ts_ms", "payload"]).select("a", "b")
+    return lookup_join(ends, moves, ["move"]).select("a", "b")

@@ -205,11 +205,11 @@ class Sequencer:
             carried = F.broadcast(carried)
 
         local = sliced.withColumns({name: m.within(inside) for name, m in measures.items()})
-        whole = {
-            name: measure.combine(F.col(name), F.col("_carried")[name])
+        whole = [
+            measure.combine(F.col(name), F.col("_carried")[name]).alias(name)
             for name, measure in measures.items()
-        }
-        return local.join(carried, group, "left").withColumns(whole).drop("_carried")
+        ]
+        return local.join(carried, group, "left").select(*rows.columns, "slice", *whole)
 
 
 def _key_hash(key: Sequence[str]) -> Column:

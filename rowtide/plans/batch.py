@@ -80,7 +80,7 @@ def catch_up_in_bounded_runs(spark: SparkSession, data_dir: str, *, parts: int =
     """Work off the whole log in runs of one ``parts``-th of its events, and report each run."""
     backlog = Backlog(Dataset(spark, data_dir).changes())
     job = BatchSync.in_folder(spark, SALES, scratch_folder(spark, "catch_up"))
-    runs = list(job.catch_up(backlog, quota=max(1, math.ceil(backlog.size() / parts))))
+    runs = list(job.catch_up(backlog, quota=max(1, math.ceil(backlog.size / parts))))
     changed_ids = F.col("upserted_ids") + F.col("deleted_ids")
     return _run_report(job, runs).select(
         "run_no", "bookmark_after", "events", changed_ids.alias("changed_ids"), "live_rows"

@@ -65,6 +65,11 @@ class Location:
             raise FileExistsError(self.path)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. Spark knows it to be empty, and drops joins and unions with it."""
+    return spark.range(0).limit(0).select().to(schema)
+
+
 def write_and_read(rows: DataFrame, path: str, partitions: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to a folder that must not exist yet, and read them from there."""
     rows.write.partitionBy(*partitions).parquet(path)

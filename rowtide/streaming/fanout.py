@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.conversions import TEXT, unconverted
 from rowtide.operators.capture import LOGGED_COLUMNS, is_applicable, with_topic
-from rowtide.operators.latest import LOG_ORDER
+from rowtide.sources.files import no_rows
 from rowtide.spec import TableSpec
 from rowtide.streaming.runner import CONTINUOUS, MicroBatch, Pace, run_stream
 from rowtide.tables.bookmarks import Bookmarks
@@ -72,11 +72,10 @@ class TableFanout:
 
     def read(self) -> DataFrame:
         """The live rows of all targets together."""
-        columns = [*_TARGET.columns, "op", *LOG_ORDER]
         schema = _TARGET.row_schema.add("op", "string").add("ts_ms", "long").add("seq", "long")
         tables = [row.table_name for row in self.bookmarks.read().collect()]
-        targets = [self.target(table).rows().select(*columns) for table in tables]
-        return reduce(DataFrame.union, targets or [self.spark.createDataFrame([], schema)])
+        targets = [self.target(table).rows().select(*schema.names) for table in tables]
+        return reduce(DataFrame.union, targets or [no_rows(self.spark, schema)])
 
     def _apply(self, batch: MicroBatch) -> None:
         with cached(batch.rows) as changes:

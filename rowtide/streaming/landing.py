@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructType
 
 from rowtide.sources.files import Location
-from rowtide.sources.topic import ADDRESS, RECORD_SCHEMA, decode, is_decodable
+from rowtide.sources.topic import ADDRESS, RECORD_SCHEMA, is_decodable, value_fields
 from rowtide.spec import TableSpec
 from rowtide.streaming.runner import MicroBatch, Pace, run_stream
 from rowtide.tables.keyed import KeyedTable
@@ -71,31 +71,30 @@ class TopicLanding:
         return self.spark.read.schema(RECORD_SCHEMA).parquet(self.undecodable_path)
 
     def _apply(self, batch: MicroBatch) -> None:
-        with cached(batch.rows.distinct()) as records:
-            may_repeat = self._raise_marks(records)
-            fresh = records
-            if may_repeat:
-                low, high = records.agg(F.min("offset_no"), F.max("offset_no")).first()
-                stored = self.landed().select(*ADDRESS).union(self.undecodable().select(*ADDRESS))
-                stored = stored.where(F.col("offset_no").between(low, high))
-                fresh = records.join(stored, list(ADDRESS), "left_anti")
+        with cached(batch.rows.distinct().withColumn("decodable", is_decodable())) as records:
+            fresh = self._not_landed(records)
+            arrived = records.select(*_PARTITION, F.col("offset_no").alias("mark"))
+            marks = self.marks.read().union(arrived).groupBy(*_PARTITION)
+            self.marks.overwrite(marks.agg(F.max("mark").alias("mark")), unique=True)
 
             # Ranges give each file consecutive offsets and spread a busy partition over tasks.
-            events = decode(fresh.repartitionByRange(*ADDRESS), self.spec.envelope_schema)
-            seq = F.col("offset_no").alias("seq")
-            self._append(events.select(*ADDRESS, *self.spec.envelope_schema.names, seq), self.log_path)
-            self._append(fresh.where(~is_decodable()).hint("rebalance"), self.undecodable_path)
-
-    def _raise_marks(self, records: DataFrame) -> bool:
-        """Store the new marks, and tell whether any record lies at or below its old one."""
-        old = self.marks.read()
-        arrived = records.select(*_PARTITION, F.col("offset_no").alias("mark"))
-        below = records.join(old, _PARTITION).where(F.col("offset_no") <= F.col("mark"))
-        may_repeat = self.marks.has_data() and not below.isEmpty()
-        self.marks.overwrite(
-            old.unionByName(arrived).groupBy(*_PARTITION).agg(F.max("mark").alias("mark"))
-        )
-        return may_repeat
+            in_order = fresh.where("decodable").repartitionByRange(*ADDRESS)
+            envelope, seq = value_fields(self.spec.envelope_schema), F.col("offset_no").alias("seq")
+            self._append(in_order.select(*ADDRESS, envelope, seq), self.log_path)
+            broken = fresh.where("NOT decodable").drop("decodable").hint("rebalance", *_PARTITION)
+            self._append(broken, self.undecodable_path)
+
+    def _not_landed(self, records: DataFrame) -> DataFrame:
+        if not self.marks.has_data():
+            return records
+        marked = records.join(self.marks.read(), _PARTITION)
+        suspects = marked.where(F.col("offset_no") <= F.col("mark"))
+        low, high = suspects.agg(F.min("offset_no"), F.max("offset_no")).first()
+        if low is None:
+            return records
+        stored = self.landed().select(*ADDRESS).union(self.undecodable().select(*ADDRESS))
+        stored = stored.where(F.col("offset_no").between(low, high))
+        return records.join(stored, list(ADDRESS), "left_anti")
 
     def _append(self, rows: DataFrame, path: str) -> None:
         (

@@ -49,7 +49,7 @@ class RunningTotals:
         # were. A retry skips them and repeats only the merge, which is harmless.
         with self.counted.newer_changes(batch.rows) as change_set:
             if not batch.was_applied_to(self.table):
-                self.table.overwrite(self._totals_after(change_set), batch.receipt)
+                self.table.overwrite(self._totals_after(change_set), batch.receipt, unique=True)
             self.counted.apply(change_set)
 
     def _totals_after(self, change_set: DataFrame) -> DataFrame:

@@ -43,4 +43,4 @@ class Bookmarks:
 
     def advance_all(self, positions: DataFrame) -> None:
         """Upsert rows of ``table_name`` and ``last_ts``. A bookmark never moves back."""
-        self.table.overwrite(latest_bookmarks(self.read().unionByName(positions)))
+        self.table.overwrite(latest_bookmarks(self.read().unionByName(positions)), unique=True)

@@ -32,7 +32,7 @@ from pyspark.sql.types import (
 
 from rowtide.functions.text import quote_name, quote_text
 from rowtide.sources.catalog import register_parquet
-from rowtide.sources.files import Location
+from rowtide.sources.files import Location, no_rows
 
 # Compaction starts at this many folders. It rewrites the oldest, and usually by far the largest,
 # only once the later ones have grown to this share of its size.
@@ -91,6 +91,7 @@ class KeyedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
+        self._data_path = f"{self.path}/data"
         newest = Location(spark, f"{self.path}/commits").last_match("*.json")
         if newest:
             self._head = self._read_commit(int(newest.removesuffix(".json")))
@@ -140,10 +141,15 @@ class KeyedTable:
         head = self._head_for_writing()
         self._commit(head, [*head.folders, *self._write(head, rows)], progress)
 
-    def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Make ``rows`` the whole content of the next version. They may be read from this one."""
+    def overwrite(
+        self, rows: DataFrame, progress: Progress | None = None, *, unique: bool = False
+    ) -> None:
+        """Make ``rows`` the whole content of the next version. They may be read from this one.
+
+        Saying that their keys are ``unique`` can save a shuffle.
+        """
         head = self.head()
-        self._commit(head, self._write(head, rows), progress)
+        self._commit(head, self._write(head, rows, unique=unique), progress)
 
     def upsert(
         self, rows: DataFrame, deleted: Column | None = None, progress: Progress | None = None
@@ -153,7 +159,7 @@ class KeyedTable:
         A row for which ``deleted`` holds only removes. Without rows no version is made.
         """
         head = self._head_for_writing()
-        written = self._write(head, rows, deleted, replaces=bool(head.folders))
+        written = self._write(head, rows, deleted, unique=True, replaces=bool(head.folders))
         self._commit(head, [*head.folders, *written], progress)
 
     def replace_groups(self, rows: DataFrame) -> None:
@@ -177,8 +183,7 @@ class KeyedTable:
     def register(self, files_table: str) -> str:
         """List the current files in a catalog table. Return the SQL that reads this version."""
         head = self.head()
-        data = f"{self.path}/data"
-        register_parquet(self.spark, files_table, data, _file_schema(head), _PARTITIONS)
+        register_parquet(self.spark, files_table, self._data_path, _file_schema(head), _PARTITIONS)
         partitions = " ".join(
             f"PARTITION (_version = {version}, _attempt = '{attempt}', bucket = {bucket})"
             for version, attempt, *_ in head.folders
@@ -206,14 +211,19 @@ class KeyedTable:
         return self.spark.sql(self._version_query(commit, "{files}"), files=files)
 
     def _scan(self, commit: Commit) -> DataFrame:
-        reader = self.spark.read.schema(_file_schema(commit))
         if not commit.folders:
-            return reader.parquet().limit(0)
-        paths = [self._folder_path(folder) for folder in commit.folders]
-        return reader.option("basePath", f"{self.path}/data").parquet(*paths)
+            return no_rows(self.spark, _file_schema(commit))
+        reader = self.spark.read.schema(_file_schema(commit)).option("basePath", self._data_path)
+        return reader.parquet(*map(self._folder_path, commit.folders))
 
     def _write(
-        self, head: Commit, rows: DataFrame, deleted: Column | None = None, replaces: bool = False
+        self,
+        head: Commit,
+        rows: DataFrame,
+        deleted: Column | None = None,
+        *,
+        unique: bool = False,
+        replaces: bool = False,
     ) -> list[Folder]:
         """Write a folder for the version after ``head``. The list is empty if there are no rows."""
         folder = Folder(head.version + 1, uuid.uuid4().hex[:12], size=0, replaces=replaces)
@@ -224,22 +234,20 @@ class KeyedTable:
             for f in head.schema
             if f.name in given
         ]
-        # Rebalancing sizes the files, and splits a large or skewed bucket over many tasks.
-        (
-            rows.withColumn("_deleted", F.lit(False) if deleted is None else deleted)
-            .selectExpr(*typed, "_deleted")
-            .withColumn("bucket", _bucket(head, *self.key))
-            .hint("rebalance", "bucket")
-            .sortWithinPartitions("bucket", *self.key)
-            .write.partitionBy("bucket")
-            .parquet(target.path)
-        )
+        rows = rows.withColumn("_deleted", F.lit(False) if deleted is None else deleted)
+        rows = rows.selectExpr(*typed, "_deleted").withColumn("bucket", _bucket(head, *self.key))
+        # Rows are spread by key, not by bucket, so any number of tasks can write one bucket.
+        # Spark skips the repartitioning if they lie that way already, as ranked changes do.
+        # Rebalancing always shuffles, but it splits a key that has very many rows.
+        spread = rows.repartition(*self.key) if unique else rows.hint("rebalance", *self.key)
+        ordered = spread.sortWithinPartitions("bucket", *self.key)
+        ordered.write.partitionBy("bucket").parquet(target.path)
         return [folder._replace(size=target.size())] if target.last_match("bucket=*") else []
 
     def _write_keys(self, head: Commit, folders: Sequence[Folder]) -> list[Folder]:
         """Write a folder that only hides the older rows of the keys found in ``folders``."""
         keys = self._scan(replace(head, folders=tuple(folders))).select(*self.key).distinct()
-        return self._write(head, keys, deleted=F.lit(True), replaces=True)
+        return self._write(head, keys, deleted=F.lit(True), unique=True, replaces=True)
 
     def _head_for_writing(self) -> Commit:
         """The commit that the next write builds on, compacted first if that is due."""
@@ -279,7 +287,7 @@ class KeyedTable:
         return Location(self.spark, f"{self.path}/commits/{version:010d}.json")
 
     def _folder_path(self, folder: Folder) -> str:
-        return f"{self.path}/data/_version={folder.version}/_attempt={folder.attempt}"
+        return f"{self._data_path}/_version={folder.version}/_attempt={folder.attempt}"
 
 
 def _bucket(commit: Commit, *key: Column | str) -> Column:

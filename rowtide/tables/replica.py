@@ -73,7 +73,8 @@ class Replica:
 
     def rebuild(self, change_set: DataFrame, now: datetime | None = None) -> None:
         """Replace the content with the latest change of every key, in one commit."""
-        self.load(_stamped(change_set, now))
+        self.table.overwrite(_stamped(change_set, now), unique=True)
+        self._show_head()
 
     def append(self, rows: DataFrame, now: datetime | None = None) -> None:
         """Add rows as new files, without looking at the stored ones."""
