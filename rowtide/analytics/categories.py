@@ -35,7 +35,8 @@ def train_category_model(names: DataFrame) -> DataFrame:
     votes = counts.join(seen, "word").select(
         "word", "category", F.ceil(share * share * _FULL_VOTE).alias("vote")
     )
-    commonest = labelled.groupBy("category").count().agg(_best("category", "count").alias("category"))
+    sizes = labelled.groupBy("category").count()
+    commonest = sizes.agg(_best("category", "count").alias("category"))
     return votes.unionByName(commonest, allowMissingColumns=True)
 
 

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.analytics.totals import with_blank_line
 from rowtide.functions.times import utc_date
 
 # A theta sketch keeps the 2^14 smallest hashes: exact up to that many values, and beyond with a
@@ -25,8 +26,9 @@ _MERGE_GROUPS = 256
 def distinct_invoices_and_buyers(lines: DataFrame) -> DataFrame:
     """Estimated distinct invoices and buyers per province and, with ``is_total``, overall."""
     buyer = F.nullif(F.col("ncode_masked"), F.lit(""))
-    provinces = lines.groupBy("province").agg(
-        F.count("*").alias("lines"),
+    weighted = with_blank_line(lines)
+    provinces = weighted.groupBy("province").agg(
+        F.sum("lines").alias("lines"),
         _sketch(F.col("invoice_id")).alias("invoices"),
         _sketch(buyer).alias("buyers"),
     )
@@ -38,6 +40,7 @@ def distinct_invoices_and_buyers(lines: DataFrame) -> DataFrame:
             F.theta_sketch_estimate(_union("invoices")).alias("invoices"),
             F.theta_sketch_estimate(_union("buyers")).alias("buyers"),
         )
+        .where((F.col("lines") > 0) | F.col("is_total"))
         .select("is_total", "province", "lines", "invoices", "buyers")
     )
 

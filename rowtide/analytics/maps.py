@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowtide.functions.measures import line_totals
@@ -63,15 +66,16 @@ def trading_areas(lines: DataFrame, count: int, seed: int = 0) -> DataFrame:
     raise RuntimeError(f"the centres did not settle in {_MAX_PASSES} passes")
 
 
-def _summarise(places: DataFrame, *groups, extra=()) -> DataFrame:
+def _summarise(places: DataFrame, *groups: Column | str, extra: Sequence[Column] = ()) -> DataFrame:
+    """The lines and mean position of each group of places."""
     lines = F.sum("lines")
+
+    def mean(axis: str) -> Column:
+        weighted = F.col(axis).cast("decimal(13,10)") * F.col("lines")
+        return (F.sum(weighted).cast("double") / lines).alias(axis)
+
     return places.groupBy(*groups).agg(
-        lines.alias("lines"),
-        *[
-            (F.sum(F.col(axis).cast("decimal(13,10)") * F.col("lines")).cast("double") / lines).alias(axis)
-            for axis in ("latitude", "longitude")
-        ],
-        *extra,
+        lines.alias("lines"), mean("latitude"), mean("longitude"), *extra
     )
 
 
@@ -114,7 +118,7 @@ def _improve(areas: list[Row], centres: list[Point], count: int) -> list[Point]:
     outliers = sorted((area.farthest for area in areas if area.places > 1), reverse=True)
     added = [(place.north, place.east) for place in outliers[: count - len(areas)]]
     used = [centres[area.cluster_no - 1] for area in areas]
-    moved = any(np.hypot(*np.subtract(new, old)) > _TOLERANCE for new, old in zip(means, used))
+    moved = any(distance > _TOLERANCE for distance in map(math.dist, means, used))
     return sorted(means + added) if moved or added or len(areas) < len(centres) else []
 
 

@@ -10,15 +10,17 @@ from rowtide.functions.measures import line_totals, total
 
 def by_province(lines: DataFrame) -> DataFrame:
     """Lines, quantity and distinct invoices per province."""
-    return lines.groupBy("province").agg(*_sales_measures())
+    return lines.groupBy("province").agg(*line_totals(), _invoices())
 
 
 def rollup_by_place(lines: DataFrame) -> DataFrame:
     """Totals per city, per province and overall. ``level`` tells subtotals from null places."""
     level = F.when(F.grouping("province") == 1, "total").when(F.grouping("city") == 1, "province")
     return (
-        lines.rollup("province", "city")
-        .agg(level.otherwise("city").alias("level"), *_sales_measures())
+        with_blank_line(lines)
+        .rollup("province", "city")
+        .agg(level.otherwise("city").alias("level"), *_subtotals())
+        .where((F.col("lines") > 0) | (F.col("level") == "total"))
         .select("level", "province", "city", "lines", "total_quantity", "invoices")
     )
 
@@ -30,9 +32,10 @@ def cube_by_product(lines: DataFrame) -> DataFrame:
     """
     filters = ["provider", "gd_cat", "sale_year"]
     return (
-        lines.withColumn("sale_year", F.year("m_date"))
+        with_blank_line(lines.withColumn("sale_year", F.year("m_date")))
         .cube(*filters)
-        .agg(F.grouping_id().cast("int").alias("all_mask"), *_sales_measures())
+        .agg(F.grouping_id().cast("int").alias("all_mask"), *_subtotals())
+        .where((F.col("lines") > 0) | (F.col("all_mask") == 0b111))
         .select("all_mask", *filters, "lines", "total_quantity", "invoices")
     )
 
@@ -98,5 +101,18 @@ def restated_months(winners: DataFrame) -> DataFrame:
     )
 
 
-def _sales_measures() -> list[Column]:
-    return [*line_totals(), F.count_distinct("invoice_id").alias("invoices")]
+def with_blank_line(lines: DataFrame) -> DataFrame:
+    """Give each line the weight ``lines`` = 1, and add a row of nulls that weighs nothing.
+
+    Spark's roll-ups give no rows for no input. With this row the grand total is always there.
+    """
+    blank = lines.sparkSession.sql("SELECT 0 AS lines")
+    return lines.withColumn("lines", F.lit(1)).unionByName(blank, allowMissingColumns=True)
+
+
+def _subtotals() -> list[Column]:
+    return [F.sum("lines").alias("lines"), total("quantity").alias("total_quantity"), _invoices()]
+
+
+def _invoices() -> Column:
+    return F.count_distinct("invoice_id").alias("invoices")

@@ -46,3 +46,15 @@ INSTANT_AS_DATE = ColumnType(
     to_log="unix_millis({0})",
     to_replica="date_from_unix_date(try_cast(floor({0} / 86400000) AS INT))",
 )
+
+_NAMED_TYPES = {
+    "padded_text": PADDED_TEXT,
+    "wide_integer": WIDE_INTEGER,
+    "coordinate": COORDINATE,
+    "instant_as_date": INSTANT_AS_DATE,
+}
+
+
+def column_type(name: str) -> ColumnType:
+    """One of the converted types above by its lower-case name, or else any Spark SQL type."""
+    return _NAMED_TYPES.get(name) or unconverted(DataType.fromDDL(name))

@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's default formats stop at milliseconds.
+_LOSSLESS_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is exactly one complete JSON object in valid UTF-8. Never null.
@@ -29,7 +35,7 @@ def digest(row: Column | str) -> Column:
     It is taken over the struct's JSON, which names each value and so tells nulls, empty text
     and neighbouring fields apart.
     """
-    return F.unhex(F.sha2(F.to_json(row), 256))
+    return F.unhex(F.sha2(F.to_json(row, _LOSSLESS_JSON), 256))
 
 
 def ascii_upper(text: Column) -> Column:

@@ -5,11 +5,16 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.operators.capture import capture_changes, snapshot_events
+from rowtide.operators.capture import capture_changes, delete_events, in_log_types, snapshot_events
+from rowtide.operators.envelopes import flatten
+from rowtide.operators.latest import LAST_POSITION, current_rows
+from rowtide.operators.reconcile import compare_key_ranges, within_ranges
 from rowtide.sources.changelog import append_to_log
 from rowtide.sources.files import Location
 from rowtide.spec import TableSpec
+from rowtide.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -34,3 +39,23 @@ def land_differences(
 ) -> None:
     """Append the changes between two dumps to a log, under the time of the newer dump."""
     append_to_log(capture_changes(old_rows, new_rows, spec, ts_ms), log_path)
+
+
+def land_range_snapshot(
+    source_rows: DataFrame, log: DataFrame, spec: TableSpec, ts_ms: int, log_path: str, width: int
+) -> None:
+    """Snapshot again just the ranges of ``width`` keys in which a log disagrees with a dump.
+
+    Their source rows become snapshot events, and rows that only the log has become deletes.
+    These count as the last changes of the dump's millisecond ``ts_ms``, so they correct what
+    came before the dump and never undo what came after it.
+    """
+    key = spec.single_key
+    changes = flatten(log, spec, convert=False).where(F.col("ts_ms") <= ts_ms)
+    ranges = compare_key_ranges(in_log_types(source_rows, spec), changes, spec, width)
+    drifted = materialize(ranges.where(~F.col("in_sync")).select("range_start"), "drifted_ranges")
+
+    reread = snapshot_events(within_ranges(source_rows, key, drifted, width), spec, ts_ms)
+    replayed = within_ranges(current_rows(changes, [key]), key, drifted, width)
+    vanished = delete_events(replayed.join(source_rows, key, "left_anti"), spec, ts_ms)
+    append_to_log(reread.union(vanished).withColumn("seq", F.lit(LAST_POSITION)), log_path)

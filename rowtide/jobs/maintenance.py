@@ -5,13 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rowtide.operators.capture import in_replica_types
 from rowtide.operators.envelopes import flatten, rejected_events
 from rowtide.operators.latest import latest_per_key
 from rowtide.operators.ordered import Sequencer, rank
-from rowtide.operators.reconcile import corrections, differences
+from rowtide.operators.reconcile import corrections, wrong_keys
 from rowtide.sources.files import write_and_read
 from rowtide.sources.topic import topic_events
 from rowtide.spec import TableSpec
@@ -35,7 +34,7 @@ def repair(
     source = in_replica_types(source_rows, spec)
     change_set = write_and_read(corrections(source, replica.rows(), spec), corrections_path)
     replica.apply(change_set, now)
-    if left_over := differences(source, replica.rows(), spec).first():
+    if left_over := wrong_keys(source, replica.rows(), spec).first():
         raise RepairError(f"{spec.name} still differs from its source, for example: {left_over}")
     return change_set
 
@@ -67,7 +66,8 @@ def export_sorted(rows: DataFrame, key: str, path: str) -> DataFrame:
     """Write rows to files that are sorted by an integer key and cover separate ranges of it.
 
     The files lie in folders ``slice=<n>`` whose numbers rise with the key. Each row gets its
-    ``<key>_rank`` in the whole export. Sorting and ranking share one shuffle.
+    ``<key>_rank`` in the whole export. Sorting and ranking share one shuffle. A key with too many
+    rows for one task gets a folder of its own, whose files hold no other key.
     """
     ranked = Sequencer.fit(rows, [], [key]).annotate_slices(rows, **{f"{key}_rank": rank()})
     return write_and_read(ranked.sortWithinPartitions("slice", key), path, ["slice"]).drop("slice")

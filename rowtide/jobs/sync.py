@@ -62,7 +62,7 @@ class BatchSync:
 
     def bootstrap(self, rows: DataFrame, as_of_ms: int) -> None:
         """Start from rows that reflect every change up to and including ``as_of_ms``."""
-        self.replica.load(rows)
+        self.replica.load(rows, as_of_ms)
         self.bookmarks.advance(self.replica.spec.name, as_of_ms)
 
     def run(self, changes: DataFrame) -> SyncRun:
@@ -81,6 +81,16 @@ class BatchSync:
             yield replace(self._run_until(backlog.changes, bookmark, until_ms), events=events)
             bookmark = until_ms
 
+    def backfill(self, changes: DataFrame) -> SyncRun:
+        """Apply the changes that landed after the bookmark had passed them, if still the newest.
+
+        Changes that were applied before have no effect, and the bookmark stays where it is.
+        """
+        bookmark, table = self.bookmarks.get(self.replica.spec.name), self.replica.table
+        version = table.head().version
+        self.replica.merge(changes.where(F.col("ts_ms") <= bookmark))
+        return SyncRun(bookmark, bookmark, version, table.head().version)
+
     def written_by(self, run: SyncRun) -> DataFrame:
         """The changes that a run wrote to the replica, one per key, deletes included."""
         # A run that wrote made its last version itself; any before that are compactions.

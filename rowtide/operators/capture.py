@@ -38,12 +38,13 @@ def in_replica_types(source_rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def snapshot_events(source_rows: DataFrame, spec: TableSpec, ts_ms: int) -> DataFrame:
     """One snapshot event (``r``) per source row."""
-    return _as_images(source_rows, spec, "after").select(
-        F.lit(None).cast(spec.image_schema).alias("before"),
-        "after",
-        F.lit("r").alias("op"),
-        F.lit(ts_ms).cast("long").alias("ts_ms"),
-    )
+    images = _as_images(in_log_types(source_rows, spec), spec, "after")
+    return _as_events(images, spec, F.lit("r"), ts_ms)
+
+
+def delete_events(logged_rows: DataFrame, spec: TableSpec, ts_ms: int) -> DataFrame:
+    """One delete event per row. The rows are in the log's types."""
+    return _as_events(_as_images(logged_rows, spec, "before"), spec, F.lit("d"), ts_ms)
 
 
 def capture_changes(old: DataFrame, new: DataFrame, spec: TableSpec, ts_ms: int) -> DataFrame:
@@ -53,12 +54,12 @@ def capture_changes(old: DataFrame, new: DataFrame, spec: TableSpec, ts_ms: int)
     """
     before, after = F.col("before"), F.col("after")
     op = F.when(before.isNull(), "c").when(after.isNull(), "d").otherwise("u")
-    return (
-        _as_images(old, spec, "before")
-        .join(_as_images(new, spec, "after"), list(spec.key), "full")
+    differing = (
+        _as_images(in_log_types(old, spec), spec, "before")
+        .join(_as_images(in_log_types(new, spec), spec, "after"), list(spec.key), "full")
         .where(~before.eqNullSafe(after))
-        .select(before, after, op.alias("op"), F.lit(ts_ms).cast("long").alias("ts_ms"))
     )
+    return _as_events(differing, spec, op, ts_ms)
 
 
 def with_topic(captured: DataFrame, prefix: str) -> DataFrame:
@@ -114,10 +115,15 @@ def fold_partial_images(captured: DataFrame) -> DataFrame:
     )
 
 
-def _as_images(source_rows: DataFrame, spec: TableSpec, image: str) -> DataFrame:
-    fields = [f"{_logged(spec, name)} AS {quote_name(name.upper())}" for name in spec.columns]
+def _as_images(logged_rows: DataFrame, spec: TableSpec, image: str) -> DataFrame:
+    fields = [f"{quote_name(name)} AS {quote_name(name.upper())}" for name in spec.columns]
     key = map(quote_name, spec.key)
-    return source_rows.selectExpr(*key, f"struct({', '.join(fields)}) AS {image}")
+    return logged_rows.selectExpr(*key, f"struct({', '.join(fields)}) AS {image}")
+
+
+def _as_events(images: DataFrame, spec: TableSpec, op: Column, ts_ms: int) -> DataFrame:
+    """Envelopes from rows with one or both images. An image that the rows lack is null."""
+    return images.withColumns({"op": op, "ts_ms": F.lit(ts_ms)}).to(spec.envelope_schema)
 
 
 def _logged(spec: TableSpec, column: str) -> str:

@@ -43,9 +43,10 @@ def one_row_per_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     Ties go to the greatest payload, so the choice does not depend on the order of the input.
     """
+    newest = F.max(F.struct("last_updated", *spec.payload))
     return (
         rows.groupBy(*spec.key)
-        .agg(F.max(F.struct("last_updated", *spec.payload)).alias("row"), F.count("*").alias("copies"))
+        .agg(newest.alias("row"), F.count("*").alias("copies"))
         .select(*spec.key, "row.*", "copies")
         .select(*spec.columns, "last_updated", "copies")
     )

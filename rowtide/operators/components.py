@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with the least node it reaches.
 
     Each pass points every node at its least smaller neighbour, follows those pointers to their
-    roots and contracts the trees. Two passes at least halve the nodes that still have edges.
+    roots and collapses the trees. Two passes at least halve the nodes that still have edges.
     No step gathers a component or a node's neighbours, and each one's result is written to
     shared storage. Nodes whose only edge leads to themselves are left out.
     """

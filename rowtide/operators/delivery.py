@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.measures import high_water
 from rowtide.functions.text import digest
+from rowtide.functions.times import HOUR_MS
 from rowtide.operators.envelopes import image_value, is_valid, valid_events
 from rowtide.operators.latest import LOG_ORDER
-from rowtide.operators.ordered import Sequencer, max_before, previous_row
+from rowtide.operators.ordered import Frames, Sequencer, max_before, previous_row
 from rowtide.spec import TableSpec
 from rowtide.workspace import materialize
 
@@ -90,16 +91,9 @@ def missed_by_bookmark(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     Returns that change's ``op``, ``ts_ms`` and ``batch_id``, and ``taken_ts_ms``, the time of
     the newest change that was taken.
     """
-    # This window sees one row per batch.
-    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    bookmarks = (
-        changes.groupBy("batch_id")
-        .agg(F.max("ts_ms").alias("newest"))
-        .select("batch_id", F.greatest(F.max("newest").over(earlier), F.lit(0)).alias("bookmark"))
-    )
     taken = F.when(F.col("ts_ms") > F.col("bookmark"), F.col("ts_ms"))
     return (
-        changes.join(materialize(bookmarks, "bookmarks"), "batch_id")
+        _with_bookmark(changes)
         .groupBy(*key)
         .agg(
             F.max(F.struct(*LOG_ORDER, "op", "batch_id")).alias("newest"),
@@ -110,6 +104,36 @@ def missed_by_bookmark(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def lookback_losses(changes: DataFrame, key: Sequence[str], hours: Sequence[int]) -> DataFrame:
+    """What a job that runs after each batch would lose with each lookback, given in hours.
+
+    ``skipped_rows`` counts the deliveries that it never takes, repeats included, and
+    ``stale_ids`` the keys whose newest change is among them. All lookbacks share one shuffle.
+    """
+    ts_ms = F.col("ts_ms")
+    outcomes = []
+    for lookback in hours:
+        taken = ts_ms > F.col("bookmark") - lookback * HOUR_MS
+        outcomes.append(
+            F.struct(
+                F.lit(lookback).alias("lookback_hours"),
+                F.count_if(~taken).alias("skipped"),
+                F.max(F.when(taken, ts_ms)).eqNullSafe(F.max(ts_ms)).alias("is_current"),
+            )
+        )
+    return (
+        _with_bookmark(changes)
+        .groupBy(*key)
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select(F.inline("outcomes"))
+        .groupBy("lookback_hours")
+        .agg(
+            F.sum("skipped").alias("skipped_rows"),
+            F.count_if(~F.col("is_current")).alias("stale_ids"),
+        )
+    )
+
+
 def chain_breaks(log: DataFrame, spec: TableSpec) -> DataFrame:
     """The events that do not follow on from their row's previous event, a sign of lost changes.
 
@@ -139,3 +163,15 @@ def chain_breaks(log: DataFrame, spec: TableSpec) -> DataFrame:
         problem.alias("problem"),
         F.col("previous.seq").alias("previous_seq"),
     ).where(F.isnotnull("problem"))
+
+
+def _with_bookmark(changes: DataFrame) -> DataFrame:
+    """Add the ``bookmark`` that the earlier batches had left when each change landed."""
+    # This window sees one row per batch.
+    so_far = F.max("newest").over(Frames([], ["batch_id"]).before)
+    bookmarks = (
+        changes.groupBy("batch_id")
+        .agg(F.max("ts_ms").alias("newest"))
+        .select("batch_id", F.greatest(so_far, F.lit(0)).alias("bookmark"))
+    )
+    return changes.join(materialize(bookmarks, "bookmarks"), "batch_id")

@@ -40,9 +40,10 @@ def sample_per_group(
 
 def profile_columns(source_rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Exact counts of nulls, distinct values, blanks and overflows per column, from one scan."""
+    as_text = [f"CAST({name} AS STRING) AS {name}" for name in map(quote_name, spec.columns)]
     cells = (
         in_log_types(source_rows, spec)
-        .selectExpr(*[f"CAST({name} AS STRING) AS {name}" for name in map(quote_name, spec.columns)])
+        .selectExpr(*as_text)
         .unpivot([], list(spec.columns), "column_name", "value")
     )
     frequencies = cells.groupBy("column_name", "value").agg(F.count("*").alias("rows"))

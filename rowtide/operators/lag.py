@@ -51,7 +51,10 @@ def consumer_lag(offset_commits: DataFrame, records: DataFrame) -> DataFrame:
     backlog = (
         records.join(positions, partition)
         .groupBy(*consumer)
-        .agg((F.max("offset_no") + 1).alias("end_offset"), F.min(unread_at).alias("oldest_unread_at"))
+        .agg(
+            (F.max("offset_no") + 1).alias("end_offset"),
+            F.min(unread_at).alias("oldest_unread_at"),
+        )
     )
     behind = F.col("end_offset") - F.col("current_offset")
     return positions.join(backlog, consumer, "left").select(

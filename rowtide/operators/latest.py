@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Changes of a key are ordered by their time, and within a millisecond by position in the feed.
 LOG_ORDER = ("ts_ms", "seq")
 
+# A position after every real one, for rows that reflect all changes of their millisecond.
+LAST_POSITION = 2**63 - 1
+
 
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str] = LOG_ORDER

@@ -41,9 +41,8 @@ def key_change_links(changes: DataFrame, spec: TableSpec) -> DataFrame:
     every delete with every insert would.
     """
     op = F.col("op")
-    ends = changes.where(op.isin("c", "d")).select(
-        digest(F.struct("ts_ms", *spec.payload)).alias("move"), op, F.col(spec.single_key).alias("a")
-    )
+    move = digest(F.struct("ts_ms", *spec.payload)).alias("move")
+    ends = changes.where(op.isin("c", "d")).select(move, op, F.col(spec.single_key).alias("a"))
     ends = materialize(ends, "key_changes")
     moves = (
         ends.groupBy("move")

@@ -19,6 +19,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rowtide.operators.joins import lookup_join
+
 # A slice smaller than this is not worth a task of its own.
 MIN_SLICE_ROWS = 5_000
 _MAX_SLICES = 4_096
@@ -60,12 +62,14 @@ class Measure:
         summary: The aggregate of a slice that other slices need, given the rows' order.
         across: What a slice takes over from the summaries of the others.
         combine: The final value from those of ``within`` and ``across``.
+        ignores_ties: Whether its value is independent of the rows that are equal in the order.
     """
 
     within: Callable[[Frames], Column]
     summary: Callable[[Column], Column]
     across: Callable[[Column, Frames], Column]
     combine: Callable[[Column, Column], Column]
+    ignores_ties: bool = False
 
 
 def previous_row(*columns: Column | str) -> Measure:
@@ -127,6 +131,7 @@ def rank() -> Measure:
         summary=lambda order: F.count("*"),
         across=lambda summary, frames: F.sum(summary).over(frames.before),
         combine=_add,
+        ignores_ties=True,
     )
 
 
@@ -134,18 +139,21 @@ def rank() -> Measure:
 class Sequencer:
     """Computes measures along ``order`` per ``key``, or over all rows if the key is empty.
 
-    The first order column must be a number that is never null. ``hot`` and ``cuts`` only spread
-    the work: the result is the same whatever they are.
+    The first order column must be an integer that is never null. The other attributes only
+    spread the work: the result is the same whatever they are.
 
     Attributes:
         hot: The hashes of the keys whose rows are sliced.
         cuts: The values of the first order column at which a new slice starts.
+        crowded: Values that fill more than a slice on their own. Their rows are spread further
+            for measures that ignore ties; for other measures, reduce ties beforehand.
     """
 
     key: tuple[str, ...]
     order: tuple[str, ...]
     hot: tuple[int, ...] = ()
-    cuts: tuple[float, ...] = ()
+    cuts: tuple[int, ...] = ()
+    crowded: tuple[int, ...] = ()
 
     @classmethod
     def fit(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Sequencer:
@@ -160,13 +168,13 @@ class Sequencer:
             return cls(tuple(key), tuple(order))
 
         fraction = min(1.0, max(slices, 2) * _SAMPLES_PER_SLICE / count)
-        positions = rows.select(_key_hash(key), F.col(order[0]).cast("double"))
-        sample = positions.sample(fraction=fraction, seed=0).collect()
+        sample = rows.select(_key_hash(key), order[0]).sample(fraction=fraction, seed=0).collect()
         sizes = Counter(key_hash for key_hash, _ in sample)
         hot = {key_hash for key_hash, size in sizes.items() if size > _SAMPLES_PER_SLICE}
         values = sorted(value for key_hash, value in sample if key_hash in hot)
-        cuts = sorted(set(values[:: _SAMPLES_PER_SLICE // 2]))
-        return cls(tuple(key), tuple(order), tuple(sorted(hot)), tuple(cuts))
+        cuts = Counter(values[:: _SAMPLES_PER_SLICE // 2])
+        crowded = [value for value, times in cuts.items() if times > 2 and slices > 1]
+        return cls(tuple(key), tuple(order), tuple(sorted(hot)), tuple(cuts), tuple(crowded))
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
@@ -180,14 +188,10 @@ class Sequencer:
             return rows.withColumns({"slice": F.lit(0), **values})
 
         is_hot = _key_hash(self.key).isin(*self.hot)
-        bucketizer = Bucketizer(
-            splits=[-math.inf, *self.cuts, math.inf], inputCol=self.order[0], outputCol="slice"
-        )
-        sliced = bucketizer.transform(rows).withColumn(
-            "slice", F.when(is_hot, F.col("slice").cast("int")).otherwise(0)
-        )
+        split_ties = len(self.order) == 1 and all(m.ignores_ties for m in measures.values())
+        sliced = self._sliced(rows, is_hot, self.crowded if split_ties else ())
         group = [*self.key, "slice"]
-        inside, between = Frames(group, self.order), Frames(self.key, ["slice"])
+        inside, between = Frames([*group, "_part"], self.order), Frames(self.key, ["slice"])
         order = F.struct(*self.order)
 
         summaries = (
@@ -201,7 +205,7 @@ class Sequencer:
                 *[m.across(F.col(name), between).alias(name) for name, m in measures.items()]
             ).alias("_carried"),
         )
-        if len(self.hot) * (len(self.cuts) + 1) <= _MAX_BROADCAST_ROWS:
+        if len(self.hot) * (len(self.cuts) + 2 * len(self.crowded) + 1) <= _MAX_BROADCAST_ROWS:
             carried = F.broadcast(carried)
 
         local = sliced.withColumns({name: m.within(inside) for name, m in measures.items()})
@@ -209,7 +213,22 @@ class Sequencer:
             measure.combine(F.col(name), F.col("_carried")[name]).alias(name)
             for name, measure in measures.items()
         ]
-        return local.join(carried, group, "left").select(*rows.columns, "slice", *whole)
+        return lookup_join(local, carried, group, "left").select(*rows.columns, "slice", *whole)
+
+    def _sliced(self, rows: DataFrame, is_hot: Column, crowded: Sequence[int]) -> DataFrame:
+        """Add ``slice`` and ``_part``. A crowded value gets a slice of its own, in many parts."""
+        # Slices are found by comparing doubles, which tell integers apart only up to this size.
+        crowded = [value for value in crowded if abs(value) < 2**53 - 1]
+        starts = {float(cut) for cut in (*self.cuts, *crowded, *(value + 1 for value in crowded))}
+        bucketizer = Bucketizer(
+            splits=[-math.inf, *sorted(starts), math.inf], inputCol=self.order[0], outputCol="slice"
+        )
+        part = F.lit(0)
+        if crowded:
+            is_crowded = is_hot & F.col(self.order[0]).isin(crowded)
+            part = F.when(is_crowded, F.spark_partition_id()).otherwise(part)
+        number = F.when(is_hot, F.col("slice").cast("int")).otherwise(0)
+        return bucketizer.transform(rows).withColumns({"slice": number, "_part": part})
 
 
 def _key_hash(key: Sequence[str]) -> Column:

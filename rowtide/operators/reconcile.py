@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.text import quote_name, quote_text
+from rowtide.functions.text import digest, quote_name, quote_text
 from rowtide.functions.times import floor_to
 from rowtide.operators.joins import lookup_join
+from rowtide.operators.latest import LOG_ORDER, current_rows
 from rowtide.spec import TableSpec
+from rowtide.workspace import materialize
 
 
 def differences(source: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFrame:
@@ -54,30 +56,62 @@ def differences(source: DataFrame, replica: DataFrame, spec: TableSpec) -> DataF
     ).where(F.isnotnull("status"))
 
 
+def wrong_keys(source: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFrame:
+    """The keys that ``differences`` reports, each with the ``op`` that would put it right.
+
+    Only keys and digests are shuffled, and a key's copies are counted before that.
+    """
+    in_source, copies = F.col("in_source"), F.col("copies")
+    op = F.when(copies == 0, "c").when(~in_source, "d").when((copies > 1) | ~F.col("alike"), "u")
+    return (
+        _digested(source, spec, F.lit(True).alias("in_source"))
+        .union(_digested(replica, spec, F.lit(False)))
+        .groupBy(*spec.key)
+        .agg(
+            F.count_if(~in_source).alias("copies"),
+            F.bool_or(in_source).alias("in_source"),
+            (F.min("_digest") == F.max("_digest")).alias("alike"),
+        )
+        .select(*spec.key, op.alias("op"))
+        .where(F.isnotnull("op"))
+    )
+
+
 def corrections(source: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFrame:
-    """The change set that makes the replica equal to the source: a row and ``op`` per wrong key."""
-    status = F.col("status")
-    op = F.when(status == "missing", "c").when(status == "extra", "d").otherwise("u")
-    wrong = differences(source, replica, spec).select(*spec.key, op.alias("op"))
-    return wrong.join(source, list(spec.key), "left").select(*spec.columns, "op")
+    """The change set that makes the replica equal to the source: a row and ``op`` per wrong key.
+
+    If few keys are wrong, their rows are picked from the source without shuffling it.
+    """
+    wrong = materialize(wrong_keys(source, replica, spec), "wrong_keys")
+    upserts = source.join(wrong, list(spec.key)).select(*spec.columns, "op")
+    return upserts.unionByName(wrong.where(F.col("op") == "d"), allowMissingColumns=True)
 
 
 def compare_key_ranges(
-    source: DataFrame, replayed: DataFrame, spec: TableSpec, width: int
+    source: DataFrame, changes: DataFrame, spec: TableSpec, width: int
 ) -> DataFrame:
-    """Per range of ``width`` keys, both sides' row counts and whether all their rows agree.
+    """Per range of ``width`` keys, whether the rows that ``changes`` lead to are the source's.
 
-    Each side has one row per key, in the same types.
+    Both are in the same types. Only keys, positions and digests are shuffled.
     """
     key = spec.single_key
-    row = F.struct(*spec.payload)
+    replayed = current_rows(_digested(changes, spec, "op", *LOG_ORDER), [key])
     return (
-        source.select(key, row.alias("source"))
-        .join(replayed.select(key, row.alias("log")), key, "full")
+        _digested(source, spec)
+        .join(replayed.select(key, F.col("_digest").alias("_replayed")), key, "full")
         .groupBy(floor_to(F.col(key), width).alias("range_start"))
         .agg(
-            F.count("source").alias("source_rows"),
-            F.count("log").alias("log_rows"),
-            F.bool_and(F.col("source").eqNullSafe(F.col("log"))).alias("in_sync"),
+            F.count("_digest").alias("source_rows"),
+            F.count("_replayed").alias("log_rows"),
+            F.bool_and(F.col("_digest").eqNullSafe(F.col("_replayed"))).alias("in_sync"),
         )
     )
+
+
+def within_ranges(rows: DataFrame, key: str, ranges: DataFrame, width: int) -> DataFrame:
+    """The rows whose key lies in one of the ``ranges`` of ``compare_key_ranges``."""
+    return rows.join(ranges, floor_to(F.col(key), width) == F.col("range_start"), "left_semi")
+
+
+def _digested(rows: DataFrame, spec: TableSpec, *kept: Column | str) -> DataFrame:
+    return rows.select(*spec.key, digest(F.struct(*spec.payload)).alias("_digest"), *kept)

@@ -53,8 +53,9 @@ def strict_outcome(
         {"_deciding": deciding, "_last_batch": F.max(batch).over(of_key)}
     )
     ends_absent = F.isnull("_deciding") & ~survives
+    chosen = F.when(ends_absent, F.col("_last_batch")).otherwise(F.col("_deciding"))
     return (
-        decided.where(batch == F.when(ends_absent, F.col("_last_batch")).otherwise(F.col("_deciding")))
+        decided.where(batch == chosen)
         .withColumn("op", F.when(ends_absent, "d").otherwise(op))
         .select(*changes.columns)
     )

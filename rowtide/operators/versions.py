@@ -12,8 +12,9 @@ from rowtide.functions.measures import total
 from rowtide.functions.text import quote_name, quote_text
 from rowtide.operators.envelopes import valid_events
 from rowtide.operators.latest import LOG_ORDER, latest_per_key
-from rowtide.operators.ordered import Sequencer, max_before, next_row, sum_after
+from rowtide.operators.ordered import Frames, Sequencer, max_before, next_row, sum_after
 from rowtide.spec import TableSpec
+from rowtide.workspace import materialize
 
 
 def version_intervals(changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,20 +38,16 @@ def changes_as_of(
     Adds that change's ``seq``, ``op`` and ``ts_ms``, and the number of ``later_events``. Probes
     are sorted in among the changes, so none is ever paired with all the changes of its key.
     """
-    events = changes.select(*key, F.col("ts_ms").alias("_ms"), F.struct(*LOG_ORDER, "op").alias("_event"))
+    instants = changes.groupBy(*key, F.col("ts_ms").alias("_ms")).agg(
+        F.max(F.struct(*LOG_ORDER, "op")).alias("_last"), F.count_distinct("seq").alias("_events")
+    )
     placed = probes.withColumn("_ms", F.unix_millis(moment))
-
-    def interleaved(events: DataFrame) -> DataFrame:
-        rows = events.unionByName(placed, allowMissingColumns=True)
-        return rows.withColumn("_is_probe", F.isnull("_event"))
-
-    is_probe = F.col("_is_probe")
-    answered = Sequencer.fit(interleaved(events), key, ["_ms", "_is_probe"]).annotate(
-        interleaved(events.distinct()),
-        current=max_before(F.col("_event")),
-        later_events=sum_after((~is_probe).cast("long")),
+    both = instants.unionByName(placed, allowMissingColumns=True)
+    both = materialize(both.withColumn("_is_probe", F.isnull("_last")), "timeline")
+    answered = Sequencer.fit(both, key, ["_ms", "_is_probe"]).annotate(
+        both, current=max_before(F.col("_last")), later_events=sum_after(F.col("_events"))
     )
-    return answered.where(is_probe).select(
+    return answered.where("_is_probe").select(
         *probes.columns, "current.seq", "current.op", "current.ts_ms", "later_events"
     )
 
@@ -179,9 +176,8 @@ def size_timeline(
         F.zeroifnull(F.when(is_live, F.col(measure))).alias("amount"),
     )
     per_batch = changes.groupBy(*key, "batch_id").agg(F.max(state).alias("new"))
-    earlier = Window.partitionBy(*key).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     effects = (
-        per_batch.withColumn("old", F.max("new").over(earlier))
+        per_batch.withColumn("old", F.max("new").over(Frames(key, ["batch_id"]).before))
         .where(F.isnull("old") | (F.col("new") > F.col("old")))
         .select(
             "batch_id",

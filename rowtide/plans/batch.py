@@ -76,6 +76,17 @@ def batch_sync_lookback(
     return replica.rows().select(*SALES.columns, "written_in_run")
 
 
+def backfill_missed_changes(
+    spark: SparkSession, data_dir: str, *, landed: Sequence[int | None] = (144, None)
+) -> DataFrame:
+    """Run the batch job while the log grows, then apply and list the changes that it skipped."""
+    changes = Dataset(spark, data_dir).changes()
+    job = BatchSync.in_folder(spark, SALES, scratch_folder(spark, "backfill"))
+    for batch_id in landed:
+        job.run(landed_by(changes, batch_id))
+    return job.written_by(job.backfill(changes)).select(*SALES.columns, "op", "ts_ms", "seq")
+
+
 def catch_up_in_bounded_runs(spark: SparkSession, data_dir: str, *, parts: int = 6) -> DataFrame:
     """Work off the whole log in runs of one ``parts``-th of its events, and report each run."""
     backlog = Backlog(Dataset(spark, data_dir).changes())

@@ -62,6 +62,11 @@ WITH {batch_runs(96, 192, None, lookback_ms=6 * 3_600_000)}
 SELECT {ROW}, run_no AS written_in_run FROM {live("applied_3", "ts_ms DESC, seq DESC, run_no")}
 """
 
+BACKFILL_MISSED_CHANGES = f"""
+WITH {batch_runs(144, None)}
+SELECT {ROW}, op, ts_ms, seq FROM {winners()} WHERE seq NOT IN (SELECT seq FROM applied_2)
+"""
+
 CATCH_UP_IN_BOUNDED_RUNS = f"""
 WITH RECURSIVE {LOG},
 once AS MATERIALIZED (SELECT DISTINCT seq, id, op, ts_ms FROM events),

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.measures import line_totals
-from rowtide.jobs.capture import land_differences, land_snapshot
+from rowtide.jobs.capture import land_differences, land_range_snapshot, land_snapshot
 from rowtide.jobs.chain import replicate_dumps
 from rowtide.operators.capture import fold_partial_images, route_tables
-from rowtide.operators.envelopes import image_columns, with_key
+from rowtide.operators.envelopes import flatten, image_columns, with_key
 from rowtide.operators.inspection import profile_columns
 from rowtide.operators.joins import lookup_join
 from rowtide.sales import SALES, SALES_TOPIC, SOURCE_TABLE, TOPIC_PREFIX
@@ -48,6 +48,17 @@ def snapshot_diff_capture_job(
     return events.selectExpr("id", "op", "ts_ms", *image_columns(SALES, "before", "after"))
 
 
+def resnapshot_drifted_ranges(
+    spark: SparkSession, data_dir: str, *, dumped_ms: int = PRIOR_DUMP_MS, width: int = 32
+) -> DataFrame:
+    """Land a new snapshot of only the key ranges in which the log and the earlier dump differ."""
+    data = Dataset(spark, data_dir)
+    log_path = f"{scratch_folder(spark, 'range_snapshot')}/log"
+    source, log = data.read("source_prior"), data.read("change_log")
+    land_range_snapshot(source, log, SALES, dumped_ms, log_path, width)
+    return flatten(read_log(spark, log_path, SALES), SALES).select(*SALES.columns, "op", "ts_ms")
+
+
 def route_captured_tables(
     spark: SparkSession, data_dir: str, *, include: Sequence[str] = (SOURCE_TABLE,)
 ) -> DataFrame:
@@ -72,12 +83,11 @@ def source_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     replica = replicate_dumps(
         spark, SALES, dumps, scratch_folder(spark, "chain"), topic=SALES_TOPIC, database=database
     )
-    totals = (
-        spark.table(qualified(database, SALES.view))
-        .groupBy(F.col("PROVINCE").alias("province"))
-        .agg(*line_totals(), F.min("M_DATE").alias("first_sale"), F.max("M_DATE").alias("last_sale"))
-    )
+    dates = F.min("M_DATE").alias("first_sale"), F.max("M_DATE").alias("last_sale")
+    served = spark.table(qualified(database, SALES.view))
+    totals = served.groupBy(F.col("PROVINCE").alias("province")).agg(*line_totals(), *dates)
     captured = F.count_if(F.col("op") != "r").alias("changed_lines")
-    return lookup_join(totals, replica.rows().groupBy("province").agg(captured), ["province"]).select(
+    changed = replica.rows().groupBy("province").agg(captured)
+    return lookup_join(totals, changed, ["province"]).select(
         "province", "lines", "changed_lines", "total_quantity", "first_sale", "last_sale"
     )

@@ -3,11 +3,15 @@
 from rowtide.plans.common_sql import (
     COLUMNS,
     DUMPED_IMAGE,
+    LOG,
+    ROW,
     TYPED_DUMP,
     WIDE_INTEGERS,
+    live,
     spread,
     total,
 )
+from rowtide.plans.replica_sql import RECONCILE_ID_RANGES
 
 _NOT_TEXT = ("id", "m_date", "latitude", "longitude", *WIDE_INTEGERS)
 
@@ -45,6 +49,17 @@ SELECT id, CASE WHEN before IS NULL THEN 'c' WHEN after IS NULL THEN 'd' ELSE 'u
 FROM differences
 """
 
+RESNAPSHOT_DRIFTED_RANGES = f"""
+WITH {LOG}
+SELECT *, 1741305600000 AS ts_ms
+FROM (SELECT {TYPED_DUMP}, 'r' AS op FROM source_prior
+      UNION ALL
+      SELECT {ROW}, 'd' FROM {live("changes WHERE ts_ms <= 1741305600000")}
+      WHERE id NOT IN (SELECT id FROM source_prior))
+WHERE id - (id % 32 + 32) % 32 IN (
+    SELECT range_start FROM ({RECONCILE_ID_RANGES}) WHERE NOT in_sync)
+"""
+
 ROUTE_CAPTURED_TABLES = """
 SELECT regexp_replace('server1.' || schema_name || '.' || table_name, '[^A-Za-z0-9._-]', '_', 'g')
            AS topic,

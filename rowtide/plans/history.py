@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import cutoff_ms, epoch_ms
 from rowtide.operators import versions
-from rowtide.operators.latest import state_before
+from rowtide.operators.latest import landed_by, state_before
 from rowtide.operators.lineage import key_families
 from rowtide.sales import SALES
 from rowtide.sources.dataset import Dataset
 from rowtide.tables.history import ChangeHistory
+from rowtide.tables.replica import Replica
 from rowtide.workspace import materialize, scratch_folder
 
 
@@ -56,6 +57,21 @@ def replica_at_timestamp(
     return rows.select(*SALES.columns, "version")
 
 
+def replica_before_last_merge(
+    spark: SparkSession, data_dir: str, *, first_merge_sees: int = 240
+) -> DataFrame:
+    """Merge the log into a replica in two steps, then read it as of the time between them.
+
+    This needs no history table: the replica that the jobs write keeps its own past versions.
+    """
+    changes = Dataset(spark, data_dir).changes()
+    replica = Replica(spark, SALES, f"{scratch_folder(spark, 'versions')}/replica")
+    replica.merge(landed_by(changes, first_merge_sees))
+    between = datetime.now(timezone.utc)
+    replica.merge(changes.where(F.col("batch_id") > first_merge_sees))
+    return replica.rows_at(between).select(*SALES.columns)
+
+
 def two_clock_difference(
     spark: SparkSession,
     data_dir: str,

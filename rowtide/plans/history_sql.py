@@ -29,6 +29,11 @@ served AS (
 SELECT {ROW}, (FROM served) AS version FROM {live("changes WHERE batch_id <= (FROM served)")}
 """
 
+REPLICA_BEFORE_LAST_MERGE = f"""
+WITH {LOG}
+SELECT {ROW} FROM {live("changes WHERE batch_id <= 240")}
+"""
+
 TWO_CLOCK_DIFFERENCE = f"""
 WITH {LOG},
 version AS (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,13 @@ def bookmark_missed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.missed_by_bookmark(Dataset(spark, data_dir).changes(), SALES.key)
 
 
+def lookback_coverage(
+    spark: SparkSession, data_dir: str, *, hours: Sequence[int] = (0, 1, 3, 6, 12, 24, 72, 168)
+) -> DataFrame:
+    """Show how many deliveries and keys the batch job would still miss with each lookback."""
+    return delivery.lookback_losses(Dataset(spark, data_dir).changes(), SALES.key, hours)
+
+
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the changes that were landed twice or sent again."""
     return delivery.repeated_deliveries(Dataset(spark, data_dir).read("change_log"), SALES)

@@ -37,6 +37,22 @@ SELECT id, op, ts_ms, batch_id,
 FROM {winners("events")} newest ANTI JOIN taken USING (id, ts_ms)
 """
 
+LOOKBACK_COVERAGE = f"""
+WITH {LOG},
+batches AS (SELECT batch_id, max(ts_ms) AS newest FROM events GROUP BY batch_id),
+tried AS (
+    SELECT *, ts_ms + CAST(lookback_hours AS BIGINT) * 3600000 > bookmark AS taken,
+           max(ts_ms) OVER (PARTITION BY id) AS newest_ms
+    FROM (SELECT id, ts_ms, unnest([0, 1, 3, 6, 12, 24, 72, 168]) AS lookback_hours,
+                 (SELECT greatest(max(newest), 0) FROM batches
+                  WHERE batches.batch_id < events.batch_id) AS bookmark
+          FROM events))
+SELECT lookback_hours, count(*) FILTER (NOT taken) AS skipped_rows,
+       count(DISTINCT id) - count(DISTINCT id) FILTER (taken AND ts_ms = newest_ms) AS stale_ids
+FROM tried
+GROUP BY lookback_hours
+"""
+
 DUPLICATE_DELIVERY_REPORT = f"""
 WITH {LOG}
 SELECT min(seq) AS first_seq, id, op, ts_ms, count(*) AS copies, count(DISTINCT seq) AS sends,

@@ -7,13 +7,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.times import epoch_ms
 from rowtide.jobs.maintenance import export_sorted, repair
 from rowtide.operators.capture import in_log_types, in_replica_types
 from rowtide.operators.compaction import one_row_per_key
 from rowtide.operators.envelopes import flatten
 from rowtide.operators.inspection import first_keys, sample_per_group
 from rowtide.operators.key_filter import build_key_filter, certainly_absent
-from rowtide.operators.latest import state_before
 from rowtide.operators.reconcile import compare_key_ranges, differences
 from rowtide.operators.versions import changes_as_of
 from rowtide.sales import SALES
@@ -55,6 +55,20 @@ def replica_duplicate_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(one_row_per_key(rows, SALES), "cleaned_replica")
 
 
+def expire_delete_markers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    horizon: datetime = datetime(2025, 3, 8, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Replicate the log, compact away the deletes made before a horizon, show what is stored."""
+    replica = Replica(spark, SALES, f"{scratch_folder(spark, 'expiry')}/replica")
+    replica.merge(Dataset(spark, data_dir).changes())
+    replica.compact(forget_deletes_before_ms=epoch_ms(horizon))
+    is_marker = (F.col("op") == "d").alias("is_marker")
+    return replica.table.read().select(*SALES.columns, "ts_ms", is_marker)
+
+
 def preview_source_and_replica(spark: SparkSession, data_dir: str, *, keys: int = 10) -> DataFrame:
     """Show the rows of the lowest keys of the source and of the replica, in the same types."""
     data = Dataset(spark, data_dir)
@@ -78,9 +92,8 @@ def reconcile_id_ranges(
     """Check the log against the earlier dump by key range, to find where to snapshot again."""
     data = Dataset(spark, data_dir)
     changes = flatten(data.read("change_log"), SALES, convert=False)
-    replayed = state_before(changes, SALES.key, dumped_ms + 1)
     source = in_log_types(data.read("source_prior"), SALES)
-    return compare_key_ranges(source, replayed, SALES, width)
+    return compare_key_ranges(source, changes.where(F.col("ts_ms") <= dumped_ms), SALES, width)
 
 
 def repair_replica(

@@ -1,6 +1,6 @@
 """The results of ``rowtide.plans.replica`` in DuckDB's SQL."""
 
-from rowtide.plans.common_sql import DUMPED_IMAGE, LOG, PAYLOAD, ROW, TYPED_DUMP, live
+from rowtide.plans.common_sql import DUMPED_IMAGE, LOG, PAYLOAD, ROW, TYPED_DUMP, live, winners
 
 _SERVED = {"latitude": "CAST(latitude AS DOUBLE)", "longitude": "CAST(longitude AS DOUBLE)"}
 
@@ -19,6 +19,13 @@ QUALIFY row_number() OVER (
     ORDER BY {", ".join(f"{name} DESC NULLS LAST" for name in ["last_updated", *PAYLOAD])}) = 1
 """
 
+EXPIRE_DELETE_MARKERS = f"""
+WITH {LOG}
+SELECT {ROW}, ts_ms, op = 'd' AS is_marker
+FROM {winners()}
+WHERE op <> 'd' OR ts_ms >= epoch_ms(TIMESTAMP '2025-03-08')
+"""
+
 PREVIEW_SOURCE_AND_REPLICA = f"""
 SELECT 'source' AS hop, {TYPED_DUMP} FROM source_now QUALIFY rank() OVER (ORDER BY id) <= 10
 UNION ALL

@@ -16,72 +16,76 @@ from rowtide.streaming.dedup import CleanLog
 from rowtide.streaming.evolution import EvolvingReplication
 from rowtide.streaming.fanout import TableFanout
 from rowtide.streaming.replicate import StrictReplication, replicate
-from rowtide.streaming.runner import DRAIN
+from rowtide.streaming.runner import DRAIN, Pace
 from rowtide.streaming.totals import RunningTotals
 from rowtide.streaming.versions import VersionHistory
 from rowtide.workspace import scratch_folder, unique_name
 
 
-def stream_replicate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_replicate_job(spark: SparkSession, data_dir: str, *, pace: Pace = DRAIN) -> DataFrame:
     """Stream the log into a new replica with its serving view, and show the replica."""
     path, checkpoint = _locations(spark, "replicate")
     log_path, database = Dataset(spark, data_dir).path("change_log"), unique_name("replicate")
-    replicate(spark, SALES, log_path, path, checkpoint, database=database, pace=DRAIN)
+    replicate(spark, SALES, log_path, path, checkpoint, database=database, pace=pace)
     return spark.table(qualified(database, SALES.name))
 
 
-def stream_strict_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_strict_merge_job(spark: SparkSession, data_dir: str, *, pace: Pace = DRAIN) -> DataFrame:
     """Stream the log into a replica in which only inserts create and only updates change rows."""
     path, checkpoint = _locations(spark, "strict")
     job = StrictReplication(spark, SALES, Dataset(spark, data_dir).path("change_log"), path)
-    job.start(checkpoint, DRAIN)
+    job.start(checkpoint, pace)
     return job.replica.rows().select(*SALES.columns, "merged_batch")
 
 
-def stream_topic_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_topic_schema_evolution(
+    spark: SparkSession, data_dir: str, *, pace: Pace = DRAIN
+) -> DataFrame:
     """Replicate straight from the topic, widening the replica as the source gains columns.
 
     The result shows the two columns that the sale table has gained, null until they appear.
     """
     path, checkpoint = _locations(spark, "evolution")
     job = EvolvingReplication(spark, SALES, SALES_TOPIC, path)
-    job.start(Dataset(spark, data_dir).stream("topic_records"), checkpoint, DRAIN)
+    job.start(Dataset(spark, data_dir).stream("topic_records", pace.max_files), checkpoint, pace)
     shown = SALES.widened({"channel": TEXT, "discount_pct": BIGINT})
     return job.replica.rows().to(shown.row_schema)
 
 
-def stream_multi_table_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_multi_table_fanout(
+    spark: SparkSession, data_dir: str, *, pace: Pace = DRAIN
+) -> DataFrame:
     """Replicate each table of the source schema into its own target, and show all targets."""
     path, checkpoint = _locations(spark, "fanout")
     job = TableFanout(spark, path, SOURCE_SCHEMA, TOPIC_PREFIX)
-    job.start(Dataset(spark, data_dir).stream("captured_changes"), checkpoint, DRAIN)
+    job.start(Dataset(spark, data_dir).stream("captured_changes", pace.max_files), checkpoint, pace)
     logged_count = F.zeroifnull(F.array_size("logged_cols")).alias("logged_count")
     return job.read().select("table_name", "row_key", "topic", "op", "ts_ms", "seq", logged_count)
 
 
-def stream_province_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_province_totals(spark: SparkSession, data_dir: str, *, pace: Pace = DRAIN) -> DataFrame:
     """Keep totals per province and category current, taking back what later changes undo."""
     path, checkpoint = _locations(spark, "totals")
     job = RunningTotals(spark, SALES, path, groups=["province", "gd_cat"], measure="quantity")
-    job.start(Dataset(spark, data_dir).stream("change_log"), checkpoint, DRAIN)
+    job.start(Dataset(spark, data_dir).stream("change_log", pace.max_files), checkpoint, pace)
     return job.read()
 
 
-def stream_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_version_history(spark: SparkSession, data_dir: str, *, pace: Pace = DRAIN) -> DataFrame:
     """Keep the versions of each line's quantity and province current from the stream."""
     path, checkpoint = _locations(spark, "versions")
     job = VersionHistory(spark, SALES.narrowed("quantity", "province"), path)
-    job.start(Dataset(spark, data_dir).stream("change_log"), checkpoint, DRAIN)
+    job.start(Dataset(spark, data_dir).stream("change_log", pace.max_files), checkpoint, pace)
     return job.read().select(
         "id", "valid_from_ms", "valid_to_ms", "closed_by", "seq", "quantity", "province"
     )
 
 
-def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_events(spark: SparkSession, data_dir: str, *, pace: Pace = DRAIN) -> DataFrame:
     """Stream the log into a clean one that holds each change once, and list its changes."""
     path, checkpoint = _locations(spark, "dedup")
     job = CleanLog(spark, SALES, path)
-    job.start(Dataset(spark, data_dir).stream("change_log"), checkpoint, DRAIN)
+    job.start(Dataset(spark, data_dir).stream("change_log", pace.max_files), checkpoint, pace)
     return with_key(job.read(), SALES).select(
         "id",
         "op",
@@ -91,28 +95,31 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_change_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_change_rate_windows(
+    spark: SparkSession, data_dir: str, *, pace: Pace = DRAIN
+) -> DataFrame:
     """Count inserts, updates and deletes in hourly windows that start every 15 minutes."""
     path, checkpoint = _locations(spark, "rates")
     job = ChangeRates(spark, SALES, path)
-    job.start(Dataset(spark, data_dir).stream("change_log"), checkpoint, DRAIN)
+    job.start(Dataset(spark, data_dir).stream("change_log", pace.max_files), checkpoint, pace)
     return job.read()
 
 
-def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_edit_sessions(spark: SparkSession, data_dir: str, *, pace: Pace = DRAIN) -> DataFrame:
     """Group each line's changes into bursts of editing, to spot the lines that churn."""
     path, checkpoint = _locations(spark, "sessions")
     job = EditSessions(spark, SALES, path)
-    job.start(Dataset(spark, data_dir).stream("change_log"), checkpoint, DRAIN)
+    job.start(Dataset(spark, data_dir).stream("change_log", pace.max_files), checkpoint, pace)
     return job.read()
 
 
-def stream_landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_landing_audit(spark: SparkSession, data_dir: str, *, pace: Pace = DRAIN) -> DataFrame:
     """Match the sale topic against the landed log, to show which records have landed."""
     data = Dataset(spark, data_dir)
     path, checkpoint = _locations(spark, "audit")
     job = LandingAudit(spark, SALES, SALES_TOPIC, path)
-    job.start(data.stream("topic_records"), data.stream("change_log"), checkpoint, DRAIN)
+    records, log = (data.stream(table, pace.max_files) for table in ("topic_records", "change_log"))
+    job.start(records, log, checkpoint, pace)
     return job.read()
 
 

@@ -2,6 +2,9 @@
 
 from rowtide.plans.common_sql import LOG, ROW, SENT, changes_of, live, total, typed_row
 
+# Every column of ``stream_replicate_job`` but ``last_updated``, which is the time of writing.
+CURRENT_REPLICA = f"WITH {LOG} SELECT {ROW} FROM {live()}"
+
 STREAM_STRICT_MERGE_JOB = f"""
 WITH acting AS (
     SELECT {typed_row("coalesce(after.{0}, before.{0})".format)}, op, batch_id

@@ -13,7 +13,7 @@ from rowtide.sales import SALES, SALES_TOPIC
 from rowtide.sources.dataset import Dataset
 from rowtide.sources.topic import ADDRESS, inspect_records
 from rowtide.streaming.landing import TopicLanding
-from rowtide.streaming.runner import DRAIN
+from rowtide.streaming.runner import DRAIN, Pace
 from rowtide.workspace import materialize, scratch_folder
 
 
@@ -38,11 +38,12 @@ def scan_topic_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def land_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_topic_job(spark: SparkSession, data_dir: str, *, pace: Pace = DRAIN) -> DataFrame:
     """Land the sale table's topic as Parquet change events, and show what has landed."""
     folder = scratch_folder(spark, "landing")
     landing = TopicLanding(spark, SALES, SALES_TOPIC, f"{folder}/log", f"{folder}/state")
-    landing.start(Dataset(spark, data_dir).stream("topic_records"), f"{folder}/checkpoint", DRAIN)
+    records = Dataset(spark, data_dir).stream("topic_records", pace.max_files)
+    landing.start(records, f"{folder}/checkpoint", pace)
     images = image_columns(SALES, "before", "after")
     return landing.landed().selectExpr(*ADDRESS, "op", "ts_ms", *images)
 

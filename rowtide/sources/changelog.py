@@ -1,4 +1,9 @@
-"""The landed change log: an append-only folder of Parquet files of change events."""
+"""The landed change log: an append-only folder of Parquet files of change events.
+
+Logs landed by other tools often have no ``seq``. Their events are then numbered by their place
+in the file, on from the first offset that a name like ``<topic>+<partition>+<offset>.parquet``
+gives, so that changes made in the same millisecond still apply in the order they were sent.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +20,8 @@ HOUR_FOLDER = "hour_start_ms"
 
 def read_log(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read a log with the declared schema. Fields that a file lacks read as null."""
-    return spark.read.schema(spec.log_schema).option("recursiveFileLookup", True).parquet(path)
+    reader = spark.read.schema(spec.log_schema).option("recursiveFileLookup", True)
+    return _numbered(reader.parquet(path))
 
 
 def read_log_as_written(spark: SparkSession, path: str) -> DataFrame:
@@ -29,7 +35,7 @@ def read_log_as_written(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_log(spark: SparkSession, path: str, spec: TableSpec, max_files: int | None) -> DataFrame:
     """Follow a log with the declared schema, oldest files first."""
-    return stream_parquet(spark, path, spec.log_schema, max_files)
+    return _numbered(stream_parquet(spark, path, spec.log_schema, max_files))
 
 
 def append_to_log(events: DataFrame, path: str) -> None:
@@ -65,3 +71,9 @@ def read_hourly_log(
     if end_ms is not None:
         log = log.where((F.col(HOUR_FOLDER) < end_ms) & (F.col("ts_ms") < end_ms))
     return log
+
+
+def _numbered(log: DataFrame) -> DataFrame:
+    first_offset = F.regexp_extract("_metadata.file_name", r"\+(\d+)\.", 1).try_cast("long")
+    place = F.zeroifnull(first_offset) + F.col("_metadata.row_index")
+    return log.withColumn("seq", F.coalesce("seq", place))

@@ -68,8 +68,8 @@ class Dataset:
         """A table with its declared schema."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
-    def stream(self, table: str, max_files: int = 500) -> DataFrame:
-        """A table as a stream of its files."""
+    def stream(self, table: str, max_files: int) -> DataFrame:
+        """A table as a stream of its files, at most ``max_files`` at a time."""
         return stream_parquet(self.spark, self.path(table), SCHEMAS[table], max_files)
 
     def changes(self) -> DataFrame:

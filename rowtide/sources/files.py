@@ -28,10 +28,14 @@ class Location:
         """The bytes of all files at or under this location."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths under this folder that match a glob pattern, in ascending order."""
+        return [status.getPath().toString() for status in self._glob(pattern)]
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern."""
-        matches = self._fs.globStatus(self._new_path(self._path, pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        found = self._glob(pattern)
+        return found[len(found) - 1].getPath().getName() if found else None
 
     def make_folder(self) -> None:
         """Create the folder and its parents, unless they exist."""
@@ -64,6 +68,9 @@ class Location:
         if not self._fs.rename(draft, self._path):
             raise FileExistsError(self.path)
 
+    def _glob(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._new_path(self._path, pattern)) or ()
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table. Spark knows it to be empty, and drops joins and unions with it."""

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from rowtide.functions.conversions import ColumnType
+from rowtide.functions.conversions import ColumnType, column_type
+
+# Columns that changes and replicas carry beside a table's own.
+RESERVED_NAMES = frozenset(
+    "before after op ts_ms seq batch_id partition_no offset_no last_updated bucket".split()
+)
 
 
 @dataclass(frozen=True)
@@ -34,6 +40,15 @@ class TableSpec:
     def __post_init__(self) -> None:
         if not self.key or not set(self.key) <= set(self.columns):
             raise ValueError(f"the key {self.key} must name columns of {self.name}")
+        if clashes := RESERVED_NAMES.intersection(self.columns):
+            raise ValueError(f"{self.name} uses the reserved column names {sorted(clashes)}")
+
+    @classmethod
+    def from_json(cls, text: str) -> TableSpec:
+        """Read a spec from a JSON object of its attributes, with column types given by name."""
+        given = json.loads(text)
+        columns = {name: column_type(kind) for name, kind in given["columns"].items()}
+        return cls(**{**given, "key": tuple(given["key"]), "columns": columns})
 
     @property
     def payload(self) -> list[str]:

@@ -14,7 +14,7 @@ from rowtide.functions.conversions import BIGINT, TEXT, ColumnType, unconverted
 from rowtide.functions.text import quote_name
 from rowtide.operators.envelopes import flatten, image_value, valid_events
 from rowtide.sources.topic import TOPIC_ORDER, decode, value_fields
-from rowtide.spec import TableSpec
+from rowtide.spec import RESERVED_NAMES, TableSpec
 from rowtide.streaming.runner import CONTINUOUS, MicroBatch, Pace, run_stream
 from rowtide.tables.replica import Replica
 from rowtide.workspace import cached
@@ -24,7 +24,6 @@ logger = logging.getLogger(__name__)
 # More new fields than this in one micro-batch mean a broken producer, not an altered table.
 _MAX_NEW_COLUMNS = 1000
 _COLUMN_NAME = re.compile(r"[A-Z][A-Z0-9_$#]*")
-_RESERVED = {"last_updated", "op", "bucket", *TOPIC_ORDER}
 
 # The JSON types that get a column type of their own. Anything else is kept as text.
 _JSON_TYPES = {"BIGINT": BIGINT, "BOOLEAN": unconverted(BooleanType())}
@@ -43,7 +42,7 @@ class EvolvingReplication:
         added_earlier = {
             field.name: unconverted(field.dataType)
             for field in self.replica.table.head().schema
-            if field.name not in spec.columns and field.name not in _RESERVED
+            if field.name not in spec.columns and field.name not in RESERVED_NAMES
         }
         self.replica.widen(spec.widened(added_earlier))
 
@@ -56,14 +55,16 @@ class EvolvingReplication:
 
     def _apply(self, batch: MicroBatch) -> None:
         replica = self.replica
-        with replica.newer_changes(batch.rows) as winners:
-            with cached(winners.select("partition_no", "offset_no", "record_value")) as records:
-                if added := _column_types(records, _undeclared_fields(records, replica.spec)):
-                    logger.info("%s gains the columns %s", replica.spec.name, ", ".join(added))
-                    replica.widen(replica.spec.widened(added))
-                envelope = value_fields(replica.spec.envelope_schema)
-                events = records.select("partition_no", "offset_no", envelope)
-                replica.apply(flatten(events, replica.spec))
+        with (
+            replica.newer_changes(batch.rows) as winners,
+            cached(winners.select("partition_no", "offset_no", "record_value")) as records,
+        ):
+            if added := _column_types(records, _undeclared_fields(records, replica.spec)):
+                logger.info("%s gains the columns %s", replica.spec.name, ", ".join(added))
+                replica.widen(replica.spec.widened(added))
+            envelope = value_fields(replica.spec.envelope_schema)
+            events = records.select("partition_no", "offset_no", envelope)
+            replica.apply(flatten(events, replica.spec))
 
 
 def _undeclared_fields(records: DataFrame, spec: TableSpec) -> list[str]:
@@ -77,7 +78,7 @@ def _undeclared_fields(records: DataFrame, spec: TableSpec) -> list[str]:
     names = sorted(row.name for row in undeclared.take(_MAX_NEW_COLUMNS + 1))
     if len(names) > _MAX_NEW_COLUMNS:
         raise ValueError(f"the events of {spec.name} have over {_MAX_NEW_COLUMNS} unknown fields")
-    usable = [n for n in names if _COLUMN_NAME.fullmatch(n) and n.lower() not in _RESERVED]
+    usable = [n for n in names if _COLUMN_NAME.fullmatch(n) and n.lower() not in RESERVED_NAMES]
     if unusable := set(names) - set(usable):
         logger.warning("%s: the fields %s cannot be columns", spec.name, sorted(unusable))
     return usable

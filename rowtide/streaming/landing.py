@@ -27,8 +27,9 @@ _MARK_SCHEMA = (
 class TopicLanding:
     """Writes a topic's events to ``<log_path>/topic=.../partition_no=.../``.
 
-    The offset becomes the event's ``seq``. Tombstones are ignored, and values that cannot be
-    decoded are set aside under ``<state_path>/undecodable``.
+    The offset becomes the event's ``seq``, and each micro-batch lands under the next ``batch_id``.
+    Tombstones are ignored, and values that cannot be decoded are set aside under
+    ``<state_path>/undecodable``.
 
     The only state is a high-water mark per partition, raised *before* records are written.
     Records above the mark are certainly new. Those at or below it, which come from a retry or
@@ -63,7 +64,7 @@ class TopicLanding:
 
     def landed(self) -> DataFrame:
         """The landed events with their addresses."""
-        schema = StructType([*self.spec.envelope_schema, *[RECORD_SCHEMA[name] for name in ADDRESS]])
+        schema = StructType([*self.spec.log_schema, *[RECORD_SCHEMA[name] for name in ADDRESS]])
         return self.spark.read.schema(schema).parquet(self.log_path)
 
     def undecodable(self) -> DataFrame:
@@ -79,8 +80,14 @@ class TopicLanding:
 
             # Ranges give each file consecutive offsets and spread a busy partition over tasks.
             in_order = fresh.where("decodable").repartitionByRange(*ADDRESS)
-            envelope, seq = value_fields(self.spec.envelope_schema), F.col("offset_no").alias("seq")
-            self._append(in_order.select(*ADDRESS, envelope, seq), self.log_path)
+            events = in_order.select(
+                *ADDRESS,
+                value_fields(self.spec.envelope_schema),
+                F.col("offset_no").alias("seq"),
+                # Unlike the micro-batch's number, this goes on rising under a new checkpoint.
+                F.lit(self.marks.head().version).cast("long").alias("batch_id"),
+            )
+            self._append(events, self.log_path)
             broken = fresh.where("NOT decodable").drop("decodable").hint("rebalance", *_PARTITION)
             self._append(broken, self.undecodable_path)
 

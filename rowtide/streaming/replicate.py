@@ -65,12 +65,21 @@ class StrictReplication:
     """
 
     def __init__(
-        self, spark: SparkSession, spec: TableSpec, log_path: str, table_path: str
+        self,
+        spark: SparkSession,
+        spec: TableSpec,
+        log_path: str,
+        table_path: str,
+        *,
+        database: str | None = None,
     ) -> None:
         self.spark = spark
         self.spec = spec
         self.log_path = log_path
-        self.replica = Replica(spark, spec, table_path, extra={"merged_batch": LongType()})
+        extra = {"merged_batch": LongType()}
+        self.replica = Replica(spark, spec, table_path, database=database, extra=extra)
+        if database and spec.view:
+            self.replica.publish_serving_view()
 
     def start(self, checkpoint: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
         log = stream_log(self.spark, self.log_path, self.spec, pace.max_files)

@@ -14,9 +14,12 @@ anti-join on the key, and compaction keeps the number of folders small. One writ
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +34,7 @@ from pyspark.sql.types import (
 )
 
 from rowtide.functions.text import quote_name, quote_text
+from rowtide.functions.times import epoch_ms
 from rowtide.sources.catalog import register_parquet
 from rowtide.sources.files import Location, no_rows
 
@@ -40,6 +44,7 @@ MAX_FOLDERS = 24
 _REWRITE_SHARE = 0.25
 
 _PARTITIONS = ("_version", "_attempt", "bucket")
+_FOLDER_NAME = re.compile(r"_version=(\d+)/_attempt=(\w+)$")
 
 Progress = Mapping[str, int | str]
 
@@ -62,15 +67,17 @@ class Commit:
     buckets: int
     folders: tuple[Folder, ...] = ()
     progress: Progress = field(default_factory=dict)
+    committed_ms: int = 0
 
     def to_json(self) -> str:
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
+        folders = [folder._asdict() for folder in self.folders]
+        return json.dumps({**vars(self), "schema": self.schema.jsonValue(), "folders": folders})
 
     @classmethod
     def from_json(cls, text: str) -> Commit:
         stored = json.loads(text)
         stored["schema"] = StructType.fromJson(stored["schema"])
-        stored["folders"] = tuple(Folder(*folder) for folder in stored["folders"])
+        stored["folders"] = tuple(Folder(**folder) for folder in stored["folders"])
         return cls(**stored)
 
 
@@ -92,11 +99,11 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.key = list(key)
         self._data_path = f"{self.path}/data"
-        newest = Location(spark, f"{self.path}/commits").last_match("*.json")
-        if newest:
-            self._head = self._read_commit(int(newest.removesuffix(".json")))
-        else:
+        newest = newest_version(spark, self.path)
+        if newest is None:
             self._store_commit(Commit(0, schema, buckets))
+        else:
+            self._head = self._read_commit(newest)
 
     def head(self) -> Commit:
         """The newest commit, including any made by another process."""
@@ -104,13 +111,37 @@ class KeyedTable:
             self._head = self._read_commit(self._head.version + 1)
         return self._head
 
+    def commit_of(self, version: int | None) -> Commit:
+        """The commit of a version, or the newest for None."""
+        head = self.head()
+        if version is None:
+            return head
+        if not 0 <= version <= head.version:
+            raise ValueError(f"{self.path} has the versions 0 to {head.version}, not {version}")
+        return self._read_commit(version)
+
+    def versions(self) -> DataFrame:
+        """One row per ``version``, with ``committed_at`` and its ``folders`` and ``bytes``."""
+        schema = "version bigint, committed_ms bigint, folders array<struct<size: bigint>>"
+        return self.spark.read.json(f"{self.path}/commits", schema).selectExpr(
+            "version",
+            "timestamp_millis(committed_ms) AS committed_at",
+            "size(folders) AS folders",
+            "aggregate(folders.size, 0L, (sum, size) -> sum + size) AS bytes",
+        )
+
+    def version_at(self, moment: datetime) -> int:
+        """The version that readers saw at a moment. Before the first write that is the empty 0."""
+        written = range(1, self.head().version + 1)
+        return bisect_right(written, epoch_ms(moment), key=lambda n: self.commit_of(n).committed_ms)
+
     def has_data(self) -> bool:
         """Whether the current version has any files. Starts no Spark job."""
         return bool(self.head().folders)
 
     def read(self, version: int | None = None, *, with_bucket: bool = False) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not affect them."""
-        commit = self._commit_at(version)
+        commit = self.commit_of(version)
         rows = self._resolve(commit, self._scan(commit))
         return rows if with_bucket else rows.drop("bucket")
 
@@ -131,7 +162,7 @@ class KeyedTable:
 
         Unlike ``read`` this is always a plain scan.
         """
-        commit = self._commit_at(version)
+        commit = self.commit_of(version)
         later = tuple(folder for folder in commit.folders if folder.version > after)
         files = self._scan(replace(commit, folders=later))
         return files.where(~F.col("_deleted")).drop("_deleted", *_PARTITIONS)
@@ -180,13 +211,26 @@ class KeyedTable:
         """Rewrite the table as one folder, after which reading it is a plain scan."""
         self.overwrite(self.read())
 
-    def register(self, files_table: str) -> str:
-        """List the current files in a catalog table. Return the SQL that reads this version."""
+    def unused_folders(self, oldest_kept: int) -> list[str]:
+        """The folders that no version from ``oldest_kept`` on reads, for their owner to delete."""
+        newest = self.head().version
+        commits = map(self.commit_of, range(min(oldest_kept, newest), newest + 1))
+        used = {folder.attempt for commit in commits for folder in commit.folders}
+        found = map(_FOLDER_NAME.search, Location(self.spark, self._data_path).matches("*=*/*=*"))
+        # A folder of a later version may belong to a write that is still under way.
+        return [name.string for name in found if int(name[1]) <= newest and name[2] not in used]
+
+    def register(self, files_table: str, after: int = 0) -> str:
+        """Add the files written ``after`` a version to a catalog table.
+
+        Returns the SQL that reads the current version from that table.
+        """
         head = self.head()
         register_parquet(self.spark, files_table, self._data_path, _file_schema(head), _PARTITIONS)
         partitions = " ".join(
             f"PARTITION (_version = {version}, _attempt = '{attempt}', bucket = {bucket})"
             for version, attempt, *_ in head.folders
+            if version > after
             for bucket in range(head.buckets)
         )
         if partitions:
@@ -274,12 +318,12 @@ class KeyedTable:
             )
 
     def _store_commit(self, commit: Commit) -> None:
+        # Commit times never fall, even if this machine's clock is behind the last writer's.
+        now_ms = epoch_ms(datetime.now(timezone.utc))
+        commit = replace(commit, committed_ms=max(now_ms, commit.committed_ms))
         self._commit_file(commit.version).create_text(commit.to_json())
         self._head = commit
 
-    def _commit_at(self, version: int | None) -> Commit:
-        return self.head() if version is None else self._read_commit(version)
-
     def _read_commit(self, version: int) -> Commit:
         return Commit.from_json(self._commit_file(version).read_text())
 
@@ -290,6 +334,12 @@ class KeyedTable:
         return f"{self._data_path}/_version={folder.version}/_attempt={folder.attempt}"
 
 
+def newest_version(spark: SparkSession, path: str) -> int | None:
+    """The current version of the table at ``path``, None if there is no table."""
+    newest = Location(spark, f"{path}/commits").last_match("*.json")
+    return int(newest.removesuffix(".json")) if newest else None
+
+
 def _bucket(commit: Commit, *key: Column | str) -> Column:
     return F.pmod(F.hash(*key), F.lit(commit.buckets))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, TimestampType
 
 from rowtide.functions.text import quote_name
-from rowtide.operators.latest import LOG_ORDER, latest_per_key, without_stale
+from rowtide.operators.latest import LAST_POSITION, LOG_ORDER, latest_per_key, without_stale
 from rowtide.sources import catalog
 from rowtide.spec import TableSpec
 from rowtide.tables.keyed import KeyedTable, Progress
@@ -62,12 +62,23 @@ class Replica:
         """The live rows of a version, by default the current one."""
         return self.table.read(version).where(_IS_LIVE)
 
+    def rows_at(self, moment: datetime) -> DataFrame:
+        """The live rows as a reader saw them at a moment."""
+        return self.rows(self.table.version_at(moment))
+
     def lookup(self, *key: object) -> DataFrame:
         """The live rows of one key, read from its bucket alone."""
         return self.table.lookup(*key).where(_IS_LIVE)
 
-    def load(self, rows: DataFrame) -> None:
-        """Replace the content with ``rows`` as they are. Any change counts as newer than them."""
+    def load(self, rows: DataFrame, as_of_ms: int | None = None) -> None:
+        """Replace the content with ``rows`` as they are.
+
+        Later merges leave them alone for changes made up to and including ``as_of_ms``. Without
+        that time, any change counts as newer than them.
+        """
+        if as_of_ms is not None:
+            position = {**dict.fromkeys(self.order, LAST_POSITION), self.order[0]: as_of_ms}
+            rows = rows.withColumns({name: F.lit(value) for name, value in position.items()})
         self.table.overwrite(rows)
         self._show_head()
 
@@ -121,6 +132,15 @@ class Replica:
             recent = self.table.written_rows().where(F.col(clock) >= F.lit(oldest))
             yield without_stale(change_set, recent, self.spec.key, self.order)
 
+    def compact(self, forget_deletes_before_ms: int | None = None) -> None:
+        """Rewrite the replica so that reading it is a plain scan, and drop old delete markers.
+
+        Choose a time before which no more changes can arrive: one that did would revive its row.
+        """
+        expired = (F.col("op") == "d") & (F.col(self.order[0]) < F.lit(forget_deletes_before_ms))
+        self.table.overwrite(self.table.read().where(~expired.eqNullSafe(True)))
+        self._show_head()
+
     def widen(self, spec: TableSpec) -> None:
         """Adopt a spec with more columns. Stored rows read as null in the new ones."""
         self.table.add_columns(spec.row_schema.fields)
@@ -138,7 +158,8 @@ class Replica:
         """Point the replica's catalog view at the current version."""
         if not self.database or self._shown_version == self.table.head().version:
             return
-        stored = self.table.register(catalog.qualified(self.database, f"{self.spec.name}_files"))
+        files_table = catalog.qualified(self.database, f"{self.spec.name}_files")
+        stored = self.table.register(files_table, after=self._shown_version or 0)
         columns = ", ".join(map(quote_name, [*self.spec.columns, "last_updated"]))
         catalog.publish_view(
             self.spark,

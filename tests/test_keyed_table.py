@@ -1,0 +1,131 @@
+"""Upserts, versions and compaction of stored tables."""
+
+import random
+import shutil
+from datetime import datetime, timezone
+from pathlib import Path
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rowtide.tables import keyed
+from rowtide.tables.keyed import KeyedTable
+from tests.support import files_under, frame, quantities
+
+SCHEMA = "id bigint, quantity bigint"
+
+
+@pytest.fixture
+def open_table(spark, tmp_path):
+    return lambda: KeyedTable(spark, f"{tmp_path}/a table", ["id"], StructType.fromDDL(SCHEMA), 2)
+
+
+@pytest.fixture
+def rows(spark):
+    return lambda *pairs: frame(spark, pairs, SCHEMA)
+
+
+def test_an_upsert_replaces_every_copy_of_its_keys_and_rewrites_no_file(open_table, rows):
+    table = open_table()
+    table.append(rows((1, 1), (1, 1), (2, 2), (2, 2), (3, 3)))
+    before = files_under(table.path)
+    table.upsert(rows((1, 10), (3, None), (4, 40)), deleted=F.isnull("quantity"))
+    assert quantities(table.read()) == [(1, 10), (2, 2), (2, 2), (4, 40)]
+    assert before.items() <= files_under(table.path).items()
+
+
+def test_groups_are_replaced_whole(open_table, rows):
+    table = open_table()
+    table.replace_groups(rows((1, 1), (1, 2), (2, 3)))
+    table.replace_groups(rows((1, 4), (1, 5), (1, 5)))
+    assert quantities(table.read()) == [(1, 4), (1, 5), (1, 5), (2, 3)]
+    assert quantities(table.lookup(1)) == [(1, 4), (1, 5), (1, 5)]
+
+
+def test_readers_keep_their_version_and_can_go_back_by_number_or_time(open_table, rows):
+    table = open_table()
+    table.upsert(rows((1, 1)))
+    reader, between = table.read(), datetime.now(timezone.utc)
+    table.overwrite(rows((2, 2)))
+    assert quantities(reader) == quantities(table.read(1)) == [(1, 1)]
+    assert table.version_at(datetime(2000, 1, 1, tzinfo=timezone.utc)) == 0
+    assert table.version_at(between) == 1
+    assert table.version_at(datetime.now(timezone.utc)) == 2
+    assert sorted(table.versions().select("version", "folders").collect()) == [
+        (0, 0),
+        (1, 1),
+        (2, 1),
+    ]
+    with pytest.raises(ValueError, match="versions 0 to 2"):
+        table.read(3)
+
+
+def test_a_failed_or_empty_write_makes_no_version(open_table, rows):
+    table = open_table()
+    table.upsert(rows((1, 1)))
+    with pytest.raises(PySparkException, match="lost"):
+        table.upsert(table.read().withColumn("quantity", F.raise_error(F.lit("lost"))))
+    table.upsert(rows())
+    assert open_table().head().version == 1
+    assert quantities(open_table().read()) == [(1, 1)]
+
+
+def test_the_second_of_two_overlapping_writers_fails(open_table, rows, monkeypatch):
+    slow, fast = open_table(), open_table()
+    start = slow.head()
+    fast.upsert(rows((1, 1)))
+    monkeypatch.setattr(slow, "head", lambda: start)
+    with pytest.raises(FileExistsError):
+        slow.upsert(rows((2, 2)))
+    assert quantities(open_table().read()) == [(1, 1)]
+
+
+def test_a_key_has_one_bucket_whatever_its_integer_width(spark, open_table):
+    table = open_table()
+    for width in ("int", "bigint"):
+        table.append(spark.range(50).selectExpr(f"CAST(id AS {width}) AS id", "0 AS quantity"))
+    assert table.read(with_bucket=True).distinct().count() == 50
+
+
+def test_stored_rows_read_as_null_in_added_columns(spark, open_table, rows):
+    table = open_table()
+    table.upsert(rows((1, 1)))
+    wider = frame(spark, [(2, 2, "web")], f"{SCHEMA}, channel string")
+    table.add_columns(wider.schema.fields)
+    table.upsert(wider)
+    assert sorted(open_table().read().collect()) == [(1, 1, None), (2, 2, "web")]
+
+
+@pytest.mark.parametrize("base_rows", [5, 40_000], ids=["small base", "large base"])
+def test_compaction_bounds_the_folders_and_changes_no_row(
+    spark, open_table, rows, monkeypatch, base_rows
+):
+    monkeypatch.setattr(keyed, "MAX_FOLDERS", 4)
+    table, rng = open_table(), random.Random(1)
+    table.overwrite(spark.range(base_rows).withColumn("quantity", F.col("id")))
+    base, model = table.head().folders[0], {key: key for key in range(base_rows)}
+    for step in range(8):
+        change = {key: rng.choice([None, -step]) for key in rng.sample(range(8), 3)}
+        table.upsert(rows(*change.items()), deleted=F.isnull("quantity"))
+        model |= change
+        assert len(table.head().folders) <= 4
+    assert quantities(table.read()) == sorted(row for row in model.items() if row[1] is not None)
+    assert (base in table.head().folders) == (base_rows > 5)
+
+
+def test_unused_folders_can_go_without_harm_to_the_kept_versions(open_table, rows):
+    table = open_table()
+    table.upsert(rows((1, 1)))
+    table.upsert(rows((2, 2)))
+    table.compact()
+    table.upsert(rows((3, 3)))
+    Path(table.path, "data", "_version=5", "_attempt=underway").mkdir(parents=True)
+    assert table.unused_folders(oldest_kept=2) == []
+    unused = table.unused_folders(oldest_kept=3)
+    assert len(unused) == 2
+    for folder in unused:
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert quantities(table.read(3)) == [(1, 1), (2, 2)]
+    assert quantities(table.read()) == [(1, 1), (2, 2), (3, 3)]
