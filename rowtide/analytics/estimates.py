@@ -19,21 +19,22 @@ _THETA_LG_SIZE = 14
 # Quantiles are off by at most one part in this many of the rows.
 _QUANTILE_ACCURACY = 10_000
 
-# Frequency sketches are merged in this many groups first, so that no task merges them all.
+# Every input task makes its own sketches. They are merged in this many groups first, so that no
+# task has to merge all those of a busy day or province.
 _MERGE_GROUPS = 256
 
 
 def distinct_invoices_and_buyers(lines: DataFrame) -> DataFrame:
     """Estimated distinct invoices and buyers per province and, with ``is_total``, overall."""
     buyer = F.nullif(F.col("ncode_masked"), F.lit(""))
-    weighted = with_blank_line(lines)
-    provinces = weighted.groupBy("province").agg(
+    weighted = with_blank_line(lines.withColumn("merge_group", _merge_group()))
+    parts = weighted.groupBy("province", "merge_group").agg(
         F.sum("lines").alias("lines"),
         _sketch(F.col("invoice_id")).alias("invoices"),
         _sketch(buyer).alias("buyers"),
     )
     return (
-        provinces.rollup("province")
+        parts.rollup("province")
         .agg(
             (F.grouping("province") == 1).alias("is_total"),
             F.sum("lines").alias("lines"),
@@ -47,8 +48,12 @@ def distinct_invoices_and_buyers(lines: DataFrame) -> DataFrame:
 
 def daily_key_sketches(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per UTC ``change_date``, the number of ``events`` and a ``sketch`` of the changed keys."""
-    return changes.groupBy(utc_date(F.col("ts_ms")).alias("change_date")).agg(
-        F.count("*").alias("events"), _sketch(F.struct(*key)).alias("sketch")
+    return (
+        changes.select(utc_date(F.col("ts_ms")).alias("change_date"), _merge_group(), *key)
+        .groupBy("change_date", "merge_group")
+        .agg(F.count("*").alias("events"), _sketch(F.struct(*key)).alias("sketch"))
+        .groupBy("change_date")
+        .agg(F.sum("events").alias("events"), _union("sketch").alias("sketch"))
     )
 
 
@@ -98,10 +103,8 @@ def hot_values(rows: DataFrame, dimensions: Sequence[str], share: float = 0.01)
     """
     # The sketch's error is at most 3.5 / tracked of the rows.
     tracked, candidates = math.ceil(40 / share), math.ceil(2 / share)
-    cells = rows.select(
-        (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"),
-        *[F.col(name).cast("string") for name in dimensions],
-    ).unpivot("merge_group", list(dimensions), "dimension", "value")
+    as_text = rows.select(_merge_group(), *[F.col(name).cast("string") for name in dimensions])
+    cells = as_text.unpivot("merge_group", list(dimensions), "dimension", "value")
     merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})"
     return (
         cells.groupBy("dimension", "merge_group")
@@ -116,6 +119,10 @@ def hot_values(rows: DataFrame, dimensions: Sequence[str], share: float = 0.01)
     )
 
 
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
+
 def _sketch(value: Column) -> Column:
     """A sketch of the distinct non-null values. Hashing first admits any type and empty text."""
     return F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _THETA_LG_SIZE)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -22,22 +23,26 @@ from rowtide.plans.index import all_plans
 from rowtide.sales import SALES, SALES_TOPIC
 from rowtide.session import build_session
 from rowtide.sources.changelog import read_log
+from rowtide.sources.database import DatabaseTable
 from rowtide.sources.files import Location, stream_parquet
-from rowtide.sources.topic import RECORD_SCHEMA, read_records
+from rowtide.sources.topic import RECORD_SCHEMA, read_broker, read_records
 from rowtide.spec import TableSpec
 from rowtide.streaming.landing import EVERY_MINUTE, RECORDS_PER_FILE, TopicLanding
 from rowtide.streaming.replicate import StrictReplication, replicate
 from rowtide.streaming.runner import CONTINUOUS, Pace
 from rowtide.tables.bookmarks import Bookmarks
-from rowtide.tables.keyed import newest_version
+from rowtide.tables.commits import Commits
 from rowtide.tables.replica import Replica
+from rowtide.workspace import KEEP_FOLDER, materialize
 
 Command = Callable[[SparkSession, TableSpec, Namespace], None]
 
+_BROKER = "kafka://"
+
 _LOCATIONS = {
-    "source": "a Parquet dump of the source table",
-    "earlier": "the dump taken before that one",
-    "records": "a folder of topic records",
+    "source": "a Parquet dump of the source table, or a .json file that describes a database table",
+    "earlier": "the Parquet dump taken before that one",
+    "records": "a folder of topic records, or kafka://host:port",
     "log": "the folder of the change log",
     "state": "a folder for offsets and undecodable records",
     "table": "the folder of the replica",
@@ -108,24 +113,28 @@ def _parser() -> ArgumentParser:
 
     options = _with_result(add("plan", _plan, "data"))
     options.add_argument("plan", choices=all_plans(), metavar="NAME", help="one of: %(choices)s")
+    options.add_argument("--keep", help="leave the tables and models that it stores in this folder")
     return parser
 
 
 def _snapshot(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     """Start a change log with one event per row of a dump."""
-    land_snapshot(spark.read.parquet(args.source), spec, epoch_ms(args.at), args.log)
+    land_snapshot(_source_rows(spark, args.source), spec, epoch_ms(args.at), args.log)
 
 
 def _capture(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     """Append the changes between two dumps to a change log."""
-    old, new = spark.read.parquet(args.earlier), spark.read.parquet(args.source)
+    old, new = spark.read.parquet(args.earlier), _source_rows(spark, args.source)
     land_differences(old, new, spec, epoch_ms(args.at), args.log)
 
 
 def _land(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     """Follow a topic's records and land each of them once in a change log."""
     landing = TopicLanding(spark, spec, args.topic, args.log, args.state, args.records_per_file)
-    records = stream_parquet(spark, args.records, RECORD_SCHEMA, args.max_files)
+    if args.records.startswith(_BROKER):
+        records = read_broker(spark.readStream, args.records.removeprefix(_BROKER), args.topic)
+    else:
+        records = stream_parquet(spark, args.records, RECORD_SCHEMA, args.max_files)
     landing.start(records, args.checkpoint, _pace(args)).awaitTermination()
 
 
@@ -157,20 +166,28 @@ def _backfill(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
 def _rebuild(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     """Replace a replica with the outcome of its whole log and topic."""
     replica = Replica(spark, spec, args.table, database=args.database)
-    log, records = read_log(spark, args.log, spec), read_records(spark, args.records)
+    log = read_log(spark, args.log, spec)
+    if args.records.startswith(_BROKER):
+        records = read_broker(spark.read, args.records.removeprefix(_BROKER), args.topic)
+    else:
+        records = read_records(spark, args.records)
     maintenance.rebuild_from_log_and_topic(replica, log, records, args.topic)
 
 
 def _reconcile(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     """List the keys on which a replica disagrees with a dump."""
-    source = in_replica_types(spark.read.parquet(args.source), spec)
+    source = in_replica_types(_source_rows(spark, args.source), spec)
     _deliver(differences(source, _existing_replica(spark, spec, args.table).rows(), spec), args)
 
 
 def _repair(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     """Rewrite the keys on which a replica disagrees with a dump."""
     replica = _existing_replica(spark, spec, args.table, args.database)
-    maintenance.repair(replica, spark.read.parquet(args.source), args.corrections)
+    source = _source_rows(spark, args.source)
+    if _is_database(args.source):
+        # A repair reads its source several times, and a live table would change in between.
+        source = materialize(source, "dump")
+    maintenance.repair(replica, source, args.corrections)
 
 
 def _compact(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
@@ -183,13 +200,13 @@ def _compact(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
 def _unused_folders(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     """Print a replica's folders that no version since a moment needs. Deletes nothing."""
     table = _existing_replica(spark, spec, args.table).table
-    for folder in table.unused_folders(table.version_at(args.keep_since)):
+    for folder in table.unused_folders(table.commits.version_at(args.keep_since)):
         print(folder)
 
 
 def _versions(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     """List a replica's versions, newest first."""
-    versions = _existing_replica(spark, spec, args.table).table.versions()
+    versions = _existing_replica(spark, spec, args.table).table.commits.overview()
     _deliver(versions.orderBy(F.desc("version")), args)
 
 
@@ -211,6 +228,7 @@ def _plan(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     """Run a ready-made job or report over a dataset of the sale table."""
     if spec != SALES:
         raise SystemExit("plans work on the sale table only; leave out --spec")
+    spark.conf.set(KEEP_FOLDER, args.keep or "")
     _deliver(all_plans()[args.plan](spark, args.data), args)
 
 
@@ -239,11 +257,24 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(args.rows, truncate=40)
 
 
+def _is_database(source: str) -> bool:
+    return source.endswith(".json")
+
+
+def _source_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Read a dump, or a database table. Its file keeps the password off the command line."""
+    if not _is_database(source):
+        return spark.read.parquet(source)
+    described = json.loads(Location(spark, source).read_text())
+    ranges = described.pop("ranges", 16)
+    return DatabaseTable(spark, **described).read(ranges)
+
+
 def _existing_replica(
     spark: SparkSession, spec: TableSpec, path: str, database: str | None = None
 ) -> Replica:
     """Open a replica, without creating one where a path was mistyped."""
-    if newest_version(spark, path) is None:
+    if not Commits(spark, path).exist():
         raise SystemExit(f"there is no replica at {path}")
     return Replica(spark, spec, path, database=database)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import string
 
 from pyspark.sql import Column
@@ -48,6 +49,11 @@ def topic_name(*parts: Column) -> Column:
     return F.regexp_replace(F.concat_ws(".", *parts), r"[^A-Za-z0-9._-]", "_")
 
 
+def name_suffix(text: str) -> str:
+    """Twelve hexadecimal digits that stand for ``text`` in the name of a folder or table."""
+    return hashlib.sha256(text.encode()).hexdigest()[:12]
+
+
 def quote_name(name: str) -> str:
     """A column, table or database name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

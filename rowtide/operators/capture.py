@@ -123,8 +123,11 @@ def _as_images(logged_rows: DataFrame, spec: TableSpec, image: str) -> DataFrame
 
 def _as_events(images: DataFrame, spec: TableSpec, op: Column, ts_ms: int) -> DataFrame:
     """Envelopes from rows with one or both images. An image that the rows lack is null."""
-    return images.withColumns({"op": op, "ts_ms": F.lit(ts_ms)}).to(spec.envelope_schema)
+    absent = F.lit(None).cast(spec.image_schema)
+    both = [name if name in images.columns else absent.alias(name) for name in ("before", "after")]
+    return images.select(*both, op.alias("op"), F.lit(ts_ms).cast("long").alias("ts_ms"))
 
 
 def _logged(spec: TableSpec, column: str) -> str:
-    return spec.columns[column].to_log.format(quote_name(column))
+    kind = spec.columns[column]
+    return f"CAST({kind.to_log.format(quote_name(column))} AS {kind.log.simpleString()})"

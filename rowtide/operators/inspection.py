@@ -18,10 +18,17 @@ from rowtide.sources.topic import decode
 from rowtide.spec import TableSpec
 
 
-def first_keys(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
-    """All rows of the ``count`` lowest distinct keys."""
-    lowest = rows.select(*key).distinct().orderBy(*key).limit(count)
-    return rows.join(lowest, list(key), "left_semi")
+def first_keys(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """All rows of the ``count`` lowest distinct keys, without shuffling the other keys.
+
+    The least keys of different hash groups are distinct, so the ``count``-th of them is an upper
+    bound, and with many groups a tight one. Parquet statistics then skip the rest of the table.
+    """
+    minima = rows.groupBy(F.hash(key) % (100 * count)).agg(F.min(key).alias(key))
+    lowest_minima = minima.orderBy(key).take(count)
+    if len(lowest_minima) == count:
+        rows = rows.where(F.col(key) <= lowest_minima[-1][key])
+    return rows.join(rows.select(key).distinct().orderBy(key).limit(count), key, "left_semi")
 
 
 def sample_per_group(

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.times import floor_to
 from rowtide.operators.joins import lookup_join
 from rowtide.operators.ordered import Sequencer, previous_row
 from rowtide.workspace import materialize
 
+BLOCK_OFFSETS = 4096
+
 
 def table_lag(captured: DataFrame, bookmarks: DataFrame) -> DataFrame:
     """Per ``table_name``, the captured changes above its bookmark and how old they are.
@@ -35,7 +38,11 @@ def table_lag(captured: DataFrame, bookmarks: DataFrame) -> DataFrame:
 
 
 def consumer_lag(offset_commits: DataFrame, records: DataFrame) -> DataFrame:
-    """Each consumer group's position in each partition, what it has yet to read and its rewinds."""
+    """Each consumer group's position in each partition, what it has yet to read and its rewinds.
+
+    A group meets single records only in the block of offsets that its position lies in. Every
+    other block stands in as one row, so more groups do not multiply the work.
+    """
     partition = ["topic", "partition_no"]
     consumer = ["consumer_group", *partition]
     commits = Sequencer.fit(offset_commits, consumer, ["commit_no"]).annotate(
@@ -47,16 +54,22 @@ def consumer_lag(offset_commits: DataFrame, records: DataFrame) -> DataFrame:
     )
     positions = materialize(positions, "positions")
 
-    unread_at = F.when(F.col("offset_no") >= F.col("current_offset"), F.col("appended_at"))
+    offset, position = F.col("offset_no"), F.col("current_offset")
+    placed = records.select(*partition, _block(offset), offset, "appended_at")
+    blocks = placed.groupBy(*partition, "block").agg(
+        F.min(offset).alias("offset_no"),
+        F.min("appended_at").alias("appended_at"),
+        (F.max(offset) + 1).alias("end_offset"),
+    )
+    nearby = placed.join(positions.select("*", _block(position)), [*partition, "block"])
+    unread_at = F.when(offset >= position, F.col("appended_at"))
     backlog = (
-        records.join(positions, partition)
+        blocks.join(positions, partition)
+        .unionByName(nearby, allowMissingColumns=True)
         .groupBy(*consumer)
-        .agg(
-            (F.max("offset_no") + 1).alias("end_offset"),
-            F.min(unread_at).alias("oldest_unread_at"),
-        )
+        .agg(F.max("end_offset").alias("end_offset"), F.min(unread_at).alias("oldest_unread_at"))
     )
-    behind = F.col("end_offset") - F.col("current_offset")
+    behind = F.col("end_offset") - position
     return positions.join(backlog, consumer, "left").select(
         *consumer,
         "current_offset",
@@ -65,3 +78,7 @@ def consumer_lag(offset_commits: DataFrame, records: DataFrame) -> DataFrame:
         "oldest_unread_at",
         "rewinds",
     )
+
+
+def _block(offset: Column) -> Column:
+    return floor_to(offset, BLOCK_OFFSETS).alias("block")

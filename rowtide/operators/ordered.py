@@ -1,4 +1,4 @@
-"""Exact lag, lead, running totals and ranks that do not put a hot key into one task.
+"""Exact lags, running aggregates and ranks that do not put a hot key into one task.
 
 A window over a key sorts all of that key's rows in a single task. Here the rows of hot keys are
 cut into slices of their order. The window runs inside each slice, and a summary of one row per
@@ -83,17 +83,6 @@ def previous_row(*columns: Column | str) -> Measure:
     )
 
 
-def next_row(*columns: Column | str) -> Measure:
-    """A struct of ``columns`` from the key's next row, null for its last."""
-    row = F.struct(*columns)
-    return Measure(
-        within=lambda frames: F.lead(row).over(frames.whole),
-        summary=lambda order: F.min_by(row, order),
-        across=lambda summary, frames: F.lead(summary).over(frames.whole),
-        combine=F.coalesce,
-    )
-
-
 def max_before(value: Column) -> Measure:
     """The greatest ``value`` of the key's earlier rows, null if there is none."""
     return Measure(
@@ -104,6 +93,16 @@ def max_before(value: Column) -> Measure:
     )
 
 
+def min_after(value: Column) -> Measure:
+    """The least ``value`` of the key's later rows, null if there is none."""
+    return Measure(
+        within=lambda frames: F.min(value).over(frames.after),
+        summary=lambda order: F.min(value),
+        across=lambda summary, frames: F.min(summary).over(frames.after),
+        combine=F.least,
+    )
+
+
 def sum_before(value: Column) -> Measure:
     """The sum of ``value`` over the key's earlier rows, 0 if there are none."""
     return Measure(

@@ -12,7 +12,7 @@ from rowtide.functions.measures import total
 from rowtide.functions.text import quote_name, quote_text
 from rowtide.operators.envelopes import valid_events
 from rowtide.operators.latest import LOG_ORDER, latest_per_key
-from rowtide.operators.ordered import Frames, Sequencer, max_before, next_row, sum_after
+from rowtide.operators.ordered import Frames, Sequencer, max_before, min_after, sum_after
 from rowtide.spec import TableSpec
 from rowtide.workspace import materialize
 
@@ -24,10 +24,18 @@ def version_intervals(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     lasted no time vanish. ``closed_by`` is the operation that ended the interval. Both are null
     for a key's last change. Deletes stay in the result, as the intervals without a row.
     """
-    lasting = latest_per_key(changes, [*key, "ts_ms"], ["seq"])
-    linked = Sequencer.fit(changes, key, ["ts_ms"]).annotate(lasting, _next=next_row("ts_ms", "op"))
-    ends = {"valid_to_ms": F.col("_next.ts_ms"), "closed_by": F.col("_next.op")}
-    return linked.withColumns(ends).drop("_next")
+    sequencer = Sequencer.fit(changes, key, LOG_ORDER)
+    if sequencer.crowded:
+        # A millisecond cannot be sliced, so one with very many changes is thinned out first.
+        changes = latest_per_key(changes, [*key, "ts_ms"], ["seq"])
+    # Among later changes, the least of these is the last one of the earliest millisecond.
+    successor = F.struct("ts_ms", F.bitwise_not("seq"), "op")
+    return (
+        sequencer.annotate(changes, _next=min_after(successor))
+        .withColumns({"valid_to_ms": F.col("_next.ts_ms"), "closed_by": F.col("_next.op")})
+        .where(~F.col("valid_to_ms").eqNullSafe(F.col("ts_ms")))
+        .drop("_next")
+    )
 
 
 def changes_as_of(

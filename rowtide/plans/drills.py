@@ -23,7 +23,7 @@ from rowtide.sources.dataset import Dataset
 from rowtide.streaming.replicate import merge_stream
 from rowtide.streaming.runner import DRAIN
 from rowtide.tables.bookmarks import Bookmarks
-from rowtide.tables.keyed import KeyedTable
+from rowtide.tables.commits import Commit, Commits
 from rowtide.tables.replica import Replica
 from rowtide.workspace import scratch_folder, unique_name
 
@@ -32,8 +32,8 @@ class PlannedFailure(RuntimeError):
     """The failure that a drill brings about on purpose."""
 
 
-class _TableThatCannotCommit(KeyedTable):
-    def _commit(self, *args: object) -> None:
+class _CommitsThatFail(Commits):
+    def add(self, commit: Commit) -> None:
         raise PlannedFailure("the files are written but not committed")
 
 
@@ -64,8 +64,7 @@ def batch_sync_crash_retry(
 
     early = landed_by(changes, first_run_sees)
     doomed = open_job()
-    table = doomed.replica.table
-    doomed.replica.table = _TableThatCannotCommit(spark, table.path, table.key, table.head().schema)
+    doomed.replica.table.commits = _CommitsThatFail(spark, doomed.replica.table.path)
     with suppress(PlannedFailure):
         doomed.run(early)
     open_job().run(early)

@@ -73,7 +73,7 @@ def preview_source_and_replica(spark: SparkSession, data_dir: str, *, keys: int
     """Show the rows of the lowest keys of the source and of the replica, in the same types."""
     data = Dataset(spark, data_dir)
     source = in_replica_types(data.read("source_now").orderBy("id").limit(keys), SALES)
-    replica = first_keys(data.read("replica_rows"), SALES.key, keys)
+    replica = first_keys(data.read("replica_rows"), SALES.single_key, keys)
     return source.select(F.lit("source").alias("hop"), *SALES.columns).union(
         replica.select(F.lit("replica"), *SALES.columns)
     )

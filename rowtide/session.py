@@ -1,8 +1,10 @@
-"""The Spark session that the command line runs in."""
+"""Starting a Spark session and adjusting its settings."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -15,8 +17,25 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Two threads that changed a setting at once could leave it at each other's temporary value.
+_ADJUSTING = RLock()
+
 
 def build_session(name: str = "rowtide", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. ``settings`` override the library's own."""
     chosen = {**_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def adjusted(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change settings for a short step that captures them, such as starting a stream."""
+    with _ADJUSTING:
+        usual = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in usual.items():
+                spark.conf.set(name, value)

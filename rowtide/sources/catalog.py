@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from rowtide.functions.text import quote_name, quote_text
+from rowtide.sources.files import Location
 from rowtide.spec import TableSpec
 
 
@@ -18,9 +19,7 @@ def qualified(database: str, name: str) -> str:
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create a database unless it exists."""
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {quote_text(location)}"
-    )
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} {_location(spark, location)}")
 
 
 def register_parquet(
@@ -31,7 +30,7 @@ def register_parquet(
         layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({_column_list(schema.fields)}) "
-            f"USING parquet {layout} LOCATION {quote_text(path)}"
+            f"USING parquet {layout} {_location(spark, path)}"
         )
         return
     known = spark.table(table).columns
@@ -71,5 +70,9 @@ def publish_serving_view(
     return view
 
 
+def _location(spark: SparkSession, path: str) -> str:
+    return f"LOCATION {quote_text(Location(spark, path).absolute)}"
+
+
 def _column_list(fields: Sequence[StructField]) -> str:
     return ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in fields)

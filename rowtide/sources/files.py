@@ -18,6 +18,11 @@ class Location:
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def absolute(self) -> str:
+        """The path with its file system. The catalog would take a relative one as its own."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -57,15 +62,13 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing. Never overwrites."""
-        if self.exists():
-            raise FileExistsError(self.path)
         draft = self._new_path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path):
+        if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self.path)
 
     def _glob(self, pattern: str) -> Sequence:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType, TimestampType
 
 from rowtide.functions.text import is_json_object
@@ -40,6 +41,12 @@ def from_kafka(source: DataFrame) -> DataFrame:
     )
 
 
+def read_broker(reader: DataFrameReader | DataStreamReader, servers: str, topic: str) -> DataFrame:
+    """A live topic's records from its earliest offsets. Needs Spark's Kafka package."""
+    options = {"kafka.bootstrap.servers": servers, "startingOffsets": "earliest"}
+    return from_kafka(reader.load(format="kafka", subscribe=topic, **options))
+
+
 def value_text() -> Column:
     """A record's value read as text."""
     return F.col("record_value").cast("string")
@@ -51,12 +58,8 @@ def is_decodable() -> Column:
 
 
 def value_fields(schema: StructType | str) -> Column:
-    """The fields of a record's JSON value, as one column each.
-
-    Expanding them with a generator keeps Spark from pushing later filters below this step,
-    where they would parse the value again for each field they mention.
-    """
-    return F.inline(F.array(F.from_json(value_text(), schema)))
+    """The fields of a record's JSON value, as one column each."""
+    return _evaluated_once(F.from_json(value_text(), schema))
 
 
 def decode(records: DataFrame, schema: StructType | str) -> DataFrame:
@@ -83,14 +86,13 @@ def inspect_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     is_ok = F.col("status") == "ok"
     key_text = F.col("record_key").cast("string")
     key = F.from_json(key_text, spec.narrowed().image_schema)
-    return records.withColumn("status", status).select(
-        *ADDRESS,
-        "appended_at",
-        F.octet_length("record_value").cast("long").alias("value_bytes"),
-        "status",
+    decoded = F.struct(
         F.when(is_ok & is_json_object(key_text), key).alias("key"),
         F.when(is_ok, F.from_json(value_text(), spec.envelope_schema)).alias("event"),
     )
+    size = F.octet_length("record_value").cast("long").alias("value_bytes")
+    checked = records.select("*", _evaluated_once(F.struct(status.alias("status"))))
+    return checked.select(*ADDRESS, "appended_at", size, "status", _evaluated_once(decoded))
 
 
 def encode(
@@ -133,3 +135,12 @@ def publish(events: DataFrame, spec: TableSpec, topic: str, path: str, partition
     if Location(spark, path).exists():
         first_offset = read_records(spark, path).agg(F.max("offset_no") + 1).first()[0] or 0
     encode(events, spec, topic, partitions, first_offset).write.mode("append").parquet(path)
+
+
+def _evaluated_once(struct: Column) -> Column:
+    """A struct's fields as columns.
+
+    Expanding them with a generator keeps Spark from copying the expression into later filters
+    and projections, where it would parse the JSON again for each field that they mention.
+    """
+    return F.inline(F.array(struct))

@@ -54,7 +54,9 @@ class ChangeRates:
             )
             .withColumn("window_start", F.col("window.start"))
         )
-        return run_stream(counts, self._apply, checkpoint, pace, output_mode="update")
+        return run_stream(
+            counts, self._apply, checkpoint, pace, output_mode="update", state_partitions=8
+        )
 
     def read(self) -> DataFrame:
         return self.table.read()

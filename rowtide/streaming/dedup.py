@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
+from rowtide.functions.text import digest
 from rowtide.operators.delivery import CHANGE_IDENTITY
 from rowtide.operators.envelopes import is_valid
 from rowtide.operators.joins import lookup_join
@@ -38,9 +39,14 @@ class SeenEvents:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def around(self, events: DataFrame) -> DataFrame:
-        """The stored events in the span of change time that ``events`` cover."""
+        """The stored events that have the change time of one of ``events``.
+
+        The range skips files. The join keeps one late event from pulling days of stored ones
+        into a shuffle.
+        """
         low, high = events.agg(F.min("ts_ms"), F.max("ts_ms")).first()
-        return self.read().where(F.col("ts_ms").between(F.lit(low), F.lit(high)))
+        in_range = self.read().where(F.col("ts_ms").between(F.lit(low), F.lit(high)))
+        return lookup_join(in_range, events.select("ts_ms").distinct(), ["ts_ms"], "left_semi")
 
     def unseen(self, events: DataFrame) -> DataFrame:
         """Those of ``events`` whose identity is not stored yet."""
@@ -54,11 +60,15 @@ class SeenEvents:
 
 
 class CleanLog:
-    """A change log that gets the first delivery of each valid change of a streamed one."""
+    """A change log that gets the first delivery of each valid change of a streamed one.
+
+    Each change is stored with a ``digest``, so that recognising a copy reads no stored images.
+    """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str) -> None:
         self.spec = spec
-        self.events = SeenEvents(spark, path, spec.log_schema, CHANGE_IDENTITY)
+        schema = spec.log_schema.add("digest", BinaryType())
+        self.events = SeenEvents(spark, path, schema, ["digest"])
 
     def start(self, log: DataFrame, checkpoint: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
         return run_stream(log.where(is_valid(self.spec)), self._apply, checkpoint, pace)
@@ -68,8 +78,8 @@ class CleanLog:
 
     def _apply(self, batch: MicroBatch) -> None:
         first_deliveries = (
-            self.events.unseen(batch.rows)
-            .groupBy(*CHANGE_IDENTITY)
+            batch.rows.groupBy(*CHANGE_IDENTITY)
             .agg(F.min("seq").alias("seq"), F.min_by("batch_id", "seq").alias("batch_id"))
+            .withColumn("digest", digest(F.struct(*CHANGE_IDENTITY)))
         )
-        self.events.append(first_deliveries)
+        self.events.append(self.events.unseen(first_deliveries))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.conversions import TEXT, unconverted
+from rowtide.functions.text import name_suffix
 from rowtide.operators.capture import LOGGED_COLUMNS, is_applicable, with_topic
 from rowtide.sources.files import no_rows
 from rowtide.spec import TableSpec
@@ -65,9 +65,8 @@ class TableFanout:
 
     def target(self, table: str) -> Replica:
         """The replica of one table."""
-        # The digest keeps apart names that differ only in case or in replaced characters.
-        digest = hashlib.sha256(table.encode()).hexdigest()[:12]
-        folder = f"{re.sub(r'[^A-Za-z0-9]', '_', table)}-{digest}"
+        # The suffix keeps apart names that differ only in case or in replaced characters.
+        folder = f"{re.sub(r'[^A-Za-z0-9]', '_', table)}-{name_suffix(table)}"
         return Replica(self.spark, _TARGET, f"{self.path}/tables/{folder}")
 
     def read(self) -> DataFrame:

@@ -74,9 +74,7 @@ class TopicLanding:
     def _apply(self, batch: MicroBatch) -> None:
         with cached(batch.rows.distinct().withColumn("decodable", is_decodable())) as records:
             fresh = self._not_landed(records)
-            arrived = records.select(*_PARTITION, F.col("offset_no").alias("mark"))
-            marks = self.marks.read().union(arrived).groupBy(*_PARTITION)
-            self.marks.overwrite(marks.agg(F.max("mark").alias("mark")), unique=True)
+            self._raise_marks(records)
 
             # Ranges give each file consecutive offsets and spread a busy partition over tasks.
             in_order = fresh.where("decodable").repartitionByRange(*ADDRESS)
@@ -91,6 +89,10 @@ class TopicLanding:
             broken = fresh.where("NOT decodable").drop("decodable").hint("rebalance", *_PARTITION)
             self._append(broken, self.undecodable_path)
 
+    def _raise_marks(self, records: DataFrame) -> None:
+        arrived, highest = records.select(*_PARTITION, "offset_no"), F.max("mark").alias("mark")
+        self.marks.rewrite(lambda marks: marks.union(arrived).groupBy(*_PARTITION).agg(highest))
+
     def _not_landed(self, records: DataFrame) -> DataFrame:
         if not self.marks.has_data():
             return records

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.tables.keyed import KeyedTable, Progress
+from rowtide.session import adjusted
+from rowtide.tables.commits import Progress
+from rowtide.tables.keyed import KeyedTable
 
 
 @dataclass(frozen=True)
@@ -53,16 +55,24 @@ def run_stream(
     apply: Callable[[MicroBatch], None],
     checkpoint: str,
     pace: Pace,
+    *,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Call ``apply`` for each micro-batch. With ``pace.drain`` this returns when all are done."""
+    """Call ``apply`` for each micro-batch. With ``pace.drain`` this returns when all are done.
+
+    A stream with little state should name its ``state_partitions``. It would otherwise keep and
+    checkpoint one store for each of the cluster's shuffle partitions.
+    """
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda rows, number: apply(MicroBatch(rows, number, checkpoint)))
     )
-    if not pace.drain:
-        return writer.trigger(processingTime=pace.interval).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    trigger = {"availableNow": True} if pace.drain else {"processingTime": pace.interval}
+    settings = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with adjusted(stream.sparkSession, settings):
+        query = writer.trigger(**trigger).start()
+    if pace.drain:
+        query.awaitTermination()
     return query

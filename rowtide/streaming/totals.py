@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,16 +50,16 @@ class RunningTotals:
         # were. A retry skips them and repeats only the merge, which is harmless.
         with self.counted.newer_changes(batch.rows) as change_set:
             if not batch.was_applied_to(self.table):
-                self.table.overwrite(self._totals_after(change_set), batch.receipt, unique=True)
+                self.table.rewrite(partial(self._totals_after, change_set), batch.receipt)
             self.counted.apply(change_set)
 
-    def _totals_after(self, change_set: DataFrame) -> DataFrame:
+    def _totals_after(self, change_set: DataFrame, totals: DataFrame) -> DataFrame:
         added = change_set.where(F.col("op") != "d")
         undone = self.counted.rows().join(change_set, list(self.spec.key), "left_semi")
         return (
             self._contributions(added, 1)
             .unionByName(self._contributions(undone, -1))
-            .unionByName(self.read())
+            .unionByName(totals)
             .groupBy(*self.groups)
             .agg(*[total(name).alias(name) for name in self.sums])
             .where(F.col("lines") > 0)

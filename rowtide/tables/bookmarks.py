@@ -42,5 +42,14 @@ class Bookmarks:
         self.advance_all(row)
 
     def advance_all(self, positions: DataFrame) -> None:
-        """Upsert rows of ``table_name`` and ``last_ts``. A bookmark never moves back."""
-        self.table.overwrite(latest_bookmarks(self.read().unionByName(positions)), unique=True)
+        """Upsert rows of ``table_name`` and ``last_ts``. A bookmark never moves back.
+
+        The jobs of several tables may share the bookmarks. One that loses a race tries again.
+        """
+        version = self.table.head().version
+        try:
+            self.table.rewrite(lambda stored: latest_bookmarks(stored.unionByName(positions)))
+        except FileExistsError:
+            if self.table.head().version == version:
+                raise
+            self.advance_all(positions)

@@ -1,0 +1,102 @@
+"""The small files that say which folders make up each version of a stored table."""
+
+from __future__ import annotations
+
+import json
+from bisect import bisect_right
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from datetime import datetime, timezone
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from rowtide.functions.times import epoch_ms
+from rowtide.sources.files import Location
+
+Progress = Mapping[str, int | str]
+
+
+class Folder(NamedTuple):
+    """The output of one write. If it ``replaces``, its keys hide their rows in older versions."""
+
+    version: int
+    attempt: str
+    size: int
+    replaces: bool
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One version of a table. ``progress`` is what its writer stored along with the data."""
+
+    version: int
+    schema: StructType
+    buckets: int
+    folders: tuple[Folder, ...] = ()
+    progress: Progress = field(default_factory=dict)
+    committed_ms: int = 0
+
+
+class Commits:
+    """The commits of the table at ``table_path``, numbered from 0 without gaps."""
+
+    def __init__(self, spark: SparkSession, table_path: str) -> None:
+        self.spark = spark
+        self.path = f"{table_path}/commits"
+        newest = Location(spark, self.path).last_match("*.json")
+        self._head = self._read(int(newest.removesuffix(".json"))) if newest else None
+
+    def exist(self) -> bool:
+        """Whether there is a table at all."""
+        return self._head is not None
+
+    def head(self) -> Commit:
+        """The newest commit, including any made by another process."""
+        while self._file(self._head.version + 1).exists():
+            self._head = self._read(self._head.version + 1)
+        return self._head
+
+    def of(self, version: int | None) -> Commit:
+        """The commit of a version, or the newest for None."""
+        head = self.head()
+        if version is None:
+            return head
+        if not 0 <= version <= head.version:
+            raise ValueError(f"{self.path} has the versions 0 to {head.version}, not {version}")
+        return self._read(version)
+
+    def version_at(self, moment: datetime) -> int:
+        """The version that readers saw at a moment. Before the first write that is the empty 0."""
+        written = range(1, self.head().version + 1)
+        return bisect_right(written, epoch_ms(moment), key=lambda n: self._read(n).committed_ms)
+
+    def overview(self) -> DataFrame:
+        """One row per ``version``, with ``committed_at`` and its ``folders`` and ``bytes``."""
+        schema = "version bigint, committed_ms bigint, folders array<struct<size: bigint>>"
+        return self.spark.read.json(self.path, schema).selectExpr(
+            "version",
+            "timestamp_millis(committed_ms) AS committed_at",
+            "size(folders) AS folders",
+            "aggregate(folders.size, 0L, (sum, size) -> sum + size) AS bytes",
+        )
+
+    def add(self, commit: Commit) -> None:
+        """Store a commit. Raises ``FileExistsError`` if another writer made its version first."""
+        # Commit times never fall, even if this machine's clock is behind the last writer's.
+        now_ms = epoch_ms(datetime.now(timezone.utc))
+        commit = replace(commit, committed_ms=max(now_ms, commit.committed_ms))
+        folders = [folder._asdict() for folder in commit.folders]
+        stored = {**vars(commit), "schema": commit.schema.jsonValue(), "folders": folders}
+        self._file(commit.version).create_text(json.dumps(stored))
+        self._head = commit
+
+    def _read(self, version: int) -> Commit:
+        stored = json.loads(self._file(version).read_text())
+        stored["schema"] = StructType.fromJson(stored["schema"])
+        stored["folders"] = tuple(Folder(**folder) for folder in stored["folders"])
+        return Commit(**stored)
+
+    def _file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.path}/{version:010d}.json")

@@ -25,7 +25,7 @@ class ChangeHistory:
         schema = spec.row_schema.add("op", StringType())
         for name in (*LOG_ORDER, "batch_id", "events"):
             schema.add(name, LongType())
-        self.table = KeyedTable(spark, path, ["batch_id"], schema, spec.buckets)
+        self.table = KeyedTable(spark, path, ["batch_id"], schema)
 
     def record(self, changes: DataFrame) -> None:
         """Store the change sets of whole batches, replacing only those same batches.
@@ -39,7 +39,7 @@ class ChangeHistory:
         return self.table.read()
 
     def change_set(self, batch_id: int) -> DataFrame:
-        """One batch's changes, read from its bucket alone."""
+        """One batch's changes. Files are sorted by batch, so Parquet statistics skip the rest."""
         return self.table.lookup(batch_id)
 
     def at_commit(self, commit_log: DataFrame, commit: int | str) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Upserts and atomic commits on plain Parquet.
+"""Upserts on plain Parquet, as a base folder, increments and a query that reconciles them.
 
-Every write goes to a folder of its own and becomes visible when a small commit file names it.
-Nothing is changed in place or removed, so a failed write leaves no trace in the table, a reader
-keeps the version it started with, and older versions stay readable::
+Every write is one Spark job into a new folder, which counts once a commit names it. Nothing is
+changed in place or removed, so a failed write leaves no trace in the table, a reader keeps the
+version it started with, and older versions stay readable::
 
-    <table>/data/_version=7/_attempt=3fa85f645717/bucket=11/part-....parquet
+    <table>/data/write_version=7/write_attempt=3fa85f645717/bucket=11/part-....parquet
     <table>/commits/0000000007.json
 
 An upsert writes only the rows it changes. A read hides the rows that they replace with one
@@ -13,78 +13,34 @@ anti-join on the key, and compaction keeps the number of folders small. One writ
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
-from bisect import bisect_right
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from datetime import datetime, timezone
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import StructField, StructType
 
 from rowtide.functions.text import quote_name, quote_text
-from rowtide.functions.times import epoch_ms
 from rowtide.sources.catalog import register_parquet
 from rowtide.sources.files import Location, no_rows
+from rowtide.tables.commits import Commit, Commits, Folder, Progress
 
 # Compaction starts at this many folders. It rewrites the oldest, and usually by far the largest,
 # only once the later ones have grown to this share of its size.
 MAX_FOLDERS = 24
 _REWRITE_SHARE = 0.25
 
-_PARTITIONS = ("_version", "_attempt", "bucket")
-_FOLDER_NAME = re.compile(r"_version=(\d+)/_attempt=(\w+)$")
-
-Progress = Mapping[str, int | str]
-
-
-class Folder(NamedTuple):
-    """The output of one write. If it ``replaces``, its keys hide their rows in older versions."""
-
-    version: int
-    attempt: str
-    size: int
-    replaces: bool
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One version of a table. ``progress`` is what its writer stored along with the data."""
-
-    version: int
-    schema: StructType
-    buckets: int
-    folders: tuple[Folder, ...] = ()
-    progress: Progress = field(default_factory=dict)
-    committed_ms: int = 0
-
-    def to_json(self) -> str:
-        folders = [folder._asdict() for folder in self.folders]
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue(), "folders": folders})
-
-    @classmethod
-    def from_json(cls, text: str) -> Commit:
-        stored = json.loads(text)
-        stored["schema"] = StructType.fromJson(stored["schema"])
-        stored["folders"] = tuple(Folder(**folder) for folder in stored["folders"])
-        return cls(**stored)
+# No leading underscores: a Hive metastore cannot filter partitions by such names.
+_PARTITIONS = ("write_version", "write_attempt", "bucket")
+_FOLDER_NAME = re.compile(r"write_version=(\d+)/write_attempt=(\w+)$")
 
 
 class KeyedTable:
     """A Parquet table whose rows are replaced by key. Opening it creates it if it is absent.
 
-    Key columns must not be null. ``schema`` and ``buckets`` only apply to a new table.
+    ``schema`` and ``buckets`` only apply to a new table.
     """
 
     def __init__(
@@ -98,42 +54,14 @@ class KeyedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.commits = Commits(spark, self.path)
         self._data_path = f"{self.path}/data"
-        newest = newest_version(spark, self.path)
-        if newest is None:
-            self._store_commit(Commit(0, schema, buckets))
-        else:
-            self._head = self._read_commit(newest)
+        if not self.commits.exist():
+            self.commits.add(Commit(0, schema, buckets))
 
     def head(self) -> Commit:
-        """The newest commit, including any made by another process."""
-        while self._commit_file(self._head.version + 1).exists():
-            self._head = self._read_commit(self._head.version + 1)
-        return self._head
-
-    def commit_of(self, version: int | None) -> Commit:
-        """The commit of a version, or the newest for None."""
-        head = self.head()
-        if version is None:
-            return head
-        if not 0 <= version <= head.version:
-            raise ValueError(f"{self.path} has the versions 0 to {head.version}, not {version}")
-        return self._read_commit(version)
-
-    def versions(self) -> DataFrame:
-        """One row per ``version``, with ``committed_at`` and its ``folders`` and ``bytes``."""
-        schema = "version bigint, committed_ms bigint, folders array<struct<size: bigint>>"
-        return self.spark.read.json(f"{self.path}/commits", schema).selectExpr(
-            "version",
-            "timestamp_millis(committed_ms) AS committed_at",
-            "size(folders) AS folders",
-            "aggregate(folders.size, 0L, (sum, size) -> sum + size) AS bytes",
-        )
-
-    def version_at(self, moment: datetime) -> int:
-        """The version that readers saw at a moment. Before the first write that is the empty 0."""
-        written = range(1, self.head().version + 1)
-        return bisect_right(written, epoch_ms(moment), key=lambda n: self.commit_of(n).committed_ms)
+        """The current version's commit."""
+        return self.commits.head()
 
     def has_data(self) -> bool:
         """Whether the current version has any files. Starts no Spark job."""
@@ -141,7 +69,7 @@ class KeyedTable:
 
     def read(self, version: int | None = None, *, with_bucket: bool = False) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not affect them."""
-        commit = self.commit_of(version)
+        commit = self.commits.of(version)
         rows = self._resolve(commit, self._scan(commit))
         return rows if with_bucket else rows.drop("bucket")
 
@@ -162,7 +90,7 @@ class KeyedTable:
 
         Unlike ``read`` this is always a plain scan.
         """
-        commit = self.commit_of(version)
+        commit = self.commits.of(version)
         later = tuple(folder for folder in commit.folders if folder.version > after)
         files = self._scan(replace(commit, folders=later))
         return files.where(~F.col("_deleted")).drop("_deleted", *_PARTITIONS)
@@ -172,15 +100,17 @@ class KeyedTable:
         head = self._head_for_writing()
         self._commit(head, [*head.folders, *self._write(head, rows)], progress)
 
-    def overwrite(
-        self, rows: DataFrame, progress: Progress | None = None, *, unique: bool = False
-    ) -> None:
-        """Make ``rows`` the whole content of the next version. They may be read from this one.
+    def overwrite(self, rows: DataFrame, *, unique: bool = False) -> None:
+        """Make ``rows`` the whole table. Saying that their keys are ``unique`` saves a shuffle."""
+        head = self.head()
+        self._commit(head, self._write(head, rows, unique=unique))
 
-        Saying that their keys are ``unique`` can save a shuffle.
-        """
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], progress: Progress | None = None
+    ) -> None:
+        """Replace the table with a function of its rows, unless it is written to meanwhile."""
         head = self.head()
-        self._commit(head, self._write(head, rows, unique=unique), progress)
+        self._commit(head, self._write(head, change(self.read(head.version))), progress)
 
     def upsert(
         self, rows: DataFrame, deleted: Column | None = None, progress: Progress | None = None
@@ -205,17 +135,17 @@ class KeyedTable:
         head = self.head()
         if added := [field for field in fields if field.name not in head.schema.names]:
             schema = StructType([*head.schema, *added])
-            self._store_commit(replace(head, version=head.version + 1, schema=schema))
+            self.commits.add(replace(head, version=head.version + 1, schema=schema))
 
     def compact(self) -> None:
         """Rewrite the table as one folder, after which reading it is a plain scan."""
-        self.overwrite(self.read())
+        self.rewrite(lambda rows: rows)
 
     def unused_folders(self, oldest_kept: int) -> list[str]:
         """The folders that no version from ``oldest_kept`` on reads, for their owner to delete."""
         newest = self.head().version
-        commits = map(self.commit_of, range(min(oldest_kept, newest), newest + 1))
-        used = {folder.attempt for commit in commits for folder in commit.folders}
+        kept = map(self.commits.of, range(min(oldest_kept, newest), newest + 1))
+        used = {folder.attempt for commit in kept for folder in commit.folders}
         found = map(_FOLDER_NAME.search, Location(self.spark, self._data_path).matches("*=*/*=*"))
         # A folder of a later version may belong to a write that is still under way.
         return [name.string for name in found if int(name[1]) <= newest and name[2] not in used]
@@ -228,7 +158,7 @@ class KeyedTable:
         head = self.head()
         register_parquet(self.spark, files_table, self._data_path, _file_schema(head), _PARTITIONS)
         partitions = " ".join(
-            f"PARTITION (_version = {version}, _attempt = '{attempt}', bucket = {bucket})"
+            f"PARTITION (write_version = {version}, write_attempt = '{attempt}', bucket = {bucket})"
             for version, attempt, *_ in head.folders
             if version > after
             for bucket in range(head.buckets)
@@ -244,10 +174,10 @@ class KeyedTable:
             f"WHERE {_among('stored', commit.folders)} AND NOT stored._deleted"
         )
         if replacing := [folder for folder in commit.folders if folder.replaces]:
-            same_key = " AND ".join(f"later.{k} = stored.{k}" for k in map(quote_name, self.key))
+            same_key = " AND ".join(f"later.{k} <=> stored.{k}" for k in map(quote_name, self.key))
             query += (
                 f" AND NOT EXISTS (SELECT 1 FROM {files} later WHERE {_among('later', replacing)}"
-                f" AND {same_key} AND later._version > stored._version)"
+                f" AND {same_key} AND later.write_version > stored.write_version)"
             )
         return query
 
@@ -280,11 +210,12 @@ class KeyedTable:
         ]
         rows = rows.withColumn("_deleted", F.lit(False) if deleted is None else deleted)
         rows = rows.selectExpr(*typed, "_deleted").withColumn("bucket", _bucket(head, *self.key))
-        # Rows are spread by key, not by bucket, so any number of tasks can write one bucket.
-        # Spark skips the repartitioning if they lie that way already, as ranked changes do.
-        # Rebalancing always shuffles, but it splits a key that has very many rows.
-        spread = rows.repartition(*self.key) if unique else rows.hint("rebalance", *self.key)
-        ordered = spread.sortWithinPartitions("bucket", *self.key)
+        if head.buckets > 1:
+            # Rows are spread by key, not by bucket, so any number of tasks can write one bucket.
+            # Spark skips the repartitioning if they lie that way already, as ranked changes do.
+            # Rebalancing always shuffles, but it splits a key that has very many rows.
+            rows = rows.repartition(*self.key) if unique else rows.hint("rebalance", *self.key)
+        ordered = rows.sortWithinPartitions("bucket", *self.key)
         ordered.write.partitionBy("bucket").parquet(target.path)
         return [folder._replace(size=target.size())] if target.last_match("bucket=*") else []
 
@@ -313,31 +244,12 @@ class KeyedTable:
     ) -> None:
         progress = {**head.progress, **(progress or {})}
         if (tuple(folders), progress) != (head.folders, head.progress):
-            self._store_commit(
+            self.commits.add(
                 replace(head, version=head.version + 1, folders=tuple(folders), progress=progress)
             )
 
-    def _store_commit(self, commit: Commit) -> None:
-        # Commit times never fall, even if this machine's clock is behind the last writer's.
-        now_ms = epoch_ms(datetime.now(timezone.utc))
-        commit = replace(commit, committed_ms=max(now_ms, commit.committed_ms))
-        self._commit_file(commit.version).create_text(commit.to_json())
-        self._head = commit
-
-    def _read_commit(self, version: int) -> Commit:
-        return Commit.from_json(self._commit_file(version).read_text())
-
-    def _commit_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.path}/commits/{version:010d}.json")
-
     def _folder_path(self, folder: Folder) -> str:
-        return f"{self._data_path}/_version={folder.version}/_attempt={folder.attempt}"
-
-
-def newest_version(spark: SparkSession, path: str) -> int | None:
-    """The current version of the table at ``path``, None if there is no table."""
-    newest = Location(spark, f"{path}/commits").last_match("*.json")
-    return int(newest.removesuffix(".json")) if newest else None
+        return f"{self._data_path}/write_version={folder.version}/write_attempt={folder.attempt}"
 
 
 def _bucket(commit: Commit, *key: Column | str) -> Column:
@@ -348,13 +260,13 @@ def _file_schema(commit: Commit) -> StructType:
     columns = [StructField(field.name, field.dataType) for field in commit.schema]
     return (
         StructType(columns)
-        .add("_deleted", BooleanType())
-        .add("_version", LongType())
-        .add("_attempt", StringType())
-        .add("bucket", IntegerType())
+        .add("_deleted", "boolean")
+        .add("write_version", "long")
+        .add("write_attempt", "string")
+        .add("bucket", "integer")
     )
 
 
 def _among(alias: str, folders: Sequence[Folder]) -> str:
     attempts = ", ".join(quote_text(folder.attempt) for folder in folders)
-    return f"{alias}._attempt IN ({attempts})" if folders else "false"
+    return f"{alias}.write_attempt IN ({attempts})" if folders else "false"

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, TimestampType
 
-from rowtide.functions.text import quote_name
+from rowtide.functions.text import name_suffix, quote_name
 from rowtide.operators.latest import LAST_POSITION, LOG_ORDER, latest_per_key, without_stale
 from rowtide.sources import catalog
+from rowtide.sources.files import Location
 from rowtide.spec import TableSpec
-from rowtide.tables.keyed import KeyedTable, Progress
+from rowtide.tables.commits import Progress
+from rowtide.tables.keyed import KeyedTable
 from rowtide.workspace import cached
 
 _IS_LIVE = "op IS DISTINCT FROM 'd'"
@@ -64,7 +66,7 @@ class Replica:
 
     def rows_at(self, moment: datetime) -> DataFrame:
         """The live rows as a reader saw them at a moment."""
-        return self.rows(self.table.version_at(moment))
+        return self.rows(self.table.commits.version_at(moment))
 
     def lookup(self, *key: object) -> DataFrame:
         """The live rows of one key, read from its bucket alone."""
@@ -138,7 +140,7 @@ class Replica:
         Choose a time before which no more changes can arrive: one that did would revive its row.
         """
         expired = (F.col("op") == "d") & (F.col(self.order[0]) < F.lit(forget_deletes_before_ms))
-        self.table.overwrite(self.table.read().where(~expired.eqNullSafe(True)))
+        self.table.rewrite(lambda rows: rows.where(~expired.eqNullSafe(True)))
         self._show_head()
 
     def widen(self, spec: TableSpec) -> None:
@@ -158,7 +160,9 @@ class Replica:
         """Point the replica's catalog view at the current version."""
         if not self.database or self._shown_version == self.table.head().version:
             return
-        files_table = catalog.qualified(self.database, f"{self.spec.name}_files")
+        # The suffix lets a replica in a new folder take over the view of an older one.
+        suffix = name_suffix(Location(self.spark, self.table.path).absolute)
+        files_table = catalog.qualified(self.database, f"{self.spec.name}_files_{suffix}")
         stored = self.table.register(files_table, after=self._shown_version or 0)
         columns = ", ".join(map(quote_name, [*self.spec.columns, "last_updated"]))
         catalog.publish_view(

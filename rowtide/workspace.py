@@ -9,8 +9,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.session import adjusted
 from rowtide.sources.files import Location, write_and_read
 
+# A session setting that names a folder in which scratch folders are made and then left in place.
+KEEP_FOLDER = "spark.rowtide.keepFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -33,9 +37,16 @@ def unique_name(purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder in the shared one. It is removed when the application ends."""
-    folder = Location(spark, f"{shared_folder(spark)}/{unique_name(purpose)}")
-    folder.make_temporary_folder()
+    """Make a new, empty folder in the shared one. It is removed when the application ends.
+
+    If the session sets ``KEEP_FOLDER``, the folder is made there instead and stays.
+    """
+    kept = spark.conf.get(KEEP_FOLDER, None)
+    folder = Location(spark, f"{kept or shared_folder(spark)}/{unique_name(purpose)}")
+    if kept:
+        folder.make_folder()
+    else:
+        folder.make_temporary_folder()
     return folder.path
 
 
@@ -50,8 +61,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached inside the block. Blocks lost with an executor are computed again."""
-    rows.persist()
+    """Keep ``rows`` cached inside the block. Blocks lost with an executor are computed again.
+
+    By default Spark caches one partition per shuffle partition, however few rows there are, and
+    a small micro-batch would then be written as thousands of files. Here it may merge them.
+    """
+    resizable = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}
+    with adjusted(rows.sparkSession, resizable):
+        rows.persist()
     try:
         yield rows
     finally:

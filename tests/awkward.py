@@ -180,6 +180,7 @@ def _topic(rng, log):
                 topic=rng.choice([*[SALES_TOPIC] * 10, SALES_TOPIC.lower(), "heartbeat"]),
                 key=rng.choice([*[key] * 8, None, b"{"]),
             )
+            | {"appended_at": _instant(START_MS + offset + rng.randrange(40))}
         )
     return records + rng.choices(records, k=25)
 

@@ -6,6 +6,7 @@ import pytest
 
 from rowtide.session import build_session
 from rowtide.sources.dataset import SCHEMAS
+from rowtide.workspace import unique_name
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
 
@@ -20,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.codegen.cache.maxEntries": "2000",
@@ -41,6 +43,15 @@ def wide_spark(spark):
     return session
 
 
+@pytest.fixture
+def database_url(spark):
+    """A new embedded database that lives in this process's memory and writes no log file."""
+    spark._jvm.System.setProperty(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
+    return f"jdbc:derby:memory:{unique_name('test')};create=true"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A dataset with about 10,000 events."""
@@ -65,7 +76,7 @@ def empty_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request):
     """Each of the three datasets in turn."""
     return request.getfixturevalue(f"{request.param}_dir")

@@ -23,6 +23,19 @@ def test_bookmarks_are_independent_and_never_go_back(open_job):
     assert [bookmarks.get(table) for table in ("shops", "SHOPS")] == [7, 0]
 
 
+def test_jobs_that_share_bookmarks_lose_no_update(open_job, monkeypatch):
+    slow, fast = open_job().bookmarks, open_job().bookmarks
+
+    def overtaken(commit):
+        monkeypatch.undo()
+        fast.advance("shops", 7)
+        slow.table.commits.add(commit)
+
+    monkeypatch.setattr(slow.table.commits, "add", overtaken)
+    slow.advance("stock", 3)
+    assert sorted(fast.read().collect()) == [("shops", 7), ("stock", 3)]
+
+
 def test_a_run_without_changes_touches_no_file(spark, open_job, tmp_path):
     changes = changes_of(spark, [event("c", 1, 1, 10), event("m", 1, 2, 99)])
     assert open_job().run(changes).bookmark_after == 10

@@ -8,7 +8,7 @@ import pytest
 from rowtide.cli import main
 from rowtide.sources.topic import RECORD_SCHEMA
 from rowtide.workspace import unique_name
-from tests.support import STOCK, TOPIC, event, land_file, quantities, record
+from tests.support import STOCK, TOPIC, event, frame, land_file, quantities, record
 
 SPEC = {
     "name": "stock",
@@ -89,9 +89,25 @@ def test_a_late_change_is_backfilled(spark, tmp_path, run, database):
     assert quantities(spark.table(f"{database}.stock")) == [(1, 1), (2, 2)]
 
 
-def test_a_plan_is_run_by_name(spark, sample_dir, capsys):
-    main(["plan", "replication_lag", "--data", sample_dir])
-    assert "pending_events" in capsys.readouterr().out
+def test_a_database_table_is_snapshotted_and_repaired_from(spark, tmp_path, run, database_url):
+    columns = "ID decimal(9,0), QUANTITY decimal(19,0), CITY string"
+    frame(spark, [(1, 5, "a"), (2, None, None)], columns).write.jdbc(database_url, "stock")
+    described = {"url": database_url, "table": "stock", "key": "ID", "ranges": 2}
+    (tmp_path / "source.json").write_text(json.dumps(described))
+
+    run("snapshot --source @source.json --at 2025-03-03T00:00Z --log @log")
+    run("sync --log @log --table @stock --bookmarks @bookmarks")
+    frame(spark, [(3, 7, "c")], columns).write.jdbc(database_url, "stock", mode="append")
+    run("repair --source @source.json --table @stock --corrections @corrections")
+    assert quantities(spark.read.parquet(f"{tmp_path}/corrections")) == [(3, 7)]
+
+
+def test_a_plan_is_run_by_name_and_can_keep_what_it_stores(spark, sample_dir, tmp_path, capsys):
+    main(["plan", "replica_duplicate_cleanup", "--data", sample_dir, "--keep", str(tmp_path)])
+    main(["plan", "advance_bookmarks", "--data", sample_dir])
+    assert "high_water" in capsys.readouterr().out
+    (kept,) = tmp_path.iterdir()
+    assert "copies" in spark.read.parquet(f"{kept}/rows").columns
 
 
 @pytest.mark.parametrize(

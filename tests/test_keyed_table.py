@@ -50,14 +50,11 @@ def test_readers_keep_their_version_and_can_go_back_by_number_or_time(open_table
     reader, between = table.read(), datetime.now(timezone.utc)
     table.overwrite(rows((2, 2)))
     assert quantities(reader) == quantities(table.read(1)) == [(1, 1)]
-    assert table.version_at(datetime(2000, 1, 1, tzinfo=timezone.utc)) == 0
-    assert table.version_at(between) == 1
-    assert table.version_at(datetime.now(timezone.utc)) == 2
-    assert sorted(table.versions().select("version", "folders").collect()) == [
-        (0, 0),
-        (1, 1),
-        (2, 1),
-    ]
+    assert table.commits.version_at(datetime(2000, 1, 1, tzinfo=timezone.utc)) == 0
+    assert table.commits.version_at(between) == 1
+    assert table.commits.version_at(datetime.now(timezone.utc)) == 2
+    overview = table.commits.overview().select("version", "folders")
+    assert sorted(overview.collect()) == [(0, 0), (1, 1), (2, 1)]
     with pytest.raises(ValueError, match="versions 0 to 2"):
         table.read(3)
 
@@ -121,7 +118,7 @@ def test_unused_folders_can_go_without_harm_to_the_kept_versions(open_table, row
     table.upsert(rows((2, 2)))
     table.compact()
     table.upsert(rows((3, 3)))
-    Path(table.path, "data", "_version=5", "_attempt=underway").mkdir(parents=True)
+    Path(table.path, "data", "write_version=5", "write_attempt=underway").mkdir(parents=True)
     assert table.unused_folders(oldest_kept=2) == []
     unused = table.unused_folders(oldest_kept=3)
     assert len(unused) == 2

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from rowtide.operators.joins import lookup_join
 from rowtide.operators.latest import changes_since
 from rowtide.plans import dashboards, history, monitoring, replica, topics
 from rowtide.sources.dataset import Dataset
@@ -51,6 +53,29 @@ def test_a_lookup_prunes_to_one_bucket_and_a_compact_replica_is_a_plain_scan(
     assert not re.search("Join|Exchange", explain(stored.rows()))
 
 
+def test_a_small_merge_writes_few_files_whatever_the_shuffle_partitions(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 500)
+    stored = Replica(session, STOCK, str(tmp_path))
+    for ts_ms in (1, 2):
+        stored.merge(changes_of(session, [event("u", key, 1, ts_ms) for key in range(300)]))
+    assert len(stored.rows().inputFiles()) == 2 * STOCK.buckets
+
+
+def test_a_lookup_join_splits_a_hot_key_even_beside_an_aggregate(wide_spark, explain):
+    for setting in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        wide_spark.conf.set(f"spark.sql.adaptive.{setting}", "16k")
+    wide_spark.conf.set("spark.sql.shuffle.partitions", 32)
+    rows = wide_spark.range(0, 90_000, 1, 8).withColumn("key", F.expr("if(id % 3 = 0, -1, id)"))
+    joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
+    assert joined.toArrow().num_rows == 90_000
+    assert "skew=true" in explain(joined)
+
+
+def test_a_preview_bounds_its_scan(spark, large_dir, explain):
+    assert "LessThanOrEqual(id," in explain(replica.preview_source_and_replica(spark, large_dir))
+
+
 def test_the_serving_view_is_a_projection(spark, sample_dir, explain):
     plan = explain(replica.fact_sales_view(spark, sample_dir).select("CITY"))
     assert "ReadSchema: struct<city:string>" in plan

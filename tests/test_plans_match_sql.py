@@ -1,5 +1,7 @@
 """Every plan whose result SQL can state gives that result, on sound, odd and empty data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rowtide.plans.index import all_plans
@@ -8,9 +10,19 @@ from tests.support import assert_same_rows, rows_of, run_sql, sql_of
 EXACT_PLANS = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """The selected plans, run four at a time because on small data one leaves most cores idle."""
+    cases = [case for case in request.session.items if case.obj is test_plan_matches_its_sql]
+    plans = dict.fromkeys(case.callspec.params["plan"] for case in cases)
+    pool = ThreadPoolExecutor(4)
+    yield {plan: pool.submit(lambda run: rows_of(run(spark, data_dir)), plan) for plan in plans}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("plan", EXACT_PLANS.values(), ids=EXACT_PLANS)
-def test_plan_matches_its_sql(spark, plan, data_dir):
-    assert_same_rows(rows_of(plan(spark, data_dir)), run_sql(data_dir, sql_of(plan)))
+def test_plan_matches_its_sql(runs, plan, data_dir):
+    assert_same_rows(runs[plan].result(), run_sql(data_dir, sql_of(plan)))
 
 
 def test_only_plans_with_an_open_result_lack_sql():

@@ -1,5 +1,6 @@
 """Merging changes into a replica, serving it and reading its past."""
 
+import os
 from datetime import datetime, timezone
 
 import pytest
@@ -126,6 +127,13 @@ def test_the_serving_view_follows_writes_and_is_replaced_only_on_request(spark,
     assert spark.table(replica.publish_serving_view()).columns == ["QUANTITY", "CITY"]
 
 
+def test_a_replica_under_a_relative_path_takes_over_the_view(spark, replica, tmp_path):
+    replica.merge(changes_of(spark, [event("c", 1, 1, 1)]))
+    successor = Replica(spark, STOCK, os.path.relpath(tmp_path / "new"), database=replica.database)
+    successor.merge(changes_of(spark, [event("c", 2, 2, 1)]))
+    assert quantities(spark.table(f"{replica.database}.stock")) == [(2, 2)]
+
+
 def test_a_composite_key_is_compared_as_a_whole(spark, tmp_path):
     spec = TableSpec("tills", ("shop", "till"), {"shop": TEXT, "till": BIGINT, "cash": BIGINT})
     replica = Replica(spark, spec, str(tmp_path))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from rowtide.analytics.baskets import product_pairs
 from rowtide.jobs.maintenance import export_sorted
-from rowtide.operators import ordered
+from rowtide.operators import lag, ordered
 from rowtide.operators.components import connected_components
 from rowtide.operators.ordered import Sequencer
+from rowtide.operators.versions import version_intervals
 from rowtide.plans import batch, history, monitoring, replica, topics
-from tests.support import assert_same_rows, frame, rows_of, run_sql, sql_of
+from tests.support import assert_same_rows, changes_of, event, frame, rows_of, run_sql, sql_of
 
 
 @pytest.fixture
@@ -35,8 +36,8 @@ def test_sliced_measures_equal_a_walk_through_each_key(spark, tiny_slices, key):
     result = sequencer.annotate(
         rows,
         previous=ordered.previous_row("value"),
-        following=ordered.next_row("value"),
         highest=ordered.max_before(value),
+        lowest=ordered.min_after(value),
         earlier=ordered.sum_before(value),
         later=ordered.sum_after(value),
         rank=ordered.rank(),
@@ -48,8 +49,8 @@ def test_sliced_measures_equal_a_walk_through_each_key(spark, tiny_slices, key):
         place = group.index((row.at, row.seq, row.value))
         before, after = [r[2] for r in group[:place]], [r[2] for r in group[place + 1 :]]
         assert row.previous == ((before[-1],) if before else None)
-        assert row.following == ((after[0],) if after else None)
         assert row.highest == max((v for v in before if v is not None), default=None)
+        assert row.lowest == min((v for v in after if v is not None), default=None)
         assert (row.earlier, row.later) == (sum(filter(None, before)), sum(filter(None, after)))
         assert row.rank == place + 1
 
@@ -76,6 +77,23 @@ def test_plans_stay_exact_when_their_hot_keys_are_sliced(spark, awkward_dir, tin
     assert_same_rows(rows_of(plan(spark, awkward_dir)), run_sql(awkward_dir, sql_of(plan)))
 
 
+def test_a_change_sent_very_many_times_gives_one_version(spark, tiny_slices):
+    resent = [event("u", 7, seq, 20, seq) for seq in range(300)]
+    events = [event("c", 7, 0, 10), *resent, event("d", 7, 0, 20, 300), event("c", 7, 1, 30)]
+    versions = version_intervals(changes_of(spark, events), ["id"])
+    assert sorted(versions.select("ts_ms", "op", "valid_to_ms", "closed_by").collect()) == [
+        (10, "c", 20, "d"),
+        (20, "d", 30, "c"),
+        (30, "c", None, None),
+    ]
+
+
+def test_consumer_lag_is_exact_across_blocks_of_offsets(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(lag, "BLOCK_OFFSETS", 16)
+    plan = topics.consumer_group_lag
+    assert_same_rows(rows_of(plan(spark, awkward_dir)), run_sql(awkward_dir, sql_of(plan)))
+
+
 def test_an_export_is_sorted_and_only_a_crowded_key_spans_files(wide_spark, tmp_path):
     rows = wide_spark.range(0, 60_000, 1, 6).selectExpr("if(id % 3 = 0, 500, id * 79 % 9973) id")
     exported = export_sorted(rows, "id", f"{tmp_path}/export")

@@ -1,5 +1,7 @@
 """Change logs, topics, dumps and databases as sources."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from rowtide.sales import SALES
 from rowtide.sources import changelog, topic
 from rowtide.sources.database import DatabaseTable
 from rowtide.sources.dataset import Dataset
-from rowtide.workspace import materialize, scratch_folder, unique_name
+from rowtide.workspace import materialize, scratch_folder
 from tests.support import (
     STOCK,
     TOPIC,
@@ -100,10 +102,12 @@ def test_published_events_decode_to_themselves(spark, tmp_path):
     assert len({r.partition_no for r in of_key}) == 1
 
 
-def test_rows_of_the_kafka_source_get_the_record_schema(spark):
+def test_a_broker_is_read_from_the_start_into_the_record_schema(spark):
+    # A stand-in for the reader, which answers with the columns of Spark's Kafka source.
     columns = "key binary, value binary, topic string, partition int, offset long"
-    source = frame(spark, [], f"{columns}, timestamp timestamp, timestampType int")
-    assert topic.from_kafka(source).schema == topic.RECORD_SCHEMA
+    reader = Mock(**{"load.return_value": frame(spark, [], f"{columns}, timestamp timestamp")})
+    assert topic.read_broker(reader, "broker.invalid:9092", TOPIC).schema == topic.RECORD_SCHEMA
+    assert reader.load.call_args.kwargs["startingOffsets"] == "earliest"
 
 
 @pytest.mark.parametrize(
@@ -111,15 +115,10 @@ def test_rows_of_the_kafka_source_get_the_record_schema(spark):
     [[*range(600), *range(2**40, 2**40 + 200), -(2**63), 2**63 - 1], [5], []],
     ids=["clumped", "single", "empty"],
 )
-def test_database_ranges_are_even_and_cover_every_key_once(spark, keys):
-    # An embedded database that lives in this process's memory and writes no log file.
-    spark._jvm.System.setProperty(
-        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-    )
-    url = f"jdbc:derby:memory:{unique_name('test')};create=true"
-    frame(spark, [(key,) for key in keys], "ID bigint").write.jdbc(url, "stock")
-
-    rows = DatabaseTable(spark, url, "stock", "ID").read(ranges=4)
+def test_database_ranges_are_even_and_cover_every_key_once(spark, database_url, keys):
+    frame(spark, [(key,) for key in keys], "ID bigint").write.jdbc(database_url, "stock")
+
+    rows = DatabaseTable(spark, database_url, "stock", "ID").read(ranges=4)
     assert sorted(row.id for row in rows.collect()) == sorted(keys)
     sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes, default=0) <= 1.5 * len(keys) / 4 + 1

@@ -79,7 +79,7 @@ def schedule(monkeypatch):
     def write_and_crash(self, path):
         write(self, path)
         # A table's new folder only starts to count with the commit that follows.
-        if "_attempt=" not in path:
+        if "write_attempt=" not in path:
             schedule.after_write()
 
     monkeypatch.setattr(Location, "create_text", commit_and_crash)
