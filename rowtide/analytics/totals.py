@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.measures import line_totals, total
+from rowtide.operators.ordered import Sequencer, sum_after, sum_before
+from rowtide.workspace import materialize
 
 
 def by_province(lines: DataFrame) -> DataFrame:
@@ -64,20 +66,21 @@ def top_products(lines: DataFrame, count: int) -> DataFrame:
 
 def brand_shares(lines: DataFrame) -> DataFrame:
     """Each brand's share of its category's units sold, and that of the brands down to it."""
-    category = Window.partitionBy("gd_cat")
-    largest_first = category.orderBy(F.desc("total_quantity"), F.asc_nulls_last("gd_brand"))
-    sold = F.sum("total_quantity")
-    return (
+    sold = F.col("total_quantity")
+    largest_first = {"negated": -sold, "unnamed": F.isnull("gd_brand")}
+    brands = (
         lines.where(F.col("quantity") > 0)
         .groupBy("gd_cat", "gd_brand")
         .agg(F.sum("quantity").alias("total_quantity"))
-        .withColumns(
-            {
-                "share": F.col("total_quantity") / sold.over(category),
-                "cumulative_share": sold.over(largest_first) / sold.over(category),
-            }
-        )
     )
+    brands = materialize(brands, "brands").withColumns(largest_first)
+    ranked = Sequencer.fit(brands, ["gd_cat"], [*largest_first, "gd_brand"]).annotate(
+        brands, above=sum_before(sold), below=sum_after(sold)
+    )
+    so_far = F.col("above") + sold
+    category = so_far + F.col("below")
+    shares = (sold / category).alias("share"), (so_far / category).alias("cumulative_share")
+    return ranked.select("gd_cat", "gd_brand", sold, *shares)
 
 
 def restated_months(winners: DataFrame) -> DataFrame:

@@ -233,14 +233,16 @@ def _plan(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
 
 
 def _paced(options: ArgumentParser, default: Pace) -> ArgumentParser:
-    options.add_argument("--interval", default=default.interval, help="default: %(default)s")
+    options.set_defaults(usual_interval=default.interval)
+    options.add_argument("--interval", help=f"default: {default.interval}, or none with --drain")
     options.add_argument("--max-files", type=int, default=default.max_files, help="per trigger")
     options.add_argument("--drain", action="store_true", help="stop once the backlog is done")
     return options
 
 
 def _pace(args: Namespace) -> Pace:
-    return Pace(args.interval, args.max_files, args.drain)
+    interval = args.interval or (None if args.drain else args.usual_interval)
+    return Pace(interval, args.max_files, args.drain)
 
 
 def _with_result(options: ArgumentParser) -> ArgumentParser:

@@ -54,10 +54,12 @@ def capture_changes(old: DataFrame, new: DataFrame, spec: TableSpec, ts_ms: int)
     """
     before, after = F.col("before"), F.col("after")
     op = F.when(before.isNull(), "c").when(after.isNull(), "d").otherwise("u")
+    # Rows are compared before they are converted, because a conversion may hide a difference.
     differing = (
-        _as_images(in_log_types(old, spec), spec, "before")
-        .join(_as_images(in_log_types(new, spec), spec, "after"), list(spec.key), "full")
+        _as_images(old, spec, "before")
+        .join(_as_images(new, spec, "after"), list(spec.key), "full")
         .where(~before.eqNullSafe(after))
+        .selectExpr(_logged_image(spec, "before"), _logged_image(spec, "after"))
     )
     return _as_events(differing, spec, op, ts_ms)
 
@@ -115,10 +117,10 @@ def fold_partial_images(captured: DataFrame) -> DataFrame:
     )
 
 
-def _as_images(logged_rows: DataFrame, spec: TableSpec, image: str) -> DataFrame:
+def _as_images(rows: DataFrame, spec: TableSpec, image: str) -> DataFrame:
     fields = [f"{quote_name(name)} AS {quote_name(name.upper())}" for name in spec.columns]
     key = map(quote_name, spec.key)
-    return logged_rows.selectExpr(*key, f"struct({', '.join(fields)}) AS {image}")
+    return rows.selectExpr(*key, f"struct({', '.join(fields)}) AS {image}")
 
 
 def _as_events(images: DataFrame, spec: TableSpec, op: Column, ts_ms: int) -> DataFrame:
@@ -128,6 +130,16 @@ def _as_events(images: DataFrame, spec: TableSpec, op: Column, ts_ms: int) -> Da
     return images.select(*both, op.alias("op"), F.lit(ts_ms).cast("long").alias("ts_ms"))
 
 
-def _logged(spec: TableSpec, column: str) -> str:
+def _logged_image(spec: TableSpec, image: str) -> str:
+    """SQL that converts an image of source values to the log's types."""
+    fields = ", ".join(
+        f"{_logged(spec, name, image)} AS {quote_name(name.upper())}" for name in spec.columns
+    )
+    return f"if({image} IS NULL, NULL, struct({fields})) AS {image}"
+
+
+def _logged(spec: TableSpec, column: str, image: str | None = None) -> str:
+    """SQL for a source column, or for that field of an image, in its log type."""
     kind = spec.columns[column]
-    return f"CAST({kind.to_log.format(quote_name(column))} AS {kind.log.simpleString()})"
+    value = f"{image}.{quote_name(column.upper())}" if image else quote_name(column)
+    return f"CAST({kind.to_log.format(value)} AS {kind.log.simpleString()})"

@@ -17,6 +17,7 @@ def compact_log(log: DataFrame, spec: TableSpec, horizon_ms: int) -> DataFrame:
     outlast late arrivals. ``folded`` counts the events dropped in its favour. Invalid events
     and copies go as well.
     """
+    log = log.drop("folded")
     events = valid_events(log, spec)
     is_old = F.col("ts_ms") < horizon_ms
     old = latest_with_count(events.where(is_old), spec.key, LOG_ORDER, "events")

@@ -44,15 +44,14 @@ def _oriented(edges: DataFrame) -> DataFrame:
 
 def _roots(parents: DataFrame) -> DataFrame:
     """Turn pointers to parents into pointers to roots by jumping along them."""
-    pointers = materialize(parents, "pointers")
-    while True:
-        jumped = pointers
+    moving = F.col("component") != F.col("last")
+    pointers = materialize(parents.withColumn("last", F.col("node")), "pointers")
+    while not pointers.where(moving).isEmpty():
+        jumped = pointers.where(moving)
         for _ in range(_HOPS):
             jumped = _follow(jumped.withColumn("last", F.col("component")), "component", pointers)
-        jumped = materialize(jumped, "pointers")
-        pointers = jumped.drop("last")
-        if jumped.where(F.col("component") != F.col("last")).isEmpty():
-            return pointers
+        pointers = materialize(jumped.unionByName(pointers.where(~moving)), "pointers")
+    return pointers.drop("last")
 
 
 def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:

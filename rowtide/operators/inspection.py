@@ -11,7 +11,6 @@ from pyspark.sql.types import StringType
 from rowtide.functions.conversions import WIDE_INTEGER
 from rowtide.functions.measures import total
 from rowtide.functions.text import quote_name
-from rowtide.operators.capture import in_log_types
 from rowtide.operators.envelopes import overflows_bigint
 from rowtide.operators.joins import lookup_join
 from rowtide.sources.topic import decode
@@ -47,9 +46,11 @@ def sample_per_group(
 
 def profile_columns(source_rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Exact counts of nulls, distinct values, blanks and overflows per column, from one scan."""
+    # As local text, two instants could look the same where clocks are put back.
+    instants = [name for name, kind in source_rows.dtypes if kind == "timestamp"]
     as_text = [f"CAST({name} AS STRING) AS {name}" for name in map(quote_name, spec.columns)]
     cells = (
-        in_log_types(source_rows, spec)
+        source_rows.withColumns({name: F.unix_micros(name) for name in instants})
         .selectExpr(*as_text)
         .unpivot([], list(spec.columns), "column_name", "value")
     )

@@ -10,14 +10,13 @@ slice carries the result across the cuts. Other keys take one ordinary window.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from rowtide.operators.joins import lookup_join
 
@@ -138,21 +137,21 @@ def rank() -> Measure:
 class Sequencer:
     """Computes measures along ``order`` per ``key``, or over all rows if the key is empty.
 
-    The first order column must be an integer that is never null. The other attributes only
-    spread the work: the result is the same whatever they are.
+    A row's *position* is its values in the order columns, ascending with nulls first. ``hot``,
+    ``cuts`` and ``crowded`` only spread the work: the result is the same whatever they are.
 
     Attributes:
         hot: The hashes of the keys whose rows are sliced.
-        cuts: The values of the first order column at which a new slice starts.
-        crowded: Values that fill more than a slice on their own. Their rows are spread further
-            for measures that ignore ties; for other measures, reduce ties beforehand.
+        cuts: The positions at which a new slice starts, in order, as JSON.
+        crowded: The cuts at which more rows tie than fit a slice. Those rows are spread further
+            if every measure ignores ties; for other measures, reduce them beforehand.
     """
 
     key: tuple[str, ...]
     order: tuple[str, ...]
     hot: tuple[int, ...] = ()
-    cuts: tuple[int, ...] = ()
-    crowded: tuple[int, ...] = ()
+    cuts: tuple[str, ...] = ()
+    crowded: tuple[str, ...] = ()
 
     @classmethod
     def fit(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Sequencer:
@@ -167,12 +166,15 @@ class Sequencer:
             return cls(tuple(key), tuple(order))
 
         fraction = min(1.0, max(slices, 2) * _SAMPLES_PER_SLICE / count)
-        sample = rows.select(_key_hash(key), order[0]).sample(fraction=fraction, seed=0).collect()
-        sizes = Counter(key_hash for key_hash, _ in sample)
+        drawn = rows.select(*key, *order).sample(fraction=fraction, seed=0)
+        sample = drawn.select(_key_hash(key), F.to_json(F.struct(*order)), *order).collect()
+        sample.sort(key=lambda row: [(value is not None, value) for value in row[2:]])
+
+        sizes = Counter(key_hash for key_hash, *_ in sample)
         hot = {key_hash for key_hash, size in sizes.items() if size > _SAMPLES_PER_SLICE}
-        values = sorted(value for key_hash, value in sample if key_hash in hot)
-        cuts = Counter(values[:: _SAMPLES_PER_SLICE // 2])
-        crowded = [value for value, times in cuts.items() if times > 2 and slices > 1]
+        positions = [position for key_hash, position, *_ in sample if key_hash in hot]
+        cuts = Counter(positions[:: _SAMPLES_PER_SLICE // 2])
+        crowded = [position for position, times in cuts.items() if times > 2 and slices > 1]
         return cls(tuple(key), tuple(order), tuple(sorted(hot)), tuple(cuts), tuple(crowded))
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
@@ -187,26 +189,17 @@ class Sequencer:
             return rows.withColumns({"slice": F.lit(0), **values})
 
         is_hot = _key_hash(self.key).isin(*self.hot)
-        split_ties = len(self.order) == 1 and all(m.ignores_ties for m in measures.values())
-        sliced = self._sliced(rows, is_hot, self.crowded if split_ties else ())
+        sliced = rows.withColumn("slice", F.when(is_hot, self._slice_number(rows)).otherwise(0))
         group = [*self.key, "slice"]
-        inside, between = Frames([*group, "_part"], self.order), Frames(self.key, ["slice"])
-        order = F.struct(*self.order)
-
-        summaries = (
-            sliced.where(is_hot)
-            .groupBy(*group)
-            .agg(*[measure.summary(order).alias(name) for name, measure in measures.items()])
-        )
-        carried = summaries.select(
-            *group,
-            F.struct(
-                *[m.across(F.col(name), between).alias(name) for name, m in measures.items()]
-            ).alias("_carried"),
-        )
-        if len(self.hot) * (len(self.cuts) + 2 * len(self.crowded) + 1) <= _MAX_BROADCAST_ROWS:
+        carried = self._carried(sliced.where(is_hot), measures)
+        if len(self.hot) * (len(self.cuts) + len(self.crowded) + 1) <= _MAX_BROADCAST_ROWS:
             carried = F.broadcast(carried)
 
+        inside = Frames(group, self.order)
+        if self.crowded and all(measure.ignores_ties for measure in measures.values()):
+            only_ties = F.col("slice") % 2 == 1
+            sliced = sliced.withColumn("_part", F.when(only_ties, F.spark_partition_id()))
+            inside = Frames([*group, "_part"], self.order)
         local = sliced.withColumns({name: m.within(inside) for name, m in measures.items()})
         whole = [
             measure.combine(F.col(name), F.col("_carried")[name]).alias(name)
@@ -214,20 +207,28 @@ class Sequencer:
         ]
         return lookup_join(local, carried, group, "left").select(*rows.columns, "slice", *whole)
 
-    def _sliced(self, rows: DataFrame, is_hot: Column, crowded: Sequence[int]) -> DataFrame:
-        """Add ``slice`` and ``_part``. A crowded value gets a slice of its own, in many parts."""
-        # Slices are found by comparing doubles, which tell integers apart only up to this size.
-        crowded = [value for value in crowded if abs(value) < 2**53 - 1]
-        starts = {float(cut) for cut in (*self.cuts, *crowded, *(value + 1 for value in crowded))}
-        bucketizer = Bucketizer(
-            splits=[-math.inf, *sorted(starts), math.inf], inputCol=self.order[0], outputCol="slice"
+    def _slice_number(self, rows: DataFrame) -> Column:
+        """Twice the number of cuts at or before a row, less one if it is at a crowded cut."""
+        position = F.struct(*self.order)
+        listed = ArrayType(rows.select(*self.order).schema)
+        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), listed)
+        crowded = F.from_json(F.lit(f"[{','.join(self.crowded)}]"), listed)
+
+        def search(passed: Column, step: Column) -> Column:
+            return passed + F.when(F.get(cuts, passed + step - 1) <= position, step).otherwise(0)
+
+        halvings = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
+        passed = F.aggregate(halvings, F.lit(0), search)
+        return 2 * passed - F.array_contains(crowded, position).cast("int")
+
+    def _carried(self, sliced: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        """Per key and slice, a struct of what each measure takes over from the other slices."""
+        position, between = F.struct(*self.order), Frames(self.key, ["slice"])
+        summaries = sliced.groupBy(*self.key, "slice").agg(
+            *[measure.summary(position).alias(name) for name, measure in measures.items()]
         )
-        part = F.lit(0)
-        if crowded:
-            is_crowded = is_hot & F.col(self.order[0]).isin(crowded)
-            part = F.when(is_crowded, F.spark_partition_id()).otherwise(part)
-        number = F.when(is_hot, F.col("slice").cast("int")).otherwise(0)
-        return bucketizer.transform(rows).withColumns({"slice": number, "_part": part})
+        taken_over = [m.across(F.col(name), between).alias(name) for name, m in measures.items()]
+        return summaries.select(*self.key, "slice", F.struct(*taken_over).alias("_carried"))
 
 
 def _key_hash(key: Sequence[str]) -> Column:

@@ -26,7 +26,7 @@ def version_intervals(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     sequencer = Sequencer.fit(changes, key, LOG_ORDER)
     if sequencer.crowded:
-        # A millisecond cannot be sliced, so one with very many changes is thinned out first.
+        # Copies of one change cannot be sliced, so very many of them are thinned out first.
         changes = latest_per_key(changes, [*key, "ts_ms"], ["seq"])
     # Among later changes, the least of these is the last one of the earliest millisecond.
     successor = F.struct("ts_ms", F.bitwise_not("seq"), "op")
@@ -41,21 +41,22 @@ def version_intervals(changes: DataFrame, key: Sequence[str]) -> DataFrame:
 def changes_as_of(
     probes: DataFrame, moment: str, changes: DataFrame, key: Sequence[str]
 ) -> DataFrame:
-    """As-of join: for each probe, its key's last change at or before the timestamp ``moment``.
+    """As-of join: per distinct probe, its key's last change at or before the time ``moment``.
 
     Adds that change's ``seq``, ``op`` and ``ts_ms``, and the number of ``later_events``. Probes
     are sorted in among the changes, so none is ever paired with all the changes of its key.
     """
-    instants = changes.groupBy(*key, F.col("ts_ms").alias("_ms")).agg(
-        F.max(F.struct(*LOG_ORDER, "op")).alias("_last"), F.count_distinct("seq").alias("_events")
+    placed = probes.dropna(subset=moment).withColumn("ts_ms", F.unix_millis(moment))
+    both = changes.select(*key, *LOG_ORDER, "op").unionByName(placed, allowMissingColumns=True)
+    both = materialize(both.distinct(), "timeline")
+    # A change has no moment, and so comes ahead of the probes of its millisecond.
+    is_change = F.isnull(moment)
+    answered = Sequencer.fit(both, key, ["ts_ms", moment, "seq"]).annotate(
+        both,
+        current=max_before(F.when(is_change, F.struct(*LOG_ORDER, "op"))),
+        later_events=sum_after(is_change.cast("long")),
     )
-    placed = probes.withColumn("_ms", F.unix_millis(moment))
-    both = instants.unionByName(placed, allowMissingColumns=True)
-    both = materialize(both.withColumn("_is_probe", F.isnull("_last")), "timeline")
-    answered = Sequencer.fit(both, key, ["_ms", "_is_probe"]).annotate(
-        both, current=max_before(F.col("_last")), later_events=sum_after(F.col("_events"))
-    )
-    return answered.where("_is_probe").select(
+    return answered.where(~is_change).select(
         *probes.columns, "current.seq", "current.op", "current.ts_ms", "later_events"
     )
 

@@ -20,7 +20,7 @@ from rowtide.sales import SALES, SALES_TOPIC, SOURCE_SCHEMA
 from rowtide.sources.dataset import PRIOR_DUMP_MS, Dataset
 from rowtide.tables.bookmarks import Bookmarks, bookmark_of, latest_bookmarks
 from rowtide.tables.replica import Replica
-from rowtide.workspace import scratch_folder, unique_name
+from rowtide.workspace import materialize, scratch_folder, unique_name
 
 
 def batch_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,23 +160,16 @@ def append_new_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def advance_bookmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move each table's bookmark up to its newest captured change, and show the moves."""
     data = Dataset(spark, data_dir)
-    old = data.read("cdc_watermark")
+    old = latest_bookmarks(data.read("cdc_watermark")).withColumnRenamed("last_ts", "old_ts")
     captured = tables_of_schema(data.read("captured_changes"), SOURCE_SCHEMA)
     newest = captured.groupBy("table_name").agg(F.max("ts_ms").alias("high_water"))
+    moves = old.join(newest, "table_name", "full").withColumn("inserted", F.isnull("old_ts"))
+    moves = materialize(moves.fillna(0), "bookmark_moves")
+
     bookmarks = Bookmarks(spark, f"{scratch_folder(spark, 'bookmarks')}/bookmarks")
-    bookmarks.advance_all(old.unionByName(newest.withColumnRenamed("high_water", "last_ts")))
-    return (
-        bookmarks.read()
-        .join(latest_bookmarks(old).withColumnRenamed("last_ts", "old_ts"), "table_name", "left")
-        .join(newest, "table_name", "left")
-        .select(
-            "table_name",
-            F.zeroifnull("old_ts").alias("old_ts"),
-            F.zeroifnull("high_water").alias("high_water"),
-            "last_ts",
-            F.isnull("old_ts").alias("inserted"),
-        )
-    )
+    bookmarks.advance_all(moves.selectExpr("table_name", "greatest(old_ts, high_water) AS last_ts"))
+    stored = moves.join(bookmarks.read(), "table_name")
+    return stored.select("table_name", "old_ts", "high_water", "last_ts", "inserted")
 
 
 def _replica_and_pending_changes(data: Dataset) -> tuple[Replica, DataFrame]:

@@ -38,9 +38,9 @@ FROM (SELECT {DUMPED_IMAGE} AS after FROM source_prior)
 
 _DIFFERENCES = f"""
     differences AS (
-        FROM (SELECT id, {DUMPED_IMAGE} AS before FROM source_prior)
-        FULL JOIN (SELECT id, {DUMPED_IMAGE} AS after FROM source_now) USING (id)
-        WHERE before IS DISTINCT FROM after)"""
+        FROM (SELECT id, {DUMPED_IMAGE} AS before, old FROM source_prior old)
+        FULL JOIN (SELECT id, {DUMPED_IMAGE} AS after, new FROM source_now new) USING (id)
+        WHERE old IS DISTINCT FROM new)"""
 
 SNAPSHOT_DIFF_CAPTURE_JOB = f"""
 WITH {_DIFFERENCES}

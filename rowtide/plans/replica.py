@@ -133,5 +133,5 @@ def audit_sample_by_province(
 def replica_row_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stored row, find the change that was current when it was written."""
     data = Dataset(spark, data_dir)
-    writes = data.read("replica_rows").select("id", "last_updated").dropna().distinct()
+    writes = data.read("replica_rows").select("id", "last_updated")
     return changes_as_of(writes, "last_updated", data.changes(), SALES.key)

@@ -24,7 +24,7 @@ FROM {live("judged WHERE stored <> (op = 'c')", "batch_id DESC")}
 STREAM_TOPIC_SCHEMA_EVOLUTION = f"""
 WITH {SENT}, {changes_of("sent")}
 SELECT {ROW}, body ->> '$.after.CHANNEL' AS channel,
-       CAST(body ->> '$.after.DISCOUNT_PCT' AS BIGINT) AS discount_pct
+       TRY_CAST(body ->> '$.after.DISCOUNT_PCT' AS BIGINT) AS discount_pct
 FROM {live(order="ts_ms DESC, partition_no DESC, offset_no DESC")}
 JOIN records USING (topic, partition_no, offset_no)
 """

@@ -8,8 +8,7 @@ WITH {RECORDS}
 SELECT topic, partition_no, offset_no, appended_at, octet_length(record_value) AS value_bytes,
        CASE WHEN record_value IS NULL THEN 'tombstone' WHEN body IS NULL THEN 'corrupt'
             ELSE 'ok' END AS status,
-       CASE WHEN body IS NOT NULL THEN try(CAST(decode(record_key) ->> 'ID' AS BIGINT)) END
-           AS key_id,
+       try(CAST(decode(record_key) ->> 'ID' AS BIGINT)) AS key_id,
        body ->> 'op' AS op, CAST(body ->> 'ts_ms' AS BIGINT) AS ts_ms,
        CAST(body ->> '$.before.ID' AS BIGINT) AS before_id,
        CAST(body ->> '$.after.ID' AS BIGINT) AS after_id,

@@ -74,7 +74,7 @@ def topic_events(records: DataFrame, topic: str, spec: TableSpec) -> DataFrame:
 
 
 def inspect_records(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Show every record with its ``status``, and its decoded ``key`` and ``event`` if it is ok.
+    """Show every record with its ``status``, its decoded ``key`` and, if it is ok, its ``event``.
 
     The status is ``tombstone`` for a null value, ``ok`` for a JSON object and else ``corrupt``.
     """
@@ -87,7 +87,7 @@ def inspect_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     key_text = F.col("record_key").cast("string")
     key = F.from_json(key_text, spec.narrowed().image_schema)
     decoded = F.struct(
-        F.when(is_ok & is_json_object(key_text), key).alias("key"),
+        F.when(is_json_object(key_text), key).alias("key"),
         F.when(is_ok, F.from_json(value_text(), spec.envelope_schema)).alias("event"),
     )
     size = F.octet_length("record_value").cast("long").alias("value_bytes")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
-from rowtide.functions.conversions import BIGINT, TEXT, ColumnType, unconverted
+from rowtide.functions.conversions import TEXT, WIDE_INTEGER, ColumnType, unconverted
 from rowtide.functions.text import quote_name
 from rowtide.operators.envelopes import flatten, image_value, valid_events
 from rowtide.sources.topic import TOPIC_ORDER, decode, value_fields
@@ -24,9 +24,7 @@ logger = logging.getLogger(__name__)
 # More new fields than this in one micro-batch mean a broken producer, not an altered table.
 _MAX_NEW_COLUMNS = 1000
 _COLUMN_NAME = re.compile(r"[A-Z][A-Z0-9_$#]*")
-
-# The JSON types that get a column type of their own. Anything else is kept as text.
-_JSON_TYPES = {"BIGINT": BIGINT, "BOOLEAN": unconverted(BooleanType())}
+_JSON_INTEGER = re.compile(r"BIGINT|DECIMAL\(\d+,0\)")
 
 
 class EvolvingReplication:
@@ -92,7 +90,14 @@ def _column_types(records: DataFrame, fields: list[str]) -> dict[str, ColumnType
     events = records.select(value_fields(f"op string, before {image}, after {image}"))
     found = events.agg(*[F.schema_of_variant_agg(image_value(name)) for name in fields]).first()
     return {
-        name.lower(): _JSON_TYPES.get(json_type, TEXT)
+        name.lower(): _column_type(json_type)
         for name, json_type in zip(fields, found, strict=True)
         if json_type != "VOID"
     }
+
+
+def _column_type(json_type: str) -> ColumnType:
+    """Integers and booleans keep their type. Anything else is stored as text."""
+    if _JSON_INTEGER.fullmatch(json_type):
+        return WIDE_INTEGER
+    return unconverted(BooleanType()) if json_type == "BOOLEAN" else TEXT

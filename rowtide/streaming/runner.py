@@ -18,18 +18,18 @@ class Pace:
     """How fast a stream takes its input.
 
     Attributes:
-        interval: The time between micro-batches.
+        interval: The time from one micro-batch to the next, or None for no pause.
         max_files: The most files that one micro-batch reads.
-        drain: Work off what has arrived without pausing, then stop.
+        drain: Stop as soon as nothing is left to read.
     """
 
-    interval: str = "30 seconds"
+    interval: str | None = "30 seconds"
     max_files: int = 500
     drain: bool = False
 
 
 CONTINUOUS = Pace()
-DRAIN = Pace(drain=True)
+DRAIN = Pace(interval=None, drain=True)
 
 
 @dataclass(frozen=True)
@@ -69,10 +69,16 @@ def run_stream(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda rows, number: apply(MicroBatch(rows, number, checkpoint)))
     )
-    trigger = {"availableNow": True} if pace.drain else {"processingTime": pace.interval}
+    if pace.interval:
+        writer = writer.trigger(processingTime=pace.interval)
+    elif pace.drain:
+        writer = writer.trigger(availableNow=True)
     settings = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
     with adjusted(stream.sparkSession, settings):
-        query = writer.trigger(**trigger).start()
+        query = writer.start()
     if pace.drain:
+        if pace.interval:
+            query.processAllAvailable()
+            query.stop()
         query.awaitTermination()
     return query

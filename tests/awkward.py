@@ -68,6 +68,7 @@ def awkward_tables(seed):
             ("CUSTOMERS", 2**62),
             ("shops", None),
             ("gone", 0),
+            ("early", -5),
         ],
     }
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
@@ -136,10 +137,14 @@ def _landed(rng, events):
 
 def _dump(rng, table):
     """A table in source types, with a few edits that no event reports."""
+
+    def fraction():
+        return rng.choice([0.5, 0.5, 0.5, 0.25])
+
     images = [_image(rng, key) if rng.random() < 0.05 else row for key, row in table.items()]
     return [
         {name.lower(): value for name, value in image.items()}
-        | {"m_date": None if image["M_DATE"] is None else _instant(image["M_DATE"] + 0.5)}
+        | {"m_date": None if image["M_DATE"] is None else _instant(image["M_DATE"] + fraction())}
         for image in images
     ]
 
@@ -168,7 +173,8 @@ def _topic(rng, log):
     for offset, change in enumerate(log[-220:], start=10):
         body = {name: change[name] for name in ("before", "after", "op", "ts_ms")}
         if image := body["after"]:
-            added = rng.choice([{}, {"CHANNEL": "web"}, {"CHANNEL": None, "DISCOUNT_PCT": 15}])
+            discount = {"DISCOUNT_PCT": rng.choice([15, 10**19 - 1])}
+            added = rng.choice([{}, {"CHANNEL": "web"}, {"CHANNEL": None} | discount])
             lacking = rng.choice(["GD_BRAND", None])
             body["after"] = {k: v for k, v in (image | added).items() if k != lacking}
         key = as_json({"ID": (body["after"] or body["before"] or {}).get("ID")}).encode()

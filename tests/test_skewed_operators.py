@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.analytics.baskets import product_pairs
+from rowtide.analytics.totals import brand_shares
 from rowtide.jobs.maintenance import export_sorted
 from rowtide.operators import lag, ordered
 from rowtide.operators.components import connected_components
@@ -77,9 +78,19 @@ def test_plans_stay_exact_when_their_hot_keys_are_sliced(spark, awkward_dir, tin
     assert_same_rows(rows_of(plan(spark, awkward_dir)), run_sql(awkward_dir, sql_of(plan)))
 
 
-def test_a_change_sent_very_many_times_gives_one_version(spark, tiny_slices):
+def test_tied_brands_of_one_large_category_are_ranked_by_code_point(spark, tiny_slices):
+    brands = sorted(f"{start}{n}" for start in ["", 'a"', "～", "\U0001f6d2"] for n in range(50))
+    lines = [(None, brand, 1) for brand in [None, *reversed(brands)]]
+    shares = brand_shares(frame(spark, lines, "gd_cat string, gd_brand string, quantity long"))
+    ranked = shares.orderBy("cumulative_share").select("gd_brand", "cumulative_share").collect()
+    assert ranked == [(brand, n / 201) for n, brand in enumerate([*brands, None], start=1)]
+
+
+@pytest.mark.parametrize("copies", [1, 300])
+def test_a_change_sent_very_many_times_gives_one_version(spark, tiny_slices, copies):
     resent = [event("u", 7, seq, 20, seq) for seq in range(300)]
-    events = [event("c", 7, 0, 10), *resent, event("d", 7, 0, 20, 300), event("c", 7, 1, 30)]
+    copied = [event("d", 7, 0, 20, 300)] * copies
+    events = [event("c", 7, 0, 10), *resent, *copied, event("c", 7, 1, 30)]
     versions = version_intervals(changes_of(spark, events), ["id"])
     assert sorted(versions.select("ts_ms", "op", "valid_to_ms", "closed_by").collect()) == [
         (10, "c", 20, "d"),

@@ -1,5 +1,6 @@
 """Change logs, topics, dumps and databases as sources."""
 
+from datetime import datetime, timedelta, timezone
 from unittest.mock import Mock
 
 import pytest
@@ -7,13 +8,14 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import HOUR_MS
 from rowtide.jobs.capture import land_differences, land_range_snapshot, land_snapshot
-from rowtide.operators.capture import in_replica_types
+from rowtide.operators.capture import capture_changes, in_replica_types
+from rowtide.operators.compaction import compact_log
 from rowtide.operators.envelopes import flatten
 from rowtide.operators.latest import current_rows, state_before
 from rowtide.sales import SALES
 from rowtide.sources import changelog, topic
 from rowtide.sources.database import DatabaseTable
-from rowtide.sources.dataset import Dataset
+from rowtide.sources.dataset import PRIOR_DUMP_MS, SCHEMAS, Dataset
 from rowtide.workspace import materialize, scratch_folder
 from tests.support import (
     STOCK,
@@ -23,6 +25,7 @@ from tests.support import (
     frame,
     land_file,
     quantities,
+    record,
     rows_of,
 )
 
@@ -102,6 +105,43 @@ def test_published_events_decode_to_themselves(spark, tmp_path):
     assert len({r.partition_no for r in of_key}) == 1
 
 
+def test_a_record_shows_its_key_whatever_the_state_of_its_value(spark):
+    # The cut-off key and value are made up for the test.
+    key, change = b'{"ID":5}', event("c", 5, 1, 1)
+    pairs = [(key, change), (key, None), (key, b'{"op":"c"'), (key[:-1], change), (None, b"")]
+    records = [record(n, value, key=key) for n, (key, value) in enumerate(pairs)]
+    shown = topic.inspect_records(frame(spark, records, topic.RECORD_SCHEMA), STOCK)
+    assert shown.orderBy("offset_no").select("status", "key.ID", "event.op").collect() == [
+        ("ok", 5, "c"),
+        ("tombstone", 5, None),
+        ("corrupt", 5, None),
+        ("ok", None, "c"),
+        ("corrupt", None, None),
+    ]
+
+
+def test_dumps_that_differ_by_a_microsecond_give_an_update(spark):
+    sold = datetime(1969, 12, 31, 23, 59, 59, 999_001, tzinfo=timezone.utc)
+    old, new = (
+        frame(spark, [{"id": 1, "m_date": moment}], SCHEMAS["source_now"])
+        for moment in (sold, sold + timedelta(microseconds=1))
+    )
+    events = capture_changes(old, new, SALES, 5).select("op", "before.M_DATE", "after.M_DATE")
+    assert events.collect() == [("u", -1, -1)]
+
+
+def test_a_compacted_log_replays_the_same_and_compacts_no_further(spark, awkward_dir, tmp_path):
+    log, horizon = Dataset(spark, awkward_dir).read("change_log"), PRIOR_DUMP_MS
+    compacted = compact_log(log, SALES, horizon)
+    changelog.append_to_log(compacted, str(tmp_path))
+    assert compact_log(compacted, SALES, horizon).count() == compacted.count() < log.count()
+    for cutoff in (horizon, 2 * horizon):
+        assert_same_rows(
+            rows_of(state_before(logged_changes(spark, tmp_path, SALES), ["id"], cutoff)),
+            rows_of(state_before(flatten(log, SALES), ["id"], cutoff)),
+        )
+
+
 def test_a_broker_is_read_from_the_start_into_the_record_schema(spark):
     # A stand-in for the reader, which answers with the columns of Spark's Kafka source.
     columns = "key binary, value binary, topic string, partition int, offset long"

@@ -13,7 +13,8 @@ from rowtide.sources.files import Location
 from rowtide.streaming.runner import Pace
 from tests.support import assert_same_rows, rows_of, run_sql
 
-FILE_BY_FILE = Pace(max_files=1, drain=True)
+FILE_BY_FILE = Pace(interval=None, max_files=1, drain=True)
+IN_TWO_PARTS = Pace(interval=None, max_files=2, drain=True)
 
 STREAMS = {
     streams.stream_replicate_job: streams_sql.CURRENT_REPLICA,
@@ -98,7 +99,7 @@ def test_shuffled_micro_batches_give_the_batch_result(spark, awkward_dir, plan):
 
 @pytest.mark.parametrize("plan", STREAMS, ids=lambda plan: plan.__name__)
 def test_a_failure_after_any_write_is_healed_by_the_retry(spark, awkward_dir, schedule, plan):
-    result = plan(spark, awkward_dir, pace=Pace(max_files=2, drain=True)).drop("last_updated")
+    result = plan(spark, awkward_dir, pace=IN_TWO_PARTS).drop("last_updated")
     assert schedule.micro_batches == 2
     assert schedule.crashes >= 2
     assert_same_rows(rows_of(result), run_sql(awkward_dir, STREAMS[plan]))

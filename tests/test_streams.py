@@ -134,11 +134,13 @@ def test_new_fields_widen_the_replica_and_outlast_a_restart(spark, tmp_path, sen
     assert sorted(stored.collect()) == [(0, None, None), (1, "web", None), (2, "till", 5)]
 
 
-def test_a_backlog_is_drained_at_the_set_number_of_files(spark, tmp_path, land_events):
+@pytest.mark.parametrize("interval", [None, "200 milliseconds"])
+def test_a_backlog_is_drained_at_the_set_pace(spark, tmp_path, land_events, interval):
     for size, batch in enumerate([1, 1, 1, 2, 2], start=1):
         log_path = land_events(*[event("c", 1, 1, 1, batch_id=batch)] * size)
     ledger = IntakeLedger(spark, STOCK, f"{tmp_path}/ledger")
-    ledger.start(log_path, f"{tmp_path}/checkpoint", Pace(max_files=2, drain=True))
+    pace = Pace(interval, max_files=2, drain=True)
+    assert not ledger.start(log_path, f"{tmp_path}/checkpoint", pace).isActive
     intake = ledger.read().select("micro_batch", "batch_id", "files", "rows")
     assert sorted(intake.collect()) == [(0, 1, 2, 3), (1, 1, 1, 3), (1, 2, 1, 4), (2, 2, 1, 5)]
     assert sorted(ledger.per_landing_batch().collect()) == [(1, 3, 6, 1), (2, 2, 9, 2)]
