@@ -2,7 +2,8 @@
 
 All categories share one curve of trend, yearly season and weekday, fitted to the daily totals.
 A category's forecast is that curve times a factor of its own. The factor is a weighted median,
-which minimises the absolute error and is not thrown by bulk orders.
+which minimises the absolute error and is not thrown by bulk orders. It is 0 for a category that
+sells nothing on most days.
 """
 
 from __future__ import annotations

@@ -16,17 +16,19 @@ from rowtide.jobs import maintenance
 from rowtide.jobs.capture import land_differences, land_snapshot
 from rowtide.jobs.sync import BatchSync, sync_once
 from rowtide.operators.capture import in_replica_types
+from rowtide.operators.compaction import compact_log
 from rowtide.operators.envelopes import flatten
-from rowtide.operators.latest import state_before
+from rowtide.operators.latest import current_rows
 from rowtide.operators.reconcile import differences
 from rowtide.plans.index import all_plans
 from rowtide.sales import SALES, SALES_TOPIC
 from rowtide.session import build_session
-from rowtide.sources.changelog import read_log
+from rowtide.sources.changelog import read_log, write_hourly_log
 from rowtide.sources.database import DatabaseTable
 from rowtide.sources.files import Location, stream_parquet
 from rowtide.sources.topic import RECORD_SCHEMA, read_broker, read_records
 from rowtide.spec import TableSpec
+from rowtide.streaming.evolution import EvolvingReplication
 from rowtide.streaming.landing import EVERY_MINUTE, RECORDS_PER_FILE, TopicLanding
 from rowtide.streaming.replicate import StrictReplication, replicate
 from rowtide.streaming.runner import CONTINUOUS, Pace
@@ -49,6 +51,7 @@ _LOCATIONS = {
     "bookmarks": "the folder of the bookmark table",
     "checkpoint": "the folder of the stream's checkpoint",
     "corrections": "a new folder for the changes that the repair makes",
+    "into": "a new folder for the rewritten log",
     "data": "a dataset folder",
 }
 
@@ -89,6 +92,9 @@ def _parser() -> ArgumentParser:
     options = _paced(add("replicate", _replicate, "log", "table", "checkpoint"), CONTINUOUS)
     options.add_argument("--strict", action="store_true", help="only inserts create rows")
 
+    options = add("follow-topic", _follow_topic, "records", "table", "checkpoint")
+    _paced(options, CONTINUOUS).add_argument("--topic", default=SALES_TOPIC)
+
     options = add("sync", _sync, "log", "table", "bookmarks")
     options.add_argument("--lookback-hours", type=float, default=0)
 
@@ -100,6 +106,9 @@ def _parser() -> ArgumentParser:
     options = add("compact", _compact, "table")
     options.add_argument("--forget-deletes-before", type=_moment, metavar="MOMENT")
 
+    options = add("rewrite-log", _rewrite_log, "log", "into")
+    options.add_argument("--fold-before", type=_moment, metavar="MOMENT")
+
     options = add("unused-folders", _unused_folders, "table")
     options.add_argument("--keep-since", type=_moment, required=True, metavar="MOMENT")
 
@@ -131,11 +140,7 @@ def _capture(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
 def _land(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     """Follow a topic's records and land each of them once in a change log."""
     landing = TopicLanding(spark, spec, args.topic, args.log, args.state, args.records_per_file)
-    if args.records.startswith(_BROKER):
-        records = read_broker(spark.readStream, args.records.removeprefix(_BROKER), args.topic)
-    else:
-        records = stream_parquet(spark, args.records, RECORD_SCHEMA, args.max_files)
-    landing.start(records, args.checkpoint, _pace(args)).awaitTermination()
+    landing.start(_record_stream(spark, args), args.checkpoint, _pace(args)).awaitTermination()
 
 
 def _replicate(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
@@ -149,6 +154,12 @@ def _replicate(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     query.awaitTermination()
 
 
+def _follow_topic(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
+    """Keep a replica current straight from a topic, adding columns as the source gains them."""
+    job = EvolvingReplication(spark, spec, args.topic, args.table, database=args.database)
+    job.start(_record_stream(spark, args), args.checkpoint, _pace(args)).awaitTermination()
+
+
 def _sync(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     """Apply the changes above the bookmark once. Meant for a scheduler."""
     lookback = timedelta(hours=args.lookback_hours)
@@ -197,6 +208,14 @@ def _compact(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     replica.compact(epoch_ms(horizon) if horizon else None)
 
 
+def _rewrite_log(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
+    """Copy a log into large files by hour, optionally without old superseded events."""
+    log = read_log(spark, args.log, spec)
+    if args.fold_before:
+        log = compact_log(log, spec, epoch_ms(args.fold_before))
+    write_hourly_log(log, args.into)
+
+
 def _unused_folders(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     """Print a replica's folders that no version since a moment needs. Deletes nothing."""
     table = _existing_replica(spark, spec, args.table).table
@@ -219,8 +238,8 @@ def _show(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
 
 def _as_of(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     """Rebuild the source table from a change log as it was just before a moment."""
-    changes = flatten(read_log(spark, args.log, spec), spec)
-    rows = state_before(changes, spec.key, epoch_ms(args.before))
+    log = read_log(spark, args.log, spec, end_ms=epoch_ms(args.before))
+    rows = current_rows(flatten(log, spec), spec.key)
     _deliver(rows.select(*spec.columns).orderBy(*spec.key), args)
 
 
@@ -259,6 +278,13 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(args.rows, truncate=40)
 
 
+def _record_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    if not args.records.startswith(_BROKER):
+        return stream_parquet(spark, args.records, RECORD_SCHEMA, args.max_files)
+    servers, limit = args.records.removeprefix(_BROKER), args.max_files * RECORDS_PER_FILE
+    return read_broker(spark.readStream, servers, args.topic, maxOffsetsPerTrigger=limit)
+
+
 def _is_database(source: str) -> bool:
     return source.endswith(".json")
 

@@ -16,6 +16,6 @@ def high_water(value: Column | str) -> Column:
     return F.coalesce(F.max(value), F.lit(0))
 
 
-def line_totals() -> list[Column]:
+def line_totals(quantity: str = "quantity") -> list[Column]:
     """``lines`` and ``total_quantity`` of a group of sale lines."""
-    return [F.count("*").alias("lines"), total("quantity").alias("total_quantity")]
+    return [F.count("*").alias("lines"), total(quantity).alias("total_quantity")]

@@ -67,16 +67,20 @@ class BatchSync:
 
     def run(self, changes: DataFrame) -> SyncRun:
         """Apply what is pending among the flat ``changes``. Writes nothing if nothing is."""
-        bookmark = self.bookmarks.get(self.replica.spec.name)
-        newest = self._pending(changes, bookmark).agg(F.max("ts_ms")).first()[0]
-        return self._run_until(changes, bookmark, newest)
+        return self._run_from(changes, self._bookmark())
+
+    def run_on_log(self, log_path: str) -> SyncRun:
+        """Like ``run`` for a landed log, of which it reads only the part that can be pending."""
+        bookmark, spec = self._bookmark(), self.replica.spec
+        log = read_log(self.replica.spark, log_path, spec, bookmark - millis(self.lookback))
+        return self._run_from(flatten(log, spec), bookmark)
 
     def catch_up(self, backlog: Backlog, quota: int) -> Iterator[SyncRun]:
         """Work off a backlog in runs of about ``quota`` events, one run per step of the iterator.
 
         Stopping after any run is safe: a later call goes on from the stored bookmark.
         """
-        bookmark = self.bookmarks.get(self.replica.spec.name)
+        bookmark = self._bookmark()
         for until_ms, events in backlog.cuts(bookmark, quota):
             yield replace(self._run_until(backlog.changes, bookmark, until_ms), events=events)
             bookmark = until_ms
@@ -86,7 +90,7 @@ class BatchSync:
 
         Changes that were applied before have no effect, and the bookmark stays where it is.
         """
-        bookmark, table = self.bookmarks.get(self.replica.spec.name), self.replica.table
+        bookmark, table = self._bookmark(), self.replica.table
         version = table.head().version
         self.replica.merge(changes.where(F.col("ts_ms") <= bookmark))
         return SyncRun(bookmark, bookmark, version, table.head().version)
@@ -94,12 +98,19 @@ class BatchSync:
     def written_by(self, run: SyncRun) -> DataFrame:
         """The changes that a run wrote to the replica, one per key, deletes included."""
         # A run that wrote made its last version itself; any before that are compactions.
-        since = max(run.version_before, run.version_after - 1)
-        return self.replica.table.written_rows(since, run.version_after)
+        wrote = run.version_after > run.version_before
+        return self.replica.table.written_in(run.version_after if wrote else 0)
+
+    def _bookmark(self) -> int:
+        return self.bookmarks.get(self.replica.spec.name)
 
     def _pending(self, changes: DataFrame, bookmark: int) -> DataFrame:
         return changes_since(changes, bookmark - millis(self.lookback))
 
+    def _run_from(self, changes: DataFrame, bookmark: int) -> SyncRun:
+        newest = self._pending(changes, bookmark).agg(F.max("ts_ms")).first()[0]
+        return self._run_until(changes, bookmark, newest)
+
     def _run_until(self, changes: DataFrame, bookmark: int, until_ms: int | None) -> SyncRun:
         replica, spec = self.replica, self.replica.spec
         version = replica.table.head().version
@@ -163,7 +174,6 @@ def sync_once(
     """One scheduled run, which first creates the database, tables and serving view if absent."""
     replica = Replica(spark, spec, table_path, database=database)
     job = BatchSync(replica, Bookmarks(spark, bookmarks_path), lookback)
-    run = job.run(flatten(read_log(spark, log_path, spec), spec))
-    if spec.view:
-        replica.publish_serving_view(replace=False)
+    run = job.run_on_log(log_path)
+    replica.publish_serving_view(replace=False)
     return run

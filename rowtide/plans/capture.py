@@ -84,8 +84,8 @@ def source_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, SALES, dumps, scratch_folder(spark, "chain"), topic=SALES_TOPIC, database=database
     )
     dates = F.min("M_DATE").alias("first_sale"), F.max("M_DATE").alias("last_sale")
-    served = spark.table(qualified(database, SALES.view))
-    totals = served.groupBy(F.col("PROVINCE").alias("province")).agg(*line_totals(), *dates)
+    served = spark.table(qualified(database, SALES.view)).withColumnRenamed("PROVINCE", "province")
+    totals = served.groupBy("province").agg(*line_totals("QUANTITY"), *dates)
     captured = F.count_if(F.col("op") != "r").alias("changed_lines")
     changed = replica.rows().groupBy("province").agg(captured)
     return lookup_join(totals, changed, ["province"]).select(

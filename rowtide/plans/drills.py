@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from datetime import datetime
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
@@ -25,7 +27,10 @@ from rowtide.streaming.runner import DRAIN
 from rowtide.tables.bookmarks import Bookmarks
 from rowtide.tables.commits import Commit, Commits
 from rowtide.tables.replica import Replica
-from rowtide.workspace import scratch_folder, unique_name
+from rowtide.workspace import materialize, scratch_folder, unique_name
+
+# The lines and the quantity that a dashboard shows.
+Totals = tuple[int, int]
 
 
 class PlannedFailure(RuntimeError):
@@ -123,41 +128,54 @@ def concurrent_read_consistency(
     replica = Replica(spark, SALES, path, database=unique_name("read_drill"))
     view = replica.publish_serving_view()
 
-    def read_dashboard() -> tuple[int, int]:
-        return tuple(spark.table(view).agg(*line_totals()).first())
-
-    report, pending, old_totals = [], changes, (0, 0)
-    with ThreadPoolExecutor(max_workers=1) as writer:
-        for commit in _spaced_commits(changes, data.read("commit_log"), merges).collect():
-            new_totals = (commit.live_rows, commit.total_quantity)
-            merge = inheritable_thread_target(spark)(replica.merge)
-            merging = writer.submit(merge, landed_by(pending, commit.batch_id))
-            torn_reads = 0
-            while not merging.done():
-                torn_reads += read_dashboard() not in (old_totals, new_totals)
-            merging.result()
-            report.append(
-                (commit.batch_id, commit.commit_hash, *read_dashboard(), *new_totals, torn_reads)
-            )
-            pending, old_totals = changes.where(F.col("batch_id") > commit.batch_id), new_totals
-
-    return spark.createDataFrame(
-        report,
-        "batch_id bigint, commit_hash string, lines bigint, total_quantity bigint, "
-        "expected_lines bigint, expected_quantity bigint, torn_reads bigint",
+    def read_dashboard() -> Totals:
+        return tuple(spark.table(view).agg(*line_totals("QUANTITY")).first())
+
+    commits = materialize(_spaced_commits(changes, data.read("commit_log"), merges), "commits")
+    findings, pending, old_totals = [], changes, (0, 0)
+    for commit in commits.orderBy("step").take(merges):
+        new_totals = (commit.expected_lines, commit.expected_quantity)
+        merge = partial(replica.merge, landed_by(pending, commit.batch_id))
+        answers = _repeat_during(inheritable_thread_target(spark)(merge), read_dashboard)
+        torn_reads = sum(answer not in (old_totals, new_totals) for answer in answers)
+        findings.append([*read_dashboard(), torn_reads])
+        pending, old_totals = changes.where(F.col("batch_id") > commit.batch_id), new_totals
+
+    found = F.lit(findings).cast("array<array<bigint>>")[F.col("step") - 1]
+    return commits.select(
+        "batch_id",
+        "commit_hash",
+        found[0].alias("lines"),
+        found[1].alias("total_quantity"),
+        "expected_lines",
+        "expected_quantity",
+        found[2].alias("torn_reads"),
     ).withColumn(
         "consistent",
         F.expr("torn_reads = 0 AND lines = expected_lines AND total_quantity = expected_quantity"),
     )
 
 
+def _repeat_during(write: Callable[[], None], read: Callable[[], Totals]) -> list[Totals]:
+    """The answers that ``read`` gives, one after another, while ``write`` runs beside it."""
+    answers = []
+    with ThreadPoolExecutor(max_workers=1) as writer:
+        writing = writer.submit(write)
+        while not writing.done():
+            answers.append(read())
+        writing.result()
+    return answers
+
+
 def _spaced_commits(changes: DataFrame, commit_log: DataFrame, count: int) -> DataFrame:
-    """Up to ``count`` commits in order, the last among them, with their versions' totals."""
+    """Up to ``count`` commits, the last among them, numbered and with their versions' totals."""
+    # This window sees one row per commit.
     chosen = (
-        commit_log.withColumn("part", F.ntile(count).over(Window.orderBy("batch_id")))
-        .groupBy("part")
+        commit_log.withColumn("step", F.ntile(count).over(Window.orderBy("batch_id")))
+        .groupBy("step")
         .agg(F.max(F.struct("batch_id", "commit_hash")).alias("commit"))
-        .select("commit.*")
+        .select("step", "commit.*")
     )
     timeline = size_timeline(changes, SALES.key, commit_log, "quantity")
-    return timeline.join(chosen, "batch_id").orderBy("batch_id").limit(count)
+    expected = {"live_rows": "expected_lines", "total_quantity": "expected_quantity"}
+    return chosen.join(timeline.withColumnsRenamed(expected), "batch_id")

@@ -7,21 +7,39 @@ gives, so that changes made in the same millisecond still apply in the order the
 
 from __future__ import annotations
 
+import math
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from rowtide.functions.times import HOUR_MS, floor_to
-from rowtide.sources.files import stream_parquet
+from rowtide.sources.files import Location, stream_parquet
 from rowtide.spec import TableSpec
 
 HOUR_FOLDER = "hour_start_ms"
 
 
-def read_log(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Read a log with the declared schema. Fields that a file lacks read as null."""
-    reader = spark.read.schema(spec.log_schema).option("recursiveFileLookup", True)
-    return _numbered(reader.parquet(path))
+def read_log(
+    spark: SparkSession,
+    path: str,
+    spec: TableSpec,
+    start_ms: float = -math.inf,
+    end_ms: float = math.inf,
+) -> DataFrame:
+    """Read a log with the declared schema. Fields that a file lacks read as null.
+
+    Given bounds, only the events with ``start_ms <= ts_ms < end_ms`` are read. Hourly folders
+    outside that range are not even listed.
+    """
+    parts = _parts_within(Location(spark, path), start_ms, end_ms)
+    log = spark.read.schema(spec.log_schema).option("recursiveFileLookup", True).parquet(*parts)
+    if start_ms > -math.inf:
+        log = log.where(F.col("ts_ms") >= start_ms)
+    if end_ms < math.inf:
+        log = log.where(F.col("ts_ms") < end_ms)
+    return _numbered(log)
 
 
 def read_log_as_written(spark: SparkSession, path: str) -> DataFrame:
@@ -47,7 +65,8 @@ def write_hourly_log(log: DataFrame, path: str) -> None:
     """Write a log to a new place, in one folder per UTC hour of change time.
 
     Rebalancing gives a quiet hour one file and spreads a busy one over as many tasks as its
-    size calls for. Events without a time share a folder.
+    size calls for. Events without a time share a folder. New events may be landed beside these
+    folders in any layout.
     """
     (
         log.withColumn(HOUR_FOLDER, floor_to(F.col("ts_ms"), HOUR_MS))
@@ -57,20 +76,21 @@ def write_hourly_log(log: DataFrame, path: str) -> None:
     )
 
 
-def read_hourly_log(
-    spark: SparkSession,
-    path: str,
-    spec: TableSpec,
-    start_ms: int | None = None,
-    end_ms: int | None = None,
-) -> DataFrame:
-    """Read the events with ``start_ms <= ts_ms < end_ms``, opening only those hours' files."""
-    log = spark.read.schema(spec.log_schema.add(HOUR_FOLDER, LongType())).parquet(path)
-    if start_ms is not None:
-        log = log.where((F.col(HOUR_FOLDER) > start_ms - HOUR_MS) & (F.col("ts_ms") >= start_ms))
-    if end_ms is not None:
-        log = log.where((F.col(HOUR_FOLDER) < end_ms) & (F.col("ts_ms") < end_ms))
-    return log
+def read_hourly_log(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Read a whole hourly log, with each event's folder in the column ``HOUR_FOLDER``."""
+    return spark.read.schema(spec.log_schema.add(HOUR_FOLDER, LongType())).parquet(path)
+
+
+def _parts_within(log: Location, start_ms: float, end_ms: float) -> list[str]:
+    """What to read of a log for a range of time: all but the hourly folders outside it."""
+    if (start_ms, end_ms) == (-math.inf, math.inf) or not log.last_match(f"{HOUR_FOLDER}=*"):
+        return [log.path]
+
+    def is_needed(part: str) -> bool:
+        hour = re.search(rf"/{HOUR_FOLDER}=(-?\d+)$", part)
+        return not hour or start_ms - HOUR_MS < int(hour[1]) < end_ms
+
+    return [part for part in log.matches("[^_.]*") if is_needed(part)]
 
 
 def _numbered(log: DataFrame) -> DataFrame:

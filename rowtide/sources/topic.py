@@ -41,9 +41,11 @@ def from_kafka(source: DataFrame) -> DataFrame:
     )
 
 
-def read_broker(reader: DataFrameReader | DataStreamReader, servers: str, topic: str) -> DataFrame:
+def read_broker(
+    reader: DataFrameReader | DataStreamReader, servers: str, topic: str, **options: str | int
+) -> DataFrame:
     """A live topic's records from its earliest offsets. Needs Spark's Kafka package."""
-    options = {"kafka.bootstrap.servers": servers, "startingOffsets": "earliest"}
+    options = {"kafka.bootstrap.servers": servers, "startingOffsets": "earliest", **options}
     return from_kafka(reader.load(format="kafka", subscribe=topic, **options))
 
 

@@ -43,6 +43,7 @@ class ChangeRates:
         self.table = KeyedTable(spark, path, ["window_start", "op"], schema)
 
     def start(self, log: DataFrame, checkpoint: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
+        """Follow a stream of change events."""
         counts = (
             log.where(is_valid(self.spec))
             .select("op", "ts_ms")
@@ -83,6 +84,7 @@ class EditSessions:
         self.counted = SeenEvents(spark, f"{path}/counted", events, events.names)
 
     def start(self, log: DataFrame, checkpoint: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
+        """Follow a stream of change events."""
         events = flatten(log, self.spec).select(*self.counted.schema.names, "op")
         return run_stream(events, self._apply, checkpoint, pace)
 
@@ -125,6 +127,7 @@ class IntakeLedger:
         self.table = KeyedTable(spark, path, ["micro_batch"], schema)
 
     def start(self, log_path: str, checkpoint: str, pace: Pace = DRAIN) -> StreamingQuery:
+        """Read the files of a change log, by default until none is left."""
         log = stream_log(self.spark, log_path, self.spec, pace.max_files)
         rows = log.select("batch_id", F.col("_metadata.file_path").alias("file"))
         return run_stream(rows, self._apply, checkpoint, pace)

@@ -39,6 +39,7 @@ class LandingAudit:
     def start(
         self, records: DataFrame, log: DataFrame, checkpoint: str, pace: Pace = CONTINUOUS
     ) -> StreamingQuery:
+        """Follow a stream of topic records and a stream of landed events together."""
         sent = flatten(topic_events(records, self.topic, self.spec), self.spec)
         both = sent.unionByName(flatten(log, self.spec), allowMissingColumns=True)
         return run_stream(both, self._apply, checkpoint, pace)

@@ -71,6 +71,7 @@ class CleanLog:
         self.events = SeenEvents(spark, path, schema, ["digest"])
 
     def start(self, log: DataFrame, checkpoint: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
+        """Follow a stream of change events."""
         return run_stream(log.where(is_valid(self.spec)), self._apply, checkpoint, pace)
 
     def read(self) -> DataFrame:

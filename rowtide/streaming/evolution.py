@@ -16,6 +16,7 @@ from rowtide.operators.envelopes import flatten, image_value, valid_events
 from rowtide.sources.topic import TOPIC_ORDER, decode, value_fields
 from rowtide.spec import RESERVED_NAMES, TableSpec
 from rowtide.streaming.runner import CONTINUOUS, MicroBatch, Pace, run_stream
+from rowtide.tables.commits import Commits
 from rowtide.tables.replica import Replica
 from rowtide.workspace import cached
 
@@ -34,17 +35,28 @@ class EvolvingReplication:
     the values in that micro-batch. Rows written before then read as null in it.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, topic: str, path: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        spec: TableSpec,
+        topic: str,
+        path: str,
+        *,
+        database: str | None = None,
+    ) -> None:
         self.topic = topic
-        self.replica = Replica(spark, spec, path, order=TOPIC_ORDER)
+        commits = Commits(spark, path)
         added_earlier = {
             field.name: unconverted(field.dataType)
-            for field in self.replica.table.head().schema
+            for field in (commits.head().schema if commits.exist() else ())
             if field.name not in spec.columns and field.name not in RESERVED_NAMES
         }
-        self.replica.widen(spec.widened(added_earlier))
+        spec = spec.widened(added_earlier)
+        self.replica = Replica(spark, spec, path, database=database, order=TOPIC_ORDER)
+        self.replica.publish_serving_view()
 
     def start(self, records: DataFrame, checkpoint: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
+        """Follow a stream of topic records."""
         # Only the key is decoded here. Whole images are decoded for the winning records alone.
         keys = self.replica.spec.narrowed()
         events = decode(records.where(F.col("topic") == self.topic), keys.envelope_schema)

@@ -60,6 +60,7 @@ class TableFanout:
     def start(
         self, captured: DataFrame, checkpoint: str, pace: Pace = CONTINUOUS
     ) -> StreamingQuery:
+        """Follow a stream of the captured changes of many tables."""
         wanted = captured.where((F.col("schema_name") == self.source_schema) & is_applicable())
         return run_stream(with_topic(wanted, self.topic_prefix), self._apply, checkpoint, pace)
 

@@ -59,6 +59,7 @@ class TopicLanding:
     def start(
         self, records: DataFrame, checkpoint: str, pace: Pace = EVERY_MINUTE
     ) -> StreamingQuery:
+        """Follow a stream of topic records."""
         wanted = records.where((F.col("topic") == self.topic) & F.isnotnull("record_value"))
         return run_stream(wanted, self._apply, checkpoint, pace)
 

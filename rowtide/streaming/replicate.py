@@ -33,8 +33,7 @@ def replicate(
 ) -> StreamingQuery:
     """Create the database and the replica if absent, publish the view and follow the log."""
     replica = Replica(spark, spec, table_path, database=database)
-    if spec.view:
-        replica.publish_serving_view()
+    replica.publish_serving_view()
     changes = flatten(stream_log(spark, log_path, spec, pace.max_files), spec)
     return merge_stream(changes, replica, checkpoint, pace)
 
@@ -78,10 +77,10 @@ class StrictReplication:
         self.log_path = log_path
         extra = {"merged_batch": LongType()}
         self.replica = Replica(spark, spec, table_path, database=database, extra=extra)
-        if database and spec.view:
-            self.replica.publish_serving_view()
+        self.replica.publish_serving_view()
 
     def start(self, checkpoint: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
+        """Follow the log's files, oldest first."""
         log = stream_log(self.spark, self.log_path, self.spec, pace.max_files)
         return run_stream(strict_changes(log, self.spec), self._apply, checkpoint, pace)
 

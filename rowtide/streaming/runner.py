@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.session import adjusted
+from rowtide.sources.files import Location
 from rowtide.tables.commits import Progress
 from rowtide.tables.keyed import KeyedTable
 
@@ -43,7 +45,9 @@ class MicroBatch:
     @property
     def receipt(self) -> Progress:
         """What to commit along with a write that must not be repeated, such as adding to sums."""
-        return {"micro_batch": f"{self.checkpoint}#{self.number}"}
+        # Numbers start at 0 again under a new checkpoint, but that also has a new query id.
+        metadata = Location(self.rows.sparkSession, f"{self.checkpoint}/metadata").read_text()
+        return {"query_id": json.loads(metadata)["id"], "micro_batch": self.number}
 
     def was_applied_to(self, table: KeyedTable) -> bool:
         """Whether the table has committed this micro-batch's receipt."""

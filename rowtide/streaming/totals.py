@@ -40,6 +40,7 @@ class RunningTotals:
         self.counted = Replica(spark, self.spec, f"{path}/counted")
 
     def start(self, log: DataFrame, checkpoint: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
+        """Follow a stream of change events."""
         return run_stream(flatten(log, self.spec), self._apply, checkpoint, pace)
 
     def read(self) -> DataFrame:

@@ -36,6 +36,7 @@ class VersionHistory:
         self.table = KeyedTable(spark, path, [*spec.key, "ts_ms"], schema, spec.buckets)
 
     def start(self, log: DataFrame, checkpoint: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
+        """Follow a stream of change events."""
         flat = flatten(log, self.spec, convert=False)
         changes = flat.select(*self.spec.columns, "op", *LOG_ORDER)
         return run_stream(changes, self._apply, checkpoint, pace)

@@ -19,12 +19,16 @@ Progress = Mapping[str, int | str]
 
 
 class Folder(NamedTuple):
-    """The output of one write. If it ``replaces``, its keys hide their rows in older versions."""
+    """The output of one write. If it ``replaces``, its keys hide their rows in older versions.
+
+    ``newest`` is the greatest value of the table's clock column in it, None if not measured.
+    """
 
     version: int
     attempt: str
     size: int
     replaces: bool
+    newest: int | None = None
 
 
 @dataclass(frozen=True)

@@ -32,6 +32,9 @@ from rowtide.tables.commits import Commit, Commits, Folder, Progress
 MAX_FOLDERS = 24
 _REWRITE_SHARE = 0.25
 
+# From this size on it pays to note a folder's newest row, so that searches need not open it.
+LARGE_FOLDER_BYTES = 256 * 2**20
+
 # No leading underscores: a Hive metastore cannot filter partitions by such names.
 _PARTITIONS = ("write_version", "write_attempt", "bucket")
 _FOLDER_NAME = re.compile(r"write_version=(\d+)/write_attempt=(\w+)$")
@@ -40,7 +43,8 @@ _FOLDER_NAME = re.compile(r"write_version=(\d+)/write_attempt=(\w+)$")
 class KeyedTable:
     """A Parquet table whose rows are replaced by key. Opening it creates it if it is absent.
 
-    ``schema`` and ``buckets`` only apply to a new table.
+    ``schema`` and ``buckets`` only apply to a new table. ``clock`` names a bigint column by which
+    ``written_since`` finds recent rows.
     """
 
     def __init__(
@@ -50,10 +54,12 @@ class KeyedTable:
         key: Sequence[str],
         schema: StructType,
         buckets: int = 1,
+        clock: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.clock = clock
         self.commits = Commits(spark, self.path)
         self._data_path = f"{self.path}/data"
         if not self.commits.exist():
@@ -85,15 +91,20 @@ class KeyedTable:
             files = files.where(F.col(name) == value)
         return self._resolve(head, files).drop("bucket")
 
-    def written_rows(self, after: int = 0, version: int | None = None) -> DataFrame:
-        """The rows that a version holds from writes ``after`` an earlier one, replaced or not.
+    def written_in(self, version: int) -> DataFrame:
+        """The rows that were written to make a version."""
+        commit = self.commits.of(version)
+        return self._rows_in(commit, [one for one in commit.folders if one.version == version])
+
+    def written_since(self, moment: int) -> DataFrame:
+        """The stored rows, replaced or not, whose clock is at or after ``moment``.
 
-        Unlike ``read`` this is always a plain scan.
+        Large folders that end earlier are not even listed, and they hold nearly all of a large
+        table. In the other folders, Parquet statistics skip the older rows.
         """
-        commit = self.commits.of(version)
-        later = tuple(folder for folder in commit.folders if folder.version > after)
-        files = self._scan(replace(commit, folders=later))
-        return files.where(~F.col("_deleted")).drop("_deleted", *_PARTITIONS)
+        head = self.head()
+        recent = [one for one in head.folders if one.newest is None or one.newest >= moment]
+        return self._rows_in(head, recent).where(F.col(self.clock) >= moment)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows, even for keys that are stored."""
@@ -184,6 +195,10 @@ class KeyedTable:
     def _resolve(self, commit: Commit, files: DataFrame) -> DataFrame:
         return self.spark.sql(self._version_query(commit, "{files}"), files=files)
 
+    def _rows_in(self, commit: Commit, folders: Sequence[Folder]) -> DataFrame:
+        files = self._scan(replace(commit, folders=tuple(folders)))
+        return files.where(~F.col("_deleted")).drop("_deleted", *_PARTITIONS)
+
     def _scan(self, commit: Commit) -> DataFrame:
         if not commit.folders:
             return no_rows(self.spark, _file_schema(commit))
@@ -217,7 +232,13 @@ class KeyedTable:
             rows = rows.repartition(*self.key) if unique else rows.hint("rebalance", *self.key)
         ordered = rows.sortWithinPartitions("bucket", *self.key)
         ordered.write.partitionBy("bucket").parquet(target.path)
-        return [folder._replace(size=target.size())] if target.last_match("bucket=*") else []
+        if not target.last_match("bucket=*"):
+            return []
+        folder = folder._replace(size=target.size())
+        if self.clock and folder.size >= LARGE_FOLDER_BYTES:
+            newest = F.coalesce(F.max(self.clock), F.lit(-(2**63)))
+            folder = folder._replace(newest=self._rows_in(head, [folder]).agg(newest).first()[0])
+        return [folder]
 
     def _write_keys(self, head: Commit, folders: Sequence[Folder]) -> list[Folder]:
         """Write a folder that only hides the older rows of the keys found in ``folders``."""

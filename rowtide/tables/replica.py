@@ -54,7 +54,7 @@ class Replica:
         schema = spec.row_schema.add("last_updated", TimestampType()).add("op", StringType())
         for name, data_type in {**dict.fromkeys(order, LongType()), **(extra or {})}.items():
             schema.add(name, data_type)
-        self.table = KeyedTable(spark, path, spec.key, schema, spec.buckets)
+        self.table = KeyedTable(spark, path, spec.key, schema, spec.buckets, clock=order[0])
         self._shown_version = None
         if database:
             catalog.create_database(spark, database, f"{self.table.path}/catalog")
@@ -127,11 +127,9 @@ class Replica:
             yield change_set
             return
         with cached(change_set):
-            clock = self.order[0]
-            oldest = change_set.agg(F.min(clock)).first()[0]
-            # A row older than every incoming change makes none of them stale. Parquet statistics
-            # let this filter skip the old files, which hold nearly all of a large replica.
-            recent = self.table.written_rows().where(F.col(clock) >= F.lit(oldest))
+            # A row older than every incoming change makes none of them stale.
+            oldest = F.coalesce(F.min(self.order[0]), F.lit(LAST_POSITION))
+            recent = self.table.written_since(change_set.agg(oldest).first()[0])
             yield without_stale(change_set, recent, self.spec.key, self.order)
 
     def compact(self, forget_deletes_before_ms: int | None = None) -> None:
@@ -149,11 +147,15 @@ class Replica:
         self.spec = spec
         self._shown_version = None
         self._show_head()
+        self.publish_serving_view()
 
-    def publish_serving_view(self, *, replace: bool = True) -> str:
-        """Publish the view that dashboards read, and return its SQL name."""
-        if not self.database:
-            raise ValueError("a serving view needs a replica that was opened with a database")
+    def publish_serving_view(self, *, replace: bool = True) -> str | None:
+        """Publish the view that dashboards read, and return its SQL name.
+
+        There is none if the spec names no view or the replica was opened without a database.
+        """
+        if not (self.database and self.spec.view):
+            return None
         return catalog.publish_serving_view(self.spark, self.spec, self.database, replace=replace)
 
     def _show_head(self) -> None:

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 import pytest
 
 from rowtide.cli import main
+from rowtide.functions.times import HOUR_MS
 from rowtide.sources.topic import RECORD_SCHEMA
 from rowtide.workspace import unique_name
 from tests.support import STOCK, TOPIC, event, frame, land_file, quantities, record
@@ -82,6 +83,27 @@ def test_strict_replication_leaves_out_snapshot_rows(spark, tmp_path, run, datab
     assert quantities(spark.table(f"{database}.stock")) == [(2, 2)]
 
 
+def test_the_views_gain_the_columns_that_a_topic_gains(spark, tmp_path, run, database):
+    for key, added in enumerate([{}, {"OPEN": True}, {}]):
+        change = event("c", key, key, 10)
+        sent = record(key, change | {"after": change["after"] | added})
+        land_file(tmp_path / "topic", [sent], RECORD_SCHEMA)
+        run(f"follow-topic --records @topic --topic {TOPIC} --table @stock --checkpoint @a --drain")
+    served = spark.table(f"{database}.FACT_STOCK").select("QUANTITY", "OPEN")
+    assert sorted(served.collect()) == [(0, None), (1, True), (2, None)]
+
+
+def test_a_rewritten_log_is_synced_like_the_original(spark, tmp_path, run, database):
+    events = [event("u", 1, n, ts_ms) for n, ts_ms in enumerate([1, 2, 2 * HOUR_MS, 5 * HOUR_MS])]
+    land_file(tmp_path / "log", events, STOCK.log_schema)
+    run("rewrite-log --log @log --into @hourly --fold-before 1970-01-01T01:00Z")
+    assert spark.read.parquet(f"{tmp_path}/hourly").count() == 3
+    run("sync --log @hourly --table @stock --bookmarks @bookmarks")
+    assert quantities(spark.table(f"{database}.stock")) == [(1, 3)]
+    run("as-of --log @hourly --before 1969-01-01T00:00Z --output @too_early")
+    assert spark.read.parquet(f"{tmp_path}/too_early").isEmpty()
+
+
 def test_a_late_change_is_backfilled(spark, tmp_path, run, database):
     for command, change in [("sync", event("c", 1, 1, 20)), ("backfill", event("c", 2, 2, 10))]:
         land_file(tmp_path / "log", [change], STOCK.log_schema)

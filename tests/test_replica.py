@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowtide.functions.conversions import BIGINT, TEXT
-from rowtide.jobs.maintenance import repair
+from rowtide.jobs.maintenance import RepairError, repair
 from rowtide.operators.envelopes import flatten
 from rowtide.spec import TableSpec
+from rowtide.tables import keyed
 from rowtide.tables.history import ChangeHistory
 from rowtide.tables.replica import Replica
 from rowtide.workspace import scratch_folder, unique_name
@@ -88,6 +89,17 @@ def test_only_written_rows_are_stamped_and_a_repeat_writes_nothing(spark, replic
     assert replica.table.head().version == 2
 
 
+def test_a_merge_opens_a_large_folder_only_for_changes_as_old_as_its_rows(
+    spark, replica, monkeypatch
+):
+    monkeypatch.setattr(keyed, "LARGE_FOLDER_BYTES", 0)
+    replica.load(frame(spark, [(3, 3, None)], STOCK.row_schema))
+    replica.merge(changes_of(spark, [event("c", 1, 1, 10), event("c", 2, 2, 20)]))
+    assert replica.table.written_since(21).inputFiles() == []
+    replica.merge(changes_of(spark, [event("u", 1, 9, 20), event("d", 2, 0, 20, seq=19)]))
+    assert quantities(replica.rows()) == [(1, 9), (2, 2), (3, 3)]
+
+
 def test_loaded_rows_yield_only_to_changes_after_their_dump(spark, replica):
     replica.load(frame(spark, [(1, 1, None), (2, 2, None)], STOCK.row_schema), as_of_ms=50)
     replica.merge(changes_of(spark, [event("d", 1, 0, 50), event("u", 2, 20, 51)]))
@@ -154,6 +166,12 @@ def test_a_repair_writes_only_wrong_keys_and_a_second_finds_none(spark, replica,
     assert repair(replica, source, f"{tmp_path}/second").isEmpty()
 
 
+def test_a_repair_that_leaves_a_difference_fails(spark, replica, tmp_path, monkeypatch):
+    monkeypatch.setattr(replica, "apply", lambda *_: None)
+    with pytest.raises(RepairError, match="id=1"):
+        repair(replica, frame(spark, [(1, 1, None)], STOCK.row_schema), f"{tmp_path}/corrections")
+
+
 def test_history_is_read_by_batch_hash_or_time_and_rewritten_by_batch(spark, tmp_path):
     history = ChangeHistory(spark, STOCK, str(tmp_path))
     commits = frame(

@@ -61,8 +61,9 @@ def test_a_time_range_of_the_hourly_log_needs_only_its_folders(spark, tmp_path):
     for hour in (-HOUR_MS, 2 * HOUR_MS):
         (file,) = (tmp_path / "log" / f"hour_start_ms={hour}").glob("*.parquet")
         file.write_bytes(b"spoiled")
-    found = changelog.read_hourly_log(spark, f"{tmp_path}/log", STOCK, 1, 2 * HOUR_MS)
-    assert sorted(row.ts_ms for row in found.collect()) == [HOUR_MS - 1, HOUR_MS]
+    land_file(tmp_path / "log", [event("c", 1, 1, 0), event("c", 1, 1, 1)], STOCK.log_schema)
+    found = changelog.read_log(spark, f"{tmp_path}/log", STOCK, 1, 2 * HOUR_MS)
+    assert sorted(row.ts_ms for row in found.collect()) == [1, HOUR_MS - 1, HOUR_MS]
 
 
 def test_a_snapshot_and_its_differences_replay_to_the_later_dump(spark, awkward_dir, tmp_path):
@@ -164,6 +165,13 @@ def test_database_ranges_are_even_and_cover_every_key_once(spark, database_url,
     assert max(sizes, default=0) <= 1.5 * len(keys) / 4 + 1
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "test")
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_folder(spark, "test").startswith(shared)

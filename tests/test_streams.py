@@ -1,12 +1,13 @@
 """Restarts, pacing and file layout of the streaming jobs."""
 
 import logging
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from rowtide.sources.changelog import read_log
+from rowtide.sources.changelog import read_log, stream_log
 from rowtide.sources.files import stream_parquet
 from rowtide.sources.topic import RECORD_SCHEMA
 from rowtide.streaming.activity import IntakeLedger
@@ -14,6 +15,7 @@ from rowtide.streaming.evolution import EvolvingReplication
 from rowtide.streaming.landing import TopicLanding
 from rowtide.streaming.replicate import StrictReplication, replicate
 from rowtide.streaming.runner import CONTINUOUS, DRAIN, Pace
+from rowtide.streaming.totals import RunningTotals
 from rowtide.tables.replica import Replica
 from rowtide.workspace import unique_name
 from tests.support import STOCK, TOPIC, event, files_under, land_file, quantities, record
@@ -93,6 +95,15 @@ def test_strict_rules_ignore_what_does_not_fit_the_stored_row(spark, tmp_path, l
     assert quantities(job.replica.rows()) == [(3, 1), (4, 3), (5, 2)]
 
 
+def test_totals_count_nothing_twice_after_the_checkpoint_is_lost(spark, tmp_path, land_events):
+    for events in ([event("c", 1, 5, 10), event("c", 2, 7, 11)], [event("u", 1, 1, 20)]):
+        job = RunningTotals(spark, STOCK, f"{tmp_path}/totals", ["city"], "quantity")
+        log = stream_log(spark, land_events(*events), STOCK, max_files=None)
+        job.start(log, f"{tmp_path}/checkpoint", DRAIN)
+        shutil.rmtree(tmp_path / "checkpoint")
+    assert job.read().collect() == [(None, 2, 8)]
+
+
 def test_landing_survives_restarts_and_an_offset_reset(spark, tmp_path, send):
     def land(records, checkpoint):
         job = TopicLanding(spark, STOCK, TOPIC, f"{tmp_path}/log", f"{tmp_path}/state")
@@ -111,6 +122,14 @@ def test_landing_survives_restarts_and_an_offset_reset(spark, tmp_path, send):
     assert job.undecodable().select("offset_no", "record_value").collect() == [(6, b'{"op":')]
 
 
+def test_an_orderly_stream_never_reads_what_it_has_landed(spark, tmp_path, send, monkeypatch):
+    job = TopicLanding(spark, STOCK, TOPIC, f"{tmp_path}/log", f"{tmp_path}/state")
+    monkeypatch.delattr(TopicLanding, "landed")
+    for offset in (1, 2):
+        job.start(send(record(offset, event("c", offset, 1, 1))), f"{tmp_path}/checkpoint", DRAIN)
+    assert read_log(spark, job.log_path, STOCK).count() == 2
+
+
 def test_landed_files_hold_one_partition_and_at_most_a_thousand_records(spark, tmp_path, send):
     records = [record(n, event("c", n, 1, 1), partition=n // 2300) for n in range(2310)]
     job = TopicLanding(spark, STOCK, TOPIC, f"{tmp_path}/log", f"{tmp_path}/state")
