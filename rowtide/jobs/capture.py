@@ -1,4 +1,4 @@
-"""Jobs that turn dumps of a source table into a change log."""
+"""Jobs that write change events: from dumps of a source table, or to undo earlier events."""
 
 from __future__ import annotations
 
@@ -7,10 +7,18 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.capture import capture_changes, delete_events, in_log_types, snapshot_events
+from rowtide.functions.measures import high_water
+from rowtide.operators.capture import (
+    capture_changes,
+    delete_events,
+    events_between,
+    in_log_types,
+    snapshot_events,
+)
 from rowtide.operators.envelopes import flatten
 from rowtide.operators.latest import LAST_POSITION, current_rows
 from rowtide.operators.reconcile import compare_key_ranges, within_ranges
+from rowtide.operators.versions import net_changes
 from rowtide.sources.changelog import append_to_log
 from rowtide.sources.files import Location
 from rowtide.spec import TableSpec
@@ -59,3 +67,18 @@ def land_range_snapshot(
     replayed = within_ranges(current_rows(changes, [key]), key, drifted, width)
     vanished = delete_events(replayed.join(source_rows, key, "left_anti"), spec, ts_ms)
     append_to_log(reread.union(vanished).withColumn("seq", F.lit(LAST_POSITION)), log_path)
+
+
+def land_rollback(log: DataFrame, spec: TableSpec, batch_id: int, log_path: str) -> None:
+    """Append the events that take a table back to its version after a batch.
+
+    They are dated just after the log's newest change, so every replica that follows the log
+    rolls back too, and the history of what was undone stays readable.
+    """
+    changes = flatten(log, spec, convert=False)
+    newest_ms = changes.agg(high_water("ts_ms")).first()[0]
+    backwards = net_changes(changes, spec, batch_id).select(
+        F.col("new").cast(spec.image_schema).alias("before"),
+        F.col("old").cast(spec.image_schema).alias("after"),
+    )
+    append_to_log(events_between(backwards, spec, newest_ms + 1), log_path)

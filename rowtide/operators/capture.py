@@ -52,16 +52,20 @@ def capture_changes(old: DataFrame, new: DataFrame, spec: TableSpec, ts_ms: int)
 
     States that a row went through between the two dumps cannot be seen this way.
     """
-    before, after = F.col("before"), F.col("after")
-    op = F.when(before.isNull(), "c").when(after.isNull(), "d").otherwise("u")
     # Rows are compared before they are converted, because a conversion may hide a difference.
     differing = (
         _as_images(old, spec, "before")
         .join(_as_images(new, spec, "after"), list(spec.key), "full")
-        .where(~before.eqNullSafe(after))
+        .where(~F.col("before").eqNullSafe(F.col("after")))
         .selectExpr(_logged_image(spec, "before"), _logged_image(spec, "after"))
     )
-    return _as_events(differing, spec, op, ts_ms)
+    return events_between(differing, spec, ts_ms)
+
+
+def events_between(images: DataFrame, spec: TableSpec, ts_ms: int) -> DataFrame:
+    """The event that leads from each row's ``before`` image to its ``after`` image."""
+    op = F.when(F.isnull("before"), "c").when(F.isnull("after"), "d").otherwise("u")
+    return _as_events(images, spec, op, ts_ms)
 
 
 def with_topic(captured: DataFrame, prefix: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, DecimalType
 from rowtide.functions.measures import total
 from rowtide.functions.text import quote_name, quote_text
 from rowtide.operators.envelopes import valid_events
-from rowtide.operators.latest import LOG_ORDER, latest_per_key
+from rowtide.operators.latest import LOG_ORDER, landed_by, latest_per_key
 from rowtide.operators.ordered import Frames, Sequencer, max_before, min_after, sum_after
 from rowtide.spec import TableSpec
 from rowtide.workspace import materialize
@@ -104,15 +104,17 @@ def column_changes(log: DataFrame, spec: TableSpec) -> DataFrame:
     return updates.select("seq", *spec.key, "ts_ms", changed).where(F.isnotnull("column_name"))
 
 
-def net_changes(changes: DataFrame, spec: TableSpec, old_batch: int, new_batch: int) -> DataFrame:
+def net_changes(
+    changes: DataFrame, spec: TableSpec, old_batch: int, new_batch: int | None = None
+) -> DataFrame:
     """The keys whose row differs between two versions, with its ``old`` and ``new`` values.
 
     Either struct is null where the key has no live row. ``change_type`` is ``insert``,
-    ``update`` or ``delete``. Changes that cancel out give no row.
+    ``update`` or ``delete``. Changes that cancel out give no row. The new version is by default
+    the latest.
     """
-    if old_batch > new_batch:
+    if new_batch is not None and old_batch > new_batch:
         raise ValueError(f"batch {old_batch} comes after batch {new_batch}")
-    batch = F.col("batch_id")
 
     def winners(events: DataFrame, name: str) -> DataFrame:
         return latest_per_key(events, spec.key).select(
@@ -124,8 +126,8 @@ def net_changes(changes: DataFrame, spec: TableSpec, old_batch: int, new_batch:
     old, new = F.col("old"), F.col("new")
     change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     return (
-        winners(changes.where((batch > old_batch) & (batch <= new_batch)), "new")
-        .join(winners(changes.where(batch <= old_batch), "old"), list(spec.key), "left")
+        winners(landed_by(changes, new_batch).where(F.col("batch_id") > old_batch), "new")
+        .join(winners(landed_by(changes, old_batch), "old"), list(spec.key), "left")
         .where(F.isnull("old_position") | (F.col("new_position") > F.col("old_position")))
         .where(~old.eqNullSafe(new))
         .select(change_type.alias("change_type"), old, new)

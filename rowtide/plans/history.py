@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import cutoff_ms, epoch_ms
+from rowtide.jobs.capture import land_rollback
 from rowtide.operators import versions
+from rowtide.operators.envelopes import flatten
 from rowtide.operators.latest import landed_by, state_before
 from rowtide.operators.lineage import key_families
 from rowtide.sales import SALES
+from rowtide.sources.changelog import read_log
 from rowtide.sources.dataset import Dataset
 from rowtide.tables.history import ChangeHistory
 from rowtide.tables.replica import Replica
@@ -100,6 +103,13 @@ def net_changes_between_commits(
     )
 
 
+def rollback_to_commit(spark: SparkSession, data_dir: str, *, batch_id: int = 243) -> DataFrame:
+    """Land the events that undo every batch after one, as after a mistaken bulk correction."""
+    log_path = f"{scratch_folder(spark, 'rollback')}/log"
+    land_rollback(Dataset(spark, data_dir).read("change_log"), SALES, batch_id, log_path)
+    return flatten(read_log(spark, log_path, SALES), SALES).select(*SALES.columns, "op", "ts_ms")
+
+
 def row_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every version of every sale line, with the interval in which it was valid."""
     intervals = versions.version_intervals(Dataset(spark, data_dir).changes(), SALES.key)

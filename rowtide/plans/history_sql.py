@@ -1,6 +1,6 @@
 """The results of ``rowtide.plans.history`` in DuckDB's SQL."""
 
-from rowtide.plans.common_sql import COLUMNS, LOG, PAYLOAD, ROW, live, total, winners
+from rowtide.plans.common_sql import COLUMNS, LOG, PAYLOAD, ROW, live, total, typed_row, winners
 
 STATE_AS_OF_CHANGE_TIME = f"""
 WITH {LOG}
@@ -74,6 +74,17 @@ FULL JOIN (SELECT id, {_PACKED} AS later FROM {live("changes WHERE batch_id <= 2
 WHERE earlier IS DISTINCT FROM later
 """
 
+ROLLBACK_TO_COMMIT = f"""
+WITH {LOG},
+wanted AS (SELECT id, image FROM {live("events WHERE batch_id <= 243")}),
+present AS (SELECT id, image FROM {live("events")})
+SELECT {typed_row("image.{}".format)}, op, (SELECT max(ts_ms) + 1 FROM changes) AS ts_ms
+FROM (SELECT *, CASE WHEN id IN (SELECT id FROM present) THEN 'u' ELSE 'c' END AS op
+      FROM (FROM wanted EXCEPT FROM present)
+      UNION ALL
+      SELECT *, 'd' FROM present WHERE id NOT IN (SELECT id FROM wanted))
+"""
+
 ROW_VERSION_HISTORY = f"""
 WITH {LOG}
 SELECT {ROW}, ts_ms AS valid_from_ms,

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.compaction import compact_records
+from rowtide.operators.delivery import scattered_keys
 from rowtide.operators.envelopes import image_columns
 from rowtide.operators.inspection import field_usage
 from rowtide.operators.lag import consumer_lag
 from rowtide.sales import SALES, SALES_TOPIC
 from rowtide.sources.dataset import Dataset
-from rowtide.sources.topic import ADDRESS, inspect_records
+from rowtide.sources.topic import ADDRESS, inspect_records, printable_key
 from rowtide.streaming.landing import TopicLanding
 from rowtide.streaming.runner import DRAIN, Pace
 from rowtide.workspace import materialize, scratch_folder
@@ -54,7 +55,7 @@ def compact_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(compact_records(records), "compacted_topics").select(
         *ADDRESS,
         "appended_at",
-        F.make_valid_utf8(F.col("record_key").cast("string")).alias("key_text"),
+        printable_key(),
         F.octet_length("record_value").cast("long").alias("value_bytes"),
         "superseded",
     )
@@ -66,6 +67,12 @@ def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_usage(records.where(F.col("topic") == SALES_TOPIC), SALES)
 
 
+def keys_in_several_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the keys whose order the broker does not keep, because they span partitions."""
+    keys = scattered_keys(Dataset(spark, data_dir).read("topic_records"))
+    return keys.select("topic", printable_key(), "partitions", "first_at", "last_at", "interleaved")
+
+
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each consumer group: its position in each partition and what is still unread."""
     data = Dataset(spark, data_dir)

@@ -49,6 +49,11 @@ def read_broker(
     return from_kafka(reader.load(format="kafka", subscribe=topic, **options))
 
 
+def printable_key() -> Column:
+    """A record's key as ``key_text``, with a replacement character for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col("record_key").cast("string")).alias("key_text")
+
+
 def value_text() -> Column:
     """A record's value read as text."""
     return F.col("record_value").cast("string")

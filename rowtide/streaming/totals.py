@@ -16,6 +16,7 @@ from rowtide.spec import TableSpec
 from rowtide.streaming.runner import CONTINUOUS, MicroBatch, Pace, run_stream
 from rowtide.tables.keyed import KeyedTable
 from rowtide.tables.replica import Replica
+from rowtide.workspace import cached
 
 
 class RunningTotals:
@@ -49,7 +50,7 @@ class RunningTotals:
     def _apply(self, batch: MicroBatch) -> None:
         # The totals go first, with the receipt, because they need the contributions as they
         # were. A retry skips them and repeats only the merge, which is harmless.
-        with self.counted.newer_changes(batch.rows) as change_set:
+        with self.counted.newer_changes(batch.rows) as newer, cached(newer) as change_set:
             if not batch.was_applied_to(self.table):
                 self.table.rewrite(partial(self._totals_after, change_set), batch.receipt)
             self.counted.apply(change_set)

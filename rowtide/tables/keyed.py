@@ -274,7 +274,8 @@ class KeyedTable:
 
 
 def _bucket(commit: Commit, *key: Column | str) -> Column:
-    return F.pmod(F.hash(*key), F.lit(commit.buckets))
+    # As a constant, a single bucket spares the sort of rows that are in key order already.
+    return F.pmod(F.hash(*key), F.lit(commit.buckets)) if commit.buckets > 1 else F.lit(0)
 
 
 def _file_schema(commit: Commit) -> StructType:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import HOUR_MS
-from rowtide.jobs.capture import land_differences, land_range_snapshot, land_snapshot
+from rowtide.jobs.capture import land_differences, land_range_snapshot, land_rollback, land_snapshot
 from rowtide.operators.capture import capture_changes, in_replica_types
 from rowtide.operators.compaction import compact_log
 from rowtide.operators.envelopes import flatten
@@ -91,6 +91,17 @@ def test_a_range_snapshot_corrects_the_past_and_leaves_later_changes(spark, tmp_
     assert quantities(current_rows(changes, ["id"])) == [(1, 1), (10, 2), (12, 9)]
 
 
+def test_a_rollback_restores_the_earlier_version_exactly(spark, awkward_dir, tmp_path):
+    data = Dataset(spark, awkward_dir)
+    land_rollback(data.read("change_log"), SALES, 150, str(tmp_path))
+    rolled_back = data.changes().union(logged_changes(spark, tmp_path, SALES))
+    restored, earlier = (
+        rows_of(current_rows(changes, ["id"]).select(*SALES.columns))
+        for changes in (rolled_back, data.changes().where("batch_id <= 150"))
+    )
+    assert_same_rows(restored, earlier)
+
+
 def test_published_events_decode_to_themselves(spark, tmp_path):
     first = [event("c", 2**62 + 1, 10**19 - 1, 1), event("c", 2, None, 1)]
     second = [event("d", 2, None, 2)]
