@@ -34,7 +34,7 @@ from rowtide.streaming.replicate import StrictReplication, replicate
 from rowtide.streaming.runner import CONTINUOUS, Pace
 from rowtide.tables.bookmarks import Bookmarks
 from rowtide.tables.commits import Commits
-from rowtide.tables.replica import Replica
+from rowtide.tables.replica import Replica, spec_as_stored
 from rowtide.workspace import KEEP_FOLDER, materialize
 
 Command = Callable[[SparkSession, TableSpec, Namespace], None]
@@ -82,6 +82,7 @@ def _parser() -> ArgumentParser:
     for options in (
         add("snapshot", _snapshot, "source", "log"),
         add("capture", _capture, "source", "earlier", "log"),
+        add("repair", _repair, "source", "table", "corrections"),
     ):
         options.add_argument("--at", type=_moment, required=True, help="when the dump was taken")
 
@@ -101,7 +102,6 @@ def _parser() -> ArgumentParser:
     add("backfill", _backfill, "log", "table", "bookmarks")
     add("rebuild", _rebuild, "log", "records", "table").add_argument("--topic", default=SALES_TOPIC)
     _with_result(add("reconcile", _reconcile, "source", "table"))
-    add("repair", _repair, "source", "table", "corrections")
 
     options = add("compact", _compact, "table")
     options.add_argument("--forget-deletes-before", type=_moment, metavar="MOMENT")
@@ -198,7 +198,7 @@ def _repair(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     if _is_database(args.source):
         # A repair reads its source several times, and a live table would change in between.
         source = materialize(source, "dump")
-    maintenance.repair(replica, source, args.corrections)
+    maintenance.repair(replica, source, args.corrections, dumped_ms=epoch_ms(args.at))
 
 
 def _compact(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
@@ -233,7 +233,7 @@ def _show(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     """Read a replica as it is, or as it was at a version or a moment."""
     replica = _existing_replica(spark, spec, args.table)
     rows = replica.rows_at(args.at) if args.at else replica.rows(args.version)
-    _deliver(rows.select(*spec.columns, "last_updated"), args)
+    _deliver(rows.select(*replica.spec.columns, "last_updated"), args)
 
 
 def _as_of(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
@@ -304,7 +304,7 @@ def _existing_replica(
     """Open a replica, without creating one where a path was mistyped."""
     if not Commits(spark, path).exist():
         raise SystemExit(f"there is no replica at {path}")
-    return Replica(spark, spec, path, database=database)
+    return Replica(spark, spec_as_stored(spark, spec, path), path, database=database)
 
 
 def _moment(text: str) -> datetime:

@@ -15,6 +15,7 @@ from rowtide.sources.files import write_and_read
 from rowtide.sources.topic import topic_events
 from rowtide.spec import TableSpec
 from rowtide.tables.replica import Replica
+from rowtide.workspace import materialize
 
 
 class RepairError(RuntimeError):
@@ -22,19 +23,33 @@ class RepairError(RuntimeError):
 
 
 def repair(
-    replica: Replica, source_rows: DataFrame, corrections_path: str, now: datetime | None = None
+    replica: Replica,
+    source_rows: DataFrame,
+    corrections_path: str,
+    now: datetime | None = None,
+    dumped_ms: int | None = None,
 ) -> DataFrame:
     """Make a replica equal to a dump of its source by rewriting only the keys that are wrong.
 
     The corrections are stored under ``corrections_path`` for the record, applied in one commit
-    and returned. Then the replica is compared with the dump again. Repaired rows have no
-    position in the feed, so any change that is merged afterwards replaces them.
+    and returned. Then the replica is compared with the dump again.
+
+    Give the time of the dump if replication has gone on since. Keys that changed later are then
+    left alone, and an older change that is delivered again cannot undo a correction.
     """
-    spec = replica.spec
-    source = in_replica_types(source_rows, spec)
-    change_set = write_and_read(corrections(source, replica.rows(), spec), corrections_path)
-    replica.apply(change_set, now)
-    if left_over := wrong_keys(source, replica.rows(), spec).first():
+    spec, changed_since = replica.spec, None
+    if dumped_ms is not None:
+        later_rows = replica.table.written_since(dumped_ms + 1)
+        changed_since = materialize(later_rows.select(*spec.key).distinct(), "changed_keys")
+
+    def compared(rows: DataFrame) -> DataFrame:
+        return rows if changed_since is None else rows.join(changed_since, [*spec.key], "left_anti")
+
+    source = compared(in_replica_types(source_rows, spec))
+    needed = corrections(source, compared(replica.rows()), spec)
+    change_set = write_and_read(needed, corrections_path)
+    replica.apply(replica.dated(change_set, dumped_ms), now)
+    if left_over := wrong_keys(source, compared(replica.rows()), spec).first():
         raise RepairError(f"{spec.name} still differs from its source, for example: {left_over}")
     return change_set
 

@@ -119,10 +119,11 @@ class BatchSync:
             return SyncRun(bookmark, bookmark, version, version)
 
         taken = self._pending(changes, bookmark).where(F.col("ts_ms") <= until_ms)
-        if self.lookback:
+        # Rows lie above the bookmark after a failed run, a repair or a rebuild. Without such rows
+        # everything above it is newer than what is stored, and the replica need not be searched.
+        if self.lookback or not replica.table.written_since(bookmark + 1).isEmpty():
             replica.merge(taken)
         else:
-            # Whatever lies above the bookmark is newer than anything stored.
             replica.apply(latest_per_key(taken, spec.key, replica.order))
         if until_ms > bookmark:
             self.bookmarks.advance(spec.name, until_ms)

@@ -29,7 +29,10 @@ def build_session(name: str = "rowtide", settings: Mapping[str, str] | None = No
 
 @contextmanager
 def adjusted(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
-    """Change settings for a short step that captures them, such as starting a stream."""
+    """Change settings for a short step that captures them, such as starting a stream.
+
+    Other threads of the session see the changed values meanwhile.
+    """
     with _ADJUSTING:
         usual = {name: spark.conf.get(name) for name in settings}
         try:

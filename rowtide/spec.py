@@ -13,7 +13,7 @@ from rowtide.functions.conversions import ColumnType, column_type
 # Columns that changes and replicas carry beside a table's own.
 RESERVED_NAMES = frozenset(
     {"before", "after", "op", "ts_ms", "seq", "batch_id", "partition_no", "offset_no"}
-    | {"last_updated", "bucket", "write_version", "write_attempt"}
+    | {"last_updated", "merged_batch", "bucket", "write_version", "write_attempt"}
 )
 
 

@@ -16,8 +16,7 @@ from rowtide.operators.envelopes import flatten, image_value, valid_events
 from rowtide.sources.topic import TOPIC_ORDER, decode, value_fields
 from rowtide.spec import RESERVED_NAMES, TableSpec
 from rowtide.streaming.runner import CONTINUOUS, MicroBatch, Pace, run_stream
-from rowtide.tables.commits import Commits
-from rowtide.tables.replica import Replica
+from rowtide.tables.replica import Replica, spec_as_stored
 from rowtide.workspace import cached
 
 logger = logging.getLogger(__name__)
@@ -45,13 +44,7 @@ class EvolvingReplication:
         database: str | None = None,
     ) -> None:
         self.topic = topic
-        commits = Commits(spark, path)
-        added_earlier = {
-            field.name: unconverted(field.dataType)
-            for field in (commits.head().schema if commits.exist() else ())
-            if field.name not in spec.columns and field.name not in RESERVED_NAMES
-        }
-        spec = spec.widened(added_earlier)
+        spec = spec_as_stored(spark, spec, path)
         self.replica = Replica(spark, spec, path, database=database, order=TOPIC_ORDER)
         self.replica.publish_serving_view()
 

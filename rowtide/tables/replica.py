@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, TimestampType
 
+from rowtide.functions.conversions import unconverted
 from rowtide.functions.text import name_suffix, quote_name
 from rowtide.operators.latest import LAST_POSITION, LOG_ORDER, latest_per_key, without_stale
 from rowtide.sources import catalog
 from rowtide.sources.files import Location
-from rowtide.spec import TableSpec
-from rowtide.tables.commits import Progress
+from rowtide.spec import RESERVED_NAMES, TableSpec
+from rowtide.tables.commits import Commits, Progress
 from rowtide.tables.keyed import KeyedTable
 from rowtide.workspace import cached
 
@@ -27,7 +28,7 @@ class Replica:
 
     Beside its columns a row stores ``last_updated`` and the ``op`` and position of the change
     that wrote it. A deleted key stays behind as a hidden marker, so that an older change that
-    arrives later cannot revive it.
+    arrives later cannot revive it. Columns that the spec has gained are added to the table.
 
     Args:
         database: Where to show the replica to SQL users, as the view ``<database>.<spec.name>``.
@@ -55,6 +56,7 @@ class Replica:
         for name, data_type in {**dict.fromkeys(order, LongType()), **(extra or {})}.items():
             schema.add(name, data_type)
         self.table = KeyedTable(spark, path, spec.key, schema, spec.buckets, clock=order[0])
+        self.table.add_columns(spec.row_schema.fields)
         self._shown_version = None
         if database:
             catalog.create_database(spark, database, f"{self.table.path}/catalog")
@@ -78,12 +80,16 @@ class Replica:
         Later merges leave them alone for changes made up to and including ``as_of_ms``. Without
         that time, any change counts as newer than them.
         """
-        if as_of_ms is not None:
-            position = {**dict.fromkeys(self.order, LAST_POSITION), self.order[0]: as_of_ms}
-            rows = rows.withColumns({name: F.lit(value) for name, value in position.items()})
-        self.table.overwrite(rows)
+        self.table.overwrite(self.dated(rows, as_of_ms))
         self._show_head()
 
+    def dated(self, rows: DataFrame, as_of_ms: int | None) -> DataFrame:
+        """Give the rows of a dump the position after all changes up to its time, if it has one."""
+        if as_of_ms is None:
+            return rows
+        position = {**dict.fromkeys(self.order, LAST_POSITION), self.order[0]: as_of_ms}
+        return rows.withColumns({name: F.lit(value) for name, value in position.items()})
+
     def rebuild(self, change_set: DataFrame, now: datetime | None = None) -> None:
         """Replace the content with the latest change of every key, in one commit."""
         self.table.overwrite(_stamped(change_set, now), unique=True)
@@ -175,5 +181,17 @@ class Replica:
         self._shown_version = self.table.head().version
 
 
+def spec_as_stored(spark: SparkSession, spec: TableSpec, path: str) -> TableSpec:
+    """``spec`` with any columns that the replica at ``path`` has gained beyond it."""
+    commits = Commits(spark, path)
+    return spec.widened(
+        {
+            field.name: unconverted(field.dataType)
+            for field in (commits.head().schema if commits.exist() else ())
+            if field.name not in spec.columns and field.name not in RESERVED_NAMES
+        }
+    )
+
+
 def _stamped(rows: DataFrame, now: datetime | None) -> DataFrame:
     return rows.withColumn("last_updated", F.current_timestamp() if now is None else F.lit(now))

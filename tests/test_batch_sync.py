@@ -65,6 +65,13 @@ def test_the_bookmark_is_never_ahead_of_the_data(spark, open_job, monkeypatch, f
     assert quantities(open_job().replica.rows()) == replayed(events)
 
 
+def test_a_run_keeps_rows_that_another_job_has_brought_further(spark, open_job):
+    job = open_job()
+    job.replica.rebuild(changes_of(spark, [event("u", 1, 2, 20)]))
+    job.run(changes_of(spark, [event("c", 1, 1, 10), event("c", 2, 2, 11)]))
+    assert quantities(job.replica.rows()) == [(1, 2), (2, 2)]
+
+
 def test_late_changes_need_a_lookback_or_a_backfill(spark, open_job):
     on_time = event("u", 1, 1, 100)
     late = [event("c", 1, 0, 95), event("c", 2, 2, 100), event("c", 3, 3, 91), event("c", 4, 4, 90)]

@@ -71,7 +71,7 @@ def test_a_topic_is_landed_replicated_repaired_and_rebuilt(spark, tmp_path, run,
     assert quantities(spark.table(f"{database}.stock")) == [(1, 1), (2, 2)]
     run("reconcile --source @dump --table @stock")
     assert "extra" in capsys.readouterr().out
-    run("repair --source @dump --table @stock --corrections @corrections")
+    run("repair --source @dump --at 2025-03-03T00:00Z --table @stock --corrections @corrections")
     assert quantities(spark.table(f"{database}.stock")) == [(1, 1)]
     run(f"rebuild --log @log --records @topic --topic {TOPIC} --table @stock")
     assert quantities(spark.table(f"{database}.stock")) == [(1, 1), (2, 2)]
@@ -89,6 +89,7 @@ def test_the_views_gain_the_columns_that_a_topic_gains(spark, tmp_path, run, dat
         sent = record(key, change | {"after": change["after"] | added})
         land_file(tmp_path / "topic", [sent], RECORD_SCHEMA)
         run(f"follow-topic --records @topic --topic {TOPIC} --table @stock --checkpoint @a --drain")
+    run("compact --table @stock")
     served = spark.table(f"{database}.FACT_STOCK").select("QUANTITY", "OPEN")
     assert sorted(served.collect()) == [(0, None), (1, True), (2, None)]
 
@@ -120,8 +121,8 @@ def test_a_database_table_is_snapshotted_and_repaired_from(spark, tmp_path, run,
     run("snapshot --source @source.json --at 2025-03-03T00:00Z --log @log")
     run("sync --log @log --table @stock --bookmarks @bookmarks")
     frame(spark, [(3, 7, "c")], columns).write.jdbc(database_url, "stock", mode="append")
-    run("repair --source @source.json --table @stock --corrections @corrections")
-    assert quantities(spark.read.parquet(f"{tmp_path}/corrections")) == [(3, 7)]
+    run("repair --source @source.json --at 2025-03-04T00:00Z --table @stock --corrections @fixes")
+    assert quantities(spark.read.parquet(f"{tmp_path}/fixes")) == [(3, 7)]
 
 
 def test_a_plan_is_run_by_name_and_can_keep_what_it_stores(spark, sample_dir, tmp_path, capsys):

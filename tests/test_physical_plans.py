@@ -87,6 +87,7 @@ def test_a_running_maximum_over_all_events_is_computed_in_slices(spark, large_di
     over_events = re.findall(r"max\(ts_ms#\d+L\) windowspecdefinition\((.*?) ASC", plan)
     assert over_events
     assert all("slice#" in partitioning for partitioning in over_events)
+    assert "from_json" not in plan, "the cuts must be parsed once, not for every row"
 
 
 @pytest.mark.parametrize(

@@ -166,6 +166,24 @@ def test_a_repair_writes_only_wrong_keys_and_a_second_finds_none(spark, replica,
     assert repair(replica, source, f"{tmp_path}/second").isEmpty()
 
 
+def test_a_dated_repair_spares_later_changes_and_outlasts_earlier_ones(spark, replica, tmp_path):
+    later = [event("u", 2, 20, 51), event("d", 3, 3, 52), event("c", 4, 4, 53)]
+    changes = changes_of(spark, [event("c", 1, 0, 50), event("c", 5, 5, 49), *later])
+    replica.merge(changes)
+    dump = frame(spark, [(key, key, None) for key in (1, 2, 3)], STOCK.row_schema)
+    repair(replica, dump, f"{tmp_path}/corrections", dumped_ms=50)
+    replica.compact()
+    replica.merge(changes)
+    assert quantities(replica.rows()) == [(1, 1), (2, 20), (4, 4)]
+
+
+def test_a_column_added_to_the_spec_is_stored_from_then_on(spark, tmp_path):
+    Replica(spark, STOCK.narrowed(), str(tmp_path)).merge(changes_of(spark, [event("c", 1, 1, 1)]))
+    replica = Replica(spark, STOCK, str(tmp_path))
+    replica.merge(changes_of(spark, [event("c", 2, 2, 2)]))
+    assert quantities(replica.rows()) == [(1, None), (2, 2)]
+
+
 def test_a_repair_that_leaves_a_difference_fails(spark, replica, tmp_path, monkeypatch):
     monkeypatch.setattr(replica, "apply", lambda *_: None)
     with pytest.raises(RepairError, match="id=1"):
