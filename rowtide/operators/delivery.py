@@ -74,14 +74,18 @@ def late_events(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     events = changes.select("seq", "batch_id", *key, "op", "ts_ms").distinct()
     events = materialize(events, "arrivals")
     ts_ms = F.col("ts_ms")
-    per_key, overall = Sequencer.fit(events, key, ["seq"]), Sequencer.fit(events, [], ["seq"])
-    events = per_key.annotate(events, key_high_water_ms=max_before(ts_ms))
+
+    def late_within(group: Sequence[str]) -> DataFrame:
+        arrivals = Sequencer.fit(events, group, ["seq"])
+        marked = arrivals.annotate(events, high_water_ms=max_before(ts_ms))
+        return marked.where(ts_ms < F.col("high_water_ms"))
+
+    superseded = late_within(key).select("seq", F.lit(True).alias("superseded"))
     return (
-        overall.annotate(events, high_water_ms=max_before(ts_ms))
-        .where(ts_ms < F.col("high_water_ms"))
+        late_within([])
         .withColumn("late_by_ms", F.col("high_water_ms") - ts_ms)
-        .withColumn("superseded", F.coalesce(ts_ms < F.col("key_high_water_ms"), F.lit(False)))
-        .drop("key_high_water_ms")
+        .join(superseded, "seq", "left")
+        .fillna({"superseded": False})
     )
 
 

@@ -189,7 +189,7 @@ class Sequencer:
             return rows.withColumns({"slice": F.lit(0), **values})
 
         is_hot = _key_hash(self.key).isin(*self.hot)
-        sliced = rows.withColumn("slice", F.when(is_hot, self._slice_number(rows)).otherwise(0))
+        sliced = self._sliced(rows, is_hot)
         group = [*self.key, "slice"]
         carried = self._carried(sliced.where(is_hot), measures)
         if len(self.hot) * (len(self.cuts) + len(self.crowded) + 1) <= _MAX_BROADCAST_ROWS:
@@ -207,19 +207,21 @@ class Sequencer:
         ]
         return lookup_join(local, carried, group, "left").select(*rows.columns, "slice", *whole)
 
-    def _slice_number(self, rows: DataFrame) -> Column:
-        """Twice the number of cuts at or before a row, less one if it is at a crowded cut."""
-        position = F.struct(*self.order)
+    def _sliced(self, rows: DataFrame, is_hot: Column) -> DataFrame:
+        """Add ``slice``: twice the cuts at or before a hot row, less one at a crowded cut."""
         listed = ArrayType(rows.select(*self.order).schema)
         cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), listed)
         crowded = F.from_json(F.lit(f"[{','.join(self.crowded)}]"), listed)
 
-        def search(passed: Column, step: Column) -> Column:
-            return passed + F.when(F.get(cuts, passed + step - 1) <= position, step).otherwise(0)
-
-        halvings = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
-        passed = F.aggregate(halvings, F.lit(0), search)
-        return 2 * passed - F.array_contains(crowded, position).cast("int")
+        # A binary search, one projection per step: a lambda would not be compiled.
+        position, passed = F.col("_position"), F.col("slice")
+        search = rows.withColumns({"_position": F.struct(*self.order), "slice": F.lit(0)})
+        for power in reversed(range(len(self.cuts).bit_length())):
+            further = passed + 2**power
+            reaches = F.get(cuts, further - 1) <= position
+            search = search.withColumn("slice", F.when(reaches, further).otherwise(passed))
+        number = 2 * passed - F.array_contains(crowded, position).cast("int")
+        return search.withColumn("slice", F.when(is_hot, number).otherwise(0)).drop("_position")
 
     def _carried(self, sliced: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """Per key and slice, a struct of what each measure takes over from the other slices."""

@@ -108,7 +108,7 @@ class EditSessions:
             (F.min("ts_ms") - gap_ms).alias("from_ms"), (F.max("ts_ms") + gap_ms).alias("to_ms")
         )
         nearby = (
-            lookup_join(self.read(), reach, key)
+            lookup_join(self.table.matching(events.select(*key)), reach, key)
             .where((F.col("end_ms") >= F.col("from_ms")) & (F.col("start_ms") <= F.col("to_ms")))
             .drop("from_ms", "to_ms")
         )

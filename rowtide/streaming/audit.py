@@ -54,7 +54,7 @@ class LandingAudit:
 
             due = events.where(F.isnotnull("offset_no")).select(*_RECORD, *self.match)
             if self.table.has_data():
-                matched_late = self.table.read().join(logged, self.match, "left_semi")
+                matched_late = self.table.matching(logged.select(*self.match))
                 due = due.unionByName(matched_late.select(*due.columns)).distinct()
             copies = (
                 self.landed.around(events)

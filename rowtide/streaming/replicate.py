@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
 from rowtide.operators.envelopes import flatten
+from rowtide.operators.joins import lookup_join
 from rowtide.operators.strict_merge import strict_changes, strict_outcome
 from rowtide.sources.changelog import read_log, stream_log
 from rowtide.spec import TableSpec
@@ -94,12 +95,13 @@ class StrictReplication:
             if merged is None:
                 outcome = strict_outcome(changes, key)
             elif first > merged:
-                outcome = strict_outcome(changes, key, self.replica.rows())
+                outcome = strict_outcome(changes, key, self.replica.rows_of(changes))
             else:
                 last = max(last, merged)
                 landed = strict_changes(read_log(self.spark, self.log_path, self.spec), self.spec)
                 landed = landed.where(F.col("batch_id") <= last)
-                outcome = strict_outcome(landed.join(changes, key, "left_semi"), key)
+                replayed = lookup_join(landed, changes.select(*key).distinct(), key, "left_semi")
+                outcome = strict_outcome(replayed, key)
             self.replica.apply(
                 outcome.withColumnRenamed("batch_id", "merged_batch"),
                 progress={"merged_batch": last},

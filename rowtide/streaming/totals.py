@@ -57,7 +57,7 @@ class RunningTotals:
 
     def _totals_after(self, change_set: DataFrame, totals: DataFrame) -> DataFrame:
         added = change_set.where(F.col("op") != "d")
-        undone = self.counted.rows().join(change_set, list(self.spec.key), "left_semi")
+        undone = self.counted.rows_of(change_set)
         return (
             self._contributions(added, 1)
             .unionByName(self._contributions(undone, -1))

@@ -52,7 +52,8 @@ class VersionHistory:
             if self.table.has_data():
                 # Versions that ended before a key's earliest new change cannot be affected.
                 earliest = changes.groupBy(*key).agg(F.min("ts_ms").alias("earliest_ms"))
-                affected = lookup_join(self.table.read(), earliest, key).where(
+                stored = self.table.matching(changes.select(*key))
+                affected = lookup_join(stored, earliest, key).where(
                     F.isnull("valid_to_ms") | (F.col("valid_to_ms") >= F.col("earliest_ms"))
                 )
                 changes = changes.unionByName(affected.select(*changes.columns))

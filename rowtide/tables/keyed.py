@@ -91,6 +91,15 @@ class KeyedTable:
             files = files.where(F.col(name) == value)
         return self._resolve(head, files).drop("bucket")
 
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``keys``, whose columns the key determines.
+
+        Rows are picked before they are reconciled, so with few keys the table is not shuffled.
+        """
+        head = self.head()
+        files = self._scan(head).join(keys.distinct(), keys.columns, "left_semi")
+        return self._resolve(head, files).drop("bucket")
+
     def written_in(self, version: int) -> DataFrame:
         """The rows that were written to make a version."""
         commit = self.commits.of(version)
@@ -179,18 +188,17 @@ class KeyedTable:
         return self._version_query(head, files_table)
 
     def _version_query(self, commit: Commit, files: str) -> str:
-        columns = ", ".join(map(quote_name, commit.schema.names))
-        query = (
-            f"SELECT {columns}, bucket FROM {files} stored "
-            f"WHERE {_among('stored', commit.folders)} AND NOT stored._deleted"
-        )
+        stored = f"{files} stored"
         if replacing := [folder for folder in commit.folders if folder.replaces]:
             same_key = " AND ".join(f"later.{k} <=> stored.{k}" for k in map(quote_name, self.key))
-            query += (
-                f" AND NOT EXISTS (SELECT 1 FROM {files} later WHERE {_among('later', replacing)}"
-                f" AND {same_key} AND later.write_version > stored.write_version)"
+            stored += (
+                f" LEFT ANTI JOIN {files} later ON {_among('later', replacing)}"
+                f" AND {same_key} AND later.write_version > stored.write_version"
             )
-        return query
+        return (
+            f"SELECT {', '.join(map(quote_name, commit.schema.names))}, bucket FROM {stored} "
+            f"WHERE {_among('stored', commit.folders)} AND NOT stored._deleted"
+        )
 
     def _resolve(self, commit: Commit, files: DataFrame) -> DataFrame:
         return self.spark.sql(self._version_query(commit, "{files}"), files=files)

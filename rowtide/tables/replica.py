@@ -74,6 +74,10 @@ class Replica:
         """The live rows of one key, read from its bucket alone."""
         return self.table.lookup(*key).where(_IS_LIVE)
 
+    def rows_of(self, changes: DataFrame) -> DataFrame:
+        """The live rows of the keys that occur in ``changes``."""
+        return self.table.matching(changes.select(*self.spec.key)).where(_IS_LIVE)
+
     def load(self, rows: DataFrame, as_of_ms: int | None = None) -> None:
         """Replace the content with ``rows`` as they are.
 

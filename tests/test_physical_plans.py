@@ -10,7 +10,7 @@ from rowtide.operators.latest import changes_since
 from rowtide.plans import dashboards, history, monitoring, replica, topics
 from rowtide.sources.dataset import Dataset
 from rowtide.tables.replica import Replica
-from tests.support import STOCK, changes_of, event
+from tests.support import STOCK, changes_of, event, quantities
 
 
 @pytest.fixture
@@ -53,6 +53,16 @@ def test_a_lookup_prunes_to_one_bucket_and_a_compact_replica_is_a_plain_scan(
     assert not re.search("Join|Exchange", explain(stored.rows()))
 
 
+def test_changed_keys_are_picked_before_the_table_is_reconciled(spark, tmp_path, explain):
+    stored = Replica(spark, STOCK, str(tmp_path))
+    for ts_ms in (1, 2):
+        stored.merge(changes_of(spark, [event("u", key, ts_ms, ts_ms) for key in range(8)]))
+    rows = stored.rows_of(changes_of(spark, [event("d", 3, 0, 9)] * 2))
+    joins = re.findall(r"Join (Left\w+)", explain(rows))
+    assert joins == ["LeftAnti", "LeftSemi", "LeftSemi"]
+    assert quantities(rows) == [(3, 2)]
+
+
 def test_a_small_merge_writes_few_files_whatever_the_shuffle_partitions(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 500)

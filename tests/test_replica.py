@@ -100,6 +100,19 @@ def test_a_merge_opens_a_large_folder_only_for_changes_as_old_as_its_rows(
     assert quantities(replica.rows()) == [(1, 9), (2, 2), (3, 3)]
 
 
+def test_a_merge_survives_the_loss_of_its_cached_and_shuffled_data(spark, replica):
+    events = [event("u", n % 7, n, n) for n in range(40)]
+    replica.merge(changes_of(spark, events[36:]))
+    with replica.newer_changes(changes_of(spark, events[:36])) as change_set:
+        # What the scheduler forgets when an executor dies, done here to the only one there is.
+        env = spark._jvm.org.apache.spark.SparkEnv.get()
+        env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+        for cached_id in spark._jsc.getPersistentRDDs():
+            env.blockManager().master().removeRdd(cached_id, True)
+        replica.apply(change_set)
+    assert quantities(replica.rows()) == replayed(events)
+
+
 def test_loaded_rows_yield_only_to_changes_after_their_dump(spark, replica):
     replica.load(frame(spark, [(1, 1, None), (2, 2, None)], STOCK.row_schema), as_of_ms=50)
     replica.merge(changes_of(spark, [event("d", 1, 0, 50), event("u", 2, 20, 51)]))
