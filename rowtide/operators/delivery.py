@@ -169,31 +169,6 @@ def chain_breaks(log: DataFrame, spec: TableSpec) -> DataFrame:
     ).where(F.isnotnull("problem"))
 
 
-def scattered_keys(records: DataFrame) -> DataFrame:
-    """The keys that occur in several ``partitions`` of a topic, where offsets cannot order them.
-
-    A key that merely moved, as when partitions were added, is harmless once the old partition
-    is read. It is ``interleaved`` if it was being written to two partitions in the same period.
-    """
-    key = ["topic", "record_key"]
-    # This window sees one row per partition.
-    busy_until = F.max("last_at").over(Frames(key, ["first_at"]).before)
-    return (
-        records.where(F.isnotnull("record_key"))
-        .groupBy(*key, "partition_no")
-        .agg(F.min("appended_at").alias("first_at"), F.max("appended_at").alias("last_at"))
-        .withColumn("overlaps", F.col("first_at") <= busy_until)
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("partitions"),
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.bool_or("overlaps").alias("interleaved"),
-        )
-        .where(F.col("partitions") > 1)
-    )
-
-
 def _with_bookmark(changes: DataFrame) -> DataFrame:
     """Add the ``bookmark`` that the earlier batches had left when each change landed."""
     # This window sees one row per batch.

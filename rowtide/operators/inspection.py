@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from rowtide.functions.conversions import WIDE_INTEGER
-from rowtide.functions.measures import total
+from rowtide.functions.measures import high_water, total
 from rowtide.functions.text import quote_name
 from rowtide.operators.envelopes import overflows_bigint
 from rowtide.operators.joins import lookup_join
@@ -114,3 +114,30 @@ def field_usage(records: DataFrame, spec: TableSpec) -> DataFrame:
         "first_seen",
         "last_seen",
     ).where(F.isnotnull("field_name"))
+
+
+def partition_balance(records: DataFrame) -> DataFrame:
+    """What each partition of each topic holds, with copies of a record counted once.
+
+    ``top_key_records`` shows whether one key is the reason for a busy partition. ``shared_keys``
+    counts the keys that another partition has too, so that offsets cannot order their changes.
+    """
+    partition, keyed = ["topic", "partition_no"], F.isnotnull("record_key")
+    tombstone = F.isnull("record_value").alias("tombstone")
+    # This window sees one row per partition.
+    partitions = F.count("*").over(Window.partitionBy("topic", "record_key"))
+    return (
+        records.select(*partition, "offset_no", "record_key", tombstone)
+        .distinct()
+        .groupBy(*partition, "record_key")
+        .agg(F.count("*").alias("records"), F.count_if("tombstone").alias("tombstones"))
+        .withColumn("shared", keyed & (partitions > 1))
+        .groupBy(*partition)
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum("tombstones").alias("tombstones"),
+            F.count_if(keyed).alias("distinct_keys"),
+            high_water(F.when(keyed, F.col("records"))).alias("top_key_records"),
+            F.count_if("shared").alias("shared_keys"),
+        )
+    )

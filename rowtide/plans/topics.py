@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.compaction import compact_records
-from rowtide.operators.delivery import scattered_keys
 from rowtide.operators.envelopes import image_columns
-from rowtide.operators.inspection import field_usage
+from rowtide.operators.inspection import field_usage, partition_balance
 from rowtide.operators.lag import consumer_lag
 from rowtide.sales import SALES, SALES_TOPIC
 from rowtide.sources.dataset import Dataset
@@ -67,10 +66,9 @@ def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_usage(records.where(F.col("topic") == SALES_TOPIC), SALES)
 
 
-def keys_in_several_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys whose order the broker does not keep, because they span partitions."""
-    keys = scattered_keys(Dataset(spark, data_dir).read("topic_records"))
-    return keys.select("topic", printable_key(), "partitions", "first_at", "last_at", "interleaved")
+def topic_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how evenly records and keys are spread over partitions, to explain uneven lag."""
+    return partition_balance(Dataset(spark, data_dir).read("topic_records"))
 
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,16 +43,14 @@ FROM (SELECT *, unnest(json_keys(image)) AS field_name FROM images)
 GROUP BY field_name
 """
 
-KEYS_IN_SEVERAL_PARTITIONS = """
-WITH stays AS (
-    SELECT topic, record_key, partition_no, min(appended_at) AS since, max(appended_at) AS until
-    FROM topic_records GROUP BY ALL)
-SELECT topic, decode(record_key) AS key_text, count(DISTINCT a.partition_no) AS partitions,
-       min(a.since) AS first_at, max(a.until) AS last_at,
-       bool_or(a.since <= b.until AND b.since <= a.until) AS interleaved
-FROM stays a JOIN stays b USING (topic, record_key)
-WHERE a.partition_no <> b.partition_no
-GROUP BY topic, record_key
+TOPIC_PARTITION_BALANCE = """
+SELECT topic, partition_no, count(*) AS records, count(*) - count(record_value) AS tombstones,
+       count(DISTINCT record_key) AS distinct_keys, max(of_key) AS top_key_records,
+       count(DISTINCT record_key) FILTER (of_key < of_key_anywhere) AS shared_keys
+FROM (SELECT *, count(record_key) OVER (PARTITION BY topic, record_key, partition_no) AS of_key,
+             count(record_key) OVER (PARTITION BY topic, record_key) AS of_key_anywhere
+      FROM (SELECT DISTINCT * FROM topic_records))
+GROUP BY topic, partition_no
 """
 
 CONSUMER_GROUP_LAG = """
