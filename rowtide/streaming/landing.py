@@ -66,7 +66,9 @@ class TopicLanding:
     def landed(self) -> DataFrame:
         """The landed events with their addresses."""
         schema = StructType([*self.spec.log_schema, *[RECORD_SCHEMA[name] for name in ADDRESS]])
-        return self.spark.read.schema(schema).parquet(self.log_path)
+        # The log may also hold snapshots and hourly folders, which are laid out differently.
+        topics = Location(self.spark, self.log_path).matches("topic=*")
+        return self.spark.read.schema(schema).option("basePath", self.log_path).parquet(*topics)
 
     def undecodable(self) -> DataFrame:
         """The records that were set aside, whole."""

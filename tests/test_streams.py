@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from rowtide.sources.changelog import read_log, stream_log
+from rowtide.sources.changelog import read_log, stream_log, write_hourly_log
 from rowtide.sources.files import stream_parquet
 from rowtide.sources.topic import RECORD_SCHEMA
 from rowtide.streaming.activity import IntakeLedger
@@ -18,7 +18,7 @@ from rowtide.streaming.runner import CONTINUOUS, DRAIN, Pace
 from rowtide.streaming.totals import RunningTotals
 from rowtide.tables.replica import Replica
 from rowtide.workspace import unique_name
-from tests.support import STOCK, TOPIC, event, files_under, land_file, quantities, record
+from tests.support import STOCK, TOPIC, event, files_under, frame, land_file, quantities, record
 
 
 @pytest.fixture
@@ -122,6 +122,14 @@ def test_landing_survives_restarts_and_an_offset_reset(spark, tmp_path, send):
     assert job.undecodable().select("offset_no", "record_value").collect() == [(6, b'{"op":')]
 
 
+def test_a_topic_lands_once_beside_the_other_parts_of_a_log(spark, tmp_path, send, land_events):
+    write_hourly_log(frame(spark, [event("c", 1, 1, 1)], STOCK.log_schema), f"{tmp_path}/log")
+    job = TopicLanding(spark, STOCK, TOPIC, land_events(event("r", 2, 2, 2)), f"{tmp_path}/state")
+    for _ in range(2):
+        job.start(send(record(0, event("c", 3, 3, 3))), f"{tmp_path}/checkpoint", DRAIN)
+    assert sorted(row.ts_ms for row in read_log(spark, job.log_path, STOCK).collect()) == [1, 2, 3]
+
+
 def test_an_orderly_stream_never_reads_what_it_has_landed(spark, tmp_path, send, monkeypatch):
     job = TopicLanding(spark, STOCK, TOPIC, f"{tmp_path}/log", f"{tmp_path}/state")
     monkeypatch.delattr(TopicLanding, "landed")
