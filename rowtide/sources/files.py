@@ -60,6 +60,14 @@ class Location:
         finally:
             stream.close()
 
+    def write_bytes(self, data: bytes) -> None:
+        """Create this file. An existing one is refused."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(data)
+        finally:
+            stream.close()
+
     def create_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing. Never overwrites."""
         draft = self._new_path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
