@@ -118,7 +118,8 @@ def _feature(token: Token, zone: str) -> Feature:
 
 
 def _count(token: Token) -> int:
-    return 1 if token.text is None else token.words
+    """A piece of furniture costs its outer tags only, so that its size cannot split an article."""
+    return token.words if token.text else int(token.element.parent.zone != FURNITURE)
 
 
 def _count_labels(batch: pa.RecordBatch) -> Iterator[Columns]:

@@ -51,6 +51,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits lie beyond Unicode already, and Python refuses to parse thousands.
+_LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 _RAW_END = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE) for name in _RAW}
 
 
@@ -110,7 +112,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if text:
-            text = unescape(text)
+            text = unescape(_LONG_NUMBER.sub(r"&#\1", text))
             words = len(text.split())
             self._top.words += words
             self.tokens.append(Token(self._top, self._block, text, words))
@@ -195,7 +197,8 @@ def _assign_zones(elements: list[Element]) -> None:
     for element in reversed(elements[1:]):
         prose[element.parent] += prose[element]
     # Teasers are marked as articles too, so a mark needs the headline or a fair share of the text.
-    credible = [m for m in marks if "h1" in m[1].holds or 3 * prose[m[1]] >= prose[root]]
+    share = 1 / 3 if sum(is_article for is_article, _ in marks) > 1 else 1 / 10
+    credible = [m for m in marks if "h1" in m[1].holds or prose[m[1]] >= share * prose[root]]
     if credible:
         article = max(credible, key=lambda mark: (mark[0], prose[mark[1]]))[1]
         root.zone = OUTSIDE
