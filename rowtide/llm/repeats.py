@@ -90,7 +90,10 @@ def remove_repeats(
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     )
-    joined = documents.alias("d").join(spans.alias("r"), F.expr("d.doc_id = r.doc_id"), "left")
+    # Spans grow with the corpus and compress so well that Spark would underrate them and broadcast
+    # them. A partitioned hash join is bounded at any size, and does not sort the texts.
+    spans = spans.hint("shuffle_hash").alias("r")
+    joined = documents.alias("d").join(spans, F.expr("d.doc_id = r.doc_id"), "left")
     # Texts without repeats are not sent to Python.
     affected = F.col("r.spans").isNotNull() & F.col("d.text").isNotNull()
     cut = F.arrow_udf(_cut, "text string, n_removed long")(
