@@ -232,7 +232,7 @@ def _extend_sites(sites: DataFrame, window: int, task_sites: int) -> DataFrame:
         return settled(sites)
     many = lookup_join(sites, crowded, ["anchor"], "left_semi")
     earliest = many.groupBy("anchor").agg(F.min(F.struct(*sites.columns)).alias("earliest"))
-    paired = lookup_join(many, earliest, ["anchor"])
+    paired = lookup_join(many, stage(earliest, "earliest"), ["anchor"])
     stepped = map_partitions(paired, partial(_step_pairs, window=window), _OUTCOMES)
     return settled(lookup_join(sites, crowded, ["anchor"], "left_anti")).unionByName(stepped)
 
