@@ -26,7 +26,7 @@ WIDTH = 4
 # Lengths in UTF-8 bytes of the n-grams at a word's start, at its end and inside it. The first two
 # include the space beside the word.
 _PREFIXES, _SUFFIXES, _INNER = np.arange(4, 9), np.arange(4, 6), 5
-_CONFIDENCE = 3.0
+_CONFIDENCE = 2.0
 
 
 def whole_words(vocabulary: pa.Array) -> Features:
@@ -91,7 +91,7 @@ class Embedding:
         base_rate: float,
         random: np.random.Generator,
     ) -> None:
-        """``counts`` are as ``document_frequencies`` gives them. Unknown features share a last row."""
+        """``counts`` are those of ``document_frequencies``. Unknown features share a last row."""
         keys, texts, positives = counts
         self._kind, self._index = kind, pd.Index(keys)
         self._learnt = 0.01 * random.standard_normal((WIDTH - 1, len(keys) + 1), np.float32)

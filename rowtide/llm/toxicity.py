@@ -37,14 +37,14 @@ class Training:
     sample_documents: int = 2000
     sample_bytes: int = 8 << 20
     max_features: int = 300_000
-    window: int = 48
-    stride: int = 36
+    window: int = 96
+    stride: int = 76
     hidden: int = 8
     passes: int = 2
     steps_per_pass: int = 120
-    windows_per_label: int = 48
+    windows_per_label: int = 32
     learning_rate: float = 0.02
-    embedding_rate: float = 0.2
+    embedding_rate: float = 0.1
     seed: int = 0
 
 
@@ -126,9 +126,10 @@ class _Windows:
         return self._codes[self._start[windows] + step * present], present
 
     def logits(self, untrained: bool = False) -> np.ndarray:
-        """Each window's logit or, for an ``untrained`` network, the weight of its counted evidence."""
+        """Each window's logit or, for an ``untrained`` network, its counted evidence."""
         pairs = zip(self.model.embeddings, self.lookups)
-        table = np.concatenate([each.vectors(lookup, self.label) for each, lookup in pairs]).T.copy()
+        vectors = [embedding.vectors(lookup, self.label) for embedding, lookup in pairs]
+        table = np.concatenate(vectors).T.copy()
         logits = np.empty(len(self.text))
         for start in range(0, len(logits), _BATCH):
             batch = slice(start, start + _BATCH)
