@@ -90,7 +90,7 @@ def cut_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    """Spread every bit of unsigned 64-bit values over all bits, as the SplitMix64 finaliser does."""
+    """Spread every bit of unsigned 64-bit values over all bits: the SplitMix64 finaliser."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> np.uint64(31))

@@ -1,4 +1,4 @@
-"""An inverted index that finds all entries above a score by block-max WAND, for many queries at once.
+"""An inverted index that finds all entries above a score by block-max WAND, for many queries.
 
 Posting lists are cut at the same entry numbers into blocks that know their greatest impact
 (Ding and Suel, 2011; Dimopoulos, Nepomnyachiy and Suel, 2013). A range of entries is skipped if a

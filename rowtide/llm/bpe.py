@@ -30,10 +30,12 @@ def read_tokenizer(path: str | None = None) -> str:
         definition = file.read().decode()
     settings = json.loads(definition)
     split = settings["pre_tokenizer"] or {}
-    plain = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+    plain = (
+        split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+    )
     trims = any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings["added_tokens"])
     if not plain or trims or settings["normalizer"] or settings["model"].get("dropout"):
-        raise ValueError("only byte-level BPE with the standard split and no normalizer is supported")
+        raise ValueError("only byte-level BPE with the standard split and no normalizer works")
     return definition
 
 
@@ -44,10 +46,11 @@ def load_tokenizer(definition: str) -> ByteLevelBpe:
 
 
 class ByteLevelBpe:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for batches of texts."""
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for many texts."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._split, self._merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._merge = tokenizer.model.tokenize
         # The model spells printable bytes as themselves and the others as letters from U+0100 on.
         hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
         self._spelling = np.arange(256, dtype="<u2")

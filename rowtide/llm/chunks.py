@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import bounds_of, cut_bytes, flat_bytes, run_starts
+from rowtide.llm.arrays import cut_bytes, flat_bytes, run_starts
 from rowtide.llm.tasks import Columns, map_batches, map_cogroups, map_texts, stage
 from rowtide.llm.words import Words, spaced
 

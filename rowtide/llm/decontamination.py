@@ -40,8 +40,8 @@ class Matching:
     Passages have ``passage_words`` and overlap by half. Items are indexed in parts of half that
     length, so that a leaked part lies within one passage, which retrieves it at ``min_score`` or
     more. A word of the item is matched if it lies in a run of ``run_words`` that the passages have
-    too. A leak matches ``min_words``, or all of a shorter item, and with them ``min_overlap`` of the
-    question or of the answer; or else it matches ``sure_words``.
+    too. A leak matches ``min_words``, or all of a shorter item, and with them ``min_overlap`` of
+    the question or of the answer; or else it matches ``sure_words``.
 
     An index holds about ``index_words`` words of items. More items are split over several indexes,
     which take one pass over the documents each and give the same result.
@@ -61,10 +61,10 @@ def find_contamination(
 ) -> DataFrame:
     """One row per document and leaked item of ``items`` (``item_id``, ``question``, ``answer``).
 
-    Returns ``doc_id``, ``item_id``, the best passage's ``score``, ``matched_words``, and the matched
-    shares ``question_overlap`` and ``answer_overlap``, null for a part without words. Null texts
-    are empty and match nothing. Repeated items count once, repeated documents are each reported,
-    and null ids are reported as they are.
+    Returns ``doc_id``, ``item_id``, the best passage's ``score``, ``matched_words``, and the
+    matched shares ``question_overlap`` and ``answer_overlap``, null for a part without words. Null
+    texts are empty and match nothing. Repeated items count once, repeated documents are each
+    reported, and null ids are reported as they are.
     """
     found = []
     for matches, is_last in _matchers(items, matching):
@@ -98,7 +98,7 @@ def split_items(benchmark: DataFrame) -> DataFrame:
 def _matchers(
     items: DataFrame, matching: Matching
 ) -> Iterator[tuple[Callable[[str], Column], bool]]:
-    """A column function for each index in turn, and whether it is the last. There is at least one."""
+    """A column function for each of one or more indexes in turn, and whether it is the last."""
     spark = items.sparkSession
     words_of = text_function(spark, _folded_words, "array<string>")
     worded = items.select(
@@ -153,7 +153,9 @@ class _Matcher:
         parts = row.astype(np.int64) << 32 | postings["part"].to_numpy()
         parts, entries = np.unique(parts, return_inverse=True)
         self._terms, self._item_of_entry = terms.dictionary, parts >> 32
-        self._index = BlockMaxIndex(terms.indices.to_numpy(), entries, postings["impact"].to_numpy())
+        self._index = BlockMaxIndex(
+            terms.indices.to_numpy(), entries, postings["impact"].to_numpy()
+        )
         self._questions, self._answers = (self._as_terms(items[n]) for n in ("question", "answer"))
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:

@@ -37,7 +37,7 @@ class TokenWeights:
     """Scores of tokens. There are a few hundred features, whatever the pages hold."""
 
     def __init__(self, counts: Iterable[Sequence] = ()) -> None:
-        """``counts`` has a row per feature: its three parts, its tokens, and those in the article."""
+        """``counts`` has a row per feature: its parts, its tokens, and those in the article."""
         self._tokens, self._content, self._scores = Counter(), Counter(), {}
         for zone, kind, shape, tokens, content in counts:
             for key in (zone, kind), (zone, kind, shape):
@@ -87,8 +87,9 @@ def extract_main_text(
     """Add the article in each row's ``html`` as ``column``, replacing a column of that name.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line feeds. Pages are read whole, and one that is null or has no article gives an empty
-    text. Of equally good regions the first wins. ``weights`` default to those fitted on ``pages``.
+    joined by line feeds. Pages are read whole, and one that is null or has no article gives an
+    empty text. Of equally good regions the first wins. ``weights`` default to those fitted on
+    ``pages``.
     """
     weights = weights or fit_weights(pages)
 

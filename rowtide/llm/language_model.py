@@ -66,9 +66,9 @@ def score_documents(
 
     Tokens are the words between ASCII white space with A-Z in lower case, then one end token.
     Returns per input row, repeated rows and null ids included: ``doc_id``, ``training``,
-    ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, ``score`` (the text's log10
-    probability) and ``base_score`` (the same under add-one unigrams, for comparison). All unseen
-    words count as one unknown word. A null text is empty, a null ``training`` is false, and
+    ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, ``score`` (the text's
+    log10 probability) and ``base_score`` (the same under add-one unigrams, for comparison). All
+    unseen words count as one unknown word. A null text is empty, a null ``training`` is false, and
     without training documents both scores are 0.
     """
     if order < 2:
@@ -99,7 +99,7 @@ def score_documents(
 
 @dataclass(frozen=True)
 class _Totals:
-    """Of one order: its n-grams, those with count 1 and 2, the sum of counts, and of occurrences."""
+    """Of one order: its n-grams, those counted once and twice, all counts, all occurrences."""
 
     types: int
     once: int

@@ -37,12 +37,14 @@ _ENDS |= {"td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
 
 # Elements, ARIA roles, and words in a class or id that announce site furniture.
 _FURNITURE_TAGS = _names("aside button dialog footer label menu nav select svg template")
-_FURNITURE_ROLES = _names("alert alertdialog banner complementary contentinfo dialog navigation search")
+_FURNITURE_ROLES = _names(
+    "alert alertdialog banner complementary contentinfo dialog navigation search"
+)
 _FURNITURE_WORDS = _names(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing sidebar signup social sponsor "
-    "sponsored subscribe widget"
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies footer masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo related replies reply share sharing sidebar signup social "
+    "sponsor sponsored subscribe widget"
 )
 
 _MARKUP = re.compile(
@@ -73,7 +75,7 @@ class Element:
 
 @dataclass(slots=True)
 class Token:
-    """A tag of ``element`` or, if ``text`` is set, text in it. ``block`` numbers the text blocks."""
+    """A tag of ``element`` or, if ``text`` is set, text in it. ``block`` numbers the blocks."""
 
     element: Element
     block: int
@@ -128,9 +130,10 @@ class _Page:
         self.elements.append(element)
         self._block += is_block
         self.tokens.append(Token(element, self._block))
+        closes_itself = attributes == "/" or attributes.endswith(("'/", '"/', " /"))
         if name == "br":
             self.add_text(" ")
-        elif name not in _VOID and not attributes.endswith(("'/", '"/', " /")) and attributes != "/":
+        elif name not in _VOID and not closes_itself:
             self._top = element
             self._open[name] += 1
 

@@ -59,7 +59,8 @@ def nearest_neighbours(
     """
     rows, asked = stage(_candidates(vectors, k), "vectors"), stage(_usable(queries), "queries")
     norm = F.aggregate("vector", F.lit(0.0), lambda so_far, x: F.hypot(so_far, x))
-    count, dimensions, max_norm = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
+    extent = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(norm))
+    count, dimensions, max_norm = extent.first()
     if not count:
         return _exhaustive(rows, asked, k, search.tile_size)
 
@@ -161,14 +162,16 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
+    rows = vectors.select(
+        F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector")
+    )
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     valid = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     return valid.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
 def _candidates(vectors: DataFrame, k: int) -> DataFrame:
-    """The usable rows that can be anyone's neighbour: of equal vectors, ties admit the first few."""
+    """The usable rows that can be a neighbour: of equal vectors, ties admit the first few."""
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     return _usable(vectors).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
 

@@ -59,8 +59,8 @@ def pack_documents(
     """Pack whole documents, each followed by ``end_id``; all their tokens bear loss.
 
     An example that fits a sequence stays whole. A longer one is cut into the longest pieces that
-    fit, and no token is lost. Returns one row per piece: ``doc_id``, ``start`` and ``length`` in its
-    example, ``loss_tokens``, ``example_tokens``, ``ids`` (little-endian unsigned 32-bit),
+    fit, and no token is lost. Returns one row per piece: ``doc_id``, ``start`` and ``length`` in
+    its example, ``loss_tokens``, ``example_tokens``, ``ids`` (little-endian unsigned 32-bit),
     ``loss_mask`` (a byte per token), ``sequence_id`` and ``offset`` in that sequence.
 
     A hash deals the pieces into pools of about ``pool_pieces``, which are packed on their own.
@@ -130,7 +130,7 @@ def assemble_sequences(pieces: DataFrame, length: int, pad_id: int = 0) -> DataF
 
 
 def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pack items, the columns of ``demands``: each one's bin, and its offset in the first dimension.
+    """Pack items, the columns of ``demands``: each one's bin and offset in the first dimension.
 
     Dimensions are scaled by their capacity and weighted by how much of them is asked for in all,
     so the scarcest one decides. Ties go to the earlier item.
@@ -174,7 +174,9 @@ def _pack(
     return map_groups(pooled, ["pool"], partial(_place, limits=limits, pools=pools), part + _PLACED)
 
 
-def _pieces(batch: pa.RecordBatch, definition: str, limits: Limits, end_id: int) -> Iterator[Columns]:
+def _pieces(
+    batch: pa.RecordBatch, definition: str, limits: Limits, end_id: int
+) -> Iterator[Columns]:
     for rows in slices(batch["size"].to_numpy(), 2 * SLICE_BYTES):
         examples = batch[rows]
         turns = examples["turns"].flatten()

@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def held_out(folds: int, fold: int = 2) -> Column:
-    """Whether a document lies in the one of ``folds`` stable folds that models do not learn from."""
+    """Whether a document lies in the one of ``folds`` stable folds that is not learnt from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
@@ -72,7 +72,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_report(pieces: DataFrame) -> DataFrame:
-    """Packed documents with a checksum of each piece's ids, and without their all-true loss mask."""
+    """Packed documents with a checksum of each piece's ids, without the all-true loss mask."""
     return pieces.select(
         "doc_id",
         "start",
@@ -131,7 +131,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that contain a benchmark item, once per item, with the extent of the overlap."""
+    """The documents that contain a benchmark item, once per item, with the size of the overlap."""
     items = split_items(read_table(spark, data_dir, "benchmark"))
     return find_contamination(read_table(spark, data_dir, "documents"), items)
 

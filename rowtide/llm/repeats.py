@@ -257,7 +257,9 @@ def _settle_groups(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[C
 def _step_pairs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
     for batch in batches:
         pairs = zip(_read_sites(batch.columns[:-1]), _read_sites(batch["earliest"].flatten()))
-        yield from _write_sites(out for site, first in pairs for out in _extend(site, first, window))
+        yield from _write_sites(
+            out for site, first in pairs for out in _extend(site, first, window)
+        )
 
 
 def _extend(site: _Site, earliest: _Site, window: int) -> Iterator[_Site]:

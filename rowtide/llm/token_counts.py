@@ -74,7 +74,7 @@ def piece_counts(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
 
 
 def _least_broadcast_frequency(vocabulary: DataFrame, limit: int) -> int:
-    """The least power of two such that the pre-tokens this frequent take ``limit`` bytes at most."""
+    """The least power of two such that all pre-tokens that frequent fit in ``limit`` bytes."""
     bits = F.length(F.bin("frequency")).alias("bits")
     sizes = vocabulary.groupBy(bits).agg(F.sum(F.length("pre_token") + 8)).collect()
     for length, size in sorted(sizes, reverse=True):

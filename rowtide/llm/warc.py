@@ -76,7 +76,7 @@ def write_archives(
     revisit_bytes: int = 0,
     archive_bytes: int = 64 << 20,
 ) -> DataFrame:
-    """Write ``page_id``, ``url`` and ``html`` to a new ``folder``; list its files and their records.
+    """Write ``page_id``, ``url`` and ``html`` to a new ``folder``, and list its files.
 
     Among pages with equal payloads of at least ``revisit_bytes``, the one with the largest id is a
     ``response`` and the others ``revisit`` it. Each record has its id in the field ``Page-ID``.
@@ -93,8 +93,12 @@ def write_archives(
         text_of("url").alias("url"),
         text_of("html").cast("binary").alias("payload"),
     )
-    summary = F.struct(F.unhex(F.sha2("payload", 256)).alias("sum"), F.length("payload").alias("size"))
-    summaries = rows.select("page_id", summary.alias("s")).groupBy("page_id").agg(F.max("s").alias("s"))
+    summary = F.struct(
+        F.unhex(F.sha2("payload", 256)).alias("sum"), F.length("payload").alias("size")
+    )
+    summaries = rows.select("page_id", summary.alias("s")).groupBy("page_id").agg(
+        F.max("s").alias("s")
+    )
     summaries = stage(summaries.select("page_id", "s.*"), "payloads")
     count, size = summaries.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
 
@@ -113,7 +117,9 @@ def write_archives(
     target.make_folder()
     dictionary = _fit_dictionary(rows, count, date)
     write = partial(_write_file, folder=target.absolute, dictionary=dictionary, date=date)
-    written = map_partitions(marked.sortWithinPartitions("page_id"), write, "path string, records long")
+    written = map_partitions(
+        marked.sortWithinPartitions("page_id"), write, "path string, records long"
+    )
     return stage(written, "archives")
 
 

@@ -74,7 +74,9 @@ def read_records(stream: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
             elif magic == _FRAME:
                 record = Record(frames.start, len(frame))
                 try:
-                    record.headers, record.payload = _parse(_decode(decoder, frame, max_record_bytes))
+                    record.headers, record.payload = _parse(
+                        _decode(decoder, frame, max_record_bytes)
+                    )
                 except (WarcError, zstandard.ZstdError) as error:
                     record.error = str(error)
                 yield record
