@@ -1,9 +1,9 @@
 """Forecasts of daily quantity per category.
 
 All categories share one curve of trend, yearly season and weekday, fitted to the daily totals.
-A category's forecast is that curve times a factor of its own. The factor is a weighted median,
-which minimises the absolute error and is not thrown by bulk orders. It is 0 for a category that
-sells nothing on most days.
+A category's forecast is that curve times a factor of its own. The factor is a mean over all days
+of the history, recent ones weighing more, in which a day of bulk orders counts as merely a good
+one. The model is the same however much or little history there is.
 """
 
 from __future__ import annotations
@@ -18,15 +18,20 @@ from rowtide.functions.measures import total
 from rowtide.workspace import materialize
 
 _YEAR_DAYS = 365.25
-# A category's factor comes from this many days at the end of the history.
-_RECENT_DAYS = 182
+# A day counts no higher than this quantile of the days on which its category sold anything.
+_GOOD_DAY = 0.7
+# The ridge penalty on trend and season, in days of evidence. A short history cannot overcome it.
+_PENALTY = 10.0
 
 
-def forecast_by_category(lines: DataFrame, first: date, last: date, horizon: int) -> DataFrame:
+def forecast_by_category(
+    lines: DataFrame, first: date, last: date, horizon: int, half_life_days: float = 180
+) -> DataFrame:
     """Forecast the ``horizon`` days after ``last`` from the lines dated ``first`` to ``last``.
 
     Beside ``forecast_quantity`` stand the day's ``actual_quantity`` and, as a yardstick, the
-    ``baseline_quantity`` of the same weekday in the last week of the history.
+    ``baseline_quantity`` of the same weekday in the last week of the history. A day's weight in
+    its category's factor halves every ``half_life_days``.
     """
     history = (last - first).days + 1
     day, sold = F.col("day"), F.zeroifnull("sold")
@@ -44,15 +49,19 @@ def forecast_by_category(lines: DataFrame, first: date, last: date, horizon: int
         totals[row.day] = row.sold
     curve = _double_array(_shared_curve(totals, horizon))[day]
 
-    days = F.sequence(F.lit(max(0, history - _RECENT_DAYS)), F.lit(history + horizon - 1))
-    calendar = past.select("gd_cat").distinct().withColumn("day", F.explode(days))
+    days = F.sequence(F.lit(0), F.lit(history + horizon - 1))
+    good_day = F.zeroifnull(F.percentile(F.when(sold > 0, sold / curve), _GOOD_DAY))
+    categories = past.groupBy("gd_cat").agg(good_day.alias("good_day"))
+    calendar = categories.withColumn("day", F.explode(days))
     series = calendar.join(daily, ["gd_cat", "day"], "left")
     last_week = F.array(*[total(F.when(day == history - 7 + n, sold)) for n in range(7)])
+    weight = F.pow(F.lit(0.5), (history - 1 - day) / half_life_days)
+    counted = F.greatest(F.least(sold, F.col("good_day") * curve), F.lit(0))
     fitted = (
         series.where(day < history)
         .groupBy("gd_cat")
         .agg(
-            F.percentile(sold / curve, 0.5, F.ceil(curve * 1000)).alias("factor"),
+            (_exact_sum(weight * counted) / _exact_sum(weight * curve)).alias("factor"),
             last_week.alias("last_week"),
         )
     )
@@ -64,7 +73,7 @@ def forecast_by_category(lines: DataFrame, first: date, last: date, horizon: int
             F.date_add(F.lit(first), day).alias("sale_date"),
             sold.alias("actual_quantity"),
             F.col("last_week")[(day - history) % 7].alias("baseline_quantity"),
-            F.greatest(F.col("factor") * curve, F.lit(0.0)).alias("forecast_quantity"),
+            (F.col("factor") * curve).alias("forecast_quantity"),
         )
     )
 
@@ -72,17 +81,21 @@ def forecast_by_category(lines: DataFrame, first: date, last: date, horizon: int
 def _shared_curve(totals: np.ndarray, horizon: int) -> np.ndarray:
     """A positive curve, 1 at its peak, over the days of ``totals`` and ``horizon`` more."""
     days = np.arange(len(totals) + horizon)
-    features = [days % 7 == weekday for weekday in range(7)]
+    years = (days - len(totals) / 2) / _YEAR_DAYS
+    slow = [years, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)]
+    design = np.column_stack([*slow, *(days % 7 == weekday for weekday in range(7))])
     trading = np.flatnonzero(totals > 0)
-    # Trend and season cannot be told apart in less than a year.
-    if len(trading) > _YEAR_DAYS:
-        years = days / _YEAR_DAYS
-        features += [years, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)]
-    design = np.column_stack(features).astype(float)
-    coefficients = np.linalg.lstsq(design[trading], np.log(totals[trading]))[0]
+    ridge = np.sqrt(_PENALTY) * np.eye(len(slow), design.shape[1])
+    observed = np.append(np.log(totals[trading]), np.zeros(len(slow)))
+    coefficients = np.linalg.lstsq(np.vstack([design[trading], ridge]), observed)[0]
     fitted = design @ coefficients
     return np.exp(fitted - fitted.max())
 
 
+def _exact_sum(values: Column) -> Column:
+    """A sum that does not depend on the order of adding, so that repeated runs agree."""
+    return F.sum(values.cast("decimal(38, 14)")).cast("double")
+
+
 def _double_array(values: np.ndarray) -> Column:
     return F.expr(f"array({', '.join(f'{value!r}D' for value in values.tolist())})")
