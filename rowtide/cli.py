@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.analytics.categories import predict_categories
+from rowtide.analytics.estimates import changed_keys_between
 from rowtide.functions.times import epoch_ms
 from rowtide.jobs import maintenance
-from rowtide.jobs.capture import land_differences, land_snapshot
+from rowtide.jobs.adoption import LogAdoption
+from rowtide.jobs.capture import land_differences, land_rollback, land_snapshot
 from rowtide.jobs.sync import BatchSync, sync_once
 from rowtide.operators.capture import in_replica_types
 from rowtide.operators.compaction import compact_log
@@ -30,11 +34,11 @@ from rowtide.sources.topic import RECORD_SCHEMA, read_broker, read_records
 from rowtide.spec import TableSpec
 from rowtide.streaming.evolution import EvolvingReplication
 from rowtide.streaming.landing import EVERY_MINUTE, RECORDS_PER_FILE, TopicLanding
-from rowtide.streaming.replicate import StrictReplication, replicate
+from rowtide.streaming.replicate import replicate
 from rowtide.streaming.runner import CONTINUOUS, Pace
+from rowtide.streaming.strict import StrictReplication
 from rowtide.tables.bookmarks import Bookmarks
-from rowtide.tables.commits import Commits
-from rowtide.tables.replica import Replica, spec_as_stored
+from rowtide.tables.replica import Replica
 from rowtide.workspace import KEEP_FOLDER, materialize
 
 Command = Callable[[SparkSession, TableSpec, Namespace], None]
@@ -51,7 +55,10 @@ _LOCATIONS = {
     "bookmarks": "the folder of the bookmark table",
     "checkpoint": "the folder of the stream's checkpoint",
     "corrections": "a new folder for the changes that the repair makes",
-    "into": "a new folder for the rewritten log",
+    "into": "the folder to write to",
+    "lines": "a Parquet folder of sale lines",
+    "model": "the folder in which the plan predict_product_category saved its model",
+    "sketches": "the folder in which the plan approx_rolling_changed_keys saved its sketches",
     "data": "a dataset folder",
 }
 
@@ -105,24 +112,32 @@ def _parser() -> ArgumentParser:
 
     options = add("compact", _compact, "table")
     options.add_argument("--forget-deletes-before", type=_moment, metavar="MOMENT")
+    options.add_argument("--buckets", type=int, help="a multiple of the table's own")
 
     options = add("rewrite-log", _rewrite_log, "log", "into")
     options.add_argument("--fold-before", type=_moment, metavar="MOMENT")
 
-    options = add("unused-folders", _unused_folders, "table")
-    options.add_argument("--keep-since", type=_moment, required=True, metavar="MOMENT")
-
-    _with_result(add("versions", _versions, "table"))
+    add("adopt", _adopt, "log", "into")
+    add("rollback", _rollback, "log").add_argument("--to-batch", type=int, required=True)
+    add("publish", _publish, "table")
+    _with_result(add("commits", _commits, "table"))
     past = _with_result(add("show", _show, "table")).add_mutually_exclusive_group()
-    past.add_argument("--version", type=int, help="read this version")
+    past.add_argument("--version", type=int, help="read the commit of this batch")
+    past.add_argument("--commit", dest="version", help="read the commit with this hash")
     past.add_argument("--at", type=_moment, help="read the version served at this moment")
 
     options = _with_result(add("as-of", _as_of, "log"))
     options.add_argument("--before", type=_moment, required=True, metavar="MOMENT")
 
+    _with_result(add("categorize", _categorize, "lines", "model"))
+    options = add("changed-keys", _changed_keys, "sketches")
+    options.add_argument("--first", type=date.fromisoformat, required=True, metavar="DAY")
+    options.add_argument("--last", type=date.fromisoformat, required=True, metavar="DAY")
+
     options = _with_result(add("plan", _plan, "data"))
     options.add_argument("plan", choices=all_plans(), metavar="NAME", help="one of: %(choices)s")
-    options.add_argument("--keep", help="leave the tables and models that it stores in this folder")
+    options.add_argument("--save", help="a new folder for the table or model that the plan makes")
+    options.add_argument("--keep", help="leave its scratch tables in this folder")
     return parser
 
 
@@ -169,7 +184,7 @@ def _sync(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     """Apply the late changes that the bookmark has skipped."""
-    replica = _existing_replica(spark, spec, args.table, args.database)
+    replica = _existing_replica(spark, args.table, args.database)
     job = BatchSync(replica, Bookmarks(spark, args.bookmarks))
     job.backfill(flatten(read_log(spark, args.log, spec), spec))
 
@@ -188,12 +203,12 @@ def _rebuild(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
 def _reconcile(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     """List the keys on which a replica disagrees with a dump."""
     source = in_replica_types(_source_rows(spark, args.source), spec)
-    _deliver(differences(source, _existing_replica(spark, spec, args.table).rows(), spec), args)
+    _deliver(differences(source, _existing_replica(spark, args.table).rows(), spec), args)
 
 
 def _repair(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     """Rewrite the keys on which a replica disagrees with a dump."""
-    replica = _existing_replica(spark, spec, args.table, args.database)
+    replica = _existing_replica(spark, args.table, args.database)
     source = _source_rows(spark, args.source)
     if _is_database(args.source):
         # A repair reads its source several times, and a live table would change in between.
@@ -202,10 +217,10 @@ def _repair(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
-    """Rewrite a replica as one folder, optionally without its old delete markers."""
+    """Fold a replica's changes into a new base, optionally without its old delete markers."""
     horizon = args.forget_deletes_before
-    replica = _existing_replica(spark, spec, args.table, args.database)
-    replica.compact(epoch_ms(horizon) if horizon else None)
+    replica = _existing_replica(spark, args.table, args.database)
+    replica.compact(epoch_ms(horizon) if horizon else None, buckets=args.buckets)
 
 
 def _rewrite_log(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
@@ -216,22 +231,29 @@ def _rewrite_log(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     write_hourly_log(log, args.into)
 
 
-def _unused_folders(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
-    """Print a replica's folders that no version since a moment needs. Deletes nothing."""
-    table = _existing_replica(spark, spec, args.table).table
-    for folder in table.unused_folders(table.commits.version_at(args.keep_since)):
-        print(folder)
+def _adopt(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
+    """Number the new files of a log without positions, and merge them by the strict rules."""
+    LogAdoption(spark, spec, args.log, args.into).run()
+
+
+def _rollback(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
+    """Land the events that take a table back to its version after a batch of the log."""
+    land_rollback(read_log(spark, args.log, spec), spec, args.to_batch, args.log)
+
 
+def _publish(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
+    """Publish a stored replica's views again, reading no log and copying no row."""
+    print(maintenance.publish(spark, args.table, args.database))
 
-def _versions(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
-    """List a replica's versions, newest first."""
-    versions = _existing_replica(spark, spec, args.table).table.commits.overview()
-    _deliver(versions.orderBy(F.desc("version")), args)
+
+def _commits(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
+    """List a replica's commits, newest first."""
+    _deliver(_existing_replica(spark, args.table).commits().orderBy(F.desc("batch_id")), args)
 
 
 def _show(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     """Read a replica as it is, or as it was at a version or a moment."""
-    replica = _existing_replica(spark, spec, args.table)
+    replica = _existing_replica(spark, args.table)
     rows = replica.rows_at(args.at) if args.at else replica.rows(args.version)
     _deliver(rows.select(*replica.spec.columns, "last_updated"), args)
 
@@ -243,12 +265,26 @@ def _as_of(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     _deliver(rows.select(*spec.columns).orderBy(*spec.key), args)
 
 
+def _categorize(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
+    """Predict a category for each product name of some sale lines, from a saved model."""
+    names = spark.read.parquet(args.lines).select("gd_name").dropna().distinct()
+    _deliver(predict_categories(names, spark.read.parquet(args.model)), args)
+
+
+def _changed_keys(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
+    """Estimate how many keys changed in a range of days, from saved daily sketches."""
+    print(changed_keys_between(spark.read.parquet(args.sketches), args.first, args.last))
+
+
 def _plan(spark: SparkSession, spec: TableSpec, args: Namespace) -> None:
     """Run a ready-made job or report over a dataset of the sale table."""
     if spec != SALES:
         raise SystemExit("plans work on the sale table only; leave out --spec")
     spark.conf.set(KEEP_FOLDER, args.keep or "")
-    _deliver(all_plans()[args.plan](spark, args.data), args)
+    plan, options = all_plans()[args.plan], {"output": args.save} if args.save else {}
+    if args.save and "output" not in inspect.signature(plan).parameters:
+        raise SystemExit(f"{args.plan} makes nothing to save; use --output for its rows")
+    _deliver(plan(spark, args.data, **options), args)
 
 
 def _paced(options: ArgumentParser, default: Pace) -> ArgumentParser:
@@ -298,13 +334,12 @@ def _source_rows(spark: SparkSession, source: str) -> DataFrame:
     return DatabaseTable(spark, **described).read(ranges)
 
 
-def _existing_replica(
-    spark: SparkSession, spec: TableSpec, path: str, database: str | None = None
-) -> Replica:
+def _existing_replica(spark: SparkSession, path: str, database: str | None = None) -> Replica:
     """Open a replica, without creating one where a path was mistyped."""
-    if not Commits(spark, path).exist():
-        raise SystemExit(f"there is no replica at {path}")
-    return Replica(spark, spec_as_stored(spark, spec, path), path, database=database)
+    try:
+        return Replica.open(spark, path, database=database)
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _moment(text: str) -> datetime:

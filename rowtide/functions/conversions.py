@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringType
@@ -47,6 +48,7 @@ INSTANT_AS_DATE = ColumnType(
     to_replica="date_from_unix_date(try_cast(floor({0} / 86400000) AS INT))",
 )
 
+_HOPS = ("log", "replica")
 _NAMED_TYPES = {
     "padded_text": PADDED_TEXT,
     "wide_integer": WIDE_INTEGER,
@@ -55,6 +57,16 @@ _NAMED_TYPES = {
 }
 
 
-def column_type(name: str) -> ColumnType:
-    """One of the converted types above by its lower-case name, or else any Spark SQL type."""
-    return _NAMED_TYPES.get(name) or unconverted(DataType.fromDDL(name))
+def column_type(given: str | Mapping[str, str]) -> ColumnType:
+    """A converted type above by its lower-case name, any Spark SQL type, or a type's attributes."""
+    if isinstance(given, str):
+        return _NAMED_TYPES.get(given) or unconverted(DataType.fromDDL(given))
+    return ColumnType(**{**given, **{hop: DataType.fromDDL(given[hop]) for hop in _HOPS}})
+
+
+def describe_type(kind: ColumnType) -> str | dict[str, str]:
+    """The inverse of ``column_type``."""
+    if kind == unconverted(kind.log):
+        return kind.log.simpleString()
+    attributes = {**vars(kind), **{hop: getattr(kind, hop).simpleString() for hop in _HOPS}}
+    return next((name for name, named in _NAMED_TYPES.items() if named == kind), attributes)

@@ -1,4 +1,4 @@
-"""Aggregates with the conventions that all reports share."""
+"""Aggregates and row numbers with the conventions that all jobs and reports share."""
 
 from __future__ import annotations
 
@@ -19,3 +19,12 @@ def high_water(value: Column | str) -> Column:
 def line_totals(quantity: str = "quantity") -> list[Column]:
     """``lines`` and ``total_quantity`` of a group of sale lines."""
     return [F.count("*").alias("lines"), total(quantity).alias("total_quantity")]
+
+
+def unique_number() -> Column:
+    """A different number from 0 up for each row, with gaps, and without a shuffle.
+
+    The partition takes the low 22 bits, so that many partitions do not use up the range.
+    """
+    in_partition = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    return F.shiftleft(in_partition, 22) + F.spark_partition_id()

@@ -54,6 +54,11 @@ def name_suffix(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:12]
 
 
+def name_suffix_of(text: Column | str) -> Column:
+    """``name_suffix`` of a column."""
+    return F.substring(F.sha2(text, 256), 1, 12)
+
+
 def quote_name(name: str) -> str:
     """A column, table or database name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

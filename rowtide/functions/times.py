@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
@@ -13,6 +14,25 @@ DAY_MS = 24 * HOUR_MS
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
+class Period(NamedTuple):
+    """The stretch of time that one folder of a table holds, and the name of such folders."""
+
+    folder: str
+    ms: int
+
+    def start(self, ms: Column) -> Column:
+        """The partition column for epoch milliseconds."""
+        return floor_to(ms, self.ms).alias(self.folder)
+
+    def starts_in(self, rows: DataFrame, column: str) -> list[int | None]:
+        """The periods that a column's times fall into: one value per folder that they touch."""
+        return [row[0] for row in rows.select(self.start(F.col(column))).distinct().collect()]
+
+
+HOURS = Period("hour_start_ms", HOUR_MS)
+DAYS = Period("day_start_ms", DAY_MS)
+
+
 def millis(span: timedelta) -> int:
     """A duration in whole milliseconds."""
     return span // timedelta(milliseconds=1)

@@ -1,4 +1,7 @@
-"""Jobs that write change events: from dumps of a source table, or to undo earlier events."""
+"""Jobs that write change events: from dumps of a source table, or to undo earlier events.
+
+Each run lands as one new batch of the log.
+"""
 
 from __future__ import annotations
 
@@ -16,10 +19,10 @@ from rowtide.operators.capture import (
     snapshot_events,
 )
 from rowtide.operators.envelopes import flatten
-from rowtide.operators.latest import LAST_POSITION, current_rows
+from rowtide.operators.latest import current_rows
 from rowtide.operators.reconcile import compare_key_ranges, within_ranges
 from rowtide.operators.versions import net_changes
-from rowtide.sources.changelog import append_to_log
+from rowtide.sources.changelog import append_as_batch
 from rowtide.sources.files import Location
 from rowtide.spec import TableSpec
 from rowtide.workspace import materialize
@@ -37,7 +40,7 @@ def land_snapshot(source_rows: DataFrame, spec: TableSpec, ts_ms: int, log_path:
     if marker.exists():
         logger.info("%s: keeping the snapshot of %s", spec.name, marker.read_text())
         return False
-    append_to_log(snapshot_events(source_rows, spec, ts_ms), log_path)
+    append_as_batch(snapshot_events(source_rows, spec, ts_ms), log_path)
     marker.create_text(str(ts_ms))
     return True
 
@@ -46,7 +49,7 @@ def land_differences(
     old_rows: DataFrame, new_rows: DataFrame, spec: TableSpec, ts_ms: int, log_path: str
 ) -> None:
     """Append the changes between two dumps to a log, under the time of the newer dump."""
-    append_to_log(capture_changes(old_rows, new_rows, spec, ts_ms), log_path)
+    append_as_batch(capture_changes(old_rows, new_rows, spec, ts_ms), log_path)
 
 
 def land_range_snapshot(
@@ -66,7 +69,7 @@ def land_range_snapshot(
     reread = snapshot_events(within_ranges(source_rows, key, drifted, width), spec, ts_ms)
     replayed = within_ranges(current_rows(changes, [key]), key, drifted, width)
     vanished = delete_events(replayed.join(source_rows, key, "left_anti"), spec, ts_ms)
-    append_to_log(reread.union(vanished).withColumn("seq", F.lit(LAST_POSITION)), log_path)
+    append_as_batch(reread.union(vanished), log_path, after=_end_of(log))
 
 
 def land_rollback(log: DataFrame, spec: TableSpec, batch_id: int, log_path: str) -> None:
@@ -81,4 +84,8 @@ def land_rollback(log: DataFrame, spec: TableSpec, batch_id: int, log_path: str)
         F.col("new").cast(spec.image_schema).alias("before"),
         F.col("old").cast(spec.image_schema).alias("after"),
     )
-    append_to_log(events_between(backwards, spec, newest_ms + 1), log_path)
+    append_as_batch(events_between(backwards, spec, newest_ms + 1), log_path, after=_end_of(log))
+
+
+def _end_of(log: DataFrame) -> tuple[int, int]:
+    return tuple(log.agg(high_water("batch_id"), high_water("seq")).first())

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.capture import in_replica_types
 from rowtide.operators.envelopes import flatten, rejected_events
-from rowtide.operators.latest import latest_per_key
+from rowtide.operators.latest import changes_since, latest_per_key
 from rowtide.operators.ordered import Sequencer, rank
 from rowtide.operators.reconcile import corrections, wrong_keys
 from rowtide.sources.files import write_and_read
@@ -34,12 +35,13 @@ def repair(
     The corrections are stored under ``corrections_path`` for the record, applied in one commit
     and returned. Then the replica is compared with the dump again.
 
-    Give the time of the dump if replication has gone on since. Keys that changed later are then
-    left alone, and an older change that is delivered again cannot undo a correction.
+    A change that the replica has seen cannot undo a correction by being delivered again. Give the
+    time of the dump if replication has gone on since: keys that changed later are then left
+    alone, and no older change can undo a correction.
     """
     spec, changed_since = replica.spec, None
     if dumped_ms is not None:
-        later_rows = replica.table.written_since(dumped_ms + 1)
+        later_rows = changes_since(replica.stored(), dumped_ms)
         changed_since = materialize(later_rows.select(*spec.key).distinct(), "changed_keys")
 
     def compared(rows: DataFrame) -> DataFrame:
@@ -71,17 +73,32 @@ def rebuild_from_log_and_topic(
     replica.publish_serving_view()
 
 
+def publish(spark: SparkSession, table_path: str, database: str) -> str | None:
+    """Publish a stored replica's views from its location alone, and name its serving view.
+
+    No log is read and no row is copied. The views follow the jobs that go on writing under the
+    same ``database``; a session with a catalog of its own publishes again to see their commits.
+    """
+    return Replica.open(spark, table_path, database=database).publish_serving_view()
+
+
 def quarantine(log: DataFrame, spec: TableSpec, path: str) -> DataFrame:
     """Write the events that cannot be applied faithfully to a new folder, with their reason."""
     return write_and_read(rejected_events(log, spec).hint("rebalance"), path)
 
 
-def export_sorted(rows: DataFrame, key: str, path: str) -> DataFrame:
+def export_sorted(
+    rows: DataFrame, key: str, path: str, *, split_crowded_keys: bool = False
+) -> DataFrame:
     """Write rows to files that are sorted by an integer key and cover separate ranges of it.
 
     The files lie in folders ``slice=<n>`` whose numbers rise with the key. Each row gets its
-    ``<key>_rank`` in the whole export. Sorting and ranking share one shuffle. A key with too many
-    rows for one task gets a folder of its own, whose files hold no other key.
+    ``<key>_rank`` in the whole export. Sorting and ranking share one shuffle.
+
+    All rows of a key lie in one file, and so pass through one task. With ``split_crowded_keys`` a
+    key that has too many for that gets several files, which hold no other key.
     """
-    ranked = Sequencer.fit(rows, [], [key]).annotate_slices(rows, **{f"{key}_rank": rank()})
+    sequencer = Sequencer.fit(rows, [], [key])
+    sequencer = sequencer if split_crowded_keys else replace(sequencer, crowded=())
+    ranked = sequencer.annotate_slices(rows, **{f"{key}_rank": rank()})
     return write_and_read(ranked.sortWithinPartitions("slice", key), path, ["slice"]).drop("slice")

@@ -90,16 +90,14 @@ class BatchSync:
 
         Changes that were applied before have no effect, and the bookmark stays where it is.
         """
-        bookmark, table = self._bookmark(), self.replica.table
-        version = table.head().version
+        bookmark, version = self._bookmark(), self.replica.version
         self.replica.merge(changes.where(F.col("ts_ms") <= bookmark))
-        return SyncRun(bookmark, bookmark, version, table.head().version)
+        return SyncRun(bookmark, bookmark, version, self.replica.version)
 
     def written_by(self, run: SyncRun) -> DataFrame:
         """The changes that a run wrote to the replica, one per key, deletes included."""
-        # A run that wrote made its last version itself; any before that are compactions.
         wrote = run.version_after > run.version_before
-        return self.replica.table.written_in(run.version_after if wrote else 0)
+        return self.replica.tables.batch(run.version_after if wrote else 0)
 
     def _bookmark(self) -> int:
         return self.bookmarks.get(self.replica.spec.name)
@@ -113,7 +111,7 @@ class BatchSync:
 
     def _run_until(self, changes: DataFrame, bookmark: int, until_ms: int | None) -> SyncRun:
         replica, spec = self.replica, self.replica.spec
-        version = replica.table.head().version
+        version = replica.version
         if until_ms is None:
             logger.info("%s: nothing above bookmark %d", spec.name, bookmark)
             return SyncRun(bookmark, bookmark, version, version)
@@ -121,13 +119,13 @@ class BatchSync:
         taken = self._pending(changes, bookmark).where(F.col("ts_ms") <= until_ms)
         # Rows lie above the bookmark after a failed run, a repair or a rebuild. Without such rows
         # everything above it is newer than what is stored, and the replica need not be searched.
-        if self.lookback or not replica.table.written_since(bookmark + 1).isEmpty():
+        if self.lookback or not changes_since(replica.stored(), bookmark).isEmpty():
             replica.merge(taken)
         else:
             replica.apply(latest_per_key(taken, spec.key, replica.order))
         if until_ms > bookmark:
             self.bookmarks.advance(spec.name, until_ms)
-        run = SyncRun(bookmark, max(bookmark, until_ms), version, replica.table.head().version)
+        run = SyncRun(bookmark, max(bookmark, until_ms), version, replica.version)
         logger.info("%s: %s", spec.name, run)
         return run
 

@@ -52,8 +52,10 @@ def changes_since(changes: DataFrame, bookmark_ms: int) -> DataFrame:
 
 
 def landed_by(events: DataFrame, batch_id: int | None) -> DataFrame:
-    """The events that had landed by the end of a batch, or all of them for None."""
-    return events if batch_id is None else events.where(F.col("batch_id") <= batch_id)
+    """The events landed by the end of a batch, or all for None. Those of no batch came first."""
+    if batch_id is None:
+        return events
+    return events.where(F.isnull("batch_id") | (F.col("batch_id") <= batch_id))
 
 
 def state_before(changes: DataFrame, key: Sequence[str], cutoff_ms: int) -> DataFrame:

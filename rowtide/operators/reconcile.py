@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.text import digest, quote_name, quote_text
 from rowtide.functions.times import floor_to
 from rowtide.operators.joins import lookup_join
-from rowtide.operators.latest import LOG_ORDER, current_rows
+from rowtide.operators.latest import LOG_ORDER, current_rows, latest_per_key
+from rowtide.sources.topic import TOPIC_ORDER
 from rowtide.spec import TableSpec
 from rowtide.workspace import materialize
 
@@ -19,45 +22,37 @@ def differences(source: DataFrame, replica: DataFrame, spec: TableSpec) -> DataF
     ``status`` is ``missing``, ``extra``, ``duplicated`` or ``changed``. ``changed_columns`` lists
     the columns in which any of the key's ``replica_copies`` differs from the source.
 
-    A full outer join could not split a key that the replica holds very many times. So each copy
-    is compared in a left join, and missing keys show up when the verdicts are totalled.
+    Wrong keys are found by their digests, and only those in both tables are compared column by
+    column. If they are few, no payload is shuffled at all.
     """
-    key = list(spec.key)
-    payload = {name: quote_name(name) for name in spec.payload}
-    expected = source.select(*key, F.struct(*payload).alias("_expected"))
-    verdicts = lookup_join(replica, expected, key, "left").selectExpr(
-        *map(quote_name, key),
-        "true AS _is_copy",
-        *[f"NOT ({column} <=> _expected.{column}) AS {column}" for column in payload.values()],
+    key, copies, op = list(spec.key), F.col("copies"), F.col("op")
+    wrong = materialize(wrong_keys(source, replica, spec), "wrong_keys")
+    in_both = wrong.where(op == "u").select(*key)
+    expected = source.join(in_both, key, "left_semi").select(
+        *key, F.struct(*spec.payload).alias("_source")
     )
-    source_keys = source.select(*key, F.lit(False).alias("_is_copy"))
-    names = [f"if(any({column}), {quote_text(name)}, NULL)" for name, column in payload.items()]
-    per_key = (
-        verdicts.unionByName(source_keys, allowMissingColumns=True)
+    names = [
+        f"if(every({quote_name(name)} <=> _source.{quote_name(name)}), NULL, {quote_text(name)})"
+        for name in spec.payload
+    ]
+    compared = (
+        lookup_join(lookup_join(replica, in_both, key, "left_semi"), expected, key)
         .groupBy(*key)
-        .agg(
-            F.count_if("_is_copy").alias("replica_copies"),
-            F.bool_or(~F.col("_is_copy")).alias("in_source"),
-            F.expr(f"concat_ws(',', {', '.join(names)})").alias("differing"),
-        )
+        .agg(F.expr(f"concat_ws(',', {', '.join(names)})").alias("changed_columns"))
     )
-    copies, in_source = F.col("replica_copies"), F.col("in_source")
     status = (
-        F.when(copies == 0, "missing")
-        .when(~in_source, "extra")
+        F.when(op == "c", "missing")
+        .when(op == "d", "extra")
         .when(copies > 1, "duplicated")
-        .when(F.col("differing") != "", "changed")
+        .otherwise("changed")
+    )
+    return wrong.join(compared, key, "left").select(
+        *key, status.alias("status"), copies.alias("replica_copies"), "changed_columns"
     )
-    return per_key.select(
-        *key,
-        status.alias("status"),
-        copies,
-        F.when(in_source & (copies > 0), F.col("differing")).alias("changed_columns"),
-    ).where(F.isnotnull("status"))
 
 
 def wrong_keys(source: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFrame:
-    """The keys that ``differences`` reports, each with the ``op`` that would put it right.
+    """The keys that differ, with their ``copies`` in the replica and the ``op`` that mends them.
 
     Only keys and digests are shuffled, and a key's copies are counted before that.
     """
@@ -72,17 +67,50 @@ def wrong_keys(source: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFr
             F.bool_or(in_source).alias("in_source"),
             (F.min("_digest") == F.max("_digest")).alias("alike"),
         )
-        .select(*spec.key, op.alias("op"))
+        .select(*spec.key, op.alias("op"), copies)
         .where(F.isnotnull("op"))
     )
 
 
+def drift_causes(
+    source: DataFrame, replica: DataFrame, logged: DataFrame, sent: DataFrame, spec: TableSpec
+) -> DataFrame:
+    """Follow each wrong key back through the flat changes ``logged`` and ``sent`` to the topic.
+
+    Its ``cause`` is ``not_applied`` if the log leads to the source's row, so that a replay mends
+    it; ``not_landed`` if only the topic does; and ``not_in_feed`` if it needs a new snapshot.
+    ``log_ts_ms`` and ``topic_ts_ms`` are the times of the key's last change on either side.
+    """
+    key = list(spec.key)
+    wrong = materialize(wrong_keys(source, replica, spec).select(*key), "wrong_keys")
+
+    def ending(changes: DataFrame, side: str, order: Sequence[str]) -> DataFrame:
+        suspects = lookup_join(_digested(changes, spec, "op", *order), wrong, key, "left_semi")
+        row = F.when(F.col("op") != "d", F.col("_digest")).alias(side)
+        return latest_per_key(suspects, key, order).select(
+            *key, row, F.col("ts_ms").alias(f"{side}_ts_ms")
+        )
+
+    truth = F.col("_digest")
+    cause = (
+        F.when(truth.eqNullSafe(F.col("log")), "not_applied")
+        .when(F.isnotnull("topic_ts_ms") & truth.eqNullSafe(F.col("topic")), "not_landed")
+        .otherwise("not_in_feed")
+    )
+    return (
+        wrong.join(_digested(source, spec).join(wrong, key, "left_semi"), key, "left")
+        .join(ending(logged, "log", LOG_ORDER), key, "left")
+        .join(ending(sent, "topic", TOPIC_ORDER), key, "left")
+        .select(*key, cause.alias("cause"), "log_ts_ms", "topic_ts_ms")
+    )
+
+
 def corrections(source: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFrame:
     """The change set that makes the replica equal to the source: a row and ``op`` per wrong key.
 
     If few keys are wrong, their rows are picked from the source without shuffling it.
     """
-    wrong = materialize(wrong_keys(source, replica, spec), "wrong_keys")
+    wrong = materialize(wrong_keys(source, replica, spec).drop("copies"), "wrong_keys")
     upserts = source.join(wrong, list(spec.key)).select(*spec.columns, "op")
     return upserts.unionByName(wrong.where(F.col("op") == "d"), allowMissingColumns=True)
 

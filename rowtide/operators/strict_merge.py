@@ -22,40 +22,26 @@ def strict_changes(log: DataFrame, spec: TableSpec) -> DataFrame:
     return flatten_with_fallback(log.where(F.col("op").isin("c", "u", "d")), spec)
 
 
-def strict_outcome(
-    changes: DataFrame, key: Sequence[str], stored_keys: DataFrame | None = None
-) -> DataFrame:
-    """The change set that has the effect of one strict merge per ``batch_id``, in order.
+def strict_outcome(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row, or a delete, after one strict merge per ``batch_id`` into an empty table.
 
     In each batch only a key's latest change acts. The batches need not be merged one by one:
-    after its last delete a key is absent until its next insert, and from then on, or from the
-    start if it is stored and never deleted, its last update wins. The windows see at most one
-    row per key and batch.
+    after its last delete a key is absent until its next insert, and from then on its last update
+    wins. The windows see at most one row per key and batch.
     """
-    acting = latest_per_key(changes, [*key, "batch_id"])
-    if stored_keys is None:
-        acting = acting.withColumn("_stored", F.lit(False))
-    else:
-        marked = stored_keys.select(*key, F.lit(True).alias("_stored"))
-        acting = acting.join(marked, list(key), "left").fillna({"_stored": False})
-
     op, batch = F.col("op"), F.col("batch_id")
     of_key = Window.partitionBy(*key)
     last_delete = F.max(F.when(op == "d", batch)).over(of_key)
     after_deletes = F.isnull("_last_delete") | (batch > F.col("_last_delete"))
-    survives = F.col("_stored") & F.isnull("_last_delete")
-    insert = F.min(F.when((op == "c") & after_deletes & ~survives, batch)).over(of_key)
+    insert = F.min(F.when((op == "c") & after_deletes, batch)).over(of_key)
     last_update = F.max(F.when(op == "u", batch)).over(of_key)
-    # The batch whose row the key ends up with, null if it ends up without one or unchanged.
-    deciding = F.when(survives | insert.isNotNull(), F.greatest(insert, last_update))
-
-    decided = acting.withColumn("_last_delete", last_delete).withColumns(
-        {"_deciding": deciding, "_last_batch": F.max(batch).over(of_key)}
-    )
-    ends_absent = F.isnull("_deciding") & ~survives
-    chosen = F.when(ends_absent, F.col("_last_batch")).otherwise(F.col("_deciding"))
+    # The batch whose row the key ends up with, null if it ends up without one.
+    deciding = F.when(insert.isNotNull(), F.greatest(insert, last_update))
     return (
-        decided.where(batch == chosen)
-        .withColumn("op", F.when(ends_absent, "d").otherwise(op))
+        latest_per_key(changes, [*key, "batch_id"])
+        .withColumn("_last_delete", last_delete)
+        .withColumns({"_deciding": deciding, "_last_batch": F.max(batch).over(of_key)})
+        .where(batch == F.coalesce("_deciding", "_last_batch"))
+        .withColumn("op", F.when(F.isnull("_deciding"), "d").otherwise(op))
         .select(*changes.columns)
     )

@@ -21,18 +21,19 @@ def version_intervals(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each change with the interval in which it stood: ``[ts_ms, valid_to_ms)``.
 
     Of a key's changes in one millisecond only the last is kept, so repeats and states that
-    lasted no time vanish. ``closed_by`` is the operation that ended the interval. Both are null
-    for a key's last change. Deletes stay in the result, as the intervals without a row.
+    lasted no time vanish. ``closed_by`` and ``closing_seq`` are of the change that ended the
+    interval, and null for a key's last. Deletes stay in the result, as the intervals without a row.
     """
     sequencer = Sequencer.fit(changes, key, LOG_ORDER)
     if sequencer.crowded:
         # Copies of one change cannot be sliced, so very many of them are thinned out first.
         changes = latest_per_key(changes, [*key, "ts_ms"], ["seq"])
     # Among later changes, the least of these is the last one of the earliest millisecond.
-    successor = F.struct("ts_ms", F.bitwise_not("seq"), "op")
+    successor = F.struct("ts_ms", F.bitwise_not("seq").alias("not_seq"), "op")
     return (
         sequencer.annotate(changes, _next=min_after(successor))
         .withColumns({"valid_to_ms": F.col("_next.ts_ms"), "closed_by": F.col("_next.op")})
+        .withColumn("closing_seq", F.bitwise_not("_next.not_seq"))
         .where(~F.col("valid_to_ms").eqNullSafe(F.col("ts_ms")))
         .drop("_next")
     )

@@ -2,7 +2,8 @@
 
 Every public function of these modules takes ``(spark, data_dir)`` and returns a DataFrame; see
 ``rowtide.sources.dataset`` for the folder's tables. Dates, batches and other choices are keyword
-arguments. A plan never writes to the dataset: what it stores goes to a scratch folder.
+arguments. A plan never writes to the dataset: what it stores goes to a scratch folder, or to the
+new folder ``output`` where a plan takes one.
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL for the tests.
 """

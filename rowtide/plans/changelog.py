@@ -12,7 +12,7 @@ from rowtide.operators.envelopes import flatten, flatten_with_fallback, with_key
 from rowtide.sales import SALES
 from rowtide.sources.changelog import HOUR_FOLDER, read_hourly_log, write_hourly_log
 from rowtide.sources.dataset import Dataset
-from rowtide.workspace import materialize, scratch_folder
+from rowtide.workspace import saved, scratch_folder
 
 
 def flatten_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +44,15 @@ def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_change_log(
-    spark: SparkSession, data_dir: str, *, horizon_ms: int = 1_741_600_800_000
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    horizon_ms: int = 1_741_600_800_000,
+    output: str | None = None,
 ) -> DataFrame:
     """Write a log without the events superseded before a horizon, and list what it keeps."""
     log = Dataset(spark, data_dir).read("change_log")
-    compacted = materialize(compact_log(log, SALES, horizon_ms), "compacted_log")
+    compacted = saved(compact_log(log, SALES, horizon_ms), output, "compacted_log")
     kept = flatten(compacted, SALES, convert=False)
     return kept.select("seq", "batch_id", "id", "op", "ts_ms", "quantity", "folded")
 

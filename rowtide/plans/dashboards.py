@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 from rowtide.analytics import baskets, categories, maps, totals, trends
 from rowtide.analytics.estimates import distinct_invoices_and_buyers
 from rowtide.analytics.forecast import forecast_by_category
-from rowtide.operators.latest import current_rows
+from rowtide.jobs.mart import Mart
+from rowtide.operators.latest import current_rows, landed_by
+from rowtide.operators.spellings import respell, standard_spellings
 from rowtide.operators.versions import winners_side_by_side
-from rowtide.sales import SALES
+from rowtide.sales import NAME_COLUMNS, SALES
 from rowtide.sources.dataset import Dataset
-from rowtide.workspace import materialize
+from rowtide.sources.files import write_and_read
+from rowtide.workspace import materialize, saved, scratch_folder
+
+_DIMENSIONS = {
+    "product": ["gd_barcode", "gd_name", "gd_cat", "gd_brand"],
+    "shop": ["provider", "city", "province", "province_code", "latitude", "longitude"],
+}
 
 
 def current_quantity_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +44,28 @@ def sales_restatement(
     return totals.restated_months(winners)
 
 
+def star_schema_load_job(
+    spark: SparkSession, data_dir: str, *, first_load_sees: int = 144, output: str | None = None
+) -> DataFrame:
+    """Feed a sales mart in two loads, and show its facts with their product and shop."""
+    changes, path = Dataset(spark, data_dir).changes(), output or scratch_folder(spark, "mart")
+    loads = landed_by(changes, first_load_sees), changes.where(F.col("batch_id") > first_load_sees)
+    for load_no, load in enumerate(loads, start=1):
+        mart = Mart(spark, SALES, path, ["invoice_id", "m_date", "quantity"], _DIMENSIONS)
+        mart.load(load, load_no)
+    return mart.joined()
+
+
+def conform_spellings_job(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Write the sales with one spelling per name, and the mapping to it, and show the sales."""
+    lines, folder = _lines(spark, data_dir), output or scratch_folder(spark, "spellings")
+    mapping = standard_spellings(lines, NAME_COLUMNS)
+    mapping = write_and_read(mapping, f"{folder}/spellings", ["column_name"])
+    return write_and_read(respell(lines, mapping, NAME_COLUMNS), f"{folder}/sales")
+
+
 def sales_rollup_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the sales by city, with province subtotals and a grand total."""
     return totals.rollup_by_place(_lines(spark, data_dir))
@@ -98,7 +128,9 @@ def approx_distinct_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_invoices_and_buyers(_lines(spark, data_dir))
 
 
-def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_product_category(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Learn categories from product names, save the model and predict one for every name.
 
     Names whose length is a multiple of five are ``held_out`` of training, to show the accuracy.
@@ -106,7 +138,7 @@ def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     names = categories.known_categories(_lines(spark, data_dir))
     names = materialize(names.withColumn("held_out", F.length("gd_name") % 5 == 0), "product_names")
     model = categories.train_category_model(names.where(~F.col("held_out")))
-    return categories.predict_categories(names, materialize(model, "category_model"))
+    return categories.predict_categories(names, saved(model, output, "category_model"))
 
 
 def forecast_daily_quantity(

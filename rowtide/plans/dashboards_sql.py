@@ -1,6 +1,7 @@
 """The exact results of ``rowtide.plans.dashboards`` in DuckDB's SQL."""
 
 from rowtide.plans.common_sql import LOG, live, total
+from rowtide.sales import NAME_COLUMNS, SALES
 
 _TOTALS = f"count(*) AS lines, {total('quantity')} AS total_quantity"
 _MEASURES = f"{_TOTALS}, count(DISTINCT invoice_id) AS invoices"
@@ -144,3 +145,18 @@ FROM replica_rows
 WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT (latitude = 0 AND longitude = 0)
 GROUP BY 1, 2
 """
+
+
+def _standard(name: str) -> str:
+    plain = f"lower(nfc_normalize(trim({name}, ' ')))"
+    return f"first({name}) OVER (PARTITION BY {plain} ORDER BY {name}_rows DESC, {name})"
+
+
+CONFORM_SPELLINGS_JOB = f"""
+SELECT {", ".join(f"{_standard(n)} AS {n}" if n in NAME_COLUMNS else n for n in SALES.columns)},
+       last_updated,
+       {" + ".join(f"CAST({n} IS DISTINCT FROM {_standard(n)} AS INT)" for n in NAME_COLUMNS)}
+           AS respelled
+FROM (SELECT *, {", ".join(f"count(*) OVER (PARTITION BY {n}) AS {n}_rows" for n in NAME_COLUMNS)}
+      FROM replica_rows)
+"""

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from datetime import datetime
-from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StructType
 
 from rowtide.functions.measures import line_totals
+from rowtide.jobs.maintenance import publish
 from rowtide.jobs.sync import BatchSync
 from rowtide.operators.envelopes import flatten
 from rowtide.operators.latest import landed_by
@@ -25,20 +24,18 @@ from rowtide.sources.dataset import Dataset
 from rowtide.streaming.replicate import merge_stream
 from rowtide.streaming.runner import DRAIN
 from rowtide.tables.bookmarks import Bookmarks
-from rowtide.tables.commits import Commit, Commits
+from rowtide.tables.partitioned import ByBatch
 from rowtide.tables.replica import Replica
+from rowtide.tables.replica_tables import Commit
 from rowtide.workspace import materialize, scratch_folder, unique_name
 
-# The lines and the quantity that a dashboard shows.
-Totals = tuple[int, int]
-
 
 class PlannedFailure(RuntimeError):
     """The failure that a drill brings about on purpose."""
 
 
-class _CommitsThatFail(Commits):
-    def add(self, commit: Commit) -> None:
+class _ReplicaThatCannotCommit(Replica):
+    def commit(self, written: Commit) -> None:
         raise PlannedFailure("the files are written but not committed")
 
 
@@ -69,13 +66,13 @@ def batch_sync_crash_retry(
 
     early = landed_by(changes, first_run_sees)
     doomed = open_job()
-    doomed.replica.table.commits = _CommitsThatFail(spark, doomed.replica.table.path)
+    broken = _ReplicaThatCannotCommit(spark, SALES, doomed.replica.path)
     with suppress(PlannedFailure):
-        doomed.run(early)
+        BatchSync(broken, doomed.bookmarks).run(early)
     open_job().run(early)
 
     doomed = open_job()
-    stuck = _BookmarksThatCannotMove(spark, doomed.bookmarks.table.path)
+    stuck = _BookmarksThatCannotMove(spark, doomed.bookmarks.path)
     with suppress(PlannedFailure):
         BatchSync(doomed.replica, stuck).run(changes)
     retry = open_job()
@@ -113,58 +110,88 @@ def stream_restart_resume(
     return run(3).rows().select(*SALES.columns, "written_in_run")
 
 
-def concurrent_read_consistency(
-    spark: SparkSession, data_dir: str, *, merges: int = 3
+def republish_view_job(
+    spark: SparkSession, data_dir: str, *, first_run_sees: int = 144, output: str | None = None
 ) -> DataFrame:
-    """Query the serving view without pause while the log is merged, and check every answer.
+    """Let a writer end with an uncommitted batch, then serve the view from a new session.
 
-    The log is merged up to ``merges`` evenly spaced commits. Each gives one row with the totals
-    that the view serves afterwards, those that the log says it should, and ``torn_reads``: the
-    reads during its merge that saw neither the old nor the new version's totals.
+    The writer merges the committed part of the log in two runs and only writes the rest. The new
+    session is told nothing but the replica's folder.
     """
     data = Dataset(spark, data_dir)
-    changes = data.changes()
-    path = f"{scratch_folder(spark, 'read_drill')}/replica"
-    replica = Replica(spark, SALES, path, database=unique_name("read_drill"))
-    view = replica.publish_serving_view()
-
-    def read_dashboard() -> Totals:
-        return tuple(spark.table(view).agg(*line_totals("QUANTITY")).first())
-
-    commits = materialize(_spaced_commits(changes, data.read("commit_log"), merges), "commits")
-    findings, pending, old_totals = [], changes, (0, 0)
-    for commit in commits.orderBy("step").take(merges):
-        new_totals = (commit.expected_lines, commit.expected_quantity)
-        merge = partial(replica.merge, landed_by(pending, commit.batch_id))
-        answers = _repeat_during(inheritable_thread_target(spark)(merge), read_dashboard)
-        torn_reads = sum(answer not in (old_totals, new_totals) for answer in answers)
-        findings.append([*read_dashboard(), torn_reads])
-        pending, old_totals = changes.where(F.col("batch_id") > commit.batch_id), new_totals
-
-    found = F.lit(findings).cast("array<array<bigint>>")[F.col("step") - 1]
-    return commits.select(
-        "batch_id",
-        "commit_hash",
-        found[0].alias("lines"),
-        found[1].alias("total_quantity"),
-        "expected_lines",
-        "expected_quantity",
-        found[2].alias("torn_reads"),
-    ).withColumn(
-        "consistent",
-        F.expr("torn_reads = 0 AND lines = expected_lines AND total_quantity = expected_quantity"),
+    path, changes = output or f"{scratch_folder(spark, 'republish')}/replica", data.changes()
+    last_commit = data.read("commit_log").agg(F.max("batch_id")).first()[0]
+    is_committed = F.coalesce(F.col("batch_id") <= F.lit(last_commit), F.lit(False))
+    is_early = F.col("batch_id") <= first_run_sees
+
+    writer = Replica(spark, SALES, path)
+    writer.merge(changes.where(is_committed & is_early))
+    writer.merge(changes.where(is_committed & ~is_early))
+    with writer.newer_changes(changes.where(~is_committed)) as change_set:
+        writer.write(change_set)
+
+    later = spark.newSession()
+    return later.table(publish(later, path, unique_name("republish")))
+
+
+def concurrent_read_consistency(
+    spark: SparkSession, data_dir: str, *, merges: int | None = 6
+) -> DataFrame:
+    """Refresh a dashboard from the serving view without pause while the log is merged.
+
+    The committed log is merged in ``merges`` even steps, or commit by commit for None. Every
+    refresh is stored. Each step then gives one row with the totals served after it, those that the
+    log says it should serve, and ``torn_reads``: the refreshes during its merge that saw neither
+    the old nor the new version's totals.
+    """
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "read_drill")
+    changes, commit_log = data.changes(), data.read("commit_log")
+    replica = Replica(spark, SALES, f"{folder}/replica", database=unique_name("read_drill"))
+    view, refreshes = replica.publish_serving_view(), ByBatch(
+        spark, f"{folder}/dashboard", "refresh"
     )
 
+    def refresh(step: int, settled: bool) -> None:
+        totals = spark.table(view).agg(*line_totals("QUANTITY"))
+        refreshes.append(totals.withColumns({"step": F.lit(step), "settled": F.lit(settled)}))
 
-def _repeat_during(write: Callable[[], None], read: Callable[[], Totals]) -> list[Totals]:
-    """The answers that ``read`` gives, one after another, while ``write`` runs beside it."""
-    answers = []
+    steps = merges or max(1, commit_log.count())
+    commits, pending = materialize(_spaced_commits(changes, commit_log, steps), "commits"), changes
     with ThreadPoolExecutor(max_workers=1) as writer:
-        writing = writer.submit(write)
-        while not writing.done():
-            answers.append(read())
-        writing.result()
-    return answers
+        for step, batch_id in commits.select("step", "batch_id").orderBy("step").take(steps):
+            merge = inheritable_thread_target(spark)(replica.merge)
+            merging = writer.submit(merge, landed_by(pending, batch_id))
+            while not merging.done():
+                refresh(step, settled=False)
+            merging.result()
+            refresh(step, settled=True)
+            pending = changes.where(F.col("batch_id") > batch_id)
+
+    schema = StructType.fromDDL("lines long, total_quantity long, step int, settled boolean")
+    return _judged(refreshes.read(schema, refreshes.complete()), commits)
+
+
+def _judged(refreshes: DataFrame, commits: DataFrame) -> DataFrame:
+    served, new = F.array("lines", "total_quantity"), F.array("expected_lines", "expected_quantity")
+    before = commits.select((F.col("step") + 1).alias("step"), new.alias("old"))
+    old = F.coalesce("old", F.array(F.lit(0), F.lit(0)))
+    torn = refreshes.join(commits, "step").join(before, "step", "left").groupBy("step")
+    torn = torn.agg(F.count_if((served != new) & (served != old)).alias("torn_reads"))
+    return (
+        refreshes.where("settled")
+        .join(commits, "step")
+        .join(torn, "step")
+        .select(
+            "batch_id",
+            "commit_hash",
+            "lines",
+            "total_quantity",
+            "expected_lines",
+            "expected_quantity",
+            "torn_reads",
+            ((F.col("torn_reads") == 0) & (served == new)).alias("consistent"),
+        )
+    )
 
 
 def _spaced_commits(changes: DataFrame, commit_log: DataFrame, count: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from rowtide.plans.batch_sql import batch_runs
 from rowtide.plans.common_sql import LOG, ROW, live
 from rowtide.plans.history_sql import COMMIT_SIZE_TIMELINE
+from rowtide.plans.replica_sql import SERVED_COLUMNS
 
 BATCH_SYNC_CRASH_RETRY = f"""
 WITH {batch_runs(144, None)}
@@ -14,10 +15,16 @@ WITH {LOG}
 SELECT {ROW}, CASE WHEN batch_id <= 144 THEN 1 ELSE 2 END AS written_in_run FROM {live()}
 """
 
+REPUBLISH_VIEW_JOB = f"""
+WITH {LOG}
+SELECT {SERVED_COLUMNS}
+FROM {live("changes WHERE batch_id <= (SELECT max(batch_id) FROM commit_log)")}
+"""
+
 CONCURRENT_READ_CONSISTENCY = f"""
 SELECT batch_id, commit_hash, live_rows AS lines, total_quantity, live_rows AS expected_lines,
        total_quantity AS expected_quantity, CAST(0 AS BIGINT) AS torn_reads, true AS consistent
-FROM (SELECT *, ntile(3) OVER (ORDER BY batch_id) AS third FROM commit_log)
+FROM (SELECT *, ntile(6) OVER (ORDER BY batch_id) AS step FROM commit_log)
 JOIN ({COMMIT_SIZE_TIMELINE}) USING (batch_id)
-QUALIFY batch_id = max(batch_id) OVER (PARTITION BY third)
+QUALIFY batch_id = max(batch_id) OVER (PARTITION BY step)
 """

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import cutoff_ms, epoch_ms
 from rowtide.jobs.capture import land_rollback
+from rowtide.jobs.sync import sync_once
 from rowtide.operators import versions
 from rowtide.operators.envelopes import flatten
 from rowtide.operators.latest import landed_by, state_before
 from rowtide.operators.lineage import key_families
 from rowtide.sales import SALES
-from rowtide.sources.changelog import read_log
+from rowtide.sources.catalog import qualified
+from rowtide.sources.changelog import append_to_log, read_log
 from rowtide.sources.dataset import Dataset
+from rowtide.streaming.replicate import replicate
+from rowtide.streaming.runner import DRAIN
 from rowtide.tables.history import ChangeHistory
 from rowtide.tables.replica import Replica
-from rowtide.workspace import materialize, scratch_folder
+from rowtide.workspace import saved, scratch_folder, unique_name
 
 
 def state_as_of_change_time(
@@ -37,7 +43,7 @@ def state_as_of_change_time(
 
 def batch_change_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each batch's latest change per key as the table's history, and show it."""
-    change_sets = _recorded_history(Dataset(spark, data_dir)).change_sets()
+    change_sets = _recorded_history(Dataset(spark, data_dir), count_events=True).change_sets()
     return change_sets.select("batch_id", *SALES.columns, "op", "ts_ms", "seq", "events")
 
 
@@ -63,16 +69,48 @@ def replica_at_timestamp(
 def replica_before_last_merge(
     spark: SparkSession, data_dir: str, *, first_merge_sees: int = 240
 ) -> DataFrame:
-    """Merge the log into a replica in two steps, then read it as of the time between them.
+    """Merge the log into a replica in two steps, then read the commit that the first one made.
 
-    This needs no history table: the replica that the jobs write keeps its own past versions.
+    This needs no log: the replica's own change table holds every version that was committed.
     """
     changes = Dataset(spark, data_dir).changes()
     replica = Replica(spark, SALES, f"{scratch_folder(spark, 'versions')}/replica")
     replica.merge(landed_by(changes, first_merge_sees))
-    between = datetime.now(timezone.utc)
+    first_commit = replica.version
     replica.merge(changes.where(F.col("batch_id") > first_merge_sees))
-    return replica.rows_at(between).select(*SALES.columns)
+    return replica.rows(first_commit).select(*SALES.columns)
+
+
+def sql_time_travel_job(
+    spark: SparkSession, data_dir: str, *, landed: Sequence[int | None] = (96, 192, None)
+) -> DataFrame:
+    """Run the streaming and the batch job while the log grows, then query their versions in SQL.
+
+    Each run sees the log up to the next batch of ``landed``, or all of it for None. Its version
+    is read from the job's ``customers_versions`` view twice: by commit name and by commit time.
+    """
+    pending, folder = Dataset(spark, data_dir).read("change_log"), scratch_folder(spark, "travel")
+    databases, versions_of_runs = {job: unique_name(job) for job in ("stream", "batch")}, {}
+    for run_no, batch_id in enumerate(landed, start=1):
+        append_to_log(landed_by(pending, batch_id), f"{folder}/log")
+        pending = pending.where(F.col("batch_id") > F.lit(batch_id))
+        for job, database in databases.items():
+            locations = f"{folder}/log", f"{folder}/{job}/replica", f"{folder}/{job}/progress"
+            if job == "stream":
+                replicate(spark, SALES, *locations, database=database, pace=DRAIN)
+            else:
+                sync_once(spark, SALES, *locations, database=database)
+            replica = Replica.open(spark, locations[1], database=database)
+            if replica.version == versions_of_runs.get((job, run_no - 1), 0):
+                replica.name_version()
+            versions_of_runs[job, run_no] = replica.version
+
+    reads = [
+        rows.select(F.lit(job).alias("job"), F.lit(run_no).alias("run_no"), "*")
+        for (job, run_no), version in versions_of_runs.items()
+        for rows in _read_in_sql(spark, databases[job], version)
+    ]
+    return reduce(DataFrame.union, reads)
 
 
 def two_clock_difference(
@@ -110,7 +148,9 @@ def rollback_to_commit(spark: SparkSession, data_dir: str, *, batch_id: int = 24
     return flatten(read_log(spark, log_path, SALES), SALES).select(*SALES.columns, "op", "ts_ms")
 
 
-def row_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_version_history(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Write every version of every sale line, with the interval in which it was valid."""
     intervals = versions.version_intervals(Dataset(spark, data_dir).changes(), SALES.key)
     history = intervals.where(F.col("op") != "d").select(
@@ -119,7 +159,7 @@ def row_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "valid_to_ms",
         F.isnull("valid_to_ms").alias("is_current"),
     )
-    return materialize(history, "row_versions")
+    return saved(history, output, "row_versions")
 
 
 def column_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +179,24 @@ def key_change_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_families(Dataset(spark, data_dir).read("change_log"), SALES)
 
 
-def _recorded_history(data: Dataset) -> ChangeHistory:
+def _recorded_history(data: Dataset, count_events: bool = False) -> ChangeHistory:
     history = ChangeHistory(data.spark, SALES, f"{scratch_folder(data.spark, 'history')}/changes")
-    history.record(data.changes())
+    history.record(data.changes(), count_events=count_events)
     return history
+
+
+def _read_in_sql(spark: SparkSession, database: str, version: int) -> Iterator[DataFrame]:
+    """A version of a job's replica as a SQL user gets it, first by name and then by time."""
+    commits = spark.table(qualified(database, f"{SALES.name}_commits"))
+    commit = commits.where(F.col("batch_id") == version)
+    name, ms = commit.select("commit_hash", F.unix_millis("committed_at")).first()
+    moment = f"timestamp_millis({ms})"
+    for read_by, condition in [
+        ("name", f"commit_hash = '{name}'"),
+        ("time", f"committed_at <= {moment} AND {moment} < superseded_at"),
+    ]:
+        yield spark.sql(
+            f"SELECT '{read_by}' AS read_by, id, ts_ms, invoice_id, province, quantity, "
+            f"commit_hash, committed_at FROM {qualified(database, f'{SALES.name}_versions')} "
+            f"WHERE {condition}"
+        )

@@ -15,7 +15,7 @@ from rowtide.operators.lag import table_lag
 from rowtide.sales import SALES, SOURCE_SCHEMA
 from rowtide.sources.dataset import Dataset
 from rowtide.tables.bookmarks import latest_bookmarks
-from rowtide.workspace import materialize
+from rowtide.workspace import saved
 
 
 def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,9 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, *, share: float = 0.01)
     return estimates.hot_values(Dataset(spark, data_dir).changes(), dimensions, share)
 
 
-def approx_rolling_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_changed_keys(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Store a sketch of each day's changed keys, and estimate them per day, week and so far."""
     sketches = estimates.daily_key_sketches(Dataset(spark, data_dir).changes(), SALES.key)
-    return estimates.rolling_changed_keys(materialize(sketches, "daily_key_sketches"))
+    return estimates.rolling_changed_keys(saved(sketches, output, "daily_key_sketches"))

@@ -4,23 +4,25 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import epoch_ms
+from rowtide.jobs.erasure import IMAGES, erase_departed
 from rowtide.jobs.maintenance import export_sorted, repair
 from rowtide.operators.capture import in_log_types, in_replica_types
 from rowtide.operators.compaction import one_row_per_key
 from rowtide.operators.envelopes import flatten
 from rowtide.operators.inspection import first_keys, sample_per_group
 from rowtide.operators.key_filter import build_key_filter, certainly_absent
-from rowtide.operators.reconcile import compare_key_ranges, differences
+from rowtide.operators.reconcile import compare_key_ranges, differences, drift_causes
 from rowtide.operators.versions import changes_as_of
-from rowtide.sales import SALES
+from rowtide.sales import SALES, SALES_TOPIC
 from rowtide.sources import catalog
 from rowtide.sources.dataset import PRIOR_DUMP_MS, SCHEMAS, Dataset
+from rowtide.sources.topic import topic_events
 from rowtide.tables.replica import Replica
-from rowtide.workspace import materialize, scratch_folder, unique_name
+from rowtide.workspace import saved, scratch_folder, unique_name
 
 
 def fact_sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,20 +41,27 @@ def bucketed_replica_write(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = Dataset(spark, data_dir).read("replica_rows")
     Replica(spark, SALES, path, database=database).load(rows)
     reopened = Replica(spark, SALES, path, database=database)
-    return reopened.table.read(with_bucket=True).select(*SALES.columns, "last_updated", "bucket")
+    # Spark ends the name of a bucketed file with the bucket's number.
+    bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int").alias("bucket")
+    base = spark.table(reopened.tables.base(reopened.tables.head())[0])
+    return base.select(*SALES.columns, "last_updated", bucket)
 
 
-def sorted_replica_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def sorted_replica_export(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Export the replica in ascending key order, and show the export with each row's rank."""
     rows = Dataset(spark, data_dir).read("replica_rows")
-    exported = export_sorted(rows, SALES.single_key, f"{scratch_folder(spark, 'export')}/rows")
-    return exported.select("id_rank", *rows.columns)
+    path = output or f"{scratch_folder(spark, 'export')}/rows"
+    return export_sorted(rows, SALES.single_key, path).select("id_rank", *rows.columns)
 
 
-def replica_duplicate_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+def replica_duplicate_cleanup(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Write the replica with only the most recently written row of each key."""
     rows = Dataset(spark, data_dir).read("replica_rows")
-    return materialize(one_row_per_key(rows, SALES), "cleaned_replica")
+    return saved(one_row_per_key(rows, SALES), output, "cleaned_replica")
 
 
 def expire_delete_markers(
@@ -66,7 +75,7 @@ def expire_delete_markers(
     replica.merge(Dataset(spark, data_dir).changes())
     replica.compact(forget_deletes_before_ms=epoch_ms(horizon))
     is_marker = (F.col("op") == "d").alias("is_marker")
-    return replica.table.read().select(*SALES.columns, "ts_ms", is_marker)
+    return replica.stored().select(*SALES.columns, "ts_ms", is_marker)
 
 
 def preview_source_and_replica(spark: SparkSession, data_dir: str, *, keys: int = 10) -> DataFrame:
@@ -113,10 +122,12 @@ def repair_replica(
     return replica.rows().select(*SALES.columns, "last_updated", action.alias("action"))
 
 
-def approx_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_missing_keys(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Find nearly all source keys that the replica lacks, from a stored filter of its keys."""
     data = Dataset(spark, data_dir)
-    key_filter = materialize(build_key_filter(data.read("replica_rows"), SALES.key), "key_filter")
+    key_filter = saved(build_key_filter(data.read("replica_rows"), SALES.key), output, "key_filter")
     source = data.read("source_now").select("id", "invoice_id", "province")
     return certainly_absent(source, SALES.key, key_filter)
 
@@ -135,3 +146,34 @@ def replica_row_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     writes = data.read("replica_rows").select("id", "last_updated")
     return changes_as_of(writes, "last_updated", data.changes(), SALES.key)
+
+
+def trace_replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each wrong key whether it needs a replay, a landing or a new snapshot."""
+    data = Dataset(spark, data_dir)
+    source = in_replica_types(data.read("source_now"), SALES)
+    sent = flatten(topic_events(data.read("topic_records"), SALES_TOPIC, SALES), SALES)
+    return drift_causes(source, data.read("replica_rows"), data.changes(), sent, SALES)
+
+
+def erase_departed_buyers_job(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Rewrite log and replica without the buyer codes that the source no longer holds.
+
+    Shows the codes that are left in each image and row, and how many were ``erased`` there.
+    """
+    data, codes = Dataset(spark, data_dir), ["ncode_masked", "mobile_masked"]
+    tables = map(data.read, ["source_now", "change_log", "replica_rows"])
+    log, rows = erase_departed(*tables, codes, output or scratch_folder(spark, "erasure"))
+
+    def held_in(image: str) -> Column:
+        erased = F.size(F.filter("erased_from", lambda place: place.startswith(image)))
+        values = [F.col(image)[name.upper()].alias(name) for name in ["id", *codes]]
+        row = F.struct(F.lit(image).alias("held_in"), "seq", *values, erased.alias("erased"))
+        return F.when(F.isnotnull(image), row)
+
+    images = log.select(F.inline(F.array_compact(F.array(*map(held_in, IMAGES)))))
+    return images.union(
+        rows.select(F.lit("replica"), F.lit(None), "id", *codes, F.size("erased_from"))
+    )

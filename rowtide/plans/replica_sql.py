@@ -1,13 +1,22 @@
 """The results of ``rowtide.plans.replica`` in DuckDB's SQL."""
 
-from rowtide.plans.common_sql import DUMPED_IMAGE, LOG, PAYLOAD, ROW, TYPED_DUMP, live, winners
+from rowtide.plans.common_sql import (
+    COLUMNS,
+    DUMPED_IMAGE,
+    LOG,
+    PAYLOAD,
+    ROW,
+    SENT,
+    TYPED_DUMP,
+    changes_of,
+    live,
+    winners,
+)
 
 _SERVED = {"latitude": "CAST(latitude AS DOUBLE)", "longitude": "CAST(longitude AS DOUBLE)"}
+SERVED_COLUMNS = ", ".join(f'{_SERVED.get(name, name)} AS "{name.upper()}"' for name in PAYLOAD)
 
-FACT_SALES_VIEW = f"""
-SELECT {", ".join(f'{_SERVED.get(name, name)} AS "{name.upper()}"' for name in PAYLOAD)}
-FROM replica_rows
-"""
+FACT_SALES_VIEW = f"SELECT {SERVED_COLUMNS} FROM replica_rows"
 
 SORTED_REPLICA_EXPORT = "SELECT rank() OVER (ORDER BY id) AS id_rank, * FROM replica_rows"
 
@@ -83,3 +92,40 @@ FROM (SELECT id, last_updated, max(event) FILTER (is_earlier) AS newest,
              count(*) FILTER (NOT is_earlier) AS later_events
       FROM paired GROUP BY id, last_updated)
 """
+
+_WHOLE = "{" + ", ".join(f"'{name}': {name}" for name in COLUMNS) + "}"
+_ENDING = f"SELECT id, ts_ms, CASE WHEN op <> 'd' THEN {_WHOLE} END AS held"
+
+TRACE_REPLICA_DRIFT = f"""
+SELECT id,
+       CASE WHEN logged.held IS NOT DISTINCT FROM truth THEN 'not_applied'
+            WHEN topic.id IS NOT NULL AND topic.held IS NOT DISTINCT FROM truth THEN 'not_landed'
+            ELSE 'not_in_feed' END AS cause,
+       logged.ts_ms AS log_ts_ms, topic.ts_ms AS topic_ts_ms
+FROM ({RECONCILE_SOURCE_REPLICA})
+LEFT JOIN (SELECT id, {_WHOLE} AS truth FROM (SELECT {TYPED_DUMP} FROM source_now)) USING (id)
+LEFT JOIN (WITH {LOG} {_ENDING} FROM {winners()}) logged USING (id)
+LEFT JOIN (WITH {SENT}, {changes_of("sent")} {_ENDING}
+           FROM {winners(order="ts_ms DESC, partition_no DESC, offset_no DESC")}) topic USING (id)
+"""
+
+ERASE_DEPARTED_BUYERS_JOB = """
+WITH places (held_in, seq, id, ncode, mobile) AS (
+    SELECT 'before', seq, before.ID, before.NCODE_MASKED, before.MOBILE_MASKED
+    FROM change_log WHERE before IS NOT NULL
+    UNION ALL
+    SELECT 'after', seq, after.ID, after.NCODE_MASKED, after.MOBILE_MASKED
+    FROM change_log WHERE after IS NOT NULL
+    UNION ALL
+    SELECT 'replica', NULL, id, ncode_masked, mobile_masked FROM replica_rows),
+rewritten AS (
+    SELECT *,
+           CASE WHEN trim(ncode, ' ') IN (
+               SELECT trim(ncode_masked, ' ') FROM source_now UNION SELECT '') THEN ncode END AS n,
+           CASE WHEN trim(mobile, ' ') IN (
+               SELECT trim(mobile_masked, ' ') FROM source_now UNION SELECT '') THEN mobile END AS m
+    FROM places)
+SELECT held_in, seq, id, n AS ncode_masked, m AS mobile_masked,
+       CAST(n IS DISTINCT FROM ncode AS INT) + CAST(m IS DISTINCT FROM mobile AS INT) AS erased
+FROM rewritten
+"""

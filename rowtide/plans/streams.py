@@ -1,11 +1,15 @@
-"""The streaming jobs, each run until it has worked off the dataset's files."""
+"""The streaming jobs, each run until it has worked off the dataset's files.
+
+That is a backlog of many days at once, so state is partitioned by day and not, as usual, by hour.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.conversions import BIGINT, TEXT
+from rowtide.functions.conversions import TEXT
+from rowtide.functions.times import DAYS
 from rowtide.operators.envelopes import with_key
 from rowtide.sales import SALES, SALES_TOPIC, SOURCE_SCHEMA, TOPIC_PREFIX
 from rowtide.sources.catalog import qualified
@@ -15,8 +19,9 @@ from rowtide.streaming.audit import LandingAudit
 from rowtide.streaming.dedup import CleanLog
 from rowtide.streaming.evolution import EvolvingReplication
 from rowtide.streaming.fanout import TableFanout
-from rowtide.streaming.replicate import StrictReplication, replicate
+from rowtide.streaming.replicate import replicate
 from rowtide.streaming.runner import DRAIN, Pace
+from rowtide.streaming.strict import StrictReplication
 from rowtide.streaming.totals import RunningTotals
 from rowtide.streaming.versions import VersionHistory
 from rowtide.workspace import scratch_folder, unique_name
@@ -48,8 +53,9 @@ def stream_topic_schema_evolution(
     path, checkpoint = _locations(spark, "evolution")
     job = EvolvingReplication(spark, SALES, SALES_TOPIC, path)
     job.start(Dataset(spark, data_dir).stream("topic_records", pace.max_files), checkpoint, pace)
-    shown = SALES.widened({"channel": TEXT, "discount_pct": BIGINT})
-    return job.replica.rows().to(shown.row_schema)
+    shown = SALES.widened({"channel": TEXT, "discount_pct": TEXT})
+    rows = job.replica.rows().to(shown.row_schema)
+    return rows.withColumn("discount_pct", F.col("discount_pct").try_cast("long"))
 
 
 def stream_multi_table_fanout(
@@ -74,7 +80,7 @@ def stream_province_totals(spark: SparkSession, data_dir: str, *, pace: Pace = D
 def stream_version_history(spark: SparkSession, data_dir: str, *, pace: Pace = DRAIN) -> DataFrame:
     """Keep the versions of each line's quantity and province current from the stream."""
     path, checkpoint = _locations(spark, "versions")
-    job = VersionHistory(spark, SALES.narrowed("quantity", "province"), path)
+    job = VersionHistory(spark, SALES.narrowed("quantity", "province"), path, DAYS)
     job.start(Dataset(spark, data_dir).stream("change_log", pace.max_files), checkpoint, pace)
     return job.read().select(
         "id", "valid_from_ms", "valid_to_ms", "closed_by", "seq", "quantity", "province"
@@ -84,7 +90,7 @@ def stream_version_history(spark: SparkSession, data_dir: str, *, pace: Pace = D
 def stream_dedup_events(spark: SparkSession, data_dir: str, *, pace: Pace = DRAIN) -> DataFrame:
     """Stream the log into a clean one that holds each change once, and list its changes."""
     path, checkpoint = _locations(spark, "dedup")
-    job = CleanLog(spark, SALES, path)
+    job = CleanLog(spark, SALES, path, DAYS)
     job.start(Dataset(spark, data_dir).stream("change_log", pace.max_files), checkpoint, pace)
     return with_key(job.read(), SALES).select(
         "id",
@@ -108,7 +114,7 @@ def stream_change_rate_windows(
 def stream_edit_sessions(spark: SparkSession, data_dir: str, *, pace: Pace = DRAIN) -> DataFrame:
     """Group each line's changes into bursts of editing, to spot the lines that churn."""
     path, checkpoint = _locations(spark, "sessions")
-    job = EditSessions(spark, SALES, path)
+    job = EditSessions(spark, SALES, path, period=DAYS)
     job.start(Dataset(spark, data_dir).stream("change_log", pace.max_files), checkpoint, pace)
     return job.read()
 
@@ -117,7 +123,7 @@ def stream_landing_audit(spark: SparkSession, data_dir: str, *, pace: Pace = DRA
     """Match the sale topic against the landed log, to show which records have landed."""
     data = Dataset(spark, data_dir)
     path, checkpoint = _locations(spark, "audit")
-    job = LandingAudit(spark, SALES, SALES_TOPIC, path)
+    job = LandingAudit(spark, SALES, SALES_TOPIC, path, DAYS)
     records, log = (data.stream(table, pace.max_files) for table in ("topic_records", "change_log"))
     job.start(records, log, checkpoint, pace)
     return job.read()

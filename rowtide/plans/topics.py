@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.times import DAYS
 from rowtide.operators.compaction import compact_records
 from rowtide.operators.envelopes import image_columns
 from rowtide.operators.inspection import field_usage, partition_balance
@@ -14,7 +15,7 @@ from rowtide.sources.dataset import Dataset
 from rowtide.sources.topic import ADDRESS, inspect_records, printable_key
 from rowtide.streaming.landing import TopicLanding
 from rowtide.streaming.runner import DRAIN, Pace
-from rowtide.workspace import materialize, scratch_folder
+from rowtide.workspace import saved, scratch_folder
 
 
 def scan_topic_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,19 +40,20 @@ def scan_topic_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_topic_job(spark: SparkSession, data_dir: str, *, pace: Pace = DRAIN) -> DataFrame:
-    """Land the sale table's topic as Parquet change events, and show what has landed."""
+    """Land the sale table's topic as Parquet change events by day, and show what has landed."""
     folder = scratch_folder(spark, "landing")
-    landing = TopicLanding(spark, SALES, SALES_TOPIC, f"{folder}/log", f"{folder}/state")
+    locations = f"{folder}/log", f"{folder}/state"
+    landing = TopicLanding(spark, SALES, SALES_TOPIC, *locations, period=DAYS)
     records = Dataset(spark, data_dir).stream("topic_records", pace.max_files)
     landing.start(records, f"{folder}/checkpoint", pace)
     images = image_columns(SALES, "before", "after")
     return landing.landed().selectExpr(*ADDRESS, "op", "ts_ms", *images)
 
 
-def compact_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_topic(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write each key's last record, dropping keys that end in a tombstone, and list them."""
     records = Dataset(spark, data_dir).read("topic_records")
-    return materialize(compact_records(records), "compacted_topics").select(
+    return saved(compact_records(records), output, "compacted_topics").select(
         *ADDRESS,
         "appended_at",
         printable_key(),

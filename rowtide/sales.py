@@ -16,6 +16,9 @@ SOURCE_TABLE = "C##DBZUSER.CUSTOMERS"
 TOPIC_PREFIX = "server1"
 SALES_TOPIC = "server1.C__DBZUSER.CUSTOMERS"
 
+# The columns that hold names, which tills spell in different ways.
+NAME_COLUMNS = ("provider", "gd_name", "city", "province", "month_name", "gd_cat", "gd_brand")
+
 # The source table's columns, in table order.
 SALES = TableSpec(
     name="customers",

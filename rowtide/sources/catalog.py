@@ -23,11 +23,13 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def register_parquet(
-    spark: SparkSession, table: str, path: str, schema: StructType, partitions: Sequence[str] = ()
+    spark: SparkSession, table: str, path: str, schema: StructType, layout: str = ""
 ) -> None:
-    """Name Parquet files as an external table, or add the columns that the table lacks."""
+    """Name Parquet files as an external table, or add the columns that the table lacks.
+
+    ``layout`` is the SQL clause that says how the files are partitioned or bucketed.
+    """
     if not spark.catalog.tableExists(table):
-        layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({_column_list(schema.fields)}) "
             f"USING parquet {layout} {_location(spark, path)}"
@@ -38,6 +40,13 @@ def register_parquet(
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_column_list(added)})")
 
 
+def add_partitions(spark: SparkSession, table: str, column: str, numbers: Sequence[int]) -> None:
+    """Make numbered partitions of a table visible, a thousand per statement."""
+    for start in range(0, len(numbers), 1000):
+        listed = " ".join(f"PARTITION ({column} = {n})" for n in numbers[start : start + 1000])
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {listed}")
+
+
 def publish_view(spark: SparkSession, view: str, query: str, *, replace: bool = True) -> None:
     """Create a view. One that exists is redefined if ``replace`` is set, and kept otherwise.
 

@@ -1,8 +1,9 @@
 """The landed change log: an append-only folder of Parquet files of change events.
 
 Logs landed by other tools often have no ``seq``. Their events are then numbered by their place
-in the file, on from the first offset that a name like ``<topic>+<partition>+<offset>.parquet``
-gives, so that changes made in the same millisecond still apply in the order they were sent.
+in the file, on from the position that a name like ``<topic>+<partition>+<offset>.parquet`` gives,
+so that changes made in the same millisecond still apply in the order they were sent. Events
+without a ``batch_id`` are read as batch 0; ``rowtide.jobs.adoption`` gives them real batches.
 """
 
 from __future__ import annotations
@@ -10,15 +11,21 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from rowtide.functions.times import HOUR_MS, floor_to
-from rowtide.sources.files import Location, stream_parquet
+from rowtide.functions.measures import high_water, unique_number
+from rowtide.functions.times import DAYS, HOURS
+from rowtide.sources.files import Location, read_folders, stream_parquet
 from rowtide.spec import TableSpec
 
-HOUR_FOLDER = "hour_start_ms"
+HOUR_FOLDER = HOURS.folder
+
+# A record's ``seq`` has its offset in the low bits and its partition above them. Events made from
+# dumps lie above all of those, since a dump includes the changes of its own millisecond.
+_OFFSET_BITS = 44
+_FIRST_DUMP_POSITION = 2**62
 
 
 def read_log(
@@ -30,16 +37,18 @@ def read_log(
 ) -> DataFrame:
     """Read a log with the declared schema. Fields that a file lacks read as null.
 
-    Given bounds, only the events with ``start_ms <= ts_ms < end_ms`` are read. Hourly folders
-    outside that range are not even listed.
+    Given bounds, only the events with ``start_ms <= ts_ms < end_ms`` are read. Folders of hours
+    or days outside that range are not even listed.
     """
     parts = _parts_within(Location(spark, path), start_ms, end_ms)
-    log = spark.read.schema(spec.log_schema).option("recursiveFileLookup", True).parquet(*parts)
+    log = read_folders(spark, spec.log_schema, parts)
+    if not parts:
+        return log
     if start_ms > -math.inf:
         log = log.where(F.col("ts_ms") >= start_ms)
     if end_ms < math.inf:
         log = log.where(F.col("ts_ms") < end_ms)
-    return _numbered(log)
+    return _numbered(log).withColumn("batch_id", F.zeroifnull("batch_id"))
 
 
 def read_log_as_written(spark: SparkSession, path: str) -> DataFrame:
@@ -61,6 +70,37 @@ def append_to_log(events: DataFrame, path: str) -> None:
     events.write.mode("append").parquet(path)
 
 
+def record_position(partition: Column, offset: Column) -> Column:
+    """The ``seq`` of a topic's record, which orders as its partition and offset do."""
+    return F.shiftleft(partition.cast("long"), _OFFSET_BITS).bitwiseOR(offset)
+
+
+def log_end(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The greatest ``batch_id`` and ``seq`` of a log, 0 where it has none. Reads just those two."""
+    if not Location(spark, path).last_match("[^_.]*"):
+        return 0, 0
+    log = spark.read.schema("batch_id long, seq long").parquet(path, recursiveFileLookup=True)
+    return tuple(log.agg(high_water("batch_id"), high_water("seq")).first())
+
+
+def claim_batch(spark: SparkSession, path: str, after: int) -> int:
+    """A batch number above ``after`` and above all that the log's writers have claimed."""
+    batch_id = max(after, int(Location(spark, f"{path}/_batches").last_match("[0-9]*") or 0)) + 1
+    Location(spark, f"{path}/_batches/{batch_id:019}").write_bytes(b"")
+    return batch_id
+
+
+def append_as_batch(events: DataFrame, path: str, after: tuple[int, int] = (0, 0)) -> None:
+    """Add envelopes to a log as its next batch, each under a ``seq`` of its own.
+
+    Both lie above those of the log, and above the batch and position ``after``.
+    """
+    last_batch, last_seq = map(max, log_end(events.sparkSession, path), after)
+    batch_id = F.lit(claim_batch(events.sparkSession, path, last_batch)).cast("long")
+    seq = max(last_seq + 1, _FIRST_DUMP_POSITION) + unique_number()
+    append_to_log(events.withColumns({"seq": seq, "batch_id": batch_id}), path)
+
+
 def write_hourly_log(log: DataFrame, path: str) -> None:
     """Write a log to a new place, in one folder per UTC hour of change time.
 
@@ -69,7 +109,7 @@ def write_hourly_log(log: DataFrame, path: str) -> None:
     folders in any layout.
     """
     (
-        log.withColumn(HOUR_FOLDER, floor_to(F.col("ts_ms"), HOUR_MS))
+        log.withColumn(HOUR_FOLDER, HOURS.start(F.col("ts_ms")))
         .hint("rebalance", HOUR_FOLDER)
         .write.partitionBy(HOUR_FOLDER)
         .parquet(path)
@@ -82,18 +122,27 @@ def read_hourly_log(spark: SparkSession, path: str, spec: TableSpec) -> DataFram
 
 
 def _parts_within(log: Location, start_ms: float, end_ms: float) -> list[str]:
-    """What to read of a log for a range of time: all but the hourly folders outside it."""
-    if (start_ms, end_ms) == (-math.inf, math.inf) or not log.last_match(f"{HOUR_FOLDER}=*"):
+    """What to read of a log for a range of time: all but the periods' folders outside it."""
+    if (start_ms, end_ms) == (-math.inf, math.inf) or not log.last_match("*=*"):
         return [log.path]
+    lengths = dict([HOURS, DAYS])
 
     def is_needed(part: str) -> bool:
-        hour = re.search(rf"/{HOUR_FOLDER}=(-?\d+)$", part)
-        return not hour or start_ms - HOUR_MS < int(hour[1]) < end_ms
+        name, _, start = part.rpartition("/")[2].partition("=")
+        if name not in lengths:
+            return name != "topic"
+        return (
+            bool(re.fullmatch(r"-?\d+", start)) and start_ms - lengths[name] < int(start) < end_ms
+        )
 
-    return [part for part in log.matches("[^_.]*") if is_needed(part)]
+    landed = log.matches("topic=*/[^_.]*/[^_.]*") + log.matches("topic=*/[^_.]*.parquet")
+    return [part for part in log.matches("[^_.]*") + landed if is_needed(part)]
 
 
 def _numbered(log: DataFrame) -> DataFrame:
-    first_offset = F.regexp_extract("_metadata.file_name", r"\+(\d+)\.", 1).try_cast("long")
-    place = F.zeroifnull(first_offset) + F.col("_metadata.row_index")
+    def in_name(group: int) -> Column:
+        number = F.regexp_extract("_metadata.file_name", r"\+(\d+)\+(\d+)\.", group)
+        return F.zeroifnull(number.try_cast("long"))
+
+    place = record_position(in_name(1), in_name(2) + F.col("_metadata.row_index"))
     return log.withColumn("seq", F.coalesce("seq", place))

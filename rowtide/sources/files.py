@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rowtide.session import adjusted
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop file system."""
@@ -88,6 +90,19 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).limit(0).select().to(schema)
 
 
+def read_folders(
+    spark: SparkSession, schema: StructType, folders: Sequence[str], root: str | None = None
+) -> DataFrame:
+    """Read the Parquet files under some folders. With a ``root``, the partitions below it too."""
+    if not folders:
+        return no_rows(spark, schema)
+    options = {"basePath": root} if root else {"recursiveFileLookup": True}
+    # Left alone, Spark would list each folder in a task of its own.
+    tasks = spark.sparkContext.defaultParallelism
+    with adjusted(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        return spark.read.schema(schema).options(**options).parquet(*folders)
+
+
 def write_and_read(rows: DataFrame, path: str, partitions: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to a folder that must not exist yet, and read them from there."""
     rows.write.partitionBy(*partitions).parquet(path)

@@ -8,12 +8,13 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from rowtide.functions.conversions import ColumnType, column_type
+from rowtide.functions.conversions import ColumnType, column_type, describe_type
 
 # Columns that changes and replicas carry beside a table's own.
 RESERVED_NAMES = frozenset(
     {"before", "after", "op", "ts_ms", "seq", "batch_id", "partition_no", "offset_no"}
-    | {"last_updated", "merged_batch", "bucket", "write_version", "write_attempt"}
+    | {"last_updated", "merged_batch", "merge", "recording", "other_fields"}
+    | {"commit_batch", "commit_hash", "committed_at", "superseded_at"}
 )
 
 
@@ -51,6 +52,11 @@ class TableSpec:
         columns = {name: column_type(kind) for name, kind in given["columns"].items()}
         return cls(**{**given, "key": tuple(given["key"]), "columns": columns})
 
+    def to_json(self) -> str:
+        """The inverse of ``from_json``."""
+        columns = {name: describe_type(kind) for name, kind in self.columns.items()}
+        return json.dumps({**vars(self), "columns": columns})
+
     @property
     def payload(self) -> list[str]:
         """The columns outside the key, in table order."""

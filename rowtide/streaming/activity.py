@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
-from rowtide.functions.times import millis
+from rowtide.functions.times import HOURS, Period, floor_to, millis
 from rowtide.operators.envelopes import flatten, is_valid
-from rowtide.operators.joins import lookup_join
+from rowtide.operators.latest import latest_per_key
 from rowtide.operators.sessions import join_spans, spans
 from rowtide.sources.changelog import stream_log
+from rowtide.sources.files import Location
 from rowtide.spec import TableSpec
-from rowtide.streaming.dedup import SeenEvents
+from rowtide.streaming.dedup import append_unseen, stored_like
 from rowtide.streaming.runner import CONTINUOUS, DRAIN, MicroBatch, Pace, run_stream
-from rowtide.tables.keyed import KeyedTable
+from rowtide.tables.partitioned import ByTime
 from rowtide.workspace import cached
 
 
@@ -25,7 +27,8 @@ class ChangeRates:
     """Counts deliveries per operation in sliding windows of change time.
 
     There is no watermark, so an event counts however late it is. The state stays small all the
-    same: one row per window and operation.
+    same: one row per window and operation. Changed counts are appended, and the greatest is
+    current.
     """
 
     def __init__(
@@ -39,8 +42,9 @@ class ChangeRates:
         self.spec = spec
         self.window = F.window(F.timestamp_millis("ts_ms"), length, slide)
         schema = StructType().add("window_start", TimestampType()).add("op", StringType())
-        schema = _with_bigints(schema, "events", "min_ts_ms", "max_ts_ms")
-        self.table = KeyedTable(spark, path, ["window_start", "op"], schema)
+        self.schema = _with_bigints(schema, "events", "min_ts_ms", "max_ts_ms")
+        self.spark, self.path = spark, path
+        Location(spark, path).make_folder()
 
     def start(self, log: DataFrame, checkpoint: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
         """Follow a stream of change events."""
@@ -60,14 +64,19 @@ class ChangeRates:
         )
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        counts = self.spark.read.schema(self.schema).parquet(self.path)
+        return latest_per_key(counts, ["window_start", "op"], ["events"])
 
     def _apply(self, batch: MicroBatch) -> None:
-        self.table.upsert(batch.rows)
+        batch.rows.select(*self.schema.names).write.mode("append").parquet(self.path)
 
 
 class EditSessions:
-    """Keeps each key's bursts of changes. A late event may extend one or join two."""
+    """Keeps each key's bursts of changes. A late event may extend one or join two.
+
+    What is stored, by time, are the distinct events and their span in each stretch of ``gap``. A
+    micro-batch counts again just the stretches that it touches, and reading joins the spans.
+    """
 
     def __init__(
         self,
@@ -75,46 +84,38 @@ class EditSessions:
         spec: TableSpec,
         path: str,
         gap: timedelta = timedelta(minutes=30),
+        period: Period = HOURS,
     ) -> None:
         self.spec = spec.narrowed()
         self.gap_ms = millis(gap)
-        sessions = _with_bigints(self.spec.row_schema, "start_ms", "end_ms", "events", "deletes")
-        self.table = KeyedTable(spark, f"{path}/sessions", [*spec.key, "start_ms"], sessions)
-        events = _with_bigints(self.spec.row_schema, "ts_ms", "seq")
-        self.counted = SeenEvents(spark, f"{path}/counted", events, events.names)
+        # A stretch is no longer than the gap, and never lies in two partitions.
+        self.stretch_ms = math.gcd(self.gap_ms, period.ms)
+        events = _with_bigints(
+            self.spec.row_schema.add("op", StringType()), "ts_ms", "seq", "stretch"
+        )
+        self.events = ByTime(spark, f"{path}/events", events, period)
+        counts = _with_bigints(self.spec.row_schema, "start_ms", "end_ms", "events", "deletes")
+        self.spans = ByTime(spark, f"{path}/spans", counts, period, clock="start_ms")
 
     def start(self, log: DataFrame, checkpoint: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
         """Follow a stream of change events."""
-        events = flatten(log, self.spec).select(*self.counted.schema.names, "op")
-        return run_stream(events, self._apply, checkpoint, pace)
+        events = flatten(log, self.spec).withColumn("stretch", self._stretch("ts_ms"))
+        return run_stream(events.select(*self.events.schema.names), self._apply, checkpoint, pace)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        counted = self.spans.read().withColumn("stretch", self._stretch("start_ms"))
+        current = latest_per_key(counted, [*self.spec.key, "stretch"], ["events"])
+        return join_spans(current, self.spec.key, self.gap_ms)
 
     def _apply(self, batch: MicroBatch) -> None:
-        # The sessions go first, with the receipt. A retry then only completes the counted events.
-        with cached(self.counted.unseen(batch.rows.distinct())) as events:
-            if not batch.was_applied_to(self.table):
-                self.table.upsert(self._revised(events), F.isnull("events"), batch.receipt)
-            self.counted.append(events)
-
-    def _revised(self, events: DataFrame) -> DataFrame:
-        """The sessions that new events touch, and a row without counts for each one absorbed."""
-        key, gap_ms = list(self.spec.key), self.gap_ms
-        arrived = spans(events, key, gap_ms)
-        if not self.table.has_data():
-            return join_spans(arrived, key, gap_ms)
-        reach = events.groupBy(*key).agg(
-            (F.min("ts_ms") - gap_ms).alias("from_ms"), (F.max("ts_ms") + gap_ms).alias("to_ms")
-        )
-        nearby = (
-            lookup_join(self.table.matching(events.select(*key)), reach, key)
-            .where((F.col("end_ms") >= F.col("from_ms")) & (F.col("start_ms") <= F.col("to_ms")))
-            .drop("from_ms", "to_ms")
-        )
-        sessions = join_spans(arrived.unionByName(nearby), key, gap_ms)
-        absorbed = nearby.select(*self.table.key).join(sessions, self.table.key, "left_anti")
-        return sessions.unionByName(absorbed, allowMissingColumns=True)
+        key = self.spec.key
+        with cached(batch.rows.distinct()) as events:
+            append_unseen(self.events, events, [*key, "ts_ms", "seq"])
+            touched = stored_like(self.events, events, [*key, "stretch"])
+            self.spans.append(spans(touched, key, self.stretch_ms))
+
+    def _stretch(self, column: str) -> Column:
+        return floor_to(F.col(column), self.stretch_ms)
 
 
 class IntakeLedger:
@@ -123,8 +124,8 @@ class IntakeLedger:
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str) -> None:
         self.spark = spark
         self.spec = spec
-        schema = _with_bigints(StructType(), "micro_batch", "batch_id", "files", "rows")
-        self.table = KeyedTable(spark, path, ["micro_batch"], schema)
+        self.path = path
+        Location(spark, path).make_folder()
 
     def start(self, log_path: str, checkpoint: str, pace: Pace = DRAIN) -> StreamingQuery:
         """Read the files of a change log, by default until none is left."""
@@ -133,7 +134,9 @@ class IntakeLedger:
         return run_stream(rows, self._apply, checkpoint, pace)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """One row per ``micro_batch`` and ``batch_id``. A retry only repeats its rows."""
+        schema = "micro_batch long, batch_id long, files long, rows long"
+        return self.spark.read.schema(schema).parquet(self.path).distinct()
 
     def per_landing_batch(self) -> DataFrame:
         """Each landing batch's files and rows read so far, and the micro-batch that read last."""
@@ -148,12 +151,11 @@ class IntakeLedger:
         )
 
     def _apply(self, batch: MicroBatch) -> None:
-        if batch.was_applied_to(self.table):
-            return
         intake = batch.rows.groupBy("batch_id").agg(
             F.count_distinct("file").alias("files"), F.count("*").alias("rows")
         )
-        self.table.append(intake.withColumn("micro_batch", F.lit(batch.number)), batch.receipt)
+        numbered = intake.withColumn("micro_batch", F.lit(batch.number).cast("long"))
+        numbered.write.mode("append").parquet(self.path)
 
 
 def _with_bigints(schema: StructType, *names: str) -> StructType:

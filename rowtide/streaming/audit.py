@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructType
 
+from rowtide.functions.times import HOURS, Period
 from rowtide.operators.envelopes import flatten
 from rowtide.operators.joins import lookup_join
+from rowtide.operators.latest import latest_per_key
 from rowtide.sources.topic import topic_events
 from rowtide.spec import TableSpec
-from rowtide.streaming.dedup import SeenEvents
+from rowtide.streaming.dedup import append_unseen, stored_like
 from rowtide.streaming.runner import CONTINUOUS, MicroBatch, Pace, run_stream
-from rowtide.tables.keyed import KeyedTable
+from rowtide.tables.partitioned import ByTime
 from rowtide.workspace import cached
 
 _RECORD = ["partition_no", "offset_no"]
@@ -23,18 +25,20 @@ class LandingAudit:
     """Keeps, per valid topic record, its ``landed_copies`` in the log and their ``first_batch``.
 
     A stream-to-stream outer join would need a watermark, would drop what comes later than that
-    and would hold back unmatched records until it passes. Here both sides are stored instead,
-    and a record is counted again whenever either side brings news of it.
+    and would hold back unmatched records until it passes. Here both sides are stored by change
+    time instead, and a record is counted again whenever either side brings news of it. Counts
+    only grow, so the greatest one stored is the current one and a retry does no harm.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, topic: str, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, spec: TableSpec, topic: str, path: str, period: Period = HOURS
+    ) -> None:
         self.spec = spec.narrowed()
         self.topic = topic
         self.match = [*spec.key, "op", "ts_ms"]
-        landed = self._schema("seq", "batch_id")
-        self.landed = SeenEvents(spark, f"{path}/landed", landed, [*self.match, "seq"])
+        self.landed = ByTime(spark, f"{path}/landed", self._schema("seq", "batch_id"), period)
         audit = self._schema(*_RECORD, "landed_copies", "first_batch")
-        self.table = KeyedTable(spark, f"{path}/audit", _RECORD, audit)
+        self.counts = ByTime(spark, f"{path}/audit", audit, period)
 
     def start(
         self, records: DataFrame, log: DataFrame, checkpoint: str, pace: Pace = CONTINUOUS
@@ -45,24 +49,23 @@ class LandingAudit:
         return run_stream(both, self._apply, checkpoint, pace)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*_RECORD, *self.match, "landed_copies", "first_batch")
+        current = latest_per_key(self.counts.read(), _RECORD, ["landed_copies"])
+        return current.select(*_RECORD, *self.match, "landed_copies", "first_batch")
 
     def _apply(self, batch: MicroBatch) -> None:
         with cached(batch.rows.distinct()) as events:
             logged = events.where(F.isnull("offset_no"))
-            self.landed.append(self.landed.unseen(logged))
+            append_unseen(self.landed, logged, [*self.match, "seq"])
 
-            due = events.where(F.isnotnull("offset_no")).select(*_RECORD, *self.match)
-            if self.table.has_data():
-                matched_late = self.table.matching(logged.select(*self.match))
-                due = due.unionByName(matched_late.select(*due.columns)).distinct()
+            sent = events.where(F.isnotnull("offset_no")).select(*_RECORD, *self.match)
+            matched_late = stored_like(self.counts, logged, self.match).select(*sent.columns)
             copies = (
-                self.landed.around(events)
+                stored_like(self.landed, events, self.match)
                 .groupBy(*self.match)
                 .agg(F.count("*").alias("landed_copies"), F.min("batch_id").alias("first_batch"))
             )
-            audited = lookup_join(due, copies, self.match, "left")
-            self.table.upsert(audited.fillna({"landed_copies": 0}))
+            audited = lookup_join(sent.union(matched_late).distinct(), copies, self.match, "left")
+            self.counts.append(audited.fillna({"landed_copies": 0}))
 
     def _schema(self, *bigints: str) -> StructType:
         schema = self.spec.row_schema.add("op", StringType())

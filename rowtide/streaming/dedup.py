@@ -3,60 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType
 
 from rowtide.functions.text import digest
+from rowtide.functions.times import HOURS, Period
 from rowtide.operators.delivery import CHANGE_IDENTITY
 from rowtide.operators.envelopes import is_valid
 from rowtide.operators.joins import lookup_join
-from rowtide.sources.files import Location
+from rowtide.operators.latest import latest_per_key
 from rowtide.spec import TableSpec
 from rowtide.streaming.runner import CONTINUOUS, MicroBatch, Pace, run_stream
+from rowtide.tables.partitioned import ByTime
+from rowtide.workspace import cached
 
 
-@dataclass(frozen=True)
-class SeenEvents:
-    """An append-only Parquet folder of events that is its own memory of what has been seen.
+def stored_like(table: ByTime, events: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The stored rows that agree with one of ``events`` in ``columns``, which fix their time.
 
-    Unlike a state store it needs no watermark, so a copy is recognised however late it comes.
-    Copies share their ``ts_ms``, so a check reads only the files of the times in question.
+    Only the events' own periods are read, and they are filtered before anything is shuffled.
     """
+    return lookup_join(
+        table.during(events), events.select(*columns).distinct(), columns, "left_semi"
+    )
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    identity: Sequence[str]
 
-    def __post_init__(self) -> None:
-        Location(self.spark, self.path).make_folder()
+def append_unseen(table: ByTime, events: DataFrame, identity: Sequence[str]) -> None:
+    """Append those of some distinct events whose ``identity`` the table lacks.
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def around(self, events: DataFrame) -> DataFrame:
-        """The stored events that have the change time of one of ``events``.
-
-        The range skips files. The join keeps one late event from pulling days of stored ones
-        into a shuffle.
-        """
-        low, high = events.agg(F.min("ts_ms"), F.max("ts_ms")).first()
-        in_range = self.read().where(F.col("ts_ms").between(F.lit(low), F.lit(high)))
-        return lookup_join(in_range, events.select("ts_ms").distinct(), ["ts_ms"], "left_semi")
-
-    def unseen(self, events: DataFrame) -> DataFrame:
-        """Those of ``events`` whose identity is not stored yet."""
-        if not Location(self.spark, self.path).last_match("*.parquet"):
-            return events
-        stored = self.around(events).select(*self.identity)
-        return lookup_join(events, stored, self.identity, "left_anti")
-
-    def append(self, events: DataFrame) -> None:
-        events.select(*self.schema.names).write.mode("append").parquet(self.path)
+    The table is its own memory. Unlike a state store it needs no watermark, so a copy is
+    recognised however late it comes.
+    """
+    seen = stored_like(table, events, identity).select(*identity)
+    table.append(lookup_join(events, seen, identity, "left_anti"))
 
 
 class CleanLog:
@@ -65,10 +47,11 @@ class CleanLog:
     Each change is stored with a ``digest``, so that recognising a copy reads no stored images.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, spec: TableSpec, path: str, period: Period = HOURS
+    ) -> None:
         self.spec = spec
-        schema = spec.log_schema.add("digest", BinaryType())
-        self.events = SeenEvents(spark, path, schema, ["digest"])
+        self.events = ByTime(spark, path, spec.log_schema.add("digest", BinaryType()), period)
 
     def start(self, log: DataFrame, checkpoint: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
         """Follow a stream of change events."""
@@ -78,9 +61,8 @@ class CleanLog:
         return self.events.read()
 
     def _apply(self, batch: MicroBatch) -> None:
-        first_deliveries = (
-            batch.rows.groupBy(*CHANGE_IDENTITY)
-            .agg(F.min("seq").alias("seq"), F.min_by("batch_id", "seq").alias("batch_id"))
-            .withColumn("digest", digest(F.struct(*CHANGE_IDENTITY)))
+        marked = batch.rows.withColumns(
+            {"digest": digest(F.struct(*CHANGE_IDENTITY)), "earliness": F.bitwise_not("seq")}
         )
-        self.events.append(self.events.unseen(first_deliveries))
+        with cached(latest_per_key(marked, ["digest"], ["earliness"])) as first_deliveries:
+            append_unseen(self.events, first_deliveries, ["digest"])

@@ -3,35 +3,36 @@
 from __future__ import annotations
 
 import logging
-import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, StructType
 
-from rowtide.functions.conversions import TEXT, WIDE_INTEGER, ColumnType, unconverted
-from rowtide.functions.text import quote_name
-from rowtide.operators.envelopes import flatten, image_value, valid_events
+from rowtide.functions.conversions import TEXT
+from rowtide.functions.text import name_suffix_of
+from rowtide.operators.envelopes import flatten, valid_events
 from rowtide.sources.topic import TOPIC_ORDER, decode, value_fields
 from rowtide.spec import RESERVED_NAMES, TableSpec
 from rowtide.streaming.runner import CONTINUOUS, MicroBatch, Pace, run_stream
-from rowtide.tables.replica import Replica, spec_as_stored
+from rowtide.tables.replica import Replica
 from rowtide.workspace import cached
 
 logger = logging.getLogger(__name__)
 
-# More new fields than this in one micro-batch mean a broken producer, not an altered table.
-_MAX_NEW_COLUMNS = 1000
-_COLUMN_NAME = re.compile(r"[A-Z][A-Z0-9_$#]*")
-_JSON_INTEGER = re.compile(r"BIGINT|DECIMAL\(\d+,0\)")
+_ENTRIES = ArrayType(StructType().add("key", "string").add("value", "string"))
 
 
 class EvolvingReplication:
     """Merges a topic's events into a replica and adds a column for each new field of the images.
 
-    A column is added when a value for it is first about to be stored, and takes its type from
-    the values in that micro-batch. Rows written before then read as null in it.
+    A column is added when a value for it is first about to be stored, and rows written before
+    then read as null in it. It holds the value's JSON text, to be cast on reading, so a field may
+    change its type at any time. ``CHANNEL`` becomes ``channel``; a name that is not plain upper
+    case, or that the replica needs itself, becomes ``field_<name>_<digest>``.
+
+    A faulty producer cannot widen the table without end: once it has ``max_columns``, further new
+    fields are kept as keys and values in ``other_fields``.
     """
 
     def __init__(
@@ -42,67 +43,58 @@ class EvolvingReplication:
         path: str,
         *,
         database: str | None = None,
+        max_columns: int = 1000,
     ) -> None:
+        self.declared = spec
         self.topic = topic
-        spec = spec_as_stored(spark, spec, path)
-        self.replica = Replica(spark, spec, path, database=database, order=TOPIC_ORDER)
+        self.max_columns = max_columns
+        Replica(spark, spec, path, order=TOPIC_ORDER, extra={"other_fields": _ENTRIES})
+        self.replica = Replica.open(spark, path, database=database)
         self.replica.publish_serving_view()
 
     def start(self, records: DataFrame, checkpoint: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
         """Follow a stream of topic records."""
         # Only the key is decoded here. Whole images are decoded for the winning records alone.
-        keys = self.replica.spec.narrowed()
+        keys = self.declared.narrowed()
         events = decode(records.where(F.col("topic") == self.topic), keys.envelope_schema)
         events = valid_events(events, keys).select(*keys.key, *TOPIC_ORDER, "record_value")
         return run_stream(events, self._apply, checkpoint, pace)
 
     def _apply(self, batch: MicroBatch) -> None:
-        replica = self.replica
-        with (
-            replica.newer_changes(batch.rows) as winners,
-            cached(winners.select("partition_no", "offset_no", "record_value")) as records,
-        ):
-            if added := _column_types(records, _undeclared_fields(records, replica.spec)):
-                logger.info("%s gains the columns %s", replica.spec.name, ", ".join(added))
-                replica.widen(replica.spec.widened(added))
-            envelope = value_fields(replica.spec.envelope_schema)
-            events = records.select("partition_no", "offset_no", envelope)
-            replica.apply(flatten(events, replica.spec))
-
-
-def _undeclared_fields(records: DataFrame, spec: TableSpec) -> list[str]:
-    """The names of the images' fields that the spec lacks and that can become columns."""
-    events = records.select(
-        value_fields("op string, before map<string,string>, after map<string,string>")
-    )
-    image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
-    fields = events.select(F.explode(F.map_keys(image)).alias("name"))
-    undeclared = fields.where(~F.col("name").isin(spec.image_schema.names)).distinct()
-    names = sorted(row.name for row in undeclared.take(_MAX_NEW_COLUMNS + 1))
-    if len(names) > _MAX_NEW_COLUMNS:
-        raise ValueError(f"the events of {spec.name} have over {_MAX_NEW_COLUMNS} unknown fields")
-    usable = [n for n in names if _COLUMN_NAME.fullmatch(n) and n.lower() not in RESERVED_NAMES]
-    if unusable := set(names) - set(usable):
-        logger.warning("%s: the fields %s cannot be columns", spec.name, sorted(unusable))
-    return usable
-
-
-def _column_types(records: DataFrame, fields: list[str]) -> dict[str, ColumnType]:
-    """A column for each of the fields that has a value in some image."""
-    if not fields:
-        return {}
-    image = f"struct<{', '.join(f'{quote_name(name)}: variant' for name in fields)}>"
-    events = records.select(value_fields(f"op string, before {image}, after {image}"))
-    found = events.agg(*[F.schema_of_variant_agg(image_value(name)) for name in fields]).first()
-    return {
-        name.lower(): _column_type(json_type)
-        for name, json_type in zip(fields, found, strict=True)
-        if json_type != "VOID"
-    }
-
-
-def _column_type(json_type: str) -> ColumnType:
-    """Integers and booleans keep their type. Anything else is stored as text."""
-    if _JSON_INTEGER.fullmatch(json_type):
-        return WIDE_INTEGER
-    return unconverted(BooleanType()) if json_type == "BOOLEAN" else TEXT
+        address = ["partition_no", "offset_no"]
+        as_maps = value_fields("op string, before map<string,string>, after map<string,string>")
+        image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
+        envelope = value_fields(self.declared.envelope_schema)
+        with self.replica.newer_changes(batch.rows) as winners:
+            decoded = winners.select(*address, "record_value", as_maps)
+            with cached(decoded.select(*address, "record_value", image.alias("_image"))) as records:
+                columns = self._columns_for(records)
+                placed = [*self.declared.image_schema.names, *columns]
+                added = {name: F.col("_image")[field] for field, name in columns.items()}
+                added["other_fields"] = _entries_but(placed)
+                rows = flatten(records.select(*address, "_image", envelope), self.declared)
+                self.replica.apply(rows.withColumns(added))
+
+    def _columns_for(self, records: DataFrame) -> dict[str, str]:
+        """The column of each undeclared field, after widening the replica as far as it may grow."""
+        spec = self.replica.spec
+        fields = records.select(F.inline(_entries_but(self.declared.image_schema.names)))
+        named = fields.select("key").distinct().withColumn("name", _column_name(F.col("key")))
+        is_new = ~F.col("name").isin(list(spec.columns))
+        columns = dict(named.orderBy(is_new, "name").take(max(self.max_columns, len(spec.columns))))
+        new = [name for name in columns.values() if name not in spec.columns]
+        if added := new[: max(0, self.max_columns - len(spec.columns))]:
+            logger.info("%s gains the columns %s", spec.name, ", ".join(added))
+            self.replica.widen(spec.widened(dict.fromkeys(added, TEXT)))
+        return {field: name for field, name in columns.items() if name in self.replica.spec.columns}
+
+
+def _entries_but(fields: list[str]) -> Column:
+    return F.filter(F.map_entries("_image"), lambda e: e.value.isNotNull() & ~e.key.isin(fields))
+
+
+def _column_name(field: Column) -> Column:
+    is_plain = field.rlike(r"\A[A-Z][A-Z0-9_$#]*\z") & ~F.lower(field).isin(*RESERVED_NAMES)
+    readable = F.lower(F.regexp_replace(F.substring(field, 1, 40), "[^A-Za-z0-9]", "_"))
+    safe = F.concat_ws("_", F.lit("field"), readable, name_suffix_of(field))
+    return F.when(is_plain, F.lower(field)).otherwise(safe)

@@ -2,59 +2,47 @@
 
 from __future__ import annotations
 
-import re
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from rowtide.functions.conversions import TEXT, unconverted
-from rowtide.functions.text import name_suffix
+from rowtide.functions.text import name_suffix, name_suffix_of
 from rowtide.operators.capture import LOGGED_COLUMNS, is_applicable, with_topic
-from rowtide.sources.files import no_rows
-from rowtide.spec import TableSpec
+from rowtide.operators.latest import current_rows, latest_per_key
+from rowtide.sources.files import Location, read_folders
 from rowtide.streaming.runner import CONTINUOUS, MicroBatch, Pace, run_stream
 from rowtide.tables.bookmarks import Bookmarks
-from rowtide.tables.replica import Replica
 from rowtide.workspace import cached
 
-_TARGET = TableSpec(
-    name="captured",
-    key=("row_key",),
-    buckets=1,
-    columns={
-        "table_name": TEXT,
-        "row_key": TEXT,
-        "topic": TEXT,
-        "logged_cols": unconverted(LOGGED_COLUMNS),
-    },
+_KEY = ["table_name", "row_key"]
+_SCHEMA = (
+    StructType()
+    .add("table_name", "string")
+    .add("row_key", "string")
+    .add("topic", "string")
+    .add("logged_cols", LOGGED_COLUMNS)
+    .add("op", "string")
+    .add("ts_ms", "long")
+    .add("seq", "long")
 )
 
 
 class TableFanout:
-    """Keeps one replica and one bookmark per table of a source schema.
+    """Keeps one target and one bookmark per table of a source schema.
 
-    A target is created when its table's first change arrives. It holds the columns last logged
-    for each live key. ``parallel_merges`` targets are merged at a time, each by a Spark job of
-    its own, so that small tables do not wait for a large one.
+    A target is a partition, which appears with its table's first change. A micro-batch appends
+    each key's latest change to all targets in one write, however many tables there are, and reads
+    none of them. Reading a target takes the latest of those, so repeats and order do not matter.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        source_schema: str,
-        topic_prefix: str,
-        parallel_merges: int = 8,
+        self, spark: SparkSession, path: str, source_schema: str, topic_prefix: str
     ) -> None:
         self.spark = spark
-        self.path = path
+        self.targets = Location(spark, f"{path}/tables")
         self.source_schema = source_schema
         self.topic_prefix = topic_prefix
-        self.parallel_merges = parallel_merges
         self.bookmarks = Bookmarks(spark, f"{path}/bookmarks")
 
     def start(
@@ -64,30 +52,14 @@ class TableFanout:
         wanted = captured.where((F.col("schema_name") == self.source_schema) & is_applicable())
         return run_stream(with_topic(wanted, self.topic_prefix), self._apply, checkpoint, pace)
 
-    def target(self, table: str) -> Replica:
-        """The replica of one table."""
-        # The suffix keeps apart names that differ only in case or in replaced characters.
-        folder = f"{re.sub(r'[^A-Za-z0-9]', '_', table)}-{name_suffix(table)}"
-        return Replica(self.spark, _TARGET, f"{self.path}/tables/{folder}")
-
-    def read(self) -> DataFrame:
-        """The live rows of all targets together."""
-        schema = _TARGET.row_schema.add("op", "string").add("ts_ms", "long").add("seq", "long")
-        tables = [row.table_name for row in self.bookmarks.read().collect()]
-        targets = [self.target(table).rows().select(*schema.names) for table in tables]
-        return reduce(DataFrame.union, targets or [no_rows(self.spark, schema)])
+    def read(self, table: str | None = None) -> DataFrame:
+        """The columns last logged for each live key of one target, by default of all."""
+        folders = self.targets.matches(f"table={'*' if table is None else name_suffix(table)}")
+        return current_rows(read_folders(self.spark, _SCHEMA, folders), _KEY)
 
     def _apply(self, batch: MicroBatch) -> None:
-        with cached(batch.rows) as changes:
-            newest = changes.groupBy("table_name").agg(F.max("ts_ms").alias("last_ts"))
-
-            def merge(table: str) -> None:
-                self.target(table).merge(changes.where(F.col("table_name") == table))
-
-            with ThreadPoolExecutor(self.parallel_merges) as pool:
-                in_this_stream = inheritable_thread_target(self.spark)
-                merges = [pool.submit(in_this_stream(merge), row[0]) for row in newest.collect()]
-            for finished in merges:
-                finished.result()
-            if merges:
-                self.bookmarks.advance_all(newest)
+        with cached(latest_per_key(batch.rows.select(*_SCHEMA.names), _KEY)) as change_set:
+            placed = change_set.withColumn("table", name_suffix_of("table_name"))
+            writer = placed.hint("rebalance", "table").write.mode("append")
+            writer.partitionBy("table").parquet(self.targets.path)
+            self.bookmarks.advance_all(change_set.withColumnRenamed("ts_ms", "last_ts"))

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructType
 
-from rowtide.sources.files import Location
+from rowtide.functions.times import HOURS, Period
+from rowtide.sources.changelog import claim_batch, log_end, record_position
+from rowtide.sources.files import Location, read_folders
 from rowtide.sources.topic import ADDRESS, RECORD_SCHEMA, is_decodable, value_fields
 from rowtide.spec import TableSpec
 from rowtide.streaming.runner import MicroBatch, Pace, run_stream
-from rowtide.tables.keyed import KeyedTable
+from rowtide.tables.partitioned import ByBatch
 from rowtide.workspace import cached
 
 # A landed file is closed at this many records, or when its micro-batch ends.
@@ -25,16 +27,17 @@ _MARK_SCHEMA = (
 
 
 class TopicLanding:
-    """Writes a topic's events to ``<log_path>/topic=.../partition_no=.../``.
+    """Writes a topic's events to ``<log_path>/topic=.../partition_no=.../<period>=.../``.
 
-    The offset becomes the event's ``seq``, and each micro-batch lands under the next ``batch_id``.
-    Tombstones are ignored, and values that cannot be decoded are set aside under
+    The period is that of the change time, so readers with a bookmark skip the old folders. An
+    event's ``seq`` is made of its partition and offset, and each micro-batch lands as the log's
+    next batch. Tombstones are ignored, and values that cannot be decoded are set aside under
     ``<state_path>/undecodable``.
 
     The only state is a high-water mark per partition, raised *before* records are written.
     Records above the mark are certainly new. Those at or below it, which come from a retry or
-    a redelivery, are checked against the files. So nothing lands twice, however late it comes
-    again, and an orderly stream never reads what it has landed.
+    a redelivery, are checked against the folders of their own periods. So nothing lands twice,
+    however late it comes again, and an orderly stream never reads what it has landed.
     """
 
     def __init__(
@@ -45,6 +48,7 @@ class TopicLanding:
         log_path: str,
         state_path: str,
         records_per_file: int = RECORDS_PER_FILE,
+        period: Period = HOURS,
     ) -> None:
         self.spark = spark
         self.spec = spec
@@ -52,7 +56,9 @@ class TopicLanding:
         self.log_path = log_path
         self.undecodable_path = f"{state_path}/undecodable"
         self.records_per_file = records_per_file
-        self.marks = KeyedTable(spark, f"{state_path}/marks", _PARTITION, _MARK_SCHEMA)
+        self.period = period
+        self.marks = ByBatch(spark, f"{state_path}/marks")
+        self._marked = self.marks.complete()[-1:]
         for path in (self.log_path, self.undecodable_path):
             Location(spark, path).make_folder()
 
@@ -63,56 +69,60 @@ class TopicLanding:
         wanted = records.where((F.col("topic") == self.topic) & F.isnotnull("record_value"))
         return run_stream(wanted, self._apply, checkpoint, pace)
 
-    def landed(self) -> DataFrame:
-        """The landed events with their addresses."""
+    def landed(self, pattern: str = "topic=*") -> DataFrame:
+        """The landed events with their addresses, from the folders that match a pattern."""
         schema = StructType([*self.spec.log_schema, *[RECORD_SCHEMA[name] for name in ADDRESS]])
-        # The log may also hold snapshots and hourly folders, which are laid out differently.
-        topics = Location(self.spark, self.log_path).matches("topic=*")
-        return self.spark.read.schema(schema).option("basePath", self.log_path).parquet(*topics)
+        # The log may also hold snapshots and rewritten hours, which are laid out differently.
+        folders = Location(self.spark, self.log_path).matches(pattern)
+        schema.add(self.period.folder, LongType())
+        return read_folders(self.spark, schema, folders, self.log_path)
 
     def undecodable(self) -> DataFrame:
         """The records that were set aside, whole."""
         return self.spark.read.schema(RECORD_SCHEMA).parquet(self.undecodable_path)
 
     def _apply(self, batch: MicroBatch) -> None:
-        with cached(batch.rows.distinct().withColumn("decodable", is_decodable())) as records:
-            fresh = self._not_landed(records)
-            self._raise_marks(records)
-
-            # Ranges give each file consecutive offsets and spread a busy partition over tasks.
-            in_order = fresh.where("decodable").repartitionByRange(*ADDRESS)
-            events = in_order.select(
+        # The one shuffle: ranges bring copies together, give each file consecutive offsets and
+        # spread a busy partition over tasks.
+        single = batch.rows.repartitionByRange(*ADDRESS).distinct()
+        with cached(single.withColumn("decodable", is_decodable())) as records:
+            marks = self.marks.read(_MARK_SCHEMA, self._marked)
+            fresh = self._not_landed(records, marks) if self._marked else records
+            last_batch = self._marked[0] if self._marked else log_end(self.spark, self.log_path)[0]
+            batch_id = claim_batch(self.spark, self.log_path, last_batch)
+            raised = marks.union(records.select(*ADDRESS)).groupBy(*_PARTITION)
+            raised.agg(F.max("mark").alias("mark")).write.parquet(self.marks.folder(batch_id))
+            self._marked = [batch_id]
+
+            events = fresh.where("decodable").select(
                 *ADDRESS,
                 value_fields(self.spec.envelope_schema),
-                F.col("offset_no").alias("seq"),
-                # Unlike the micro-batch's number, this goes on rising under a new checkpoint.
-                F.lit(self.marks.head().version).cast("long").alias("batch_id"),
+                record_position(F.col("partition_no"), F.col("offset_no")).alias("seq"),
+                F.lit(batch_id).cast("long").alias("batch_id"),
             )
-            self._append(events, self.log_path)
+            dated = events.select("*", self.period.start(F.col("ts_ms")))
+            self._append(dated, self.log_path, [*_PARTITION, self.period.folder])
             broken = fresh.where("NOT decodable").drop("decodable").hint("rebalance", *_PARTITION)
-            self._append(broken, self.undecodable_path)
-
-    def _raise_marks(self, records: DataFrame) -> None:
-        arrived, highest = records.select(*_PARTITION, "offset_no"), F.max("mark").alias("mark")
-        self.marks.rewrite(lambda marks: marks.union(arrived).groupBy(*_PARTITION).agg(highest))
+            self._append(broken, self.undecodable_path, _PARTITION)
 
-    def _not_landed(self, records: DataFrame) -> DataFrame:
-        if not self.marks.has_data():
+    def _not_landed(self, records: DataFrame, marks: DataFrame) -> DataFrame:
+        suspects = records.join(marks, _PARTITION).where(F.col("offset_no") <= F.col("mark"))
+        times = suspects.select(value_fields(self.spec.envelope_schema))
+        starts = self.period.starts_in(times, "ts_ms")
+        if not starts:
             return records
-        marked = records.join(self.marks.read(), _PARTITION)
-        suspects = marked.where(F.col("offset_no") <= F.col("mark"))
-        low, high = suspects.agg(F.min("offset_no"), F.max("offset_no")).first()
-        if low is None:
-            return records
-        stored = self.landed().select(*ADDRESS).union(self.undecodable().select(*ADDRESS))
-        stored = stored.where(F.col("offset_no").between(low, high))
-        return records.join(stored, list(ADDRESS), "left_anti")
-
-    def _append(self, rows: DataFrame, path: str) -> None:
+        # Spark names the folder of events without a time with leading underscores.
+        names = ",".join("__*" if start is None else str(start) for start in starts)
+        landed = self.landed(f"topic=*/partition_no=*/{self.period.folder}={{{names}}}")
+        stored = landed.select(*ADDRESS).union(self.undecodable().select(*ADDRESS))
+        again = stored.join(suspects, list(ADDRESS), "left_semi")
+        return records.join(again, list(ADDRESS), "left_anti")
+
+    def _append(self, rows: DataFrame, path: str, folders: list[str]) -> None:
         (
-            rows.sortWithinPartitions(*ADDRESS)
+            rows.sortWithinPartitions(*folders, "offset_no")
             .write.mode("append")
             .option("maxRecordsPerFile", self.records_per_file)
-            .partitionBy(*_PARTITION)
+            .partitionBy(*folders)
             .parquet(path)
         )

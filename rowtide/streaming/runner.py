@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,9 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.session import adjusted
-from rowtide.sources.files import Location
-from rowtide.tables.commits import Progress
-from rowtide.tables.keyed import KeyedTable
 
 
 @dataclass(frozen=True)
@@ -40,18 +36,6 @@ class MicroBatch:
 
     rows: DataFrame
     number: int
-    checkpoint: str
-
-    @property
-    def receipt(self) -> Progress:
-        """What to commit along with a write that must not be repeated, such as adding to sums."""
-        # Numbers start at 0 again under a new checkpoint, but that also has a new query id.
-        metadata = Location(self.rows.sparkSession, f"{self.checkpoint}/metadata").read_text()
-        return {"query_id": json.loads(metadata)["id"], "micro_batch": self.number}
-
-    def was_applied_to(self, table: KeyedTable) -> bool:
-        """Whether the table has committed this micro-batch's receipt."""
-        return self.receipt.items() <= table.head().progress.items()
 
 
 def run_stream(
@@ -71,7 +55,7 @@ def run_stream(
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda rows, number: apply(MicroBatch(rows, number, checkpoint)))
+        .foreachBatch(lambda rows, number: apply(MicroBatch(rows, number)))
     )
     if pace.interval:
         writer = writer.trigger(processingTime=pace.interval)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +13,8 @@ from rowtide.functions.measures import total
 from rowtide.operators.envelopes import flatten
 from rowtide.spec import TableSpec
 from rowtide.streaming.runner import CONTINUOUS, MicroBatch, Pace, run_stream
-from rowtide.tables.keyed import KeyedTable
+from rowtide.tables.partitioned import ByBatch
 from rowtide.tables.replica import Replica
-from rowtide.workspace import cached
 
 
 class RunningTotals:
@@ -24,7 +22,8 @@ class RunningTotals:
 
     Before images cannot be trusted to say what was counted, since events go missing or come
     late. So a narrow replica remembers each key's contribution, and a change takes back exactly
-    that before it adds its own.
+    that before it adds its own. Each of its batches has its own partition of the totals, written
+    before the batch is committed, so the two move together and a retry counts nothing twice.
     """
 
     def __init__(
@@ -34,10 +33,10 @@ class RunningTotals:
         self.groups = list(groups)
         self.measure = measure
         self.sums = ["lines", f"total_{measure}"]
-        schema = StructType([spec.row_schema[name] for name in groups])
+        self.schema = StructType([spec.row_schema[name] for name in groups])
         for name in self.sums:
-            schema.add(name, LongType())
-        self.table = KeyedTable(spark, f"{path}/totals", groups, schema)
+            self.schema.add(name, LongType())
+        self.totals = ByBatch(spark, f"{path}/totals")
         self.counted = Replica(spark, self.spec, f"{path}/counted")
 
     def start(self, log: DataFrame, checkpoint: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
@@ -45,23 +44,24 @@ class RunningTotals:
         return run_stream(flatten(log, self.spec), self._apply, checkpoint, pace)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        version = self.counted.version
+        return self.totals.read(self.schema, [version] if version else [])
 
     def _apply(self, batch: MicroBatch) -> None:
-        # The totals go first, with the receipt, because they need the contributions as they
-        # were. A retry skips them and repeats only the merge, which is harmless.
-        with self.counted.newer_changes(batch.rows) as newer, cached(newer) as change_set:
-            if not batch.was_applied_to(self.table):
-                self.table.rewrite(partial(self._totals_after, change_set), batch.receipt)
-            self.counted.apply(change_set)
+        with self.counted.newer_changes(batch.rows) as newer:
+            written = self.counted.write(newer)
+        change_set = self.counted.tables.batch(written.batch_id)
+        if not change_set.isEmpty():
+            self._totals_after(change_set).write.parquet(self.totals.folder(written.batch_id))
+            self.counted.commit(written)
 
-    def _totals_after(self, change_set: DataFrame, totals: DataFrame) -> DataFrame:
+    def _totals_after(self, change_set: DataFrame) -> DataFrame:
         added = change_set.where(F.col("op") != "d")
         undone = self.counted.rows_of(change_set)
         return (
             self._contributions(added, 1)
             .unionByName(self._contributions(undone, -1))
-            .unionByName(totals)
+            .unionByName(self.read())
             .groupBy(*self.groups)
             .agg(*[total(name).alias(name) for name in self.sums])
             .where(F.col("lines") > 0)

@@ -2,59 +2,74 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from rowtide.functions.conversions import unconverted
+from rowtide.functions.times import HOURS, Period
 from rowtide.operators.envelopes import flatten
 from rowtide.operators.joins import lookup_join
 from rowtide.operators.latest import LOG_ORDER
 from rowtide.operators.versions import version_intervals
 from rowtide.spec import TableSpec
 from rowtide.streaming.runner import CONTINUOUS, MicroBatch, Pace, run_stream
-from rowtide.tables.keyed import KeyedTable
+from rowtide.tables.partitioned import ByTime
+from rowtide.tables.replica import Replica
 from rowtide.workspace import cached
 
 
 class VersionHistory:
     """Keeps every version of the spec's columns, as logged, with the interval in which it stood.
 
-    Deletes are stored too, though hidden, because a late event can fall just before one.
+    Each key's open version lies in a replica, and the closed ones are partitioned by their end. A
+    micro-batch therefore reads no version that ended before its earliest change. A late event
+    appends the version that it shortens once more; of such rows the earliest end counts, so
+    neither order nor retries matter. Deletes are stored too, though hidden.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, path: str) -> None:
-        self.spec = spec
-        schema = (
-            StructType([StructField(name, kind.log) for name, kind in spec.columns.items()])
-            .add("op", StringType())
-            .add("ts_ms", LongType())
-            .add("seq", LongType())
-            .add("valid_to_ms", LongType())
-            .add("closed_by", StringType())
-        )
-        self.table = KeyedTable(spark, path, [*spec.key, "ts_ms"], schema, spec.buckets)
+    def __init__(
+        self, spark: SparkSession, spec: TableSpec, path: str, period: Period = HOURS
+    ) -> None:
+        as_logged = {name: unconverted(kind.log) for name, kind in spec.columns.items()}
+        self.spec = replace(spec, columns=as_logged)
+        self.columns = [*spec.columns, "op", *LOG_ORDER]
+        self.open = Replica(spark, self.spec, f"{path}/open")
+        schema = self.spec.row_schema.add("op", "string").add("closed_by", "string")
+        for name in (*LOG_ORDER, "valid_to_ms", "closing_seq"):
+            schema.add(name, "long")
+        self.closed = ByTime(spark, f"{path}/closed", schema, period, clock="valid_to_ms")
 
     def start(self, log: DataFrame, checkpoint: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
         """Follow a stream of change events."""
-        flat = flatten(log, self.spec, convert=False)
-        changes = flat.select(*self.spec.columns, "op", *LOG_ORDER)
+        changes = flatten(log, self.spec).select(*self.columns)
         return run_stream(changes, self._apply, checkpoint, pace)
 
     def read(self) -> DataFrame:
         """The versions, each valid from ``valid_from_ms`` until just before ``valid_to_ms``."""
-        versions = self.table.read().where(F.col("op") != "d")
-        return versions.withColumnRenamed("ts_ms", "valid_from_ms")
+        rows = self.closed.read().unionByName(self.open.stored().select(*self.columns), True)
+        end = F.struct("valid_to_ms", F.bitwise_not("closing_seq"), "closed_by")
+        return (
+            rows.groupBy(*self.spec.key, F.col("ts_ms").alias("valid_from_ms"))
+            .agg(
+                F.max(F.struct("seq", "op", *self.spec.payload)).alias("_row"),
+                F.min(F.when(F.isnotnull("valid_to_ms"), end)).alias("_end"),
+            )
+            .select(*self.spec.key, "valid_from_ms", "_row.*", "_end.valid_to_ms", "_end.closed_by")
+            .where(F.col("op") != "d")
+        )
 
     def _apply(self, batch: MicroBatch) -> None:
         key = list(self.spec.key)
         with cached(batch.rows) as changes:
-            if self.table.has_data():
-                # Versions that ended before a key's earliest new change cannot be affected.
-                earliest = changes.groupBy(*key).agg(F.min("ts_ms").alias("earliest_ms"))
-                stored = self.table.matching(changes.select(*key))
-                affected = lookup_join(stored, earliest, key).where(
-                    F.isnull("valid_to_ms") | (F.col("valid_to_ms") >= F.col("earliest_ms"))
-                )
-                changes = changes.unionByName(affected.select(*changes.columns))
-            self.table.upsert(version_intervals(changes, key))
+            if (first_ms := changes.agg(F.min("ts_ms")).first()[0]) is None:
+                return
+            earliest = changes.groupBy(*key).agg(F.min("ts_ms").alias("earliest_ms"))
+            closed = lookup_join(self.closed.read(first_ms), earliest, key)
+            affected = closed.where("valid_to_ms >= earliest_ms").select(*self.columns)
+            current = self.open.stored_for(changes).select(*self.columns)
+            with cached(changes.union(affected).union(current)) as touched:
+                self.closed.append(version_intervals(touched, key).dropna(subset="valid_to_ms"))
+            self.open.merge(changes)

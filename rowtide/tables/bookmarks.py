@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
 
 from rowtide.functions.measures import high_water
-from rowtide.tables.keyed import KeyedTable
-
-_SCHEMA = StructType().add("table_name", StringType()).add("last_ts", LongType())
+from rowtide.functions.text import name_suffix, name_suffix_of
+from rowtide.sources.files import Location
 
 
 def latest_bookmarks(bookmarks: DataFrame) -> DataFrame:
@@ -22,34 +22,39 @@ def bookmark_of(bookmarks: DataFrame, table: str) -> int:
     return bookmarks.where(F.col("table_name") == table).agg(high_water("last_ts")).first()[0]
 
 
+@dataclass(frozen=True)
 class Bookmarks:
-    """A stored table with exactly one bookmark per table. Opening creates it if absent."""
+    """A Parquet table partitioned by replicated table and position, of which the greatest counts.
+
+    Moving a bookmark only adds to its own table's partition, so the jobs of many tables can share
+    the folder, and a bookmark never moves back.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, ["table_name"], _SCHEMA)
+    spark: SparkSession
+    path: str
+
+    def __post_init__(self) -> None:
+        Location(self.spark, self.path).make_folder()
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """Exactly one row of ``table_name`` and ``last_ts`` per table."""
+        schema = "table_name string, table string, last_ts long"
+        return latest_bookmarks(self.spark.read.schema(schema).parquet(self.path))
 
     def get(self, table: str) -> int:
-        """One table's bookmark, 0 if it has none."""
-        row = self.read().where(F.col("table_name") == table).first()
-        return row.last_ts if row else 0
+        """One table's bookmark, 0 if it has none. The partition names tell it without a job."""
+        positions = Location(self.spark, self._partition(table)).matches("last_ts=*")
+        return max((int(folder.rpartition("=")[2]) for folder in positions), default=0)
 
     def advance(self, table: str, last_ts: int) -> None:
         """Move one table's bookmark forward to ``last_ts``."""
-        row = self.table.spark.sql("SELECT ? AS table_name, ? AS last_ts", args=[table, last_ts])
-        self.advance_all(row)
+        row = self.spark.sql("SELECT ? AS table_name, ? AS last_ts", args=[table, last_ts])
+        row.write.mode("append").partitionBy("last_ts").parquet(self._partition(table))
 
     def advance_all(self, positions: DataFrame) -> None:
-        """Upsert rows of ``table_name`` and ``last_ts``. A bookmark never moves back.
-
-        The jobs of several tables may share the bookmarks. One that loses a race tries again.
-        """
-        version = self.table.head().version
-        try:
-            self.table.rewrite(lambda stored: latest_bookmarks(stored.unionByName(positions)))
-        except FileExistsError:
-            if self.table.head().version == version:
-                raise
-            self.advance_all(positions)
+        """Move the bookmarks of rows of ``table_name`` and ``last_ts``, in one write."""
+        rows = latest_bookmarks(positions).withColumn("table", name_suffix_of("table_name"))
+        rows.write.mode("append").partitionBy("table", "last_ts").parquet(self.path)
+
+    def _partition(self, table: str) -> str:
+        return f"{self.path}/table={name_suffix(table)}"

@@ -2,45 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from rowtide.operators.latest import LOG_ORDER, current_rows, latest_with_count
+from rowtide.operators.latest import LOG_ORDER, current_rows, latest_per_key, latest_with_count
+from rowtide.sources.files import Location, read_folders
 from rowtide.spec import TableSpec
-from rowtide.tables.keyed import KeyedTable
+from rowtide.tables.partitioned import ByBatch
 
 
 class ChangeHistory:
-    """The latest change per batch and key, stored by batch. Opening creates it if absent.
+    """The latest change per landing batch and key, as ``recording=<n>/batch_id=<batch>/``.
 
-    Versions are named by a commit log: rows of ``batch_id``, ``commit_hash`` and
-    ``committed_at``. A commit's version is made of all batches up to its own.
+    A batch is read from the last recording that has it. Versions are named by a commit log: rows
+    of ``batch_id``, ``commit_hash`` and ``committed_at``. A commit's version is made of all
+    batches up to its own, and reading it opens no later one.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str) -> None:
+        self.spark = spark
         self.spec = spec
-        schema = spec.row_schema.add("op", StringType())
-        for name in (*LOG_ORDER, "batch_id", "events"):
-            schema.add(name, LongType())
-        self.table = KeyedTable(spark, path, ["batch_id"], schema)
+        self.recordings = ByBatch(spark, path, "recording")
+        self.schema = spec.row_schema.add("op", StringType())
+        for name in (*LOG_ORDER, "events", "recording", "batch_id"):
+            self.schema.add(name, LongType())
 
-    def record(self, changes: DataFrame) -> None:
+    def record(self, changes: DataFrame, *, count_events: bool = False) -> None:
         """Store the change sets of whole batches, replacing only those same batches.
 
-        Each stored change has the number of distinct ``events`` that it stands for.
+        With ``count_events`` each stored change has the number of distinct ``events`` that it
+        stands for. Changes without a batch form batch 0.
         """
-        per_batch = ["batch_id", *self.spec.key]
-        self.table.replace_groups(latest_with_count(changes, per_batch, LOG_ORDER, "events"))
+        per_batch, changes = ["batch_id", *self.spec.key], changes.fillna({"batch_id": 0})
+        if count_events:
+            change_sets = latest_with_count(changes, per_batch, LOG_ORDER, "events")
+        else:
+            change_sets = latest_per_key(changes, per_batch)
+        self.recordings.append(change_sets.hint("rebalance", "batch_id"), "batch_id")
 
-    def change_sets(self) -> DataFrame:
-        return self.table.read()
+    def batches(self) -> dict[int, str]:
+        """The folder of each batch that has changes."""
+        return {
+            int(folder.rpartition("=")[2]): folder
+            for number in self.recordings.complete()
+            for folder in Location(self.spark, self.recordings.folder(number)).matches("batch_id=*")
+        }
+
+    def change_sets(self, wanted: Callable[[int], bool] = lambda batch_id: True) -> DataFrame:
+        """The changes of the ``wanted`` batches, by default of all."""
+        folders = [folder for batch_id, folder in self.batches().items() if wanted(batch_id)]
+        changes = read_folders(self.spark, self.schema, folders, self.recordings.path)
+        return changes.drop("recording")
 
     def change_set(self, batch_id: int) -> DataFrame:
-        """One batch's changes. Files are sorted by batch, so Parquet statistics skip the rest."""
-        return self.table.lookup(batch_id)
+        """One batch's changes."""
+        return self.change_sets(lambda stored: stored == batch_id)
 
     def at_commit(self, commit_log: DataFrame, commit: int | str) -> DataFrame:
         """The table at a commit, named by batch id or by hash. An unknown one gives no rows."""
@@ -58,7 +78,7 @@ class ChangeHistory:
             .agg(F.max("batch_id"), F.max_by("commit_hash", "batch_id"))
             .first()
         )
-        committed = self.change_sets().where(F.col("batch_id") <= F.lit(version))
+        committed = self.change_sets(lambda batch_id: version is not None and batch_id <= version)
         return current_rows(committed, self.spec.key).withColumns(
             {
                 "version": F.lit(version).cast("long"),

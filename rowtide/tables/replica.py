@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, TimestampType
+from pyspark.sql.types import DataType, LongType, StringType, StructType, TimestampType
 
-from rowtide.functions.conversions import unconverted
+from rowtide.functions.measures import high_water
 from rowtide.functions.text import name_suffix, quote_name
 from rowtide.operators.latest import LAST_POSITION, LOG_ORDER, latest_per_key, without_stale
 from rowtide.sources import catalog
 from rowtide.sources.files import Location
-from rowtide.spec import RESERVED_NAMES, TableSpec
-from rowtide.tables.commits import Commits, Progress
-from rowtide.tables.keyed import KeyedTable
+from rowtide.spec import TableSpec
+from rowtide.tables.replica_tables import Commit, ReplicaTables
+from rowtide.tables.views import IS_LIVE, versions_sql
 from rowtide.workspace import cached
 
-_IS_LIVE = "op IS DISTINCT FROM 'd'"
+# Up to this many keys are looked up by value, which lets Spark skip buckets and Parquet pages.
+_MAX_LISTED_KEYS = 1000
 
 
 class Replica:
@@ -30,9 +33,13 @@ class Replica:
     that wrote it. A deleted key stays behind as a hidden marker, so that an older change that
     arrives later cannot revive it. Columns that the spec has gained are added to the table.
 
+    A write adds one batch of changes and one commit, and never touches stored files. Reads join
+    the base to the changes since; run ``compact`` as a job of its own to keep those few.
+
     Args:
-        database: Where to show the replica to SQL users, as the view ``<database>.<spec.name>``.
-            The view moves from one complete version to the next.
+        database: Where to show the replica to SQL users. ``<spec.name>`` moves from one commit to
+            the next, ``<spec.name>_commits`` lists them and ``<spec.name>_versions`` has the rows
+            at each.
         order: The bigint columns that order a key's changes.
         extra: More columns to store, taken from the changes where they have them.
     """
@@ -48,35 +55,73 @@ class Replica:
         extra: Mapping[str, DataType] | None = None,
     ) -> None:
         self.spark = spark
-        self.spec = spec
+        self.path = path.rstrip("/")
         self.database = database
         self.order = tuple(order)
-
-        schema = spec.row_schema.add("last_updated", TimestampType()).add("op", StringType())
-        for name, data_type in {**dict.fromkeys(order, LongType()), **(extra or {})}.items():
-            schema.add(name, data_type)
-        self.table = KeyedTable(spark, path, spec.key, schema, spec.buckets, clock=order[0])
-        self.table.add_columns(spec.row_schema.fields)
-        self._shown_version = None
-        if database:
-            catalog.create_database(spark, database, f"{self.table.path}/catalog")
-            self._show_head()
-
-    def rows(self, version: int | None = None) -> DataFrame:
-        """The live rows of a version, by default the current one."""
-        return self.table.read(version).where(_IS_LIVE)
+        self._bookkeeping = {"last_updated": TimestampType(), "op": StringType()}
+        self._bookkeeping |= {**dict.fromkeys(order, LongType()), **(extra or {})}
+        self._attach(spec)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, *, database: str | None = None) -> Replica:
+        """Open an existing replica from its location alone."""
+        described = _description(spark, path.rstrip("/"))
+        if described is None:
+            raise FileNotFoundError(f"there is no replica at {path}")
+        spec = TableSpec.from_json(described["spec"])
+        return cls(spark, spec, path, database=database, order=described["order"])
+
+    @property
+    def version(self) -> int:
+        """The batch of the newest commit, 0 before the first."""
+        return self.tables.head().batch_id
+
+    def commits(self) -> DataFrame:
+        """The ``batch_id``, ``commit_hash`` and ``committed_at`` of every version."""
+        made = F.col("batch_id") <= self.version
+        commits = self.spark.table(self.tables.commit_table).where(made)
+        return commits.select("batch_id", "commit_hash", "committed_at")
+
+    def stored(self, version: int | None = None) -> DataFrame:
+        """The rows and delete markers of a version. Later writes do not affect the result."""
+        return self.spark.sql(self.tables.query(self.tables.commit_of(version)))
+
+    def rows(self, version: int | str | None = None) -> DataFrame:
+        """The live rows at a commit, named by batch or hash; by default at the newest."""
+        if isinstance(version, str):
+            if (commit := self.commits().where(F.col("commit_hash") == version).first()) is None:
+                raise ValueError(f"{self.path} has no commit {version}")
+            version = commit.batch_id
+        return self.stored(version).where(IS_LIVE)
 
     def rows_at(self, moment: datetime) -> DataFrame:
-        """The live rows as a reader saw them at a moment."""
-        return self.rows(self.table.commits.version_at(moment))
+        """The live rows at the last commit at or before a moment."""
+        made = self.commits().where(F.col("committed_at") <= F.lit(moment))
+        return self.rows(made.agg(high_water("batch_id")).first()[0])
 
     def lookup(self, *key: object) -> DataFrame:
-        """The live rows of one key, read from its bucket alone."""
-        return self.table.lookup(*key).where(_IS_LIVE)
+        """The live rows of one key. Of the base, a single-column key needs only its bucket."""
+        rows = self.rows()
+        for name, value in zip(self.spec.key, key, strict=True):
+            rows = rows.where(F.col(name) == F.lit(value).cast(self.spec.columns[name].replica))
+        return rows
+
+    def stored_for(self, changes: DataFrame) -> DataFrame:
+        """The rows and markers of the keys in ``changes``, picked before any table is joined."""
+        key = list(self.spec.key)
+        keys = changes.select(*key).distinct()
+        listed = keys.take(_MAX_LISTED_KEYS + 1) if self.version else []
+
+        def pick(rows: DataFrame) -> DataFrame:
+            if len(listed) > _MAX_LISTED_KEYS or len(key) > 1:
+                return rows.join(keys, key, "left_semi")
+            return rows.where(F.col(key[0]).isin([row[0] for row in listed]))
+
+        return self.tables.read(self.tables.head(), pick)
 
     def rows_of(self, changes: DataFrame) -> DataFrame:
         """The live rows of the keys that occur in ``changes``."""
-        return self.table.matching(changes.select(*self.spec.key)).where(_IS_LIVE)
+        return self.stored_for(changes).where(IS_LIVE)
 
     def load(self, rows: DataFrame, as_of_ms: int | None = None) -> None:
         """Replace the content with ``rows`` as they are.
@@ -84,44 +129,66 @@ class Replica:
         Later merges leave them alone for changes made up to and including ``as_of_ms``. Without
         that time, any change counts as newer than them.
         """
-        self.table.overwrite(self.dated(rows, as_of_ms))
-        self._show_head()
+        rows = rows if as_of_ms is None else self.dated(rows, as_of_ms)
+        self.commit(self.tables.write_all(rows, self.spec.buckets))
 
     def dated(self, rows: DataFrame, as_of_ms: int | None) -> DataFrame:
-        """Give the rows of a dump the position after all changes up to its time, if it has one."""
-        if as_of_ms is None:
-            return rows
-        position = {**dict.fromkeys(self.order, LAST_POSITION), self.order[0]: as_of_ms}
-        return rows.withColumns({name: F.lit(value) for name, value in position.items()})
+        """Give rows that no event brought a position, so that no redelivery can undo them.
+
+        That is the position after all changes up to ``as_of_ms``. Without such a time it is the
+        position of the row that each replaces, or its own if that is later.
+        """
+        if as_of_ms is not None:
+            position = {**dict.fromkeys(self.order, LAST_POSITION), self.order[0]: as_of_ms}
+            return rows.withColumns({name: F.lit(value) for name, value in position.items()})
+        key = list(self.spec.key)
+        own = rows.select(*key, *[name for name in self.order if name in rows.columns])
+        both = self.stored_for(rows).select(*key, *self.order).unionByName(own, True)
+        newest = latest_per_key(both, key, self.order)
+        return rows.drop(*self.order).join(newest, key)
 
     def rebuild(self, change_set: DataFrame, now: datetime | None = None) -> None:
         """Replace the content with the latest change of every key, in one commit."""
-        self.table.overwrite(_stamped(change_set, now), unique=True)
-        self._show_head()
+        self.load(_stamped(change_set, now))
 
     def append(self, rows: DataFrame, now: datetime | None = None) -> None:
         """Add rows as new files, without looking at the stored ones."""
-        self.table.append(_stamped(rows, now))
-        self._show_head()
+        self._commit_unless_empty(self.write(rows, now, appended=True))
 
     def delete(self, keys: DataFrame) -> None:
-        """Remove every row of the given distinct keys, leaving no marker."""
-        self.table.upsert(keys.select(*self.spec.key), deleted=F.lit(True))
-        self._show_head()
+        """Remove every row of the given distinct keys, until a newer change brings one back."""
+        position = [name for name in self.order if name in keys.columns]
+        markers = keys.select(*self.spec.key, *position, F.lit("d").alias("op"))
+        with cached(markers):
+            self.apply(self.dated(markers, None))
 
-    def apply(
-        self, change_set: DataFrame, now: datetime | None = None, progress: Progress | None = None
-    ) -> None:
+    def apply(self, change_set: DataFrame, now: datetime | None = None) -> None:
         """Delete the stored rows of the changed keys and insert their new rows, in one commit.
 
         ``change_set`` has one change per key, and the caller knows it to be newer than what is
         stored. The replica is not read, so the cost depends on the change set alone.
         """
-        self.table.upsert(_stamped(change_set, now), progress=progress)
-        self._show_head()
+        self._commit_unless_empty(self.write(change_set, now))
+
+    def write(
+        self, change_set: DataFrame, now: datetime | None = None, *, appended: bool = False
+    ) -> Commit:
+        """The first half of ``apply``. No reader sees the batch until it is given to ``commit``."""
+        if not self.version:
+            return self.tables.write_all(_stamped(change_set, now), self.spec.buckets)
+        return self.tables.write_changes(_stamped(change_set, now), appended=appended)
+
+    def commit(self, written: Commit) -> None:
+        """Record a written batch and move the view to it."""
+        self.tables.commit(written)
+        self._move_view()
+
+    def name_version(self) -> None:
+        """Commit without a change, to give the present rows a name and a time of their own."""
+        self.commit(self.write(self.tables.batch(0)))
 
     def merge(self, changes: DataFrame, now: datetime | None = None) -> None:
-        """Apply each key's latest change, unless the stored row is as new or newer.
+        """Apply each key's latest change, unless the current row is as new or newer.
 
         The outcome does not depend on how changes are ordered, repeated or split over calls.
         Only rows that change are written and stamped with ``now``, by default the current time.
@@ -132,31 +199,40 @@ class Replica:
     @contextmanager
     def newer_changes(self, changes: DataFrame) -> Iterator[DataFrame]:
         """Give the change set that ``merge`` would apply, for use inside the block."""
-        change_set = latest_per_key(changes, self.spec.key, self.order)
-        if not self.table.has_data():
+        key = list(self.spec.key)
+        change_set = latest_per_key(changes, key, self.order)
+        if not self.version:
             yield change_set
             return
         with cached(change_set):
-            # A row older than every incoming change makes none of them stale.
-            oldest = F.coalesce(F.min(self.order[0]), F.lit(LAST_POSITION))
-            recent = self.table.written_since(change_set.agg(oldest).first()[0])
-            yield without_stale(change_set, recent, self.spec.key, self.order)
-
-    def compact(self, forget_deletes_before_ms: int | None = None) -> None:
-        """Rewrite the replica so that reading it is a plain scan, and drop old delete markers.
+            # A row older than every incoming change makes none of them stale, and Parquet's
+            # statistics skip the files that hold only such rows.
+            clock = F.col(self.order[0])
+            oldest = change_set.agg(F.coalesce(F.min(clock), F.lit(LAST_POSITION))).first()[0]
+            keys = change_set.select(*key)
+            current = self.tables.read(self.tables.head(), lambda t: t.join(keys, key, "left_semi"))
+            yield without_stale(change_set, current.where(clock >= oldest), key, self.order)
+
+    def compact(
+        self, forget_deletes_before_ms: int | None = None, *, buckets: int | None = None
+    ) -> None:
+        """Fold the changes into a new base. This makes no commit and can run beside replication.
 
-        Choose a time before which no more changes can arrive: one that did would revive its row.
+        Delete markers before the given time are dropped. Choose one before which no more changes
+        can arrive: one that did would revive its row. As the table grows, raise ``buckets`` to any
+        multiple of the spec's; each bucket is then split, and read by a task of its own.
         """
+        if buckets is not None and (buckets < 1 or buckets % self.spec.buckets):
+            raise ValueError(f"buckets must be a multiple of {self.spec.buckets}")
         expired = (F.col("op") == "d") & (F.col(self.order[0]) < F.lit(forget_deletes_before_ms))
-        self.table.rewrite(lambda rows: rows.where(~expired.eqNullSafe(True)))
-        self._show_head()
+        if (head := self.tables.head()).batch_id:
+            kept = self.stored(head.batch_id).where(~expired.eqNullSafe(True))
+            self.tables.write_base(head, kept, buckets)
+            self._move_view()
 
     def widen(self, spec: TableSpec) -> None:
         """Adopt a spec with more columns. Stored rows read as null in the new ones."""
-        self.table.add_columns(spec.row_schema.fields)
-        self.spec = spec
-        self._shown_version = None
-        self._show_head()
+        self._attach(spec)
         self.publish_serving_view()
 
     def publish_serving_view(self, *, replace: bool = True) -> str | None:
@@ -166,35 +242,58 @@ class Replica:
         """
         if not (self.database and self.spec.view):
             return None
+        self._move_view()
         return catalog.publish_serving_view(self.spark, self.spec, self.database, replace=replace)
 
-    def _show_head(self) -> None:
-        """Point the replica's catalog view at the current version."""
-        if not self.database or self._shown_version == self.table.head().version:
-            return
-        # The suffix lets a replica in a new folder take over the view of an older one.
-        suffix = name_suffix(Location(self.spark, self.table.path).absolute)
-        files_table = catalog.qualified(self.database, f"{self.spec.name}_files_{suffix}")
-        stored = self.table.register(files_table, after=self._shown_version or 0)
-        columns = ", ".join(map(quote_name, [*self.spec.columns, "last_updated"]))
-        catalog.publish_view(
-            self.spark,
-            catalog.qualified(self.database, self.spec.name),
-            f"SELECT {columns} FROM ({stored}) WHERE {_IS_LIVE}",
-        )
-        self._shown_version = self.table.head().version
-
-
-def spec_as_stored(spark: SparkSession, spec: TableSpec, path: str) -> TableSpec:
-    """``spec`` with any columns that the replica at ``path`` has gained beyond it."""
-    commits = Commits(spark, path)
-    return spec.widened(
-        {
-            field.name: unconverted(field.dataType)
-            for field in (commits.head().schema if commits.exist() else ())
-            if field.name not in spec.columns and field.name not in RESERVED_NAMES
-        }
-    )
+    def _commit_unless_empty(self, written: Commit) -> None:
+        if self.tables.batch(written.batch_id).isEmpty():
+            self._move_view()
+        else:
+            self.commit(written)
+
+    def _attach(self, spec: TableSpec) -> None:
+        """Store what a later session needs to know, and name the tables and views."""
+        stored = _description(self.spark, self.path)
+        whole, others = spec, self._bookkeeping
+        if stored:
+            whole = TableSpec.from_json(stored["spec"]).widened(spec.columns)
+            others = {f.name: f.dataType for f in StructType.fromJson(stored["others"])} | others
+        bookkeeping = StructType()
+        for name, data_type in others.items():
+            bookkeeping.add(name, data_type)
+        schema = StructType([*whole.row_schema, *bookkeeping])
+        described = stored or {"id": uuid.uuid4().hex, "order": self.order}
+        if not (file := Location(self.spark, f"{self.path}/spec/{len(schema):05}.json")).exists():
+            columns = {"spec": whole.to_json(), "others": bookkeeping.jsonValue()}
+            file.create_text(json.dumps(described | columns))
+
+        # The suffix lets a replica in a new folder take over the views of an older one.
+        suffix = name_suffix(described["id"] + Location(self.spark, self.path).absolute)
+        names = self.database or f"rowtide_{suffix}", f"{spec.name}_{suffix}"
+        self.tables = ReplicaTables(self.spark, self.path, *names, spec.key, schema)
+        self.spec, self._shown = spec, None
+        if self.database:
+            tables, shown = self.tables, [*spec.columns, "last_updated", *self.order]
+            commits = f"SELECT batch_id, commit_hash, committed_at FROM {tables.commit_table}"
+            versions = versions_sql(tables.commit_table, tables.change_table, spec.key, shown)
+            self._publish(f"{spec.name}_commits", commits)
+            self._publish(f"{spec.name}_versions", versions)
+            self._move_view()
+
+    def _move_view(self) -> None:
+        if self.database and (query := self.tables.query(self.tables.head())) != self._shown:
+            columns = ", ".join(map(quote_name, [*self.spec.columns, "last_updated"]))
+            self._publish(self.spec.name, f"SELECT {columns} FROM ({query}) WHERE {IS_LIVE}")
+            self._shown = query
+
+    def _publish(self, view: str, query: str) -> None:
+        catalog.publish_view(self.spark, catalog.qualified(self.database, view), query)
+
+
+def _description(spark: SparkSession, path: str) -> dict | None:
+    """The widest description stored with a replica, None if there is no replica."""
+    newest = Location(spark, f"{path}/spec").last_match("*.json")
+    return newest and json.loads(Location(spark, f"{path}/spec/{newest}").read_text())
 
 
 def _stamped(rows: DataFrame, now: datetime | None) -> DataFrame:

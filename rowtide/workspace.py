@@ -59,6 +59,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_and_read(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
 
 
+def saved(rows: DataFrame, output: str | None, purpose: str) -> DataFrame:
+    """Write a job's product to the new folder ``output``, or else to scratch space, and read it."""
+    return write_and_read(rows, output) if output else materialize(rows, purpose)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. Blocks lost with an executor are computed again.

@@ -1,12 +1,13 @@
 """The scheduled batch job and its bookmarks."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rowtide.jobs.sync import Backlog, BatchSync
-from rowtide.sources.files import Location
 from tests.support import STOCK, changes_of, event, files_under, quantities, replayed
 
 
@@ -23,17 +24,12 @@ def test_bookmarks_are_independent_and_never_go_back(open_job):
     assert [bookmarks.get(table) for table in ("shops", "SHOPS")] == [7, 0]
 
 
-def test_jobs_that_share_bookmarks_lose_no_update(open_job, monkeypatch):
-    slow, fast = open_job().bookmarks, open_job().bookmarks
-
-    def overtaken(commit):
-        monkeypatch.undo()
-        fast.advance("shops", 7)
-        slow.table.commits.add(commit)
-
-    monkeypatch.setattr(slow.table.commits, "add", overtaken)
-    slow.advance("stock", 3)
-    assert sorted(fast.read().collect()) == [("shops", 7), ("stock", 3)]
+def test_jobs_that_share_bookmarks_lose_no_update(open_job):
+    positions = [(f"table {number} %/=", number) for number in range(8)] + [("", 9)]
+    bookmarks = open_job().bookmarks
+    with ThreadPoolExecutor(len(positions)) as pool:
+        list(pool.map(lambda position: bookmarks.advance(*position), positions))
+    assert sorted(bookmarks.read().collect()) == sorted(positions)
 
 
 def test_a_run_without_changes_touches_no_file(spark, open_job, tmp_path):
@@ -44,19 +40,19 @@ def test_a_run_without_changes_touches_no_file(spark, open_job, tmp_path):
     assert files_under(tmp_path) == before
 
 
-@pytest.mark.parametrize("failing_table", ["replica", "bookmarks"])
+@pytest.mark.parametrize("failing_table", ["replica/commits", "bookmarks"])
 def test_the_bookmark_is_never_ahead_of_the_data(spark, open_job, monkeypatch, failing_table):
     events = [event("c", 1, 1, 10), event("c", 2, 2, 20), event("d", 1, 1, 30)]
     open_job().run(changes_of(spark, events[:1]))
-    commit = Location.create_text
+    write = DataFrameWriter.parquet
 
-    def fail_one_table(location, text):
-        if f"/{failing_table}/commits/" in location.path:
+    def fail_one_table(writer, path):
+        if f"/{failing_table}/" in path:
             raise ConnectionError
-        commit(location, text)
+        write(writer, path)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Location, "create_text", fail_one_table)
+        patch.setattr(DataFrameWriter, "parquet", fail_one_table)
         open_job().run(changes_of(spark, events))
     assert open_job().bookmarks.get("stock") == 10
     assert quantities(open_job().replica.rows()) in (replayed(events[:1]), replayed(events))

@@ -55,10 +55,33 @@ def test_dumps_are_synced_and_read_back_in_time(spark, tmp_path, run, database,
         assert quantities(spark.read.parquet(f"{tmp_path}/{output}")) == [(1, 1), (2, 2)]
 
     run("compact --table @stock --forget-deletes-before 2025-03-08T00:00Z")
-    run(f"unused-folders --table @stock --keep-since {datetime.now(timezone.utc).isoformat()}")
-    assert len(capsys.readouterr().out.splitlines()) == 2
-    run("versions --table @stock --rows 1")
-    assert "|      3|" in capsys.readouterr().out
+    run("commits --table @stock --output @commits")
+    names = dict(spark.read.parquet(f"{tmp_path}/commits").drop("committed_at").collect())
+    run(f"show --table @stock --commit {names[1]} --output @by_name")
+    assert quantities(spark.read.parquet(f"{tmp_path}/by_name")) == [(1, 1), (2, 2)]
+
+    spark.sql(f"DROP VIEW {database}.FACT_STOCK")
+    run("publish --table @stock")
+    assert sorted(spark.table(capsys.readouterr().out.strip()).collect()) == [(3, "c"), (20, "b")]
+
+
+def test_a_log_of_a_snapshot_and_a_topic_is_rolled_back(spark, tmp_path, run, database):
+    land_file(tmp_path / "dump", [(1, 5, None), (2, 2, None)], STOCK.row_schema)
+    changes = [event("u", 1, 6, 2000), event("d", 2, 2, 2000), event("c", 3, 3, 2000)]
+    land_file(tmp_path / "topic", [record(0, c, n) for n, c in enumerate(changes)], RECORD_SCHEMA)
+    replicate = "replicate --log @log --table @stock --checkpoint @b --drain"
+    run("snapshot --source @dump --at 1970-01-01T00:00:01Z --log @log")
+    run(f"land --records @topic --topic {TOPIC} --log @log --state @state --checkpoint @a --drain")
+    run(replicate)
+    assert quantities(spark.table(f"{database}.stock")) == [(1, 6), (3, 3)]
+    run("rollback --log @log --to-batch 1")
+    run(replicate)
+    assert quantities(spark.table(f"{database}.stock")) == [(1, 5), (2, 2)]
+
+    log = spark.read.schema("seq long, batch_id long").parquet(
+        f"{tmp_path}/log", recursiveFileLookup=True
+    )
+    assert sorted(dict(log.dropna().collect()).values()) == [1, 1, 2, 2, 2, 3, 3, 3]
 
 
 def test_a_topic_is_landed_replicated_repaired_and_rebuilt(spark, tmp_path, run, database, capsys):
@@ -91,7 +114,7 @@ def test_the_views_gain_the_columns_that_a_topic_gains(spark, tmp_path, run, dat
         run(f"follow-topic --records @topic --topic {TOPIC} --table @stock --checkpoint @a --drain")
     run("compact --table @stock")
     served = spark.table(f"{database}.FACT_STOCK").select("QUANTITY", "OPEN")
-    assert sorted(served.collect()) == [(0, None), (1, True), (2, None)]
+    assert sorted(served.collect()) == [(0, None), (1, "true"), (2, None)]
 
 
 def test_a_rewritten_log_is_synced_like_the_original(spark, tmp_path, run, database):
@@ -133,6 +156,21 @@ def test_a_plan_is_run_by_name_and_can_keep_what_it_stores(spark, sample_dir, tm
     assert "copies" in spark.read.parquet(f"{kept}/rows").columns
 
 
+def test_saved_models_and_sketches_serve_later_commands(spark, sample_dir, tmp_path, capsys):
+    def command(line):
+        main(line.replace("@", f"{tmp_path}/").split())
+
+    command(f"plan predict_product_category --data {sample_dir} --save @model --output @trained")
+    command(f"categorize --lines {sample_dir}/replica_rows.parquet --model @model --output @scored")
+    trained, scored = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("trained", "scored"))
+    assert set(trained.select(scored.columns).collect()) == set(scored.collect())
+
+    command(f"plan approx_rolling_changed_keys --data {sample_dir} --save @days --output @rolling")
+    command("changed-keys --sketches @days --first 2025-03-04 --last 2025-03-10")
+    week = spark.read.parquet(f"{tmp_path}/rolling").where("change_date = '2025-03-10'").first()
+    assert int(capsys.readouterr().out) == week.ids_7d
+
+
 @pytest.mark.parametrize(
     "line",
     [

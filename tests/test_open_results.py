@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -13,8 +14,9 @@ from rowtide.analytics.maps import trading_areas
 from rowtide.functions.times import DAY_MS
 from rowtide.operators.inspection import sample_per_group
 from rowtide.operators.key_filter import build_key_filter, certainly_absent
-from rowtide.plans import dashboards, monitoring, replica, streams, streams_sql
-from rowtide.plans.common_sql import LOG
+from rowtide.plans import dashboards, history, monitoring, replica, streams, streams_sql
+from rowtide.plans.batch_sql import batch_runs
+from rowtide.plans.common_sql import LOG, live
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 
@@ -35,6 +37,42 @@ def test_the_streamed_replica_is_current_and_stamped(spark, data_dir):
     assert_same_rows(rows, run_sql(data_dir, streams_sql.CURRENT_REPLICA))
 
 
+def test_each_run_is_read_back_in_sql_by_name_and_by_time(spark, data_dir):
+    rows = rows_of(history.sql_time_travel_job(spark, data_dir))
+    commits = sorted(
+        {(r["job"], r["run_no"], r.pop("committed_at"), r.pop("commit_hash")) for r in rows}
+    )
+    assert len(
+        {commit[:2] for commit in commits}
+    ) == len({commit[3] for commit in commits}) == len(commits)
+    assert all(a[2] < b[2] for a, b in pairwise(commits) if a[0] == b[0])
+
+    seen = {1: "changes WHERE batch_id <= 96", 2: "changes WHERE batch_id <= 192", 3: "changes"}
+    versions = " UNION ALL ".join(
+        f"""SELECT '{job}' AS job, {run_no} AS run_no, unnest(['name', 'time']) AS read_by,
+                   id, ts_ms, invoice_id, province, quantity FROM {live(applied)}"""
+        for run_no in seen
+        for job, applied in [("stream", seen[run_no]), ("batch", f"applied_{run_no}")]
+    )
+    assert_same_rows(rows, run_sql(data_dir, f"WITH {batch_runs(96, 192, None)} {versions}"))
+
+
+def test_the_mart_has_one_key_per_member_and_greater_keys_for_later_loads(spark, data_dir):
+    rows, selected = rows_of(dashboards.star_schema_load_job(spark, data_dir)), []
+    for name, columns in [
+        ("product", ["gd_barcode", "gd_name", "gd_cat", "gd_brand"]),
+        ("shop", ["provider", "city", "province", "province_code", "latitude", "longitude"]),
+    ]:
+        members = {(r.pop(f"{name}_key"), r[f"{name}_load"], *map(r.get, columns)) for r in rows}
+        assert len(members) == len({m[0] for m in members}) == len({m[2:] for m in members})
+        assert all(a[1] <= b[1] for a, b in pairwise(sorted(members)))
+        same = " AND ".join(f"early.{c} IS NOT DISTINCT FROM facts.{c}" for c in columns)
+        early = f"EXISTS (FROM {live('changes WHERE batch_id <= 144')} early WHERE {same})"
+        selected += [f"CASE WHEN {early} THEN 1 ELSE 2 END AS {name}_load", *columns]
+    sql = f"SELECT id, invoice_id, m_date, quantity, {', '.join(selected)} FROM {live()} facts"
+    assert_same_rows(rows, run_sql(data_dir, f"WITH {LOG} {sql}"))
+
+
 def test_bucketed_rows_come_back_unchanged(spark, data_dir):
     rows = rows_of(replica.bucketed_replica_write(spark, data_dir))
     places = {(row["id"], row.pop("bucket")) for row in rows}
@@ -259,3 +297,13 @@ def test_forecasts_learn_the_weekday_and_never_see_the_future(spark):
     result = forecast_by_category(lines, first, first + timedelta(55), horizon=7)
     forecasts = [row.forecast_quantity for row in result.orderBy("sale_date").collect()]
     assert forecasts == pytest.approx([10, 10, 10, 10, 20, 10, 10])
+
+
+def test_the_earliest_days_count_towards_a_category_and_rare_sales_are_not_lost(spark):
+    first = date(2023, 1, 2)
+    days = {"steady": range(700), "late starter": range(100, 700), "rare": range(0, 700, 10)}
+    sales = [(name, first + timedelta(n), 10) for name, numbers in days.items() for n in numbers]
+    lines = frame(spark, sales, "gd_cat string, m_date date, quantity long")
+    result = forecast_by_category(lines, first, first + timedelta(699), horizon=1)
+    forecasts = dict(result.select("gd_cat", "forecast_quantity").collect())
+    assert forecasts["steady"] > forecasts["late starter"] > 5 * forecasts["rare"] > 0

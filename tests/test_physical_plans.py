@@ -10,6 +10,7 @@ from rowtide.operators.latest import changes_since
 from rowtide.plans import dashboards, history, monitoring, replica, topics
 from rowtide.sources.dataset import Dataset
 from rowtide.tables.replica import Replica
+from rowtide.workspace import unique_name
 from tests.support import STOCK, changes_of, event, quantities
 
 
@@ -46,21 +47,50 @@ def test_a_lookup_prunes_to_one_bucket_and_a_compact_replica_is_a_plain_scan(
     stored = Replica(spark, STOCK, str(tmp_path))
     for ts_ms in (1, 2):
         stored.merge(changes_of(spark, [event("u", key, 1, ts_ms) for key in range(8)]))
-    pruning = re.findall(r"PartitionFilters: (.*)", explain(stored.lookup(5)))
-    assert len(pruning) == 2
-    assert all(re.search(r"\(bucket#\d+ = \d\)", filters) for filters in pruning)
     stored.compact()
     assert not re.search("Join|Exchange", explain(stored.rows()))
+    # The other bucket is spoiled on purpose, so that opening it would fail.
+    other = spark.sql("SELECT 1 - pmod(hash(5L), 2)").first()[0]
+    (file,) = tmp_path.glob(f"bases/*/part-*_{other:05}.*")
+    file.write_bytes(b"spoiled")
+    assert quantities(stored.lookup(5)) == [(5, 1)]
 
 
 def test_changed_keys_are_picked_before_the_table_is_reconciled(spark, tmp_path, explain):
     stored = Replica(spark, STOCK, str(tmp_path))
     for ts_ms in (1, 2):
         stored.merge(changes_of(spark, [event("u", key, ts_ms, ts_ms) for key in range(8)]))
-    rows = stored.rows_of(changes_of(spark, [event("d", 3, 0, 9)] * 2))
-    joins = re.findall(r"Join (Left\w+)", explain(rows))
-    assert joins == ["LeftAnti", "LeftSemi", "LeftSemi"]
-    assert quantities(rows) == [(3, 2)]
+    few = stored.rows_of(changes_of(spark, [event("d", 3, 0, 9)] * 2))
+    assert explain(few).count("EqualTo(id,3)") == 4
+    assert quantities(few) == [(3, 2)]
+    assert quantities(stored.rows_of(spark.range(7, 5000))) == [(7, 2)]
+
+
+def test_the_view_never_shuffles_the_base(wide_spark, tmp_path, explain):
+    stored = Replica(wide_spark, STOCK, str(tmp_path), database=unique_name("test"))
+    for ts_ms in (1, 2, 3):
+        stored.merge(
+            changes_of(wide_spark, [event("u", k, ts_ms, ts_ms) for k in range(9 - ts_ms)])
+        )
+    plan = explain(wide_spark.table(stored.publish_serving_view()))
+    over_the_base = operators(plan)[: operators(plan).index("Scan", 1)]
+    assert re.search(r"\(1\) Scan parquet \S+_base_1\n.*\n.*\nBucketed: true", plan)
+    assert "SortMergeJoin" in plan and "Exchange" not in over_the_base
+
+
+def test_time_travel_in_sql_opens_no_later_batch(spark, tmp_path, explain):
+    stored = Replica(spark, STOCK, str(tmp_path), database=unique_name("test"))
+    for ts_ms in (1, 2, 3):
+        stored.merge(changes_of(spark, [event("u", 1, ts_ms, ts_ms)]))
+    # The last batch is spoiled on purpose, so that opening it would fail.
+    for file in tmp_path.glob("changes/batch_id=3/*.parquet"):
+        file.write_bytes(b"spoiled")
+    _, name, moment = stored.commits().where("batch_id = 2").first()
+    for condition in ("commit_hash = :name", "committed_at <= :at AND :at < superseded_at"):
+        sql = f"SELECT * FROM {stored.database}.stock_versions WHERE {condition}"
+        rows = spark.sql(sql, {"name": name, "at": moment})
+        assert re.search(r"PartitionFilters: .*dynamicpruningexpression\(batch_id", explain(rows))
+        assert quantities(rows) == [(1, 2)]
 
 
 def test_a_small_merge_writes_few_files_whatever_the_shuffle_partitions(spark, tmp_path):
@@ -69,7 +99,7 @@ def test_a_small_merge_writes_few_files_whatever_the_shuffle_partitions(spark, t
     stored = Replica(session, STOCK, str(tmp_path))
     for ts_ms in (1, 2):
         stored.merge(changes_of(session, [event("u", key, 1, ts_ms) for key in range(300)]))
-    assert len(stored.rows().inputFiles()) == 2 * STOCK.buckets
+    assert len(list(tmp_path.glob("changes/*/*.parquet"))) == STOCK.buckets + 1
 
 
 def test_a_lookup_join_splits_a_hot_key_even_beside_an_aggregate(wide_spark, explain):

@@ -37,5 +37,7 @@ def test_only_plans_with_an_open_result_lack_sql():
         "forecast_daily_quantity",
         "predict_product_category",
         "sales_location_clusters",
+        "sql_time_travel_job",
+        "star_schema_load_job",
         "stream_replicate_job",
     }

@@ -6,16 +6,17 @@ from datetime import datetime, timezone
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from rowtide.functions.conversions import BIGINT, TEXT
-from rowtide.jobs.maintenance import RepairError, repair
+from rowtide.jobs.maintenance import RepairError, publish, repair
 from rowtide.operators.envelopes import flatten
 from rowtide.spec import TableSpec
-from rowtide.tables import keyed
 from rowtide.tables.history import ChangeHistory
 from rowtide.tables.replica import Replica
 from rowtide.workspace import scratch_folder, unique_name
-from tests.support import STOCK, changes_of, event, frame, quantities, replayed
+from tests.support import STOCK, changes_of, event, files_under, frame, quantities, replayed
 
 MONDAY = datetime(2025, 3, 3, tzinfo=timezone.utc)
 FRIDAY = datetime(2025, 3, 7, tzinfo=timezone.utc)
@@ -44,6 +45,10 @@ def replica(spark, tmp_path):
     return Replica(spark, STOCK, f"{tmp_path}/replica", database=unique_name("test"))
 
 
+def rows(spark, *pairs):
+    return frame(spark, [(*pair, None) for pair in pairs], STOCK.row_schema)
+
+
 def test_typical_histories_end_in_the_source_row(spark, replica):
     events = [
         event(op, key, quantity, ts_ms, seq=100 * batch + n, batch_id=batch)
@@ -86,18 +91,85 @@ def test_only_written_rows_are_stamped_and_a_repeat_writes_nothing(spark, replic
     replica.merge(both)
     stamps = {row.id: row.last_updated.astimezone(timezone.utc) for row in replica.rows().collect()}
     assert stamps == {1: MONDAY, 2: FRIDAY}
-    assert replica.table.head().version == 2
+    assert replica.version == 2
+
+
+def test_a_change_replaces_every_copy_of_its_key_and_rewrites_no_file(spark, replica):
+    replica.load(rows(spark, (1, 1), (1, 1), (2, 2), (2, 2), (3, 3)))
+    replica.append(rows(spark, (1, 5), (2, 5)))
+    before = files_under(replica.path)
+    replica.merge(
+        changes_of(spark, [event("u", 1, 10, 1), event("d", 3, 3, 1), event("c", 4, 4, 1)])
+    )
+    replica.append(rows(spark, (4, 5)))
+    expected = [(1, 10), (2, 2), (2, 2), (2, 5), (4, 4), (4, 5)]
+    assert quantities(replica.rows()) == expected
+    assert quantities(
+        spark.table(f"{replica.database}.stock_versions").where("commit_batch = 4")
+    ) == expected
+    assert before.items() <= files_under(replica.path).items()
 
 
-def test_a_merge_opens_a_large_folder_only_for_changes_as_old_as_its_rows(
-    spark, replica, monkeypatch
-):
-    monkeypatch.setattr(keyed, "LARGE_FOLDER_BYTES", 0)
-    replica.load(frame(spark, [(3, 3, None)], STOCK.row_schema))
-    replica.merge(changes_of(spark, [event("c", 1, 1, 10), event("c", 2, 2, 20)]))
-    assert replica.table.written_since(21).inputFiles() == []
-    replica.merge(changes_of(spark, [event("u", 1, 9, 20), event("d", 2, 0, 20, seq=19)]))
-    assert quantities(replica.rows()) == [(1, 9), (2, 2), (3, 3)]
+def test_readers_keep_their_version_and_can_go_back_by_batch_hash_or_time(spark, replica):
+    replica.merge(changes_of(spark, [event("c", 1, 1, 1)]))
+    reader, between = replica.rows(), datetime.now(timezone.utc)
+    replica.load(rows(spark, (2, 2)))
+    replica.merge(changes_of(spark, [event("c", 3, 3, 1)]))
+    replica.compact()
+    expected = {1: [(1, 1)], 2: [(2, 2)], 3: [(2, 2), (3, 3)]}
+    assert quantities(reader) == quantities(replica.rows_at(between)) == expected[1]
+    assert quantities(replica.rows_at(MONDAY)) == []
+    in_sql = spark.newSession().table(f"{replica.database}.stock_versions")
+    for batch_id, name, _ in replica.commits().collect():
+        assert quantities(replica.rows(batch_id)) == quantities(replica.rows(name)) == expected[
+            batch_id
+        ]
+        assert quantities(in_sql.where(F.col("commit_hash") == name)) == expected[batch_id]
+    for unknown in (4, "no such hash"):
+        with pytest.raises(ValueError, match="no commit"):
+            replica.rows(unknown)
+
+
+def test_failed_and_uncommitted_writes_never_show(spark, replica):
+    replica.merge(changes_of(spark, [event("c", 1, 1, 1)]))
+    with pytest.raises(PySparkException, match="lost"):
+        replica.apply(replica.rows().withColumn("quantity", F.raise_error(F.lit("lost"))))
+    replica.write(changes_of(spark, [event("d", 1, 1, 9), event("c", 9, 9, 9)]))
+    replica.merge(changes_of(spark, [event("c", 2, 2, 2)]))
+    later = spark.newSession()
+    view = publish(later, replica.path, unique_name("test"))
+    assert sorted(later.table(view).collect()) == [(1, None), (2, None)]
+    assert replica.commits().count() == 2
+
+
+def test_compaction_runs_beside_a_writer_and_can_split_the_buckets(spark, replica):
+    events = [event("cud"[n % 3], n % 7, n, n) for n in range(30)]
+    replica.merge(changes_of(spark, events[:10]))
+    replica.merge(changes_of(spark, events[10:27]))
+    underway = replica.write(changes_of(spark, events[27:]))
+    Replica.open(spark, replica.path).compact(buckets=3 * STOCK.buckets)
+    replica.commit(underway)
+    assert quantities(spark.table(f"{replica.database}.stock")) == replayed(events)
+    assert replica.tables.base(replica.tables.head())[1:] == (2, 6)
+    with pytest.raises(ValueError, match="multiple"):
+        replica.compact(buckets=5)
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_redelivery_undoes_neither_a_repair_nor_a_delete(spark, replica, tmp_path, compacted):
+    seen = changes_of(spark, [event("c", key, 1, 10) for key in (1, 2, 3, 4)])
+    replica.merge(seen)
+    repair(replica, rows(spark, (1, 99), (3, 1), (4, 1)), f"{tmp_path}/corrections")
+    replica.delete(rows(spark, (3, None), (4, None)))
+    if compacted:
+        replica.compact()
+    replica.merge(seen.union(changes_of(spark, [event("u", 4, 4, 11)])))
+    assert quantities(replica.rows()) == [(1, 99), (4, 4)]
+
+
+def test_a_key_has_one_bucket_whatever_its_integer_width(spark, replica):
+    replica.load(spark.range(20).selectExpr("CAST(id AS INT) AS id", "id AS quantity"))
+    assert [quantities(replica.lookup(key)) for key in range(5)] == [[(k, k)] for k in range(5)]
 
 
 def test_a_merge_survives_the_loss_of_its_cached_and_shuffled_data(spark, replica):
@@ -122,7 +194,7 @@ def test_loaded_rows_yield_only_to_changes_after_their_dump(spark, replica):
 def test_compaction_forgets_only_the_deletes_before_the_horizon(spark, replica):
     replica.merge(changes_of(spark, [event("d", 1, 0, 19), event("d", 2, 0, 20)]))
     replica.compact()
-    assert replica.table.read().count() == 2
+    assert replica.stored().count() == 2
     replica.compact(forget_deletes_before_ms=20)
     replica.merge(changes_of(spark, [event("c", 1, 1, 5), event("c", 2, 2, 6)]))
     assert quantities(replica.rows()) == [(1, 1)]
@@ -215,6 +287,7 @@ def test_history_is_read_by_batch_hash_or_time_and_rewritten_by_batch(spark, tmp
 
     assert quantities(history.change_set(2)) == [(1, 2)]
     assert quantities(history.at_commit(commits, "aa")) == [(1, 1)]
+    assert all("/batch_id=1/" in file for file in history.at_commit(commits, 1).inputFiles())
     assert quantities(history.at_commit(commits, 2)) == [(1, 2)]
     assert quantities(history.at_commit(commits, 3)) == []
     assert quantities(history.at_time(commits, MONDAY)) == [(1, 1)]

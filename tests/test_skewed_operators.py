@@ -105,9 +105,10 @@ def test_consumer_lag_is_exact_across_blocks_of_offsets(spark, awkward_dir, monk
     assert_same_rows(rows_of(plan(spark, awkward_dir)), run_sql(awkward_dir, sql_of(plan)))
 
 
-def test_an_export_is_sorted_and_only_a_crowded_key_spans_files(wide_spark, tmp_path):
+@pytest.mark.parametrize("split", [False, True])
+def test_an_export_is_sorted_and_a_key_spans_files_only_on_request(wide_spark, tmp_path, split):
     rows = wide_spark.range(0, 60_000, 1, 6).selectExpr("if(id % 3 = 0, 500, id * 79 % 9973) id")
-    exported = export_sorted(rows, "id", f"{tmp_path}/export")
+    exported = export_sorted(rows, "id", f"{tmp_path}/export", split_crowded_keys=split)
 
     slices = sorted((tmp_path / "export").glob("slice=*"), key=lambda path: int(path.name[6:]))
     files = [
@@ -117,8 +118,8 @@ def test_an_export_is_sorted_and_only_a_crowded_key_spans_files(wide_spark, tmp_
     ]
     keys = sum(files, [])
     assert keys == sorted(row["id"] for row in rows_of(rows))
-    assert all(a[-1] < b[0] or set(a + b) == {500} for a, b in pairwise(files))
-    assert max(map(len, files)) < keys.count(500)
+    assert all(a[-1] < b[0] or split and set(a + b) == {500} for a, b in pairwise(files))
+    assert (max(map(len, files)) < keys.count(500)) == split
     ranks = {key: len(keys) - n for n, key in enumerate(reversed(keys))}
     assert sorted(exported.distinct().collect()) == sorted(ranks.items())
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowtide.plans import streams, streams_sql, topics, topics_sql
-from rowtide.sources.files import Location
 from rowtide.streaming.runner import Pace
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -67,23 +66,12 @@ class CrashSchedule:
 @pytest.fixture
 def schedule(monkeypatch):
     schedule = CrashSchedule()
-    commit, write, sink = (
-        Location.create_text,
-        DataFrameWriter.parquet,
-        DataStreamWriter.foreachBatch,
-    )
-
-    def commit_and_crash(self, text):
-        commit(self, text)
-        schedule.after_write()
+    write, sink = DataFrameWriter.parquet, DataStreamWriter.foreachBatch
 
     def write_and_crash(self, path):
         write(self, path)
-        # A table's new folder only starts to count with the commit that follows.
-        if "write_attempt=" not in path:
-            schedule.after_write()
+        schedule.after_write()
 
-    monkeypatch.setattr(Location, "create_text", commit_and_crash)
     monkeypatch.setattr(DataFrameWriter, "parquet", write_and_crash)
     monkeypatch.setattr(
         DataStreamWriter, "foreachBatch", lambda self, apply: sink(self, schedule.retrying(apply))

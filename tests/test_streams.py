@@ -2,20 +2,30 @@
 
 import logging
 import shutil
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from rowtide.functions.text import name_suffix
+from rowtide.functions.times import HOUR_MS
+from rowtide.jobs.sync import BatchSync
 from rowtide.sources.changelog import read_log, stream_log, write_hourly_log
+from rowtide.sources.dataset import SCHEMAS
 from rowtide.sources.files import stream_parquet
 from rowtide.sources.topic import RECORD_SCHEMA
-from rowtide.streaming.activity import IntakeLedger
+from rowtide.streaming.activity import EditSessions, IntakeLedger
+from rowtide.streaming.audit import LandingAudit
+from rowtide.streaming.dedup import CleanLog
 from rowtide.streaming.evolution import EvolvingReplication
+from rowtide.streaming.fanout import TableFanout
 from rowtide.streaming.landing import TopicLanding
-from rowtide.streaming.replicate import StrictReplication, replicate
+from rowtide.streaming.replicate import replicate
 from rowtide.streaming.runner import CONTINUOUS, DRAIN, Pace
+from rowtide.streaming.strict import StrictReplication
 from rowtide.streaming.totals import RunningTotals
+from rowtide.streaming.versions import VersionHistory
 from rowtide.tables.replica import Replica
 from rowtide.workspace import unique_name
 from tests.support import STOCK, TOPIC, event, files_under, frame, land_file, quantities, record
@@ -44,6 +54,17 @@ def start_replication(spark, tmp_path):
     return lambda pace: replicate(spark, STOCK, *locations, database=database, pace=pace)
 
 
+@contextmanager
+def unreadable(folder, pattern):
+    """Spoil some Parquet files on purpose for the length of a block, so that opening one fails."""
+    contents = {file: file.read_bytes() for file in Path(folder).glob(pattern)}
+    for file in contents:
+        file.write_bytes(b"spoiled")
+    yield len(contents)
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def test_the_default_pace():
     assert (CONTINUOUS.interval, CONTINUOUS.max_files) == ("30 seconds", 500)
 
@@ -95,6 +116,71 @@ def test_strict_rules_ignore_what_does_not_fit_the_stored_row(spark, tmp_path, l
     assert quantities(job.replica.rows()) == [(3, 1), (4, 3), (5, 2)]
 
 
+def test_a_batch_split_over_triggers_is_merged_without_the_log(spark, tmp_path, land_events):
+    files = [
+        [event("c", 1, 1, 10), event("c", 2, 2, 10), event("c", 3, 3, 10)],
+        [
+            event("u", 3, 30, 11),
+            event("d", 1, 1, 20, batch_id=2),
+            event("u", 2, 20, 25, batch_id=2),
+        ],
+        [event("c", 1, 10, 21, batch_id=2), event("d", 2, 2, 24, batch_id=2)],
+    ]
+    for events in files:
+        with unreadable(tmp_path, "log/*.parquet"):
+            job = StrictReplication(spark, STOCK, land_events(*events), f"{tmp_path}/replica")
+            job.start(f"{tmp_path}/checkpoint", DRAIN)
+    merged = job.replica.rows().select("id", "quantity", "merged_batch")
+    assert sorted(merged.collect()) == [(1, 1, 1), (2, 20, 2)]
+
+
+def test_strict_rules_take_each_trigger_of_a_bare_log_as_a_batch(spark, tmp_path):
+    for events in ([event("c", 1, 1, 10), event("c", 2, 2, 10)], [event("u", 1, 5, 9)]):
+        log_path = land_file(tmp_path / "log", events, STOCK.envelope_schema)
+        job = StrictReplication(spark, STOCK, log_path, f"{tmp_path}/replica")
+        job.start(f"{tmp_path}/checkpoint", DRAIN)
+    assert quantities(job.replica.rows()) == [(1, 5), (2, 2)]
+
+
+@pytest.mark.parametrize("kind", [CleanLog, EditSessions, VersionHistory, LandingAudit])
+def test_a_trigger_opens_no_state_of_earlier_hours(spark, tmp_path, land_events, send, kind):
+    job = kind(spark, STOCK, *[TOPIC][: kind is LandingAudit], f"{tmp_path}/state")
+    for hour in range(4):
+        change = event("u", 1, hour, hour * HOUR_MS)
+        streams = [stream_log(spark, land_events(change), STOCK, max_files=None)]
+        if kind is LandingAudit:
+            streams.insert(0, send(record(hour, change)))
+        with unreadable(tmp_path, "state/**/hour_start_ms=*/*.parquet") as spoiled:
+            job.start(*streams, f"{tmp_path}/checkpoint", DRAIN)
+    assert spoiled >= 2 and job.read().count() == 4
+
+
+def test_each_table_is_read_from_its_own_target(spark, tmp_path):
+    changes = [(n, "S", f"T{n % 3}", "u", n, "key", None) for n in range(9)]
+    folder = land_file(tmp_path / "captured", changes, SCHEMAS["captured_changes"])
+    job = TableFanout(spark, f"{tmp_path}/targets", "S", "server")
+    job.start(
+        stream_parquet(spark, folder, SCHEMAS["captured_changes"], None), f"{tmp_path}/c", DRAIN
+    )
+    assert [row.seq for row in job.read("T1").collect()] == [job.bookmarks.get("T1")] == [7]
+    assert len(job.read("T1").inputFiles()) == 1 and job.read("t1").isEmpty()
+
+
+def test_a_sync_after_landing_keeps_the_topic_order_and_skips_old_hours(spark, tmp_path, send):
+    landing = TopicLanding(spark, STOCK, TOPIC, f"{tmp_path}/log", f"{tmp_path}/state")
+    job = BatchSync.in_folder(spark, STOCK, str(tmp_path))
+    tied = [record(9, event("u", 1, 9, HOUR_MS)), record(3, event("u", 1, 3, HOUR_MS), partition=1)]
+    landing.start(send(record(0, event("c", 1, 0, 1)), *tied), f"{tmp_path}/checkpoint", DRAIN)
+    job.run_on_log(landing.log_path)
+    with unreadable(tmp_path, "log/*/*/hour_start_ms=0/*.parquet") as spoiled:
+        landing.start(
+            send(*tied, record(10, event("c", 2, 2, 2 * HOUR_MS))), f"{tmp_path}/checkpoint", DRAIN
+        )
+        job.run_on_log(landing.log_path)
+    assert spoiled and quantities(job.replica.rows()) == [(1, 3), (2, 2)]
+    assert landing.landed().count() == 4
+
+
 def test_totals_count_nothing_twice_after_the_checkpoint_is_lost(spark, tmp_path, land_events):
     for events in ([event("c", 1, 5, 10), event("c", 2, 7, 11)], [event("u", 1, 1, 20)]):
         job = RunningTotals(spark, STOCK, f"{tmp_path}/totals", ["city"], "quantity")
@@ -144,21 +230,35 @@ def test_landed_files_hold_one_partition_and_at_most_a_thousand_records(spark, t
     job.start(send(*records), f"{tmp_path}/checkpoint", DRAIN)
     for partition, expected in enumerate([2300, 10]):
         folder = tmp_path / "log" / f"topic={TOPIC}" / f"partition_no={partition}"
-        sizes = [pq.read_metadata(file).num_rows for file in folder.glob("*.parquet")]
+        sizes = [pq.read_metadata(file).num_rows for file in folder.glob("*/*.parquet")]
         assert sum(sizes) == expected
         assert max(sizes) <= 1000
 
 
-def test_new_fields_widen_the_replica_and_outlast_a_restart(spark, tmp_path, send):
-    added = [{"NOTE": None}, {"CHANNEL": "web", "OP": "x"}, {"CHANNEL": "till", "DISCOUNT": 5}]
-    for key, fields in enumerate(added):
-        change = event("c", key, 1, 10)
-        records = send(record(key, change | {"after": change["after"] | fields}))
+@pytest.mark.parametrize("per_trigger", [1, 4])
+def test_new_fields_of_any_name_and_type_outlast_any_split(spark, tmp_path, send, per_trigger):
+    added = [{"NOTE": None}, {"SIZE": 5, "SEQ": "x"}, {"SIZE": 7.5, "size": [1]}, {"SIZE": "n/a"}]
+    changes = [event("c", key, 1, 10) for key in range(4)]
+    records = [record(n, c | {"after": c["after"] | added[n]}) for n, c in enumerate(changes)]
+    for start in range(0, 4, per_trigger):
         job = EvolvingReplication(spark, STOCK, TOPIC, f"{tmp_path}/replica")
-        job.start(records, f"{tmp_path}/checkpoint", DRAIN)
-    assert list(job.replica.spec.columns) == [*STOCK.columns, "channel", "discount"]
-    stored = job.replica.rows().select("id", "channel", "discount")
-    assert sorted(stored.collect()) == [(0, None, None), (1, "web", None), (2, "till", 5)]
+        job.start(send(*records[start : start + per_trigger]), f"{tmp_path}/checkpoint", DRAIN)
+    names = ["size", f"field_seq_{name_suffix('SEQ')}", f"field_size_{name_suffix('size')}"]
+    assert set(job.replica.spec.columns) == {*STOCK.columns, *names}
+    assert job.replica.rows().orderBy("id").select(names).collect() == [
+        (None, None, None),
+        ("5", "x", None),
+        ("7.5", None, "[1]"),
+        ("n/a", None, None),
+    ]
+
+
+def test_a_flood_of_fields_is_kept_without_endless_columns(spark, tmp_path, send):
+    fields, change = {f"F{n:04}": str(n) for n in range(1001)}, event("c", 1, 1, 10)
+    job = EvolvingReplication(spark, STOCK, TOPIC, f"{tmp_path}/replica", max_columns=5)
+    job.start(send(record(0, change | {"after": change["after"] | fields})), f"{tmp_path}/c", DRAIN)
+    (row,) = job.replica.rows().collect()
+    assert {"F0000": row.f0000, "F0001": row.f0001, **dict(row.other_fields)} == fields
 
 
 @pytest.mark.parametrize("interval", [None, "200 milliseconds"])
