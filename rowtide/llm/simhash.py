@@ -62,11 +62,12 @@ def drop_near_duplicates(
     Rows without an id cannot be told apart and are dropped.
     """
     groups = near_duplicates(documents, shingle_words, max_distance)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    kept = documents.join(stage(firsts, "survivors"), "doc_id", "left_semi")
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    ranked = kept.select(F.struct("*").alias("row"), rank.alias("rank"))
-    return ranked.where("rank = 1").select("row.*")
+    firsts = stage(groups.where("doc_id = component_id").select("doc_id"), "survivors")
+    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    # The join and the choice among rows of one id share the only shuffle of the texts.
+    kept = rows.join(firsts.hint("shuffle_hash"), "doc_id", "left_semi")
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    return kept.withColumn("rank", rank).where("rank = 1").select("row.*")
 
 
 def group_fingerprints(
