@@ -15,7 +15,7 @@ ITEM, PASSAGE, LONG = prose(900, 30), prose(901, 70), prose(902, 30_000)
 # "grumk" is an insult made up for the test.
 TEXTS = {i: f"{prose(i, 40, 300)}{' grumk' * (i % 5 == 0)}" for i in range(200)}
 TEXTS |= {300: LONG, 301: LONG, 302: f"{LONG} again", 310: f"{prose(1, 300)} {PASSAGE}"}
-TEXTS |= {311: f"before\n{PASSAGE} after", 312: PASSAGE.partition(" ")[2][:400], 320: f"see {ITEM}"}
+TEXTS |= {311: f"before\n{PASSAGE} after", 312: PASSAGE.split(" ", 20)[20], 320: f"see {ITEM}"}
 TEXTS |= {330: None, 331: ""}
 
 
