@@ -21,8 +21,8 @@ class Period(NamedTuple):
     ms: int
 
     def start(self, ms: Column) -> Column:
-        """The partition column for epoch milliseconds."""
-        return floor_to(ms, self.ms).alias(self.folder)
+        """The partition column for epoch milliseconds, even the least that a bigint holds."""
+        return F.coalesce(F.try_subtract(ms, F.pmod(ms, F.lit(self.ms))), ms).alias(self.folder)
 
     def starts_in(self, rows: DataFrame, column: str) -> list[int | None]:
         """The periods that a column's times fall into: one value per folder that they touch."""

@@ -76,8 +76,8 @@ def rebuild_from_log_and_topic(
 def publish(spark: SparkSession, table_path: str, database: str) -> str | None:
     """Publish a stored replica's views from its location alone, and name its serving view.
 
-    No log is read and no row is copied. The views follow the jobs that go on writing under the
-    same ``database``; a session with a catalog of its own publishes again to see their commits.
+    No log is read and no row is copied. Any job that shares the catalog moves the views on with
+    each later commit; a session with a catalog of its own publishes again to see those.
     """
     return Replica.open(spark, table_path, database=database).publish_serving_view()
 

@@ -91,7 +91,7 @@ class TopicLanding:
             last_batch = self._marked[0] if self._marked else log_end(self.spark, self.log_path)[0]
             batch_id = claim_batch(self.spark, self.log_path, last_batch)
             raised = marks.union(records.select(*ADDRESS)).groupBy(*_PARTITION)
-            raised.agg(F.max("mark").alias("mark")).write.parquet(self.marks.folder(batch_id))
+            self.marks.write(raised.agg(F.max("mark").alias("mark")), batch_id)
             self._marked = [batch_id]
 
             events = fresh.where("decodable").select(

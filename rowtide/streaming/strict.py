@@ -75,8 +75,7 @@ class StrictReplication:
 
             with cached(past.select(*self.columns).union(changes)) as steps:
                 written = replica.write(self._differing(strict_outcome(steps, key), current))
-                folder = self._notes(last).folder(written.batch_id)
-                self._notes_on(steps, last).write.parquet(folder)
+                self._notes(last).write(self._notes_on(steps, last), written.batch_id)
                 replica.commit(written)
 
     def _differing(self, outcome: DataFrame, current: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ class RunningTotals:
             written = self.counted.write(newer)
         change_set = self.counted.tables.batch(written.batch_id)
         if not change_set.isEmpty():
-            self._totals_after(change_set).write.parquet(self.totals.folder(written.batch_id))
+            self.totals.write(self._totals_after(change_set), written.batch_id)
             self.counted.commit(written)
 
     def _totals_after(self, change_set: DataFrame) -> DataFrame:

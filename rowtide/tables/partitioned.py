@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from rowtide.functions.times import HOURS, Period
 from rowtide.sources.files import Location, read_folders
 
+# Some clusters turn off the ``_SUCCESS`` file by which a finished write is recognised here.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 @dataclass(frozen=True)
 class ByBatch:
@@ -46,11 +49,13 @@ class ByBatch:
             number += 1
         return number
 
-    def append(self, rows: DataFrame, *partitions: str) -> int:
-        """Write the next partition and return its number."""
-        number = self.unused(max(self.complete(), default=0))
-        rows.write.partitionBy(*partitions).parquet(self.folder(number))
-        return number
+    def write(self, rows: DataFrame, number: int, *partitions: str) -> None:
+        """Write a partition that no attempt has taken."""
+        rows.write.options(**MARK_SUCCESS).partitionBy(*partitions).parquet(self.folder(number))
+
+    def append(self, rows: DataFrame, *partitions: str) -> None:
+        """Write the partition after the last."""
+        self.write(rows, self.unused(max(self.complete(), default=0)), *partitions)
 
     def read(self, schema: StructType, numbers: list[int]) -> DataFrame:
         return read_folders(self.spark, schema, [self.folder(number) for number in numbers])

@@ -179,9 +179,9 @@ class Replica:
         return self.tables.write_changes(_stamped(change_set, now), appended=appended)
 
     def commit(self, written: Commit) -> None:
-        """Record a written batch and move the view to it."""
+        """Record a written batch and move the views to it."""
         self.tables.commit(written)
-        self._move_view()
+        self._move_views()
 
     def name_version(self) -> None:
         """Commit without a change, to give the present rows a name and a time of their own."""
@@ -228,7 +228,7 @@ class Replica:
         if (head := self.tables.head()).batch_id:
             kept = self.stored(head.batch_id).where(~expired.eqNullSafe(True))
             self.tables.write_base(head, kept, buckets)
-            self._move_view()
+            self._move_views()
 
     def widen(self, spec: TableSpec) -> None:
         """Adopt a spec with more columns. Stored rows read as null in the new ones."""
@@ -242,12 +242,12 @@ class Replica:
         """
         if not (self.database and self.spec.view):
             return None
-        self._move_view()
+        self._show_in(self.database)
         return catalog.publish_serving_view(self.spark, self.spec, self.database, replace=replace)
 
     def _commit_unless_empty(self, written: Commit) -> None:
         if self.tables.batch(written.batch_id).isEmpty():
-            self._move_view()
+            self._move_views()
         else:
             self.commit(written)
 
@@ -271,23 +271,31 @@ class Replica:
         suffix = name_suffix(described["id"] + Location(self.spark, self.path).absolute)
         names = self.database or f"rowtide_{suffix}", f"{spec.name}_{suffix}"
         self.tables = ReplicaTables(self.spark, self.path, *names, spec.key, schema)
-        self.spec, self._shown = spec, None
+        self.spec, self._columns, self._shown = spec, [*whole.columns, "last_updated"], {}
         if self.database:
-            tables, shown = self.tables, [*spec.columns, "last_updated", *self.order]
-            commits = f"SELECT batch_id, commit_hash, committed_at FROM {tables.commit_table}"
-            versions = versions_sql(tables.commit_table, tables.change_table, spec.key, shown)
-            self._publish(f"{spec.name}_commits", commits)
-            self._publish(f"{spec.name}_versions", versions)
-            self._move_view()
-
-    def _move_view(self) -> None:
-        if self.database and (query := self.tables.query(self.tables.head())) != self._shown:
-            columns = ", ".join(map(quote_name, [*self.spec.columns, "last_updated"]))
-            self._publish(self.spec.name, f"SELECT {columns} FROM ({query}) WHERE {IS_LIVE}")
-            self._shown = query
-
-    def _publish(self, view: str, query: str) -> None:
-        catalog.publish_view(self.spark, catalog.qualified(self.database, view), query)
+            Location(self.spark, f"{self.path}/published/{self.database}").make_folder()
+            self._show_in(self.database)
+
+    def _move_views(self) -> None:
+        """Bring the views up to date in every database of this catalog that has them."""
+        for folder in Location(self.spark, f"{self.path}/published").matches("*"):
+            if self.spark.catalog.databaseExists(quote_name(database := folder.rpartition("/")[2])):
+                self._show_in(database)
+
+    def _show_in(self, database: str) -> None:
+        def publish(suffix: str, query: str) -> None:
+            view = catalog.qualified(database, self.spec.name + suffix)
+            catalog.publish_view(self.spark, view, query)
+
+        commits, changes = self.tables.commit_table, self.tables.change_table
+        if database not in self._shown:
+            publish("_commits", f"SELECT batch_id, commit_hash, committed_at FROM {commits}")
+            with_position = [*self._columns, *self.order]
+            publish("_versions", versions_sql(commits, changes, self.spec.key, with_position))
+        if (stored := self.tables.query(self.tables.head())) != self._shown.get(database):
+            columns = ", ".join(map(quote_name, self._columns))
+            publish("", f"SELECT {columns} FROM ({stored}) WHERE {IS_LIVE}")
+            self._shown[database] = stored
 
 
 def _description(spark: SparkSession, path: str) -> dict | None:

@@ -24,7 +24,7 @@ from rowtide.functions.times import epoch_ms
 from rowtide.sources import catalog
 from rowtide.sources.files import Location
 from rowtide.tables import views
-from rowtide.tables.partitioned import ByBatch
+from rowtide.tables.partitioned import MARK_SUCCESS, ByBatch
 
 _COMMITS = "commit_hash string, committed_at timestamp, first_batch long, buckets int"
 
@@ -94,8 +94,7 @@ class ReplicaTables:
         """Write a batch, not yet committed, that replaces its keys' rows or is ``appended``."""
         head = self.head()
         batch_id = self._changes.unused(head.batch_id)
-        ordered = self._typed(rows, appended).sortWithinPartitions(*self.key)
-        ordered.write.parquet(self._changes.folder(batch_id))
+        self._changes.write(self._typed(rows, appended).sortWithinPartitions(*self.key), batch_id)
         return head._replace(batch_id=batch_id)
 
     def write_all(self, rows: DataFrame, buckets: int) -> Commit:
@@ -112,10 +111,11 @@ class ReplicaTables:
         """Record a written batch in the commit table, at a later time than any before it."""
         now_ms = max(epoch_ms(datetime.now(timezone.utc)), self._head.committed_ms + 1)
         name = hashlib.sha256(f"{self.path} {written.batch_id} {now_ms}".encode()).hexdigest()[:40]
-        self.spark.sql(
+        row = self.spark.sql(
             f"SELECT '{name}' AS commit_hash, timestamp_millis({now_ms}) AS committed_at, "
             f"{written.first_batch}L AS first_batch, {written.buckets} AS buckets"
-        ).write.parquet(self._commits.folder(written.batch_id))
+        )
+        self._commits.write(row, written.batch_id)
         self._add_partitions([written.batch_id])
         self._head = written._replace(committed_ms=now_ms)
 
@@ -177,7 +177,7 @@ class ReplicaTables:
         dealt = self._typed(rows).withColumn("_bucket", bucket).hint("rebalance", "_bucket")
         writer = dealt.drop("_bucket").write.bucketBy(buckets, *self.key).sortBy(*self.key)
         path = Location(self.spark, folder).absolute
-        writer.saveAsTable(self._name(f"base_{name}"), format="parquet", path=path)
+        writer.saveAsTable(self._name(f"base_{name}"), format="parquet", path=path, **MARK_SUCCESS)
 
     def _add_partitions(self, batches: Sequence[int]) -> None:
         for table in (self.change_table, self.commit_table):

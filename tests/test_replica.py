@@ -140,6 +140,8 @@ def test_failed_and_uncommitted_writes_never_show(spark, replica):
     view = publish(later, replica.path, unique_name("test"))
     assert sorted(later.table(view).collect()) == [(1, None), (2, None)]
     assert replica.commits().count() == 2
+    Replica.open(spark, replica.path).merge(changes_of(spark, [event("d", 1, 1, 3)]))
+    assert later.table(view).collect() == [(2, None)]
 
 
 def test_compaction_runs_beside_a_writer_and_can_split_the_buckets(spark, replica):
