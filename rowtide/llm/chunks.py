@@ -20,8 +20,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.measures import high_water, total
 from rowtide.llm.arrays import cut_bytes, flat_bytes, run_starts
-from rowtide.llm.tasks import Columns, map_batches, map_cogroups, map_texts, stage
+from rowtide.llm.tasks import Columns, deal, map_batches, map_cogroups, map_texts, stage
 from rowtide.llm.words import Words, spaced
 
 CHUNK_BYTES = 8 << 20
@@ -66,6 +67,7 @@ class ChunkedCorpus:
     """Chunks in shared storage. Being written down, they stay the same when a task is retried."""
 
     chunks: DataFrame
+    size: int
     buckets: int
 
     @classmethod
@@ -75,10 +77,14 @@ class ChunkedCorpus:
         ``lower`` turns A-Z into lower case.
         """
         encoded = map_texts(rows, partial(_encode, lower=lower), _SCHEMA, chunk_bytes)
-        chunks = stage(encoded.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
-        tokens = chunks.agg(F.sum("n_tokens")).first()[0] or 0
+        place = {"task": F.spark_partition_id(), "turn": F.monotonically_increasing_id() % 2**33}
+        chunks = stage(encoded.withColumns(place), "chunks")
+        extent = chunks.agg(total("n_tokens"), high_water("task") + 1, high_water("turn") + 1)
+        tokens, tasks, turns = extent.first()
+        number = (F.col("turn") * tasks + F.col("task")).cast("int")
+        chunks = chunks.withColumn("chunk", number).drop(*place)
         # At eight bytes a word, a bucket gets about as many keys as a chunk has.
-        return cls(chunks, 1 + 8 * tokens // chunk_bytes)
+        return cls(chunks, tasks * turns, 1 + 8 * tokens // chunk_bytes)
 
     def map(self, work: Callable[[Chunk], Columns], schema: str) -> DataFrame:
         """Turn each chunk into rows."""
@@ -92,8 +98,9 @@ class ChunkedCorpus:
         self, answers: DataFrame, work: Callable[[Chunk, pa.Table], Columns], schema: str
     ) -> DataFrame:
         """Turn each chunk, with the ``answers`` that bear its number, into rows."""
+        chunks, answers = (deal(side, "chunk", self.size) for side in (self.chunks, answers))
         return map_cogroups(
-            self.chunks, answers, ["chunk"], lambda row, got: work(Chunk.decode(row), got), schema
+            chunks, answers, ["chunk"], lambda row, got: work(Chunk.decode(row), got), schema
         )
 
 

@@ -40,9 +40,9 @@ from rowtide.llm.chunks import (
 )
 from rowtide.llm.tasks import Columns, map_groups, stage, text_of
 
-_REQUESTS = "chunk long, bucket long, keys binary, small binary, large binary"
+_REQUESTS = "chunk int, bucket int, keys binary, small binary, large binary"
 _ANSWERS = (
-    "chunk long, bucket long, n int, owned binary, small binary, large binary, "
+    "chunk int, bucket int, n int, owned binary, small binary, large binary, "
     "types long, once long, twice long, mass long, tokens long"
 )
 _SCORES = (
@@ -87,8 +87,8 @@ def score_documents(
         else:
             owned = answers.select("chunk", "bucket", "n", "owned")
             requests = corpus.map_with(owned, ask, _REQUESTS)
-        pooled = map_groups(requests, ["bucket"], partial(_pool, n=n, order=order), _ANSWERS)
-        pooled = stage(pooled, "ngrams")
+        pool = partial(_pool, n=n, order=order)
+        pooled = stage(map_groups(requests, "bucket", corpus.buckets, pool, _ANSWERS), "ngrams")
         answers = pooled if answers is None else answers.unionByName(pooled)
 
     sums = [F.sum(name) for name in _Totals.__annotations__]

@@ -170,8 +170,9 @@ def _pack(
     cut = partial(_pieces, definition=read_tokenizer(tokenizer_path), limits=limits, end_id=end_id)
     pieces = map_batches(examples, cut, part + _PIECES)
     place = F.xxhash64(*pieces.drop("ids", "loss_mask").columns)
-    pooled = pieces.withColumn("pool", F.pmod(place, F.lit(pools)))
-    return map_groups(pooled, ["pool"], partial(_place, limits=limits, pools=pools), part + _PLACED)
+    pooled = pieces.withColumn("pool", F.pmod(place, F.lit(pools)).cast("int"))
+    fill = partial(_place, limits=limits, pools=pools)
+    return map_groups(pooled, "pool", pools, fill, part + _PLACED)
 
 
 def _pieces(

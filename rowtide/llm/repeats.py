@@ -32,8 +32,8 @@ from rowtide.llm.tasks import Columns, id_and_text, map_groups, map_partitions,
 from rowtide.llm.words import spaced
 from rowtide.operators.joins import lookup_join
 
-_PROBES = "chunk long, bucket long, keys binary, flags binary"
-_HITS = "chunk long, anchors binary"
+_PROBES = "chunk int, bucket int, keys binary, flags binary"
+_HITS = "chunk int, anchors binary"
 _SITES = "anchor binary, doc_id long, start int, size int, before binary, after binary"
 # A row with a source is a repeat; one without is a site whose anchor has grown.
 _OUTCOMES = f"{_SITES}, source_id long, source_start int"
@@ -65,7 +65,7 @@ def find_repeats(
     corpus = ChunkedCorpus.of(rows.withColumn("marked", F.lit(True)), chunk_bytes)
     shape = {"window": window, "buckets": corpus.buckets}
     probes = corpus.map(partial(_probes, **shape), _PROBES)
-    hits = stage(map_groups(probes, ["bucket"], _probe_index, _HITS), "hits")
+    hits = stage(map_groups(probes, "bucket", corpus.buckets, _probe_index, _HITS), "hits")
     sites = stage(corpus.map_with(hits, partial(_sites, **shape), _SITES), "sites")
 
     pieces = []

@@ -91,16 +91,25 @@ def map_texts(
     return map_batches(rows, in_slices, schema)
 
 
+def deal(rows: DataFrame, key: str, groups: int) -> DataFrame:
+    """Deal heavy groups, numbered from 0 by an integer ``key``, to the tasks in turn.
+
+    With so few groups per task, hashing would give some tasks several times their share.
+    """
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(max(groups, usual), 8 * usual), F.col(key))
+
+
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
+    rows: DataFrame, key: str, groups: int, work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
-    """Turn each group, which the caller has made small enough, into rows of ``schema``."""
+    """Turn each of ``groups`` numbered groups of bounded size into rows of ``schema``."""
     target = _prepare(rows.sparkSession, schema)
 
     def apply(group: pa.Table) -> pa.Table:
         return pa.table(_batch(work(group), target))
 
-    return rows.groupBy(*keys).applyInArrow(apply, schema)
+    return deal(rows, key, groups).groupBy(key).applyInArrow(apply, schema)
 
 
 def map_cogroups(
@@ -110,7 +119,7 @@ def map_cogroups(
     work: Callable[[pa.Table, pa.Table], Columns],
     schema: str,
 ) -> DataFrame:
-    """Like ``map_groups``, on the rows of two tables that share a key."""
+    """Turn the bounded rows that two tables have under each key into rows of ``schema``."""
     target = _prepare(left.sparkSession, schema)
     # New names for the same columns keep two sides that have a common origin apart.
     right = right.select([F.col(name).alias(name) for name in right.columns])
