@@ -65,6 +65,8 @@ def find_contamination(
     matched shares ``question_overlap`` and ``answer_overlap``, null for a part without words. Null
     texts are empty and match nothing. Repeated items count once, repeated documents are each
     reported, and null ids are reported as they are.
+
+    Texts of any length are read whole, other columns are ignored, and either table may be empty.
     """
     found = []
     for matches, is_last in _matchers(items, matching):

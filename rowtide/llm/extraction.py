@@ -90,6 +90,8 @@ def extract_main_text(
     joined by line feeds. Pages are read whole, and one that is null or has no article gives an
     empty text. Of equally good regions the first wins. ``weights`` default to those fitted on
     ``pages``.
+
+    Every row is returned with its other columns, repeats included; an empty table stays empty.
     """
     weights = weights or fit_weights(pages)
 

@@ -70,6 +70,8 @@ def score_documents(
     log10 probability) and ``base_score`` (the same under add-one unigrams, for comparison). All
     unseen words count as one unknown word. A null text is empty, a null ``training`` is false, and
     without training documents both scores are 0.
+
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     if order < 2:
         raise ValueError("order must be at least 2")

@@ -55,7 +55,7 @@ def nearest_neighbours(
 
     Rows take no part if their id or vector is null, or the vector is zero or has a null or
     non-finite component. Shorter vectors are padded with zeros. Of rows with one id, the greatest
-    vector is used.
+    vector is used. Other columns are ignored, and without vectors or queries there are no rows.
     """
     rows, asked = stage(_candidates(vectors, k), "vectors"), stage(_usable(queries), "queries")
     norm = F.aggregate("vector", F.lit(0.0), lambda so_far, x: F.hypot(so_far, x))

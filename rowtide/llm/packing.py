@@ -65,7 +65,8 @@ def pack_documents(
 
     A hash deals the pieces into pools of about ``pool_pieces``, which are packed on their own.
     That mixes sources and copies, and the result does not depend on how the input is partitioned.
-    A null text is just the end token. Every row is packed, also if its id is null or repeated.
+    A null text is just the end token. Every row is packed, also if its id is null or repeated. Of
+    equally good pieces the smaller id goes first. Other columns are ignored, and no rows give none.
     """
     turn = F.struct("text", F.lit(True).alias("loss"))
     examples = id_and_text(documents).select(

@@ -84,6 +84,7 @@ def remove_repeats(
     Every row is returned with all its columns, and with the number of words cut in
     ``count_column``, which replaces a column of that name. A passage goes with the white space
     after it; all else, and any null text, stays as it is. Rows of one id lose the same positions.
+    Texts of any length are read whole, and an empty table stays empty.
     """
     spans = (
         find_repeats(documents, window)

@@ -48,7 +48,8 @@ def near_duplicates(
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits, so all texts
     without words form one group. Every input row gives one row. One without an id links to
-    nothing and has a null component.
+    nothing and has a null component. Texts of any length are read whole, other columns are ignored,
+    and an empty table gives no rows.
     """
     prints = stage(fingerprints(documents, shingle_words), "fingerprints")
     return group_fingerprints(prints, max_distance)

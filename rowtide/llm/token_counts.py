@@ -29,7 +29,8 @@ def count_tokens(
     frequent pre-tokens, which would be the join's hot keys, are broadcast as far as they fit in
     ``broadcast_bytes``; all others are joined by a shuffle. No special token is added, and the
     string of one inside a text counts as one token. A null text has no bytes and no tokens. Every
-    input row gives one row, also if its id is null or repeated.
+    input row gives one row, also if its id is null or repeated, and an empty table gives none.
+    Texts are never truncated, and other columns are ignored.
     """
     rows = id_and_text(documents).withColumn("variant", F.hash("text"))
     vocabulary = stage(piece_counts(documents, tokenizer_path), "pre_tokens")

@@ -81,7 +81,8 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
     """Add each row's score from 0 to 1 as ``column``, replacing a column of that name.
 
-    A null text or one without letters and digits scores 0.
+    A null text or one without letters and digits scores 0. Texts of any length are read whole, and
+    each row is scored on its own, whatever its id. An empty table stays empty.
     """
     score = text_function(documents.sparkSession, model.score, "double")
     return documents.withColumn(column, score("text"))

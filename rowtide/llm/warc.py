@@ -83,6 +83,7 @@ def write_archives(
     A file holds about ``archive_bytes`` of payload and appears whole or not at all, under a name
     that a retried task takes again. A null ``html`` is empty and a null ``url`` becomes a URN. Rows
     without an id are left out, and of rows with one id the same one is kept in every run.
+    Pages of any length are written whole, other columns are ignored, and no pages give no files.
     """
     spark = pages.sparkSession
     target = Location(spark, folder)
@@ -93,13 +94,10 @@ def write_archives(
         text_of("url").alias("url"),
         text_of("html").cast("binary").alias("payload"),
     )
-    summary = F.struct(
-        F.unhex(F.sha2("payload", 256)).alias("sum"), F.length("payload").alias("size")
-    )
-    summaries = rows.select("page_id", summary.alias("s")).groupBy("page_id").agg(
-        F.max("s").alias("s")
-    )
-    summaries = stage(summaries.select("page_id", "s.*"), "payloads")
+    summary = "struct(unhex(sha2(payload, 256)) AS sum, length(payload) AS size) AS summary"
+    by_page = rows.selectExpr("page_id", summary).groupBy("page_id")
+    summaries = by_page.agg(F.max("summary").alias("summary")).select("page_id", "summary.*")
+    summaries = stage(summaries, "payloads")
     count, size = summaries.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
 
     shared = summaries.where(F.col("size") >= revisit_bytes)
