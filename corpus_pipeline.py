@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is a folder of the tables described in
 ``rowtide.llm.queries``. All but the last return the documents that they keep, with the columns
-that they were given. A null text counts as empty everywhere, and no documents give no rows.
+that they were given. In every stage a null text counts as empty, a long one is read whole, other
+columns may hold nulls and have any name, and no documents give no rows. Repeated rows are judged
+alike, and ``near_dedup`` keeps one of them.
 """
 
 from __future__ import annotations
