@@ -5,8 +5,8 @@ content. A word scores ``-log(1 - p)``, which is positive, a tag ``log(p)``, whi
 one scan finds the contiguous region with the highest sum.
 
 Pages label themselves when they mark their article with ``<article>``, ``<main>`` or the like. Each
-is learnt from twice: as it is, and with all marks and hints hidden, which gives the weights for
-pages that have none.
+is learnt from as it is, then without that mark, and then without the names of its furniture too.
+That gives the weights for pages that tell as little.
 """
 
 from __future__ import annotations
@@ -21,14 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.markup import ARTICLE, FURNITURE, OUTSIDE, UNMARKED, Token, read_tokens
+from rowtide.llm.markup import ARTICLE, BARE, FURNITURE, OUTSIDE, UNMARKED, Token, read_tokens
 from rowtide.llm.tasks import Columns, map_texts, text_function, text_of
 
 # A zone; "tag", "word" or "link"; and the shape of the tag or of the block around the word.
 Feature = tuple[str, str, str]
 
-# The share of content assumed in each zone until labelled pages say otherwise.
-_PRIOR = {ARTICLE: 0.999, UNMARKED: 0.5, OUTSIDE: 0.001, FURNITURE: 0.001}
+# The share of content assumed in each zone, and for links, until labelled pages say otherwise.
+_PRIOR = {ARTICLE: 0.999, UNMARKED: 0.5, BARE: 0.5, OUTSIDE: 0.001, FURNITURE: 0.001}
+_LINK_PRIOR = 0.1
 # Unmarked pages are built unlike the marked ones, so their shares stay this far from 0 and 1.
 _DOUBT = 0.15
 
@@ -48,10 +49,11 @@ class TokenWeights:
         """The score of one word or tag. A rare feature leans on its zone and kind."""
         if feature not in self._scores:
             zone, kind, _ = feature
-            share = _PRIOR[zone]
+            is_guess = zone in (UNMARKED, BARE)
+            share = _LINK_PRIOR if is_guess and kind == "link" else _PRIOR[zone]
             for key in (zone, kind), feature:
                 share = (self._content[key] + share) / (self._tokens[key] + 1)
-            doubt = _DOUBT if zone == UNMARKED else 1e-6
+            doubt = _DOUBT if is_guess else 1e-6
             share = doubt + (1 - 2 * doubt) * share
             self._scores[feature] = math.log(share) if kind == "tag" else -math.log1p(-share)
         return self._scores[feature]
@@ -72,7 +74,7 @@ class TokenWeights:
 def fit_weights(pages: DataFrame, sample_pages: int = 5000) -> TokenWeights:
     """Learn from those that mark their article among about ``sample_pages`` pages, picked by hash.
 
-    If none does, every word and tag outside the furniture weighs the same.
+    If none does, the weights stay at their priors.
     """
     one_in = max(1, math.ceil(pages.count() / sample_pages))
     sample = pages.where(F.pmod(F.xxhash64("html"), F.lit(one_in)) == 0)
@@ -132,7 +134,8 @@ def _count_labels(batch: pa.RecordBatch) -> Iterator[Columns]:
         if any(token.element.zone == ARTICLE for token in tokens):
             for token in tokens:
                 zone, count = token.element.zone, _count(token)
-                for feature in _feature(token, zone), _feature(token, UNMARKED):
+                for view in {zone, zone if zone == FURNITURE else UNMARKED, BARE}:
+                    feature = _feature(token, view)
                     seen[feature] += count
                     content[feature] += count * (zone == ARTICLE)
     if seen:

@@ -8,9 +8,9 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 
-# Where an element lies: in site furniture, in or outside the article that the page marks, or on
-# a page that marks none.
-FURNITURE, ARTICLE, OUTSIDE, UNMARKED = "furniture", "article", "outside", "unmarked"
+# Where an element lies: in site furniture, in or outside the article that the page marks, on a
+# page that marks only its furniture, or on one that marks nothing.
+FURNITURE, ARTICLE, OUTSIDE, UNMARKED, BARE = "furniture", "article", "outside", "unmarked", "bare"
 _MAIN, _SUSPECT, _HEADER = "main", "suspect", "header"
 
 
@@ -204,10 +204,12 @@ def _assign_zones(elements: list[Element]) -> None:
     credible = [m for m in marks if "h1" in m[1].holds or prose[m[1]] >= share * prose[root]]
     if credible:
         article = max(credible, key=lambda mark: (mark[0], prose[mark[1]]))[1]
-        root.zone = OUTSIDE
-        for element in elements[1:]:
-            if element.zone != FURNITURE:
-                element.zone = ARTICLE if element is article else element.parent.zone
+        root.zone, article.zone = OUTSIDE, ARTICLE
+    elif all(element.zone != FURNITURE for element in elements):
+        root.zone = BARE
+    for element in elements[1:]:
+        if element.zone == UNMARKED:
+            element.zone = element.parent.zone
 
 
 def _wraps_article(element: Element, root: Element) -> bool:

@@ -81,6 +81,12 @@ def test_furniture_goes_in_any_layout(weights, page):
     assert weights.main_text(page) == f"{ONE}\n{TWO}"
 
 
+def test_short_blocks_and_lists_stay_with_an_unmarked_article(weights):
+    blocks = ["Title", "a short line", "first item", "second item", "the end"]
+    article = "<h2>{}</h2><div>{}</div><ol><li>{}<li>{}</ol><div>{}</div>".format(*blocks)
+    assert weights.main_text(f"<nav>{MENU}</nav>{article}{MENU}").split("\n") == blocks
+
+
 def test_references_spaces_and_blocks(weights):
     page = "<article><header><h1> A&amp;B </h1></header>"
     page += "x &lt;p&gt; 1 < 2\n un<b>broken</b><br>line<li>&#x1F642;"
