@@ -40,7 +40,7 @@ class TableFanout:
         self, spark: SparkSession, path: str, source_schema: str, topic_prefix: str
     ) -> None:
         self.spark = spark
-        self.targets = Location(spark, f"{path}/tables")
+        self.targets = f"{path}/tables"
         self.source_schema = source_schema
         self.topic_prefix = topic_prefix
         self.bookmarks = Bookmarks(spark, f"{path}/bookmarks")
@@ -54,12 +54,13 @@ class TableFanout:
 
     def read(self, table: str | None = None) -> DataFrame:
         """The columns last logged for each live key of one target, by default of all."""
-        folders = self.targets.matches(f"table={'*' if table is None else name_suffix(table)}")
+        folder = self.targets if table is None else f"{self.targets}/table={name_suffix(table)}"
+        folders = [folder] if Location(self.spark, folder).exists() else []
         return current_rows(read_folders(self.spark, _SCHEMA, folders), _KEY)
 
     def _apply(self, batch: MicroBatch) -> None:
         with cached(latest_per_key(batch.rows.select(*_SCHEMA.names), _KEY)) as change_set:
             placed = change_set.withColumn("table", name_suffix_of("table_name"))
             writer = placed.hint("rebalance", "table").write.mode("append")
-            writer.partitionBy("table").parquet(self.targets.path)
+            writer.partitionBy("table").parquet(self.targets)
             self.bookmarks.advance_all(change_set.withColumnRenamed("ts_ms", "last_ts"))

@@ -10,7 +10,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 from rowtide.functions.measures import high_water
 from rowtide.functions.text import name_suffix, quote_name
@@ -22,7 +29,7 @@ from rowtide.tables.replica_tables import Commit, ReplicaTables
 from rowtide.tables.views import IS_LIVE, versions_sql
 from rowtide.workspace import cached
 
-# Up to this many keys are looked up by value, which lets Spark skip buckets and Parquet pages.
+# Up to this many integer keys are looked up by value, so that Spark skips buckets and pages.
 _MAX_LISTED_KEYS = 1000
 
 
@@ -109,15 +116,15 @@ class Replica:
     def stored_for(self, changes: DataFrame) -> DataFrame:
         """The rows and markers of the keys in ``changes``, picked before any table is joined."""
         key = list(self.spec.key)
-        keys = changes.select(*key).distinct()
-        listed = keys.take(_MAX_LISTED_KEYS + 1) if self.version else []
-
-        def pick(rows: DataFrame) -> DataFrame:
-            if len(listed) > _MAX_LISTED_KEYS or len(key) > 1:
-                return rows.join(keys, key, "left_semi")
-            return rows.where(F.col(key[0]).isin([row[0] for row in listed]))
-
-        return self.tables.read(self.tables.head(), pick)
+        # Left unpartitioned, many keys move to the base's buckets and not the base to them.
+        keys = changes.select(*key)
+        head = self.tables.head()
+        if head.batch_id and len(key) == 1 and isinstance(keys.schema[0].dataType, IntegralType):
+            listed = [str(row[0]) for row in keys.dropna().take(_MAX_LISTED_KEYS + 1)]
+            if len(listed) <= _MAX_LISTED_KEYS:
+                among = f"{quote_name(key[0])} IN ({', '.join(listed) or 'NULL'})"
+                return self.tables.read(head, lambda rows: rows.where(among))
+        return self.tables.read(head, lambda rows: rows.join(keys, key, "left_semi"))
 
     def rows_of(self, changes: DataFrame) -> DataFrame:
         """The live rows of the keys that occur in ``changes``."""
@@ -209,9 +216,8 @@ class Replica:
             # statistics skip the files that hold only such rows.
             clock = F.col(self.order[0])
             oldest = change_set.agg(F.coalesce(F.min(clock), F.lit(LAST_POSITION))).first()[0]
-            keys = change_set.select(*key)
-            current = self.tables.read(self.tables.head(), lambda t: t.join(keys, key, "left_semi"))
-            yield without_stale(change_set, current.where(clock >= oldest), key, self.order)
+            current = self.stored_for(change_set).where(clock >= oldest)
+            yield without_stale(change_set, current, key, self.order)
 
     def compact(
         self, forget_deletes_before_ms: int | None = None, *, buckets: int | None = None

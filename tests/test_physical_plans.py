@@ -41,7 +41,7 @@ def test_bookmarks_and_cutoffs_reach_the_parquet_scan(spark, sample_dir, explain
     assert "LessThan(ts_ms,1741600800000)" in explain(as_of)
 
 
-def test_a_lookup_prunes_to_one_bucket_and_a_compact_replica_is_a_plain_scan(
+def test_one_key_needs_one_bucket_and_a_compact_replica_is_a_plain_scan(
     spark, tmp_path, explain
 ):
     stored = Replica(spark, STOCK, str(tmp_path))
@@ -53,7 +53,8 @@ def test_a_lookup_prunes_to_one_bucket_and_a_compact_replica_is_a_plain_scan(
     other = spark.sql("SELECT 1 - pmod(hash(5L), 2)").first()[0]
     (file,) = tmp_path.glob(f"bases/*/part-*_{other:05}.*")
     file.write_bytes(b"spoiled")
-    assert quantities(stored.lookup(5)) == [(5, 1)]
+    stored.merge(changes_of(spark, [event("u", 5, 9, 3)]))
+    assert quantities(stored.lookup(5)) == [(5, 9)]
 
 
 def test_changed_keys_are_picked_before_the_table_is_reconciled(spark, tmp_path, explain):
