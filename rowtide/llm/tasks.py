@@ -7,9 +7,11 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from itertools import pairwise, starmap
 from typing import Any
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from rowtide.llm.arrays import slices
+from rowtide.llm.arrays import bounds_of
 from rowtide.session import adjusted
 from rowtide.sources.files import Location
 from rowtide.workspace import scratch_folder
@@ -28,6 +30,8 @@ Columns = Mapping[str, Any]
 # Text that a task works on at once. Its arrays take some twenty times as much memory.
 SLICE_BYTES = 4 << 20
 
+# Spark's default of 64 MB per Arrow batch is held several times over, all outside the heap.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 # Rows can be megabytes wide, so Parquet has to check the size of its buffers from the first row.
 _STAGE_OPTIONS = {
@@ -82,7 +86,7 @@ def map_texts(
     schema: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Like ``map_batches``, on at most ``slice_bytes`` of column ``text`` or on one longer text."""
+    """Like ``map_batches``, on whole texts of column ``text``, about ``slice_bytes`` at a time."""
 
     def in_slices(batch: pa.RecordBatch) -> Iterator[Columns]:
         for part in _text_slices(batch["text"], slice_bytes):
@@ -128,14 +132,17 @@ def map_cogroups(
 
 
 def text_function(
-    spark: SparkSession, work: Callable[[pa.Array], Any], returns: str
+    spark: SparkSession,
+    work: Callable[[pa.Array], Any],
+    returns: str,
+    slice_bytes: int = SLICE_BYTES // 2,
 ) -> Callable[[str | Column], Column]:
     """A column function that maps slices of texts to one value each. Null counts as empty."""
-    _ship_package(spark)
+    _set_up(spark)
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(work(texts[part]), kind) for part in _text_slices(texts, SLICE_BYTES)]
+        parts = [pa.array(work(texts[part]), kind) for part in _text_slices(texts, slice_bytes)]
         return pa.chunked_array(parts, kind).combine_chunks()
 
     function = F.arrow_udf(apply, returns)
@@ -143,7 +150,10 @@ def text_function(
 
 
 def _text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
-    return slices(pc.binary_length(texts).to_numpy(), limit)
+    """Slices of like size, so that a batch just over the limit leaves no tiny rest."""
+    bounds = bounds_of(pc.binary_length(texts).to_numpy() + 1)
+    targets = np.linspace(0, bounds[-1], max(1, round(bounds[-1] / limit)) + 1)
+    return starmap(slice, pairwise(np.unique(np.searchsorted(bounds, targets)).tolist()))
 
 
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
@@ -161,10 +171,17 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    _ship_package(spark)
+    _set_up(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _set_up(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches unless its user has, and make the code available."""
+    if spark.conf.get(_BATCH_BYTES[0], None) is None:
+        spark.conf.set(*_BATCH_BYTES)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send the library to the executors once, so that they need not have it installed."""
     context = spark.sparkContext
