@@ -93,18 +93,19 @@ def remove_repeats(
     )
     # Spans grow with the corpus and compress so well that Spark would underrate them and broadcast
     # them. A partitioned hash join is bounded at any size, and does not sort the texts.
-    spans = spans.hint("shuffle_hash").alias("r")
-    joined = documents.alias("d").join(spans, F.expr("d.doc_id = r.doc_id"), "left")
-    # Texts without repeats are not sent to Python.
-    affected = F.col("r.spans").isNotNull() & F.col("d.text").isNotNull()
-    cut = F.arrow_udf(_cut, "text string, n_removed long")(
-        F.when(affected, text_of("d.text")), F.col("r.spans")
-    )
-    columns = {name: F.col(f"d.`{name.replace('`', '``')}`") for name in documents.columns}
-    columns["text"] = F.coalesce(cut["text"], F.col("d.text"))
+    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    joined = rows.join(spans.hint("shuffle_hash"), "doc_id", "left")
+    # Texts without repeats are not sent to Python. Calling the function nondeterministic keeps a
+    # later filter from running it a second time, in a second worker.
+    affected = F.when(F.isnotnull("spans") & F.isnotnull("row.text"), text_of("row.text"))
+    cut = F.arrow_udf(_cut, "text string, n_removed long").asNondeterministic()
+    done = joined.select("row", cut(affected, "spans").alias("cut"))
+
+    columns = {name: F.col("row")[name] for name in documents.columns}
+    columns["text"] = F.coalesce("cut.text", "row.text")
     if count_column:
-        columns[count_column] = cut["n_removed"]
-    return joined.select([column.alias(name) for name, column in columns.items()])
+        columns[count_column] = F.col("cut.n_removed")
+    return done.select([column.alias(name) for name, column in columns.items()])
 
 
 class _Windows:

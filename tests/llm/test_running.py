@@ -2,6 +2,7 @@
 
 import re
 
+import corpus_pipeline
 from rowtide.llm.__main__ import main
 from rowtide.llm.queries import benchmark_leaks, page_main_text
 from rowtide.llm.repeats import remove_repeats
@@ -22,6 +23,11 @@ def test_extraction_and_leak_search_are_one_pass_over_the_texts(spark, sample_di
         assert re.search("ReadSchema: struct<(.*)>", plan)[1].count(":") == columns
 
 
+def test_a_filter_on_cut_texts_does_not_cut_them_twice(spark, capsys):
+    corpus_pipeline.substring_dedup(spark, documents(spark, [prose(1, 60)] * 2), "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_a_result_survives_the_loss_of_all_shuffled_data(spark):
     passage = prose(1, 80)
     cut = remove_repeats(documents(spark, [passage, f"a {passage} b", prose(2, 80)]))
