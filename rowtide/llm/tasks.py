@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from importlib.resources import files
@@ -70,7 +72,12 @@ def map_partitions(
 ) -> DataFrame:
     """Turn the batches of each partition into rows of ``schema``."""
     target = _prepare(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: (_batch(out, target) for out in work(batches)), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(out, target) for out in work(batches))
+        _release_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_batches(
@@ -111,6 +118,7 @@ def map_groups(
     target = _prepare(rows.sparkSession, schema)
 
     def apply(group: pa.Table) -> pa.Table:
+        _release_memory()
         return pa.table(_batch(work(group), target))
 
     return deal(rows, key, groups).groupBy(key).applyInArrow(apply, schema)
@@ -142,6 +150,7 @@ def text_function(
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(texts: pa.Array) -> pa.Array:
+        _release_memory()
         parts = [pa.array(work(texts[part]), kind) for part in _text_slices(texts, slice_bytes)]
         return pa.chunked_array(parts, kind).combine_chunks()
 
@@ -156,6 +165,13 @@ def _text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     return starmap(slice, pairwise(np.unique(np.searchsorted(bounds, targets)).tolist()))
 
 
+def _release_memory() -> None:
+    """Return freed memory to the system. A reused worker would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     size = next((len(value) for value in columns.values() if hasattr(value, "__len__")), 1)
     arrays = []
