@@ -13,6 +13,7 @@ from rowtide.operators.latest import current_rows, latest_per_key
 from rowtide.sources.files import Location, read_folders
 from rowtide.streaming.runner import CONTINUOUS, MicroBatch, Pace, run_stream
 from rowtide.tables.bookmarks import Bookmarks
+from rowtide.tables.partitioned import ByBatch
 from rowtide.workspace import cached
 
 _KEY = ["table_name", "row_key"]
@@ -26,6 +27,7 @@ _SCHEMA = (
     .add("ts_ms", "long")
     .add("seq", "long")
 )
+_PARTITIONED = StructType(list(_SCHEMA)).add("table", "string").add("batch_id", "long")
 
 
 class TableFanout:
@@ -34,6 +36,7 @@ class TableFanout:
     A target is a partition, which appears with its table's first change. A micro-batch appends
     each key's latest change to all targets in one write, however many tables there are, and reads
     none of them. Reading a target takes the latest of those, so repeats and order do not matter.
+    ``compact`` folds them into a base, after which only later batches are opened.
     """
 
     def __init__(
@@ -41,6 +44,8 @@ class TableFanout:
     ) -> None:
         self.spark = spark
         self.targets = f"{path}/tables"
+        self.bases = f"{path}/bases"
+        self.commits = f"{path}/commits"
         self.source_schema = source_schema
         self.topic_prefix = topic_prefix
         self.bookmarks = Bookmarks(spark, f"{path}/bookmarks")
@@ -54,13 +59,52 @@ class TableFanout:
 
     def read(self, table: str | None = None) -> DataFrame:
         """The columns last logged for each live key of one target, by default of all."""
-        folder = self.targets if table is None else f"{self.targets}/table={name_suffix(table)}"
-        folders = [folder] if Location(self.spark, folder).exists() else []
-        return current_rows(read_folders(self.spark, _SCHEMA, folders), _KEY)
+        return current_rows(self._changes(table), _KEY)
+
+    def compact(self) -> None:
+        """Write each key's latest change to a new base. This may run beside the stream.
+
+        Deletes stay in the base, so an older change that arrives later cannot revive their keys.
+        """
+        last = self._last_batch()
+        if last > self._newest_base()[1]:
+            latest = _by_table(latest_per_key(self._changes(None), _KEY))
+            ByBatch(self.spark, f"{self.bases}/{last:012}", "attempt").append(latest, "table")
 
     def _apply(self, batch: MicroBatch) -> None:
+        # A retry appends to the same number, which no base covers until it is committed.
+        number = self._last_batch() + 1
         with cached(latest_per_key(batch.rows.select(*_SCHEMA.names), _KEY)) as change_set:
-            placed = change_set.withColumn("table", name_suffix_of("table_name"))
-            writer = placed.hint("rebalance", "table").write.mode("append")
-            writer.partitionBy("table").parquet(self.targets)
+            placed = _by_table(change_set.withColumn("batch_id", F.lit(number)))
+            placed.write.mode("append").partitionBy("table", "batch_id").parquet(self.targets)
             self.bookmarks.advance_all(change_set.withColumnRenamed("ts_ms", "last_ts"))
+        Location(self.spark, f"{self.commits}/{number:012}").write_bytes(b"")
+
+    def _changes(self, table: str | None) -> DataFrame:
+        """The newest base and the batches after it."""
+        partition = "" if table is None else f"/table={name_suffix(table)}"
+
+        def within(root: str | None) -> list[str]:
+            found = root and Location(self.spark, root + partition).exists()
+            return [root + partition] if found else []
+
+        base, through = self._newest_base()
+        batches = read_folders(self.spark, _PARTITIONED, within(self.targets), self.targets)
+        later = batches.where(F.col("batch_id") > through).select(*_SCHEMA.names)
+        return read_folders(self.spark, _SCHEMA, within(base)).union(later)
+
+    def _newest_base(self) -> tuple[str | None, int]:
+        """Its folder and the last batch that it covers."""
+        finished = Location(self.spark, self.bases).matches("*/attempt=*/_SUCCESS")
+        if not finished:
+            return None, 0
+        folder = finished[-1].removesuffix("/_SUCCESS")
+        return folder, int(folder.split("/")[-2])
+
+    def _last_batch(self) -> int:
+        return int(Location(self.spark, self.commits).last_match("[0-9]*") or 0)
+
+
+def _by_table(changes: DataFrame) -> DataFrame:
+    """Rebalancing gives a quiet table one file and spreads a busy one over many tasks."""
+    return changes.withColumn("table", name_suffix_of("table_name")).hint("rebalance", "table")

@@ -166,6 +166,31 @@ def test_each_table_is_read_from_its_own_target(spark, tmp_path):
     assert len(job.read("T1").inputFiles()) == 1 and job.read("t1").isEmpty()
 
 
+def test_compacted_targets_skip_old_batches_and_remember_deletes(spark, tmp_path):
+    job = TableFanout(spark, f"{tmp_path}/targets", "S", "server")
+
+    def follow(*changes):
+        rows = [(ts, "S", table, op, ts, key, None) for table, op, key, ts in changes]
+        folder = land_file(tmp_path / "captured", rows, SCHEMAS["captured_changes"])
+        stream = stream_parquet(spark, folder, SCHEMAS["captured_changes"], None)
+        job.start(stream, f"{tmp_path}/checkpoint", DRAIN)
+
+    def live(table=None):
+        return sorted((row.table_name, row.row_key, row.ts_ms) for row in job.read(table).collect())
+
+    job.compact()
+    follow(("A", "c", "x", 10), ("A", "d", "y", 11), ("B", "c", "x", 12))
+    job.compact()
+    with unreadable(tmp_path, "targets/tables/*/*/*.parquet") as spoiled:
+        follow(("A", "c", "y", 5), ("A", "u", "x", 20), ("C", "c", "x", 21))
+        expected = [("A", "x", 20), ("B", "x", 12), ("C", "x", 21)]
+        assert live() == expected and live("B") + live("C") == expected[1:]
+        job.compact()
+        job.compact()
+        assert live() == expected
+    assert spoiled == 2 and len(list(tmp_path.glob("targets/bases/*/*"))) == 2
+
+
 def test_a_sync_after_landing_keeps_the_topic_order_and_skips_old_hours(spark, tmp_path, send):
     landing = TopicLanding(spark, STOCK, TOPIC, f"{tmp_path}/log", f"{tmp_path}/state")
     job = BatchSync.in_folder(spark, STOCK, str(tmp_path))
