@@ -9,6 +9,10 @@ alike, and ``near_dedup`` keeps one of them.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +21,13 @@ from rowtide.llm.packing import pack_documents
 from rowtide.llm.queries import held_out, piece_report, read_table
 from rowtide.llm.repeats import remove_repeats
 from rowtide.llm.simhash import drop_near_duplicates
-from rowtide.llm.tasks import stage
+from rowtide.llm.tasks import lasting_stage
 from rowtide.llm.toxicity import drop_toxic, fit_toxicity
-from rowtide.workspace import unique_name
+from rowtide.session import build_session
+from rowtide.sources.files import Location
+from rowtide.workspace import scratch_folder, unique_name
+
+_INPUTS = ("documents", "labels", "benchmark")
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +75,44 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each one's result to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    *_, pieces = run_into(spark, sf_dir, scratch_folder(spark, "pipeline")).values()
+    return pieces
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Apply the stages, keep their results under ``output`` and return them by name.
+
+    A run that was interrupted goes on after its last finished stage. An ``output`` that was begun
+    from other tables, or from tables of another size, is refused.
+    """
+    _record_inputs(spark, sf_dir, output)
+    docs, results = read_table(spark, sf_dir, "documents"), {}
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
-    return docs
+        make = partial(apply, spark, docs, sf_dir)
+        docs = results[name] = lasting_stage(spark, f"{output}/{name}", make)
+    return results
+
+
+def _record_inputs(spark: SparkSession, sf_dir: str, output: str) -> None:
+    tables = [Location(spark, f"{sf_dir}/{name}.parquet") for name in _INPUTS]
+    inputs = "".join(f"{table.absolute}\t{table.size()}\n" for table in tables)
+    record = Location(spark, f"{output}/inputs.tsv")
+    if not record.exists():
+        record.create_text(inputs)
+    elif record.read_text() != inputs:
+        raise ValueError(f"{output} holds the results of other inputs; see {record.path}")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--output", required=True, help="folder for the result of every stage")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus pipeline")
+    for name, rows in run_into(spark, options.data, options.output).items():
+        print(f"{name}\t{rows.count()}")
+
+
+if __name__ == "__main__":
+    main()

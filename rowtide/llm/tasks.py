@@ -24,6 +24,7 @@ from pyspark.sql.types import DataType, StructType
 from rowtide.llm.arrays import bounds_of
 from rowtide.session import adjusted
 from rowtide.sources.files import Location
+from rowtide.tables.partitioned import MARK_SUCCESS, ByBatch
 from rowtide.workspace import scratch_folder
 
 # Output of a task: one array, list or repeated number per column name.
@@ -60,11 +61,18 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     Later steps then survive the loss of any executor, and a job needs local disk for its largest
     step only and not for all steps together.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    with adjusted(spark, _DROP_SHUFFLES):
-        rows.write.options(**_STAGE_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+def lasting_stage(spark: SparkSession, folder: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``stage`` in a folder that stays: rows that an earlier run finished are not made again.
+
+    Every attempt has a partition of its own, so a failed one is neither read nor overwritten.
+    """
+    attempts = ByBatch(spark, folder, "attempt")
+    if finished := attempts.complete():
+        return spark.read.parquet(attempts.folder(finished[-1]))
+    return _written(make(), attempts.folder(attempts.unused(0)))
 
 
 def map_partitions(
@@ -158,6 +166,13 @@ def text_function(
     return lambda column: function(text_of(column))
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with adjusted(spark, _DROP_SHUFFLES):
+        rows.write.options(**_STAGE_OPTIONS, **MARK_SUCCESS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Slices of like size, so that a batch just over the limit leaves no tiny rest."""
     bounds = bounds_of(pc.binary_length(texts).to_numpy() + 1)

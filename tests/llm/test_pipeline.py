@@ -59,3 +59,29 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, tmp_path):
 def test_a_corpus_without_text_runs_through(spark, tmp_path, texts):
     pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts))
     assert tuples(pieces, "doc_id", "length") == [(doc_id, 1) for doc_id in texts]
+
+
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder, output = write_corpus(spark, tmp_path, {1: "a", 2: "b", 3: "c"}), f"{tmp_path}/out"
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id != 2")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        fails = calls.count("second") == 1
+        return docs.where(f"assert_true(NOT {fails} OR doc_id = 1, 'lost') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run_into(spark, folder, output)
+    for _ in range(2):
+        kept = corpus_pipeline.run_into(spark, folder, output)["second"]
+        assert tuples(kept) == tuples(read_table(spark, folder, "documents").where("doc_id != 2"))
+    assert calls == ["first", "second", "second"]
+
+    other = write_corpus(spark, tmp_path / "other", {1: "a"})
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.run_into(spark, other, output)
