@@ -40,6 +40,8 @@ _OUTCOMES = f"{_SITES}, source_id long, source_start int"
 
 _IS_BLOCK, _IS_SHARED = 1, 2
 _BASE = 0x9E3779B97F4A7C15
+# Spreading an anchor with fewer sites would cost more than settling it.
+_FEW_SITES = 1000
 
 
 def find_repeats(
@@ -57,7 +59,8 @@ def find_repeats(
     ASCII white space, compared as they are. A document does not repeat itself, nor do rows of the
     same id repeat each other. Null texts have no words, and rows without an id take no part.
 
-    An anchor with over ``task_sites`` occurrences is extended by many tasks, with the same result.
+    An anchor with more occurrences than a task's even share of all, or than ``task_sites``, is
+    extended by many tasks, with the same result.
     """
     if window < 1:
         raise ValueError("window must be at least one word")
@@ -224,7 +227,9 @@ def _extend_sites(sites: DataFrame, window: int, task_sites: int) -> DataFrame:
     """Settle the anchors that one task can hold, and take crowded ones one step further."""
     order = ["doc_id", "start", "before", "after"]
     counts = sites.groupBy("anchor").count()
-    crowded = stage(counts.where(F.col("count") > task_sites).select("anchor"), "crowded")
+    tasks = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(task_sites, max(_FEW_SITES, sites.count() // tasks))
+    crowded = stage(counts.where(F.col("count") > most).select("anchor"), "crowded")
 
     def settled(rows: DataFrame) -> DataFrame:
         grouped = rows.repartition("anchor").sortWithinPartitions("anchor", *order)

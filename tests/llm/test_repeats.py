@@ -79,3 +79,13 @@ def test_cutting_keeps_layout_odd_rows_and_other_columns(spark):
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_corpus_without_words_has_no_repeats(spark, texts):
     assert tuples(remove_repeats(documents(spark, texts)), "n_removed") == [(0,)] * len(texts)
+
+
+def test_a_passage_that_outgrows_a_task_is_credited_to_its_first_holder(spark):
+    passage = prose(70, 60)
+    texts = [f"before{n % 2} {passage} after{n}" for n in range(2500)]
+    found = find_repeats(documents(spark, texts))
+    with_first = [(n, 0, 61, 0, 0) for n in range(2, 2500, 2)]
+    without = [(n, 1, 60, 0, 1) for n in range(1, 2500, 2)]
+    with_second = [(n, 0, 50, 1, 0) for n in range(3, 2500, 2)]
+    assert tuples(found) == sorted(with_first + without + with_second)
