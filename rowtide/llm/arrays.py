@@ -44,6 +44,20 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[run_starts(values)]
 
 
+def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 64-bit keys in ascending order, and the position that each came from.
+
+    Where the positions fit below the keys, one plain sort does it far faster than ``np.argsort``.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    packed = keys << bits | np.arange(len(keys))
+    packed.sort()
+    return packed >> bits, packed & (1 << bits) - 1
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into slices whose sizes add up to ``limit`` at most. A larger item stands alone."""
     bounds = bounds_of(sizes)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 from rowtide.llm.arrays import bounds_of, owners, ranges
 
@@ -34,7 +35,7 @@ class BackoffAutomaton:
 
     def __init__(self, size: int, uniform: float) -> None:
         self._size, self._order, self._unknown = size, 0, np.log10(uniform)
-        self._arc_keys, self._arc_targets = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self._arc_keys, self._arc_targets = pd.Index([], np.int64), np.zeros(0, np.int32)
         self._arc_weights = np.zeros(0)
         self._failure_targets, self._failure_weights = np.zeros(1, np.int32), np.zeros(0)
         self._shorter = np.array([uniform])
@@ -62,7 +63,8 @@ class BackoffAutomaton:
         seen = np.flatnonzero(counts)
         sources = histories + grams.history[seen].astype(np.int64)
         targets = histories + (grams.suffix[seen] if highest else len(mass) + seen)
-        self._arc_keys = np.append(self._arc_keys, sources * self._size + grams.word[seen])
+        keys = sources * self._size + grams.word[seen]
+        self._arc_keys = pd.Index(np.append(self._arc_keys, keys))
         self._arc_targets = np.append(self._arc_targets, targets.astype(np.int32))
         self._arc_weights = np.append(self._arc_weights, np.log10(probability[seen]))
         self._failure_weights = np.append(self._failure_weights, np.log10(backoff))
@@ -76,11 +78,11 @@ class BackoffAutomaton:
         waiting = np.arange(len(states))
         while len(waiting):
             keys = states[waiting] * self._size + words[waiting]
-            arcs = np.searchsorted(self._arc_keys, keys)
-            found = arcs < len(self._arc_keys)
-            found[found] = self._arc_keys[arcs[found]] == keys[found]
-            weights[waiting[found]] += self._arc_weights[arcs[found]]
-            states[waiting[found]] = self._arc_targets[arcs[found]]
+            arcs = self._arc_keys.get_indexer(keys)
+            found = arcs >= 0
+            moving, arcs = waiting[found], arcs[found]
+            weights[moving] += self._arc_weights[arcs]
+            states[moving] = self._arc_targets[arcs]
 
             waiting = waiting[~found]
             failing = states[waiting]

@@ -28,6 +28,7 @@ from rowtide.llm.arrays import (
     run_starts,
     run_sums,
     scramble,
+    sorted_with_order,
 )
 from rowtide.llm.automaton import BackoffAutomaton, Grams
 from rowtide.llm.chunks import (
@@ -137,8 +138,8 @@ class _Ngrams:
         for n in range(2, order + 1):
             at = np.flatnonzero(rank >= n - 1)
             keys = ending_here[at - 1].astype(np.int64) * size + self.tokens[at]
-            by_key = np.argsort(keys)
-            at, firsts = at[by_key], run_starts(keys[by_key])
+            keys, by_key = sorted_with_order(keys)
+            at, firsts = at[by_key], run_starts(keys)
             first = at[firsts]
             self.grams[n] = Grams(ending_here[first - 1], self.tokens[first], ending_here[first])
             repeats = np.diff(firsts, append=len(at))
