@@ -1,9 +1,13 @@
 """Finding benchmark items in training text, by BM25 retrieval and a check of the overlap.
 
-The test items are indexed and every overlapping passage of every document is a query. An item's
-score is taken as a share of what its own text would score, so one threshold suits long and short
-items. Each item retrieved is then compared, question and answer, with the passages that found it.
-Case and punctuation are ignored throughout.
+The test items are indexed and every overlapping passage of a document is a query. Each item
+retrieved is then compared, question and answer, with the whole document. Case and punctuation are
+ignored throughout.
+
+Retrieval loses nothing that the comparison would accept. Every leak contains a seed, one of the
+shortest stretches of its item that count as matched, so each part of an item is retrieved at the
+score of its weakest seed. Common words reach such a score too, which makes a search costly;
+documents without any seed cannot leak and are spared it.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import bounds_of, distinct, owners, ranges, sliding_windows
+from rowtide.llm.arrays import bounds_of, distinct, owners, ranges, scramble, sliding_windows
 from rowtide.llm.bm25 import BlockMaxIndex
 from rowtide.llm.tasks import stage, text_function
 from rowtide.llm.words import fold, split_words
@@ -31,6 +35,10 @@ _MATCHES = (
 )
 # The usual BM25 constants: saturation of a term's frequency, and the weight of an entry's length.
 _K1, _B = 1.2, 0.75
+# A seed must reach its own score in whatever order its weights are added.
+_ROUNDING = 1e-9
+# Passages searched at a time, since each may retrieve much of the index.
+_PASSAGES = 128
 
 
 @dataclass(frozen=True)
@@ -38,23 +46,26 @@ class Matching:
     """What counts as a leak.
 
     Passages have ``passage_words`` and overlap by half. Items are indexed in parts of half that
-    length, so that a leaked part lies within one passage, which retrieves it at ``min_score`` or
-    more. A word of the item is matched if it lies in a run of ``run_words`` that the passages have
-    too. A leak matches ``min_words``, or all of a shorter item, and with them ``min_overlap`` of
-    the question or of the answer; or else it matches ``sure_words``.
+    length, so that a leaked part lies within one passage. A word of the item is matched if it lies
+    in a run of ``run_words`` that the document has too. A leak matches ``min_words``, or all of a
+    shorter item, and with them ``min_overlap`` of the question or of the answer; or else it matches
+    ``sure_words``.
 
     An index holds about ``index_words`` words of items. More items are split over several indexes,
     which take one pass over the documents each and give the same result.
     """
 
     passage_words: int = 128
-    min_score: float = 0.25
     run_words: int = 5
     min_words: int = 8
     min_overlap: float = 0.5
     sure_words: int = 13
     index_words: int = 1_000_000
 
+    def __post_init__(self) -> None:
+        if self.run_words > self.passage_words // 2:
+            raise ValueError("run_words must be at most half of passage_words, or runs are cut")
+
 
 def find_contamination(
     documents: DataFrame, items: DataFrame, matching: Matching = Matching()
@@ -64,7 +75,8 @@ def find_contamination(
     Returns ``doc_id``, ``item_id``, the best passage's ``score``, ``matched_words``, and the
     matched shares ``question_overlap`` and ``answer_overlap``, null for a part without words. Null
     texts are empty and match nothing. Repeated items count once, repeated documents are each
-    reported, and null ids are reported as they are.
+    reported, and null ids are reported as they are. The score is a share of what the text of the
+    item's part would score itself.
 
     Texts of any length are read whole, other columns are ignored, and either table may be empty.
     """
@@ -155,60 +167,124 @@ class _Matcher:
         parts = row.astype(np.int64) << 32 | postings["part"].to_numpy()
         parts, entries = np.unique(parts, return_inverse=True)
         self._terms, self._item_of_entry = terms.dictionary, parts >> 32
-        self._index = BlockMaxIndex(
-            terms.indices.to_numpy(), entries, postings["impact"].to_numpy()
-        )
         self._questions, self._answers = (self._as_terms(items[n]) for n in ("question", "answer"))
 
+        term, impacts = terms.indices.to_numpy(), postings["impact"].to_numpy()
+        self._seed_keys, self._thresholds = {}, np.ones(len(parts))
+        for seeds, entry in self._seeds():
+            self._seed_keys[len(seeds)] = pa.array(distinct(_run_keys(list(seeds))))
+            scores = _seed_scores(seeds, entry, entries << 32 | term, impacts)
+            np.minimum.at(self._thresholds, entry, scores)
+        self._index = BlockMaxIndex(term, entries, impacts / self._thresholds[entries])
+
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         words, lengths = split_words(fold(texts))
-        size = self._matching.passage_words
-        text, start, length = sliding_windows(lengths, size, size // 2)
-
-        term = pc.index_in(words, self._terms).fill_null(-1).to_numpy()
-        indexed = np.flatnonzero(term >= 0)
-        low, high = np.searchsorted(indexed, start), np.searchsorted(indexed, start + length)
-        pairs = distinct(owners(high - low) << 32 | term[indexed][ranges(low, high - low)])
-        terms_per_passage = np.bincount(pairs >> 32, minlength=len(text))
-        hits = self._index.search(pairs & 0xFFFFFFFF, terms_per_passage, self._matching.min_score)
-
-        passages, entries, scores = hits
-        retrieved = defaultdict(dict)
-        keys = zip(text[passages].tolist(), self._item_of_entry[entries].tolist())
-        for key, passage, score in zip(keys, passages.tolist(), scores.tolist()):
-            retrieved[key][passage] = max(score, retrieved[key].get(passage, 0))
+        term, bounds = pc.index_in(words, self._terms).fill_null(-1).to_numpy(), bounds_of(lengths)
+        # Keys that collide and runs that span two texts cost a search, and change no result.
+        seeded = np.zeros(len(lengths), bool)
+        for size, seed_keys in self._seed_keys.items():
+            count = max(len(term) - size + 1, 0)
+            keys = _run_keys([term[shift : shift + count] for shift in range(size)])
+            starts = np.flatnonzero(pc.is_in(keys, seed_keys).to_numpy(zero_copy_only=False))
+            seeded[np.searchsorted(bounds, starts, "right") - 1] = True
 
         found = [[] for _ in lengths]
-        for (row, item), best in retrieved.items():
-            question, answer = self._questions[item].tolist(), self._answers[item].tolist()
-            around = [term[start[p] : start[p] + length[p]].tolist() for p in best]
-            if overlap := self._verify(question, answer, around):
-                found[row].append((self._item_ids[item], max(best.values()), *overlap))
+        for row in np.flatnonzero(seeded):
+            found[row] = list(self._leaks(term[bounds[row] : bounds[row + 1]]))
         return found
 
+    def _leaks(self, text: np.ndarray) -> Iterator[tuple]:
+        best, words = self._retrieve(text), text.tolist()
+        runs_of = cache(lambda size: set(_runs(words, size)))
+        for item in np.flatnonzero(best):
+            question, answer = self._questions[item].tolist(), self._answers[item].tolist()
+            if overlap := self._verify(question, answer, runs_of):
+                yield self._item_ids[item], float(best[item]), *overlap
+
+    def _retrieve(self, text: np.ndarray) -> np.ndarray:
+        """Each item's best score in the passages of a text, 0 if none retrieves it."""
+        size, best = self._matching.passage_words, np.zeros(len(self._item_ids))
+        _, starts, lengths = sliding_windows(np.array([len(text)]), size, size // 2)
+        for first in range(0, len(starts), _PASSAGES):
+            start, length = starts[first : first + _PASSAGES], lengths[first : first + _PASSAGES]
+            term = text[ranges(start, length)]
+            pairs = distinct((owners(length) << 32 | term)[term >= 0])
+            counts = np.bincount(pairs >> 32, minlength=len(start))
+            _, entries, scores = self._index.search(pairs & 0xFFFFFFFF, counts, 1 - _ROUNDING)
+            np.maximum.at(best, self._item_of_entry[entries], scores * self._thresholds[entries])
+        return best
+
     def _as_terms(self, lists: pa.ChunkedArray) -> list[np.ndarray]:
         terms = pc.index_in(pc.list_flatten(lists), self._terms).to_numpy()
         return np.split(terms, np.cumsum(pc.list_value_length(lists).to_numpy()))
 
-    def _verify(self, question: list[int], answer: list[int], passages: list[list[int]]) -> tuple:
-        """The matched words and the shares of question and answer if they are a leak, else ()."""
+    def _seeds(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The seeds of each length, one per column, and the entry of each one's middle word."""
+        by_size = defaultdict(list)
+        for item, parts in enumerate(np.bincount(self._item_of_entry)):
+            words = np.concatenate([self._questions[item], self._answers[item]])
+            for size, starts in self._seed_starts(len(self._questions[item]), len(words)):
+                part = (starts + size // 2) * parts // len(words)
+                entry = np.searchsorted(self._item_of_entry, item) + part
+                by_size[size].append((words[np.arange(size)[:, None] + starts], entry))
+        return (tuple(map(np.hstack, zip(*seeds))) for seeds in by_size.values())
+
+    def _seed_starts(self, asked: int, words: int) -> Iterator[tuple[int, np.ndarray]]:
+        """The lengths and starts of the seeds of an item whose question has ``asked`` words."""
+        run = min(self._matching.run_words, words)
+        yield run, np.arange(words - run + 1)
+        # A leak without a whole run is made of short parts, and the longest of those is its seed.
+        matched = [False] * words
+        for size, first in sorted([(asked, 0), (words - asked, asked)]):
+            if 0 < size < run:
+                matched[first : first + size] = [True] * size
+                if self._judge(matched, asked):
+                    yield size, np.array([first])
+
+    def _verify(
+        self, question: list[int], answer: list[int], runs_of: Callable[[int], set[tuple]]
+    ) -> tuple:
+        """Judge an item against a text, given the text's runs of any length."""
         rules, words = self._matching, question + answer
         matched = [False] * len(words)
         # A part shorter than a run can also match as a whole, wherever the other part stands.
         for first, part in ((0, words), (0, question), (len(question), answer)):
             size = min(rules.run_words, len(part))
             if size and (part is words or size < rules.run_words):
-                seen = {run for passage in passages for run in _runs(passage, size)}
+                seen = runs_of(size)
                 for at, run in enumerate(_runs(part, size), first):
                     if run in seen:
                         matched[at : at + size] = [True] * size
-        total = sum(matched)
-        parts = matched[: len(question)], matched[len(question) :]
+        return self._judge(matched, len(question))
+
+    def _judge(self, matched: list[bool], asked: int) -> tuple:
+        """The matched words and the shares of question and answer if they are a leak, else ()."""
+        rules, total = self._matching, sum(matched)
+        parts = matched[:asked], matched[asked:]
         shares = [sum(part) / len(part) if part else None for part in parts]
-        enough = total >= min(rules.min_words, len(words))
+        enough = total >= min(rules.min_words, len(matched))
         covers = any(share is not None and share >= rules.min_overlap for share in shares)
         return (total, *shares) if enough and covers or total >= rules.sure_words else ()
 
 
+def _seed_scores(
+    seeds: np.ndarray, entry: np.ndarray, postings: np.ndarray, impacts: np.ndarray
+) -> np.ndarray:
+    """What each seed's own words score in its entry. ``postings`` are ``entry << 32 | term``."""
+    terms = np.sort(seeds, axis=0)
+    posting = pc.index_in((entry << 32 | terms).ravel(), pa.array(postings))
+    weights = pc.take(impacts, posting).fill_null(0).to_numpy().reshape(terms.shape)
+    # A query has each term once.
+    return weights.sum(axis=0, where=np.diff(terms, axis=0, prepend=-1) > 0)
+
+
+def _run_keys(terms: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit key per run, from the first terms of all runs, their second terms and so on."""
+    keys = terms[0].astype(np.uint64)
+    for term in terms[1:]:
+        keys = scramble(keys) + term.astype(np.uint64)
+    return keys
+
+
 def _runs(words: list[int], size: int) -> Iterator[tuple[int, ...]]:
     return zip(*(words[shift:] for shift in range(size)))

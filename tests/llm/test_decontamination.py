@@ -1,6 +1,7 @@
 """Retrieval against exhaustive scoring, and leaks planted in made-up documents."""
 
 import re
+from random import Random
 
 import numpy as np
 import pytest
@@ -75,6 +76,69 @@ def test_leaks_are_found_wherever_and_however_they_stand(spark, items):
     assert_same_rows(rows_of(sharded), rows_of(found))
 
 
+def compared_with_every_item(texts, items, rules):
+    """The leaks by their definition, without any retrieval."""
+    for doc_id, text in enumerate(f" {text} " for text in texts):
+        for item_id, question, answer in items:
+            words, cut = f"{question} {answer}".split(), len(question.split())
+            size, parts = min(rules.run_words, len(words)), [range(cut), range(cut, len(words))]
+            spans = [range(at, at + size) for at in range(len(words) - size + 1)]
+            spans += [part for part in parts if len(part) < size]
+            held = [s for s in spans if f" {' '.join(words[s.start : s.stop])} " in text]
+            matched = set().union(*held)
+            shares = [len(matched & set(part)) / len(part) if part else None for part in parts]
+            covers = max(share or 0 for share in shares) >= rules.min_overlap
+            enough = len(matched) >= min(rules.min_words, len(words))
+            if enough and covers or len(matched) >= rules.sure_words:
+                yield doc_id, item_id, len(matched), *shares
+
+
+def leaks_in(spark, texts, items, rules):
+    found = find_contamination(documents(spark, texts), frame(spark, items, ITEMS), rules)
+    return tuples(found.drop("score"))
+
+
+@pytest.mark.parametrize("length", [60, 400])
+def test_the_smallest_leaks_of_a_long_item_are_found(spark, length):
+    words = prose(length, length).split()
+    answer, other = " ".join(words[-8:]), prose(1, 200, vocabulary=9)
+    items = [(0, " ".join(words[:-8]), answer)]
+    items += [(n, prose(n, 50), prose(n + 20, 8)) for n in range(10, 20)]
+    leaks = [" ".join(words[at : at + 13]) for at in range(length - 12)]
+    leaks += [answer, f" {other} ".join(" ".join(words[at : at + 5]) for at in (0, 20, 55))]
+    texts = [f"{prose(n, n % 140, vocabulary=9)} {leak} {other}" for n, leak in enumerate(leaks)]
+    texts += [" ".join(words[:12]), " ".join(words[-7:])]
+    found = leaks_in(spark, texts, items, Matching())
+    assert [row[:2] for row in found] == [(n, 0) for n in range(len(leaks))]
+    assert found == list(compared_with_every_item(texts, items, Matching()))
+
+
+@pytest.mark.parametrize(
+    "rules", [Matching(), Matching(passage_words=10, min_words=3, index_words=600)]
+)
+def test_retrieval_loses_no_leak_of_short_or_repetitive_items(spark, rules):
+    draw = Random(1)
+    sizes = [(q, a) for q in (0, 1, 3, 4, 9, 130) for a in (0, 1, 4, 8) if q or a]
+    items = [
+        (n, prose(n, q, draw.choice([3, 40, 5000])), prose(n + 50, a, 40))
+        for n, (q, a) in enumerate(sizes)
+    ]
+    texts = []
+    for _, question, answer in items * 10:
+        words = f"{question} {answer}".split()
+        starts = draw.choices(range(len(words)), k=3)
+        pieces = [" ".join(words[at : at + draw.randint(3, 9)]) for at in starts]
+        gap = f" {prose(draw.random(), draw.choice([1, 150]), 40)} "
+        texts.append(gap.join(draw.sample([*pieces, question, answer], draw.randint(1, 3))))
+    expected = list(compared_with_every_item(texts, items, rules))
+    assert expected and leaks_in(spark, texts, items, rules) == expected
+
+
+def test_passages_too_short_for_a_run_are_refused():
+    with pytest.raises(ValueError, match="run_words"):
+        Matching(passage_words=6)
+
+
 def test_clean_and_odd_rows_stay_with_their_columns(spark, items):
     clean = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id")]
     given = with_clashing_columns(documents(spark, [*clean, (50, QUESTION), (None, QUESTION)]))
