@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from rowtide.functions.measures import line_totals
+from rowtide.functions.measures import line_totals, total
 from rowtide.jobs.maintenance import publish
 from rowtide.jobs.sync import BatchSync
 from rowtide.operators.envelopes import flatten
-from rowtide.operators.latest import landed_by
+from rowtide.operators.latest import LOG_ORDER, landed_by
 from rowtide.operators.versions import size_timeline
 from rowtide.sales import SALES
 from rowtide.sources.changelog import append_to_log, stream_log
@@ -24,6 +24,7 @@ from rowtide.sources.dataset import Dataset
 from rowtide.streaming.replicate import merge_stream
 from rowtide.streaming.runner import DRAIN
 from rowtide.tables.bookmarks import Bookmarks
+from rowtide.tables.history import ChangeHistory
 from rowtide.tables.partitioned import ByBatch
 from rowtide.tables.replica import Replica
 from rowtide.tables.replica_tables import Commit
@@ -137,12 +138,15 @@ def republish_view_job(
 def concurrent_read_consistency(
     spark: SparkSession, data_dir: str, *, merges: int | None = 6
 ) -> DataFrame:
-    """Refresh a dashboard from the serving view without pause while the log is merged.
+    """Check the totals of every commit, and refresh a dashboard without pause during merges.
 
-    The committed log is merged in ``merges`` even steps, or commit by commit for None. Every
-    refresh is stored. Each step then gives one row with the totals served after it, those that the
-    log says it should serve, and ``torn_reads``: the refreshes during its merge that saw neither
-    the old nor the new version's totals.
+    Each commit gives one row with the totals of its version in the stored history and those that
+    the log says it should have.
+
+    The committed log is also merged in ``merges`` even steps, or commit by commit for None, while
+    the serving view is read. A commit that ends a step shows the totals served after it, which must
+    agree with both, and ``torn_reads``: the refreshes during its merge that saw neither the old nor
+    the new version's totals. The view never stands at the other commits, so theirs is null.
     """
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "read_drill")
     changes, commit_log = data.changes(), data.read("commit_log")
@@ -156,9 +160,10 @@ def concurrent_read_consistency(
         refreshes.append(totals.withColumns({"step": F.lit(step), "settled": F.lit(settled)}))
 
     steps = merges or max(1, commit_log.count())
-    commits, pending = materialize(_spaced_commits(changes, commit_log, steps), "commits"), changes
+    commits = materialize(_expected_commits(changes, commit_log, steps), "commits")
+    step_ends, pending = commits.dropna(subset="step"), changes
     with ThreadPoolExecutor(max_workers=1) as writer:
-        for step, batch_id in commits.select("step", "batch_id").orderBy("step").take(steps):
+        for step, batch_id in step_ends.select("step", "batch_id").orderBy("step").take(steps):
             merge = inheritable_thread_target(spark)(replica.merge)
             merging = writer.submit(merge, landed_by(pending, batch_id))
             while not merging.done():
@@ -168,41 +173,74 @@ def concurrent_read_consistency(
             pending = changes.where(F.col("batch_id") > batch_id)
 
     schema = StructType.fromDDL("lines long, total_quantity long, step int, settled boolean")
-    return _judged(refreshes.read(schema, refreshes.complete()), commits)
+    served = _served_totals(refreshes.read(schema, refreshes.complete()), step_ends)
+    history = ChangeHistory(spark, SALES, f"{folder}/history")
+    history.record(changes)
+    return _judged(commits, _stored_totals(history, commit_log), served)
 
 
-def _judged(refreshes: DataFrame, commits: DataFrame) -> DataFrame:
-    served, new = F.array("lines", "total_quantity"), F.array("expected_lines", "expected_quantity")
-    before = commits.select((F.col("step") + 1).alias("step"), new.alias("old"))
-    old = F.coalesce("old", F.array(F.lit(0), F.lit(0)))
-    torn = refreshes.join(commits, "step").join(before, "step", "left").groupBy("step")
-    torn = torn.agg(F.count_if((served != new) & (served != old)).alias("torn_reads"))
+def _judged(commits: DataFrame, stored: DataFrame, served: DataFrame) -> DataFrame:
+    shown, expected = F.coalesce("served", "stored"), F.array("expected_lines", "expected_quantity")
+    agree = (F.col("stored") == expected) & (shown == expected)
     return (
-        refreshes.where("settled")
-        .join(commits, "step")
-        .join(torn, "step")
+        commits.join(stored, "batch_id")
+        .join(served, "step", "left")
         .select(
             "batch_id",
             "commit_hash",
-            "lines",
-            "total_quantity",
+            shown[0].alias("lines"),
+            shown[1].alias("total_quantity"),
             "expected_lines",
             "expected_quantity",
             "torn_reads",
-            ((F.col("torn_reads") == 0) & (served == new)).alias("consistent"),
+            (agree & (F.zeroifnull("torn_reads") == 0)).alias("consistent"),
         )
     )
 
 
-def _spaced_commits(changes: DataFrame, commit_log: DataFrame, count: int) -> DataFrame:
-    """Up to ``count`` commits, the last among them, numbered and with their versions' totals."""
-    # This window sees one row per commit.
-    chosen = (
-        commit_log.withColumn("step", F.ntile(count).over(Window.orderBy("batch_id")))
-        .groupBy("step")
-        .agg(F.max(F.struct("batch_id", "commit_hash")).alias("commit"))
-        .select("step", "commit.*")
+def _served_totals(refreshes: DataFrame, step_ends: DataFrame) -> DataFrame:
+    """Per step, the totals ``served`` after it and its ``torn_reads``."""
+    served, new = F.array("lines", "total_quantity"), F.array("expected_lines", "expected_quantity")
+    before = step_ends.select((F.col("step") + 1).alias("step"), new.alias("old"))
+    old = F.coalesce("old", F.array(F.lit(0), F.lit(0)))
+    torn = refreshes.join(step_ends, "step").join(before, "step", "left").groupBy("step")
+    torn = torn.agg(F.count_if((served != new) & (served != old)).alias("torn_reads"))
+    return refreshes.where("settled").select("step", served.alias("served")).join(torn, "step")
+
+
+def _stored_totals(history: ChangeHistory, commit_log: DataFrame) -> DataFrame:
+    """The totals ``stored`` as of each batch, by another route than ``size_timeline`` takes.
+
+    A stored row counts from its batch until the first batch with a newer change of its key.
+    """
+    newest_first = Window.partitionBy(*SALES.key).orderBy(*map(F.desc, LOG_ORDER))
+    until = F.min("batch_id").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    spans = (
+        history.change_sets()
+        .withColumn("until", until)
+        .where("op != 'd' AND (until IS NULL OR until > batch_id)")
+    )
+    begun = spans.selectExpr("batch_id", "1 AS lines", "quantity")
+    ended = spans.dropna(subset="until").selectExpr("until", "-1", "-quantity")
+    batches = (
+        begun.union(ended)
+        .unionByName(commit_log.select("batch_id"), allowMissingColumns=True)
+        .groupBy("batch_id")
+        .agg(total("lines").alias("lines"), total("quantity").alias("quantity"))
+    )
+    # This window sees one row per batch.
+    so_far = [F.sum(name).over(Window.orderBy("batch_id")) for name in ("lines", "quantity")]
+    return batches.select("batch_id", F.array(so_far).alias("stored"))
+
+
+def _expected_commits(changes: DataFrame, commit_log: DataFrame, steps: int) -> DataFrame:
+    """Every commit with its version's totals, and the ``step`` of ``steps`` it ends, if any."""
+    # These windows see one row per commit.
+    in_order = Window.orderBy("batch_id", "commit_hash")
+    ends_step = ~F.lead("step").over(in_order).eqNullSafe(F.col("step"))
+    numbered = commit_log.withColumn("step", F.ntile(steps).over(in_order)).select(
+        "batch_id", "commit_hash", F.when(ends_step, F.col("step")).alias("step")
     )
     timeline = size_timeline(changes, SALES.key, commit_log, "quantity")
     expected = {"live_rows": "expected_lines", "total_quantity": "expected_quantity"}
-    return chosen.join(timeline.withColumnsRenamed(expected), "batch_id")
+    return numbered.join(timeline.withColumnsRenamed(expected), "batch_id")

@@ -23,8 +23,10 @@ FROM {live("changes WHERE batch_id <= (SELECT max(batch_id) FROM commit_log)")}
 
 CONCURRENT_READ_CONSISTENCY = f"""
 SELECT batch_id, commit_hash, live_rows AS lines, total_quantity, live_rows AS expected_lines,
-       total_quantity AS expected_quantity, CAST(0 AS BIGINT) AS torn_reads, true AS consistent
+       total_quantity AS expected_quantity,
+       CASE WHEN batch_id = max(batch_id) OVER (PARTITION BY step) THEN CAST(0 AS BIGINT) END
+           AS torn_reads,
+       true AS consistent
 FROM (SELECT *, ntile(6) OVER (ORDER BY batch_id) AS step FROM commit_log)
 JOIN ({COMMIT_SIZE_TIMELINE}) USING (batch_id)
-QUALIFY batch_id = max(batch_id) OVER (PARTITION BY step)
 """
