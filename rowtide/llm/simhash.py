@@ -4,6 +4,10 @@ Fingerprints within ``k`` bits of each other, cut into ``k // 2 + 1`` segments,
 which they differ by one bit at most. So either that segment is equal, or it becomes equal when
 one of its bits is made a wildcard. Equality joins on the segments and on their one-wildcard
 variants therefore find every link, and the whole fingerprints are then compared.
+
+Tables that grow with the corpus are joined by sorting and merging. Spark would judge them by their
+compressed files, before each value becomes some twenty variants, and broadcast them: a few
+megabytes on disk would then take a gigabyte of one process's memory.
 """
 
 from __future__ import annotations
@@ -122,7 +126,7 @@ def _links(nodes: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
             tiles = tiles.where("value_a != value_b OR slice_a <= slice_b")
         renamed = {name: f"{name}_{side}" for name in ("value", "slice", "members")}
         on = ["segment", renamed["value"], renamed["slice"]]
-        tiles = lookup_join(tiles, cells.withColumnsRenamed(renamed), on)
+        tiles = lookup_join(tiles, cells.withColumnsRenamed(renamed).hint("merge"), on)
     verify = partial(_spanning_links, max_distance=max_distance)
     return map_batches(tiles.select("members_a", "members_b"), verify, "a long, b long")
 
@@ -141,7 +145,7 @@ def _matching_values(values: DataFrame, segments: list[np.ndarray], max_distance
     zeros, ones = variants.where(~is_set).select(kept), variants.where(is_set).select(kept)
     one_apart = (
         zeros.alias("a")
-        .join(ones.alias("b"), ["signature", "wildcard", "segment"])
+        .join(ones.alias("b").hint("merge"), ["signature", "wildcard", "segment"])
         .where(f"coalesce(bit_count(a.only ^ b.only), 0) <= {max_distance}")
         .select(
             "segment",

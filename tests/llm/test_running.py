@@ -28,6 +28,14 @@ def test_a_filter_on_cut_texts_does_not_cut_them_twice(spark, capsys):
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
+def test_near_dedup_does_not_broadcast_the_variants_of_its_fingerprints(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxBroadcastTableSize", "4m")
+    texts = [f"text number {number}" for number in range(4000)]
+    kept = corpus_pipeline.near_dedup(session, documents(session, texts + texts[:10]), "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(4000))
+
+
 def test_a_result_survives_the_loss_of_all_shuffled_data(spark):
     passage = prose(1, 80)
     cut = remove_repeats(documents(spark, [passage, f"a {passage} b", prose(2, 80)]))
