@@ -89,10 +89,11 @@ def group_fingerprints(
     named = prints.where(F.col("doc_id").isNotNull())
     nodes = stage(named.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
     links = stage(_links(nodes, max_distance, cell_size), "links")
-    labels = nodes.join(connected_components(links), "node", "left").select(
+    labels = nodes.join(connected_components(links).hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
-    labelled = lookup_join(prints.select("doc_id", "fingerprint"), labels, ["fingerprint"], "left")
+    rows = prints.select("doc_id", "fingerprint")
+    labelled = lookup_join(rows, labels.hint("merge"), ["fingerprint"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.col("component_id"))
     return labelled.withColumn("component_id", component)
 

@@ -57,5 +57,6 @@ def _roots(parents: DataFrame) -> DataFrame:
 def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` with those they point to. A root stays as it is."""
     targets = pointers.select(F.col("node").alias(column), F.col("component").alias("_target"))
-    joined = lookup_join(rows, targets, [column], "left")
+    # Pointers grow with the graph, and compress so well that Spark would broadcast millions.
+    joined = lookup_join(rows, targets.hint("merge"), [column], "left")
     return joined.withColumn(column, F.coalesce("_target", column)).drop("_target")

@@ -77,6 +77,17 @@ def test_chains_and_crowded_segments_lose_no_link(spark, distance):
     )
 
 
+def test_neither_links_nor_labels_are_broadcast(spark):
+    session, draw = spark.newSession(), random.Random(0)
+    session.conf.set("spark.sql.maxBroadcastTableSize", "1k")
+    starts = [draw.getrandbits(64) for _ in range(200)]
+    values = [start ^ flips for start in starts for flips in (0, 0xF, 0xFF)]
+    given = frame(session, list(enumerate(map(signed, values))), "doc_id long, fingerprint long")
+    assert tuples(group_fingerprints(given), "doc_id", "component_id") == [
+        (doc_id, doc_id - doc_id % 3) for doc_id in range(600)
+    ]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(1, 3000), prose(2, 30)
     rows = [(5, text), (3, f"{text} more"), (9, text.upper()), (4, other), (4, other)]
