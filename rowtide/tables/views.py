@@ -14,16 +14,18 @@ def current_rows_sql(
 ) -> str:
     """The rows of ``base`` and of the ``recent`` changes that no later change has replaced.
 
-    The base is bucketed by the key, so only the changed keys move to meet it.
+    The base is bucketed by the key, so only the changed keys move to meet it. They are never
+    broadcast: Spark underrates the keys of wide rows, and would collect them all for every read.
     """
     selected = ", ".join(map(quote_name, columns))
     if recent is None:
         return f"SELECT {selected} FROM {base}"
     same_key = " AND ".join(f"later.{name} = stored.{name}" for name in map(quote_name, key))
     unless_replaced = f"stored LEFT ANTI JOIN {recent} later ON {same_key} AND NOT later._appended"
+    select = f"SELECT /*+ MERGE(later) */ {selected}"
     return (
-        f"SELECT {selected} FROM {base} {unless_replaced} UNION ALL "
-        f"SELECT {selected} FROM {recent} {unless_replaced} AND later.batch_id > stored.batch_id"
+        f"{select} FROM {base} {unless_replaced} UNION ALL "
+        f"{select} FROM {recent} {unless_replaced} AND later.batch_id > stored.batch_id"
     )
 
 

@@ -79,6 +79,16 @@ def test_the_view_never_shuffles_the_base(wide_spark, tmp_path, explain):
     assert "SortMergeJoin" in plan and "Exchange" not in over_the_base
 
 
+def test_a_read_of_the_view_does_not_broadcast_the_changed_keys(spark, tmp_path, explain):
+    stored = Replica(spark, STOCK, str(tmp_path), database=unique_name("test"))
+    for ts_ms in (1, 2, 3):
+        stored.merge(changes_of(spark, [event("u", k, ts_ms, ts_ms) for k in range(4 - ts_ms)]))
+    served = spark.table(stored.publish_serving_view())
+    assert sorted(row.QUANTITY for row in served.collect()) == [1, 2, 3]
+    plan = explain(served)
+    assert "Broadcast" not in plan and "Bucketed: true" in plan
+
+
 def test_time_travel_in_sql_opens_no_later_batch(spark, tmp_path, explain):
     stored = Replica(spark, STOCK, str(tmp_path), database=unique_name("test"))
     for ts_ms in (1, 2, 3):
